@@ -17,22 +17,23 @@ _STATUS_COUNTS = ", ".join(
 
 
 def _rollup(keys: str) -> str:
-    order = "ts, item_in_session NULLS FIRST, user_id, registration, level NULLS FIRST, gender"
     return f"""
-SELECT session_id, user_id, gender, level, user_agent, registration, ts,
-       max(item_in_session) OVER whole AS item_in_session, sum(length) OVER whole AS length,
-       count(song) OVER whole AS number_of_songs,
-       count(*) FILTER (page = 'Cancellation Confirmation') OVER whole AS confirmations,
-       row_number() OVER (whole ORDER BY {order}, user_agent) AS turn
-FROM ({_EVENTS})
-WINDOW whole AS (PARTITION BY {keys})
-QUALIFY turn = 1
+SELECT session_id, opening.user_id, opening.gender, opening.level, opening.user_agent,
+       opening.registration, opening.ts, item_in_session, length, number_of_songs, confirmations
+FROM (
+    SELECT session_id, max(item_in_session) AS item_in_session, sum(length) AS length,
+           count(song) AS number_of_songs,
+           count(*) FILTER (page = 'Cancellation Confirmation') AS confirmations,
+           first(e ORDER BY ts, e.item_in_session NULLS FIRST, user_id, registration,
+                 level NULLS FIRST, gender, user_agent) AS opening
+    FROM ({_EVENTS}) AS e GROUP BY {keys}
+)
 """
 
 
-SESSION_ROLLUP = f"SELECT * EXCLUDE (confirmations, turn) FROM ({_rollup('session_id')})"
+SESSION_ROLLUP = f"SELECT * EXCLUDE (confirmations) FROM ({_rollup('session_id')})"
 
-ROLLUP_PER_USER = f"SELECT * EXCLUDE (confirmations, turn) FROM ({_rollup('user_id, session_id')})"
+ROLLUP_PER_USER = f"SELECT * EXCLUDE (confirmations) FROM ({_rollup('user_id, session_id')})"
 
 _SESSIONS = f"""
 SELECT *, coalesce(start - lag(start) OVER timeline, 0) / 60 AS activity_recency,
