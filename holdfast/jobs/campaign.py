@@ -31,6 +31,7 @@ def run_campaign_study(
     grid: Sequence[LogisticSetting] = DEFAULT_GRID,
     split: SplitRule = DEFAULT_SPLIT,
     horizon: int = DEFAULT_HORIZON,
+    left_out: Sequence[str] = (),
 ) -> DataFrame:
     """Train a model on the JSON-lines activity below `files` and price `offer` on its test side.
 
@@ -38,7 +39,7 @@ def run_campaign_study(
     recall target, or none if either side has no churn to learn from or to catch.
     """
     sessions = rollup_in_one_scan(read_activity(spark, files), FEATURE_COUNTERS)
-    examples = TrainingSet.of(examples_of_sessions(sessions, split, horizon))
+    examples = TrainingSet.of(examples_of_sessions(sessions, split, horizon).without(left_out))
     final = select_model(examples, output, grid, split.folds)
 
     outcomes = final.tables["scores"].where(F.col("side") == TEST)

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.jobs.outputs import publish
 from holdfast.models.examples import build_examples
 from holdfast.operators.counters import FEATURE_COUNTERS
-from holdfast.operators.labels import DEFAULT_HORIZON, label_features
+from holdfast.operators.labels import DEFAULT_HORIZON, label_sessions
 from holdfast.operators.sessions import rollup_in_one_scan
 from holdfast.operators.splits import DEFAULT_SPLIT, SplitRule
-from holdfast.operators.timelines import user_timelines
 from holdfast.sources.json_lines import read_activity
 
 
@@ -17,7 +16,7 @@ def write_labelled_sessions(
 ) -> DataFrame:
     """Turn the JSON-lines activity below `files` into the table `labelled_sessions`."""
     sessions = rollup_in_one_scan(read_activity(spark, files), FEATURE_COUNTERS)
-    labelled = label_features(user_timelines(sessions), horizon)
+    labelled = label_sessions(sessions, horizon)
     return publish(spark, output, {"labelled_sessions": labelled})["labelled_sessions"]
 
 

@@ -26,8 +26,7 @@ def train_model(
 ) -> SessionModel:
     """Fit on all sessions and save the result. Without a classifier it only encodes and scales."""
     examples = build_examples(log, split=None, horizon=horizon)
-    chosen = Examples(examples.sessions, examples.layout.without(left_out))
-    model = TrainingSet.of(chosen).fit(classifier)
+    model = TrainingSet.of(examples.without(left_out)).fit(classifier)
     model.save(log.sparkSession, path)
     return model
 

@@ -10,8 +10,7 @@ from holdfast.models.examples import Examples
 from holdfast.models.training import TrainingSet
 from holdfast.operators.cleaning import tidy_events
 from holdfast.operators.counters import FEATURE_COUNTERS
-from holdfast.operators.features import with_features
-from holdfast.operators.labels import LABELLED_COLUMNS, with_churn_ahead
+from holdfast.operators.labels import LABELLED_COLUMNS, with_features_and_churn
 from holdfast.operators.roc import roc_auc
 from holdfast.operators.sessions import ATTRIBUTES, paying_sessions, session_parts
 from holdfast.operators.timelines import user_timelines
@@ -54,7 +53,7 @@ def backtest(log: DataFrame, weeks: int = 3) -> DataFrame:
 def _sessions_as_of(parts: DataFrame, cutoff: int) -> DataFrame:
     """The labelled feature table, with `ts`, that the actions before `cutoff` would have given."""
     timelines = user_timelines(paying_sessions(parts.where(F.col("ts") < cutoff)))
-    return materialize(with_churn_ahead(with_features(timelines)).select("ts", *LABELLED_COLUMNS))
+    return materialize(with_features_and_churn(timelines).select("ts", *LABELLED_COLUMNS))
 
 
 def _train_and_test(train: DataFrame, test: DataFrame) -> tuple:

@@ -1,12 +1,13 @@
 """Training examples: labelled session features, with the layout that turns them into vectors."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from holdfast.models.encoding import FeatureLayout
 from holdfast.operators.counters import FEATURE_COUNTERS
-from holdfast.operators.labels import DEFAULT_HORIZON, label_features, user_cancellations
+from holdfast.operators.labels import DEFAULT_HORIZON, user_cancellations, with_features_and_churn
 from holdfast.operators.sessions import rollup_sessions
 from holdfast.operators.splits import DEFAULT_SPLIT, SplitRule, split_users, with_sides
 from holdfast.operators.timelines import user_timelines
@@ -22,6 +23,10 @@ class Examples:
     sessions: DataFrame
     layout: FeatureLayout
 
+    def without(self, features: Sequence[str]) -> "Examples":
+        """The same examples less some numeric features."""
+        return Examples(self.sessions, self.layout.without(features))
+
     def vectors(self) -> DataFrame:
         """The `EXAMPLE_COLUMNS` and the unscaled `features`, whose metadata names the `slots`."""
         kept = [name for name in EXAMPLE_COLUMNS if name in self.sessions.columns]
@@ -41,7 +46,7 @@ def examples_of_sessions(
 ) -> Examples:
     """`build_examples` for sessions that are already rolled up with `FEATURE_COUNTERS`."""
     timelines = user_timelines(sessions)
-    labelled = label_features(timelines, horizon)
+    labelled = with_features_and_churn(timelines, horizon)
     if split is not None:
         labelled = with_sides(labelled, split_users(user_cancellations(timelines), split))
     return Examples(labelled, FeatureLayout.learn(timelines))

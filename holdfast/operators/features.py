@@ -55,10 +55,13 @@ def feature_columns(counters: Counters = FEATURE_COUNTERS) -> list[str]:
     ]
 
 
-def with_features(timelines: DataFrame) -> DataFrame:
-    """Add every derived column of the feature table to the output of `user_timelines`."""
+def with_features(timelines: DataFrame, **more_scans: Scan) -> DataFrame:
+    """Add every derived column of the feature table to the output of `user_timelines`.
+
+    `more_scans` of the timelines are computed in the same pass.
+    """
     return (
-        timelines.transform(with_user_stats)
+        with_user_stats(timelines, **more_scans)
         .transform(impute_intervals, global_avg_interval(timelines).scalar())
         .transform(with_deviations)
         .transform(with_recency)
@@ -83,7 +86,9 @@ def with_recency(timelines: DataFrame) -> DataFrame:
     return timelines.withColumn("activity_recency", F.col("gap") / 60)
 
 
-def with_user_stats(timelines: DataFrame, extent: type[Scan] = Total) -> DataFrame:
+def with_user_stats(
+    timelines: DataFrame, extent: type[Scan] = Total, **more_scans: Scan
+) -> DataFrame:
     """Put the columns of `user_session_stats` and `interval_stats` on each session.
 
     They cover all the user's sessions, or with `RunningSum` only those up to this one.
@@ -94,8 +99,8 @@ def with_user_stats(timelines: DataFrame, extent: type[Scan] = Total) -> DataFra
         "songs_sum": F.col("number_of_songs"),
         **_gap_terms(),
     }
-    sums = TIMELINE.scan(timelines, **{name: extent(term) for name, term in terms.items()})
-    return sums.withColumns(
+    sums = {name: extent(term) for name, term in terms.items()}
+    return TIMELINE.scan(timelines, **sums, **more_scans).withColumns(
         {
             "avg_session_length": F.expr("length_sum / total_sessions"),
             "avg_songs_per_session": F.expr("songs_sum / total_sessions"),

@@ -17,21 +17,24 @@ LABELLED_COLUMNS = (*(name for name in feature_columns() if name != CONFIRMATION
 
 def labelled_sessions(log: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The feature table of a raw log, with `churn` in place of the confirmation count."""
-    return label_features(user_timelines(rollup_sessions(log, FEATURE_COUNTERS)), horizon)
+    return label_sessions(rollup_sessions(log, FEATURE_COUNTERS), horizon)
 
 
-def label_features(timelines: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
-    """`labelled_sessions` for sessions that are already rolled up and lined up."""
-    return with_churn_ahead(with_features(timelines), horizon).selectExpr(*LABELLED_COLUMNS)
+def label_sessions(sessions: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """`labelled_sessions` for sessions that are already rolled up with `FEATURE_COUNTERS`."""
+    return with_features_and_churn(user_timelines(sessions), horizon).selectExpr(*LABELLED_COLUMNS)
+
+
+def with_features_and_churn(timelines: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """Add the columns of `with_features` and `with_churn_ahead` in one pass over the timelines."""
+    features = with_features(timelines, next_cancellation=Following(_cancellation()))
+    return features.withColumn("churn", _within(_sessions_left(), horizon))
 
 
 def with_sessions_left(timelines: DataFrame) -> DataFrame:
     """Add how many sessions later the user next cancels: 0 in this one, null if never."""
-    position = F.col("position")
-    cancels_at = F.when(F.col(CONFIRMATIONS) > 0, position)
-    return TIMELINE.scan(timelines, next_cancellation=Following(cancels_at)).withColumn(
-        "sessions_left", F.coalesce(cancels_at, "next_cancellation") - position
-    )
+    scanned = TIMELINE.scan(timelines, next_cancellation=Following(_cancellation()))
+    return scanned.withColumn("sessions_left", _sessions_left())
 
 
 def with_churn_ahead(timelines: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
@@ -77,6 +80,15 @@ def ever_cancelled() -> Column:
     return (F.max(CONFIRMATIONS) > 0).cast("int")
 
 
+def _cancellation() -> Column:
+    """The position of a session that holds a confirmation; null for any other."""
+    return F.when(F.col(CONFIRMATIONS) > 0, F.col("position"))
+
+
+def _sessions_left() -> Column:
+    return F.coalesce(_cancellation(), "next_cancellation") - F.col("position")
+
+
 def _within(distance: Column, horizon: int) -> Column:
     if horizon < 0:
         raise ValueError(f"the horizon cannot be negative, got {horizon}")

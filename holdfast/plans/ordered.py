@@ -164,7 +164,8 @@ class GroupOrder:
             further = F.col(RANGE) + (1 << bit)
             reached = F.get(_CUTS, further - 1) <= self._place
             frame = frame.withColumn(RANGE, F.when(reached, further).otherwise(F.col(RANGE)))
-        return frame.drop(_CUTS)
+        # The generator stops filters from being pushed into the search, doubling with every step.
+        return frame.drop(_CUTS).withColumn(RANGE, F.explode(F.array(RANGE)))
 
     def _carries(self, values: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """One row per range, with what each scan takes over from the group's other ranges."""

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 TASK_ROWS_SETTING = "spark.holdfast.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 50_000
 
 
 def task_rows(spark: SparkSession) -> int:
