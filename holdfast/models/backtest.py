@@ -1,10 +1,10 @@
 """Test the model as it would be used: trained on the past and judged on the week that follows."""
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import WEEK_MS
-from holdfast.models.classifiers import logistic_regression
 from holdfast.models.encoding import FeatureLayout
 from holdfast.models.examples import Examples
 from holdfast.models.training import TrainingSet
@@ -24,7 +24,7 @@ _RESULT = (
 )
 
 
-def backtest(log: DataFrame, weeks: int = 3) -> DataFrame:
+def backtest(log: DataFrame, classifier: Estimator, weeks: int = 3) -> DataFrame:
     """One row for each of the log's last `weeks` weeks, counted back from its latest action.
 
     Features, labels and the paying cohort are rebuilt as they would have looked at each cut-off.
@@ -45,7 +45,7 @@ def backtest(log: DataFrame, weeks: int = 3) -> DataFrame:
 
     def trial(back: int) -> tuple:
         following_week = views[back - 1].where(F.col("ts") >= cutoffs[back])
-        return back, cutoffs[back], *_train_and_test(views[back], following_week)
+        return back, cutoffs[back], *_train_and_test(classifier, views[back], following_week)
 
     return local_frame(spark, map_concurrently(spark, trial, range(1, weeks + 1)), _RESULT)
 
@@ -56,11 +56,11 @@ def _sessions_as_of(parts: DataFrame, cutoff: int) -> DataFrame:
     return materialize(with_features_and_churn(timelines).select("ts", *LABELLED_COLUMNS))
 
 
-def _train_and_test(train: DataFrame, test: DataFrame) -> tuple:
+def _train_and_test(classifier: Estimator, train: DataFrame, test: DataFrame) -> tuple:
     sizes = [side.agg(F.count("*"), F.count_if(F.col("churn") == 1)).first() for side in (train, test)]
     auc = None
     if all(0 < churned < sessions for sessions, churned in sizes):
         examples = TrainingSet.of(Examples(train, FeatureLayout.learn(train)))
-        scored = examples.fit(logistic_regression()).score(test)
-        auc = roc_auc(scored.withColumn("model_name", F.lit("logistic"))).first().auc
+        scored = examples.fit(classifier.copy()).score(test)
+        auc = roc_auc(scored.withColumn("model_name", F.lit(classifier.uid))).first().auc
     return *sizes[0], *sizes[1], auc

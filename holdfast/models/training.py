@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.scores import churn_score, predict
+from holdfast.functions.scores import predict
 from holdfast.models.encoding import FeatureLayout
 from holdfast.models.examples import Examples
 from holdfast.operators.splits import TEST, TRAIN
@@ -28,9 +28,6 @@ SMALL_PARTITION_ROWS = 50_000
 LARGE_PARTITION_ROWS = 500_000
 MAX_SMALL_PARTITIONS = 256
 
-# Declared, so that a training set with a single class still gives two probabilities.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class SessionModel:
@@ -134,15 +131,15 @@ def standard_scaler() -> StandardScaler:
 
 
 def score_of(probability: str) -> Column:
-    """The churn score in a column of MLlib probability vectors."""
-    return churn_score(vector_to_array(probability))
+    """The churn score in a column of MLlib probabilities; 0 from a model that never saw churn."""
+    return F.coalesce(F.get(vector_to_array(probability), 1), F.lit(0.0))
 
 
 def _for_mllib(vectors: DataFrame) -> DataFrame:
     return vectors.select(
         *(name for name in vectors.columns if name != "features"),
         array_to_vector("features").alias(UNSCALED),
-        F.col("churn").cast("double").alias("label", metadata=_TWO_CLASSES),
+        F.col("churn").cast("double").alias("label"),
     )
 
 

@@ -25,7 +25,7 @@ RANGE = "_range"
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 16
 
-_CUTS = "_cuts"
+_GROUP, _CUTS = "_group", "_cuts"
 
 
 class Scan(ABC):
@@ -125,7 +125,7 @@ class GroupOrder:
             return frame
         cuts = local_frame(frame.sparkSession, large_groups, cuts.schema)
         most_cuts = max(len(group[_CUTS]) for group in large_groups)
-        return self._locate(frame.join(F.broadcast(cuts), list(self.keys), "left"), most_cuts)
+        return self._locate(self._attach(frame, cuts), most_cuts)
 
     def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. Successive scans of a frame share a single shuffle."""
@@ -136,9 +136,8 @@ class GroupOrder:
 
         one_range = Window.partitionBy(*self.keys, RANGE).orderBy(*self.order)
         local = values.withColumns({name: s.over(name, one_range) for name, s in scans.items()})
-        carried = F.broadcast(self._carries(values, scans))
         return (
-            local.join(carried, [*self.keys, RANGE], "left")
+            self._attach(local, self._carries(values, scans), RANGE)
             .withColumns(
                 {name: s.complete(F.col(name), F.col(f"_{name}")) for name, s in scans.items()}
             )
@@ -149,13 +148,23 @@ class GroupOrder:
     def _place(self) -> Column:
         return F.struct(*self.order)
 
+    def _with_group(self, frame: DataFrame) -> DataFrame:
+        """Add the keys as one struct, which matches in a join even if a key is null."""
+        return frame.withColumn(_GROUP, F.struct(*self.keys))
+
+    def _attach(self, frame: DataFrame, details: DataFrame, *more_keys: str) -> DataFrame:
+        """Join on a table about the groups that were cut, whose size `MAX_RANGES` bounds."""
+        joined = self._with_group(frame).join(F.broadcast(details), [_GROUP, *more_keys], "left")
+        return joined.drop(_GROUP)
+
     def _cut_points(self, frame: DataFrame, range_rows: int) -> DataFrame:
         """For each large group, the sorted places at which a new range begins."""
         stride = min(SAMPLES_PER_RANGE, range_rows)
         sample = frame.where(F.xxhash64(*self.keys, *self.order) % (range_rows // stride) == 0)
         places = F.sort_array(F.collect_list(self._place))
         cuts = F.filter(places, lambda _, index: (index > 0) & (index % stride == 0))
-        return sample.groupBy(*self.keys).agg(cuts.alias(_CUTS)).where(F.size(_CUTS) > 0)
+        per_group = self._with_group(sample).groupBy(_GROUP).agg(cuts.alias(_CUTS))
+        return per_group.where(F.size(_CUTS) > 0)
 
     def _locate(self, frame: DataFrame, most_cuts: int) -> DataFrame:
         """Count the cuts at or before each row by binary search, one projection per bit."""
@@ -170,10 +179,10 @@ class GroupOrder:
     def _carries(self, values: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """One row per range, with what each scan takes over from the group's other ranges."""
         summaries = (
-            values.where(F.col(RANGE).isNotNull())
-            .groupBy(*self.keys, RANGE)
+            self._with_group(values.where(F.col(RANGE).isNotNull()))
+            .groupBy(_GROUP, RANGE)
             .agg(*(scan.summary(name, self._place).alias(name) for name, scan in scans.items()))
         )
-        ranges = Window.partitionBy(*self.keys).orderBy(RANGE)
+        ranges = Window.partitionBy(_GROUP).orderBy(RANGE)
         carries = [scan.carry(name, ranges).alias(f"_{name}") for name, scan in scans.items()]
-        return summaries.select(*self.keys, RANGE, *carries)
+        return summaries.select(_GROUP, RANGE, *carries)

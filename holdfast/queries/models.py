@@ -106,7 +106,7 @@ def leakage_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC on each of the last three weeks of a model trained on what came before."""
-    return backtest(activity_log(spark, data_dir))
+    return backtest(activity_log(spark, data_dir), classifiers.logistic_regression())
 
 
 def score_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def name_lines(text: DataFrame) -> DataFrame:
     folder = F.regexp_extract("_metadata.file_path", f"/{PARTS_FOLDER_KEY}=([^/]+)/[^/]+$", 1)
     # Escaped three times: by the naming rule, as a partition folder and as part of a URI.
     whole = F.url_decode(F.url_decode(F.url_decode(folder)))
-    name = F.when(folder == "", F.col("_metadata.file_name")).otherwise(
+    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.when(folder == "", own_name).otherwise(
         F.left(whole, F.length(whole) - len(PARTS_FOLDER_SUFFIX))
     )
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"))

@@ -1,6 +1,8 @@
 """Compare a Spark result with what DuckDB computes from the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -30,6 +32,17 @@ def records(frame: DataFrame) -> list[dict]:
     ]
 
 
+def table(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a frame as tuples, in ascending order."""
+    return [tuple(row.values()) for row in records(frame.select(*columns).orderBy(*columns))]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same columns, and the same rows as often, in any order and up to rounding."""
     actual, expected = (
