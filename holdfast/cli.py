@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from holdfast.functions.money import Offer
 from holdfast.jobs import campaign, deliveries, model_selection, preparation, retention, scoring
 from holdfast.jobs.outputs import publish
-from holdfast.models.classifiers import standard_classifiers
+from holdfast.models.classifiers import CLASSIFIERS
 from holdfast.models.diagnostics import ABLATIONS
 from holdfast.models.examples import build_examples
 from holdfast.models.training import SessionModel, TrainingSet
@@ -48,7 +48,7 @@ _OPTIONS = {
     "horizon": {"horizon": {"type": int, "default": DEFAULT_HORIZON}},
     "target": {"target": {"type": int, "default": RECOMMENDED_TARGET}},
     "targets": {"targets": {"type": int, "nargs": "+", "default": RECALL_TARGETS}},
-    "classifier": {"classifier": {"choices": ["logistic", "forest", "boosted"], "default": "logistic"}},
+    "classifier": {"classifier": {"choices": list(CLASSIFIERS), "default": "logistic"}},
     "features": {"features": {"choices": list(ABLATIONS), "default": "all"}},
     "split": _settings_of(SplitRule),
     "offer": _settings_of(Offer),
@@ -129,7 +129,7 @@ def _select_model(spark: SparkSession, args: Args) -> DataFrame:
 @_job("train", "log", "classifier", "horizon", "features")
 def _train(spark: SparkSession, args: Args) -> None:
     """Fit a classifier on the whole log and save it."""
-    classifier, left_out = standard_classifiers()[args.classifier], ABLATIONS[args.features]
+    classifier, left_out = CLASSIFIERS[args.classifier](), ABLATIONS[args.features]
     scoring.train_model(_log(spark, args), args.output, classifier, left_out, args.horizon)
 
 

@@ -57,7 +57,8 @@ def _sessions_as_of(parts: DataFrame, cutoff: int) -> DataFrame:
 
 
 def _train_and_test(classifier: Estimator, train: DataFrame, test: DataFrame) -> tuple:
-    sizes = [side.agg(F.count("*"), F.count_if(F.col("churn") == 1)).first() for side in (train, test)]
+    """The sessions and churn sessions of each side, and the AUC if both sides have both classes."""
+    sizes = [side.selectExpr("count(*)", "count_if(churn = 1)").first() for side in (train, test)]
     auc = None
     if all(0 < churned < sessions for sessions, churned in sizes):
         examples = TrainingSet.of(Examples(train, FeatureLayout.learn(train)))

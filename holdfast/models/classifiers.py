@@ -59,6 +59,9 @@ def boosted_trees(seed: int = SEED) -> GBTClassifier:
     return GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1, seed=seed)
 
 
+CLASSIFIERS = {"logistic": logistic_regression, "forest": random_forest, "boosted": boosted_trees}
+
+
 def standard_classifiers() -> dict[str, ProbabilisticClassifier]:
-    """The three model families that are compared, by name."""
-    return {"logistic": logistic_regression(), "forest": random_forest(), "boosted": boosted_trees()}
+    """A new classifier of each of the families that are compared, by name."""
+    return {name: create() for name, create in CLASSIFIERS.items()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.classifiers import logistic_regression
 from holdfast.models.encoding import STATUS_FEATURES
-from holdfast.models.training import SessionModel, TrainingSet
+from holdfast.models.training import SessionModel, TrainingSet, score_of
 from holdfast.operators.evaluation import evaluate
 from holdfast.operators.roc import area_under_curve, curve_points, tally_scores
 from holdfast.operators.splits import TEST, TRAIN
@@ -39,7 +39,7 @@ ABLATIONS = {
     "no_future": (*LEAKING_FEATURES, *HINDSIGHT_FEATURES),
 }
 
-_TO_CONVERGENCE = {"maxIter": 1_000, "tol": 1e-9}
+_PATH = "reg_param double, elastic_net double, feature string, coefficient double, objective double"
 
 
 def regularization_path(
@@ -49,47 +49,34 @@ def regularization_path(
 ) -> DataFrame:
     """Each penalized setting's converged coefficients and objective; empty without both classes."""
     spark = examples.frame.sparkSession
-    schema = "reg_param double, elastic_net double, feature string, coefficient double, objective double"
     if examples.frame.select("churn").distinct().count() < 2:
-        return local_frame(spark, [], schema)
+        return local_frame(spark, [], _PATH)
     scaled = examples.fit().transform(examples.frame)
     names = [*examples.layout.names, "intercept"]
 
     def converge(penalty: tuple[float, float]) -> list[tuple]:
         strength, mix = penalty
-        model = LogisticRegression(regParam=strength, elasticNetParam=mix, **_TO_CONVERGENCE).fit(scaled)
+        solver = LogisticRegression(regParam=strength, elasticNetParam=mix, maxIter=1_000, tol=1e-9)
+        model = solver.fit(scaled)
         weights = [*model.coefficients.toArray(), model.intercept]
         objective = model.summary.objectiveHistory[-1]
         return [(*penalty, *slot, objective) for slot in zip(names, weights, strict=True)]
 
     paths = map_concurrently(spark, converge, product(reg_params, elastic_nets))
-    return local_frame(spark, [row for path in paths for row in path], schema)
+    return local_frame(spark, [row for path in paths for row in path], _PATH)
 
 
 def boosting_curve(model: SessionModel, examples: TrainingSet) -> DataFrame:
     """Per side, the log loss and AUC of a boosted model cut off after each number of `rounds`."""
-    sessions, votes = model.transform(examples.frame).select("side", "churn", "features"), []
-    for tree, weight in zip(model.classifier.trees, model.classifier.treeWeights, strict=True):
-        column = f"vote_{len(votes)}"
-        sessions = tree.setPredictionCol(column).transform(sessions)
-        votes.append(f"{column} * {weight}D")
-    margins = ", ".join(" + ".join(votes[:rounds]) for rounds in range(1, len(votes) + 1))
-    staged = sessions.select("side", "churn", F.expr(f"posexplode(array({margins}))")).select(
-        "side", "churn", (F.col("pos") + 1).alias("rounds"), (2 * F.col("col")).alias("score")
-    )
-    # The score here is the log odds, which ranks as the probability does and never rounds to 0.
-    loss = F.expr("sum(churned * log1p(exp(-score)) + retained * log1p(exp(score)))")
     stage = ["side", "rounds"]
+    loss = "-sum(churned * ln(score) + retained * log1p(-score)) / sum(churned + retained)"
     curve = (
-        curve_points(tally_scores(staged, stage), stage)
+        curve_points(tally_scores(_staged_scores(model, examples), stage), stage)
         .groupBy(stage)
-        .agg(
-            (loss / F.expr("sum(churned + retained)")).alias("log_loss"),
-            area_under_curve().alias("auc"),
-        )
+        .agg(F.expr(loss).alias("log_loss"), area_under_curve().alias("auc"))
     )
-    stages = product((TRAIN, TEST), range(1, len(votes) + 1))
-    all_stages = local_frame(sessions.sparkSession, stages, "side string, rounds int")
+    stages = product((TRAIN, TEST), range(1, len(model.classifier.treeWeights) + 1))
+    all_stages = local_frame(curve.sparkSession, stages, "side string, rounds int")
     return all_stages.join(curve, stage, "left")
 
 
@@ -110,3 +97,17 @@ def ablation(examples: TrainingSet, left_out: Mapping[str, Sequence[str]] = ABLA
         .join(evaluate(scores, ["feature_set"]), "feature_set", "left")
         .select("feature_set", "slots", "auc", "weighted_f1")
     )
+
+
+def _staged_scores(model: SessionModel, examples: TrainingSet) -> DataFrame:
+    """Each session's `score` after each number of `rounds`, from one scan of the sessions."""
+    boosted = model.classifier
+    sessions = model.transform(examples.frame).select("side", "churn", "features", "probability")
+    votes, scores = [], []
+    for number, (tree, weight) in enumerate(zip(boosted.trees[:-1], boosted.treeWeights)):
+        sessions = tree.setPredictionCol(f"vote_{number}").transform(sessions)
+        votes.append(f"vote_{number} * {weight}D")
+        scores.append(F.expr(f"1 / (1 + exp(-2 * ({' + '.join(votes)})))"))
+    # The last stage is the model's own output, so that it ranks near-ties exactly as that does.
+    stages = F.posexplode(F.array(*scores, score_of("probability"))).alias("index", "score")
+    return sessions.select("side", "churn", stages).withColumn("rounds", F.col("index") + 1)

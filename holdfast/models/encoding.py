@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.counters import page_column, status_column
 from holdfast.operators.feature_stats import as_doubles
 from holdfast.plans.ordered import GroupOrder, RunningSum
-from holdfast.plans.scratch import materialize_if_large
+from holdfast.plans.scratch import materialize_unless_tiny
 from holdfast.plans.sizing import collect_bounded, local_frame
 from holdfast.schema import FEATURE_PAGES, KNOWN_STATUSES, MISSING
 
@@ -42,7 +42,9 @@ CATEGORICAL_FEATURES = ("gender", "level", "user_agent")
 MAX_CATEGORIES = 2_000
 
 
-def category_counts(sessions: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+def category_counts(
+    sessions: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES
+) -> DataFrame:
     """The number of `sessions` per `column_name` and `category`, with null as 'Missing'."""
     return (
         sessions.select(*columns)
@@ -58,7 +60,7 @@ def index_categories(
 ) -> DataFrame:
     """Number each column's categories from 0: the commonest first, ties by code point."""
     by_frequency = GroupOrder(keys=["column_name"], order=["rarity", "category"])
-    counts = materialize_if_large(category_counts(sessions, columns))
+    counts = materialize_unless_tiny(category_counts(sessions, columns))
     ranked = by_frequency.scan(
         by_frequency.split(counts.withColumn("rarity", -F.col("sessions"))),
         rank=RunningSum(F.lit(1)),
@@ -83,8 +85,10 @@ class FeatureLayout:
         """Take the categories from `sessions`, in the order of `index_categories`."""
         if not categorical:
             return cls(tuple(numeric))
-        found = collect_bounded(category_counts(sessions, categorical), MAX_CATEGORIES, "categories")
-        found.sort(key=lambda row: (categorical.index(row.column_name), -row.sessions, row.category))
+        found = sorted(
+            collect_bounded(category_counts(sessions, categorical), MAX_CATEGORIES, "categories"),
+            key=lambda row: (categorical.index(row.column_name), -row.sessions, row.category),
+        )
         return cls(tuple(numeric), tuple((row.column_name, row.category) for row in found))
 
     @classmethod

@@ -47,7 +47,7 @@ class SessionModel:
         return self.pipeline.transform(sessions)
 
     def standardize(self, sessions: DataFrame) -> DataFrame:
-        """Add `features`: an array of each slot's distance from its training mean, in deviations."""
+        """Add `features`: each slot's distance from its training mean, in deviations."""
         return self.transform(sessions).withColumn("features", vector_to_array("features"))
 
     def score(self, sessions: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ Candidates = Mapping[str, ProbabilisticClassifier]
 BY_CANDIDATE = ("candidate",)
 
 
-class _Round(NamedTuple):
+class _Fold(NamedTuple):
     """The two sides of one fold, both scaled by what was learned on the first."""
 
     fit: DataFrame
@@ -40,14 +40,14 @@ def cross_validate(
     must end in the same model share one fit, and all models are judged in a single query.
     """
     spark = examples.frame.sparkSession
-    rounds = map_concurrently(spark, lambda fold: _scaled_round(examples, fold), range(folds))
+    sides = map_concurrently(spark, lambda fold: _scaled_fold(examples, fold), range(folds))
     tasks = list(product(_families(candidates), range(folds)))
-    fits = map_concurrently(spark, lambda task: _fit_family(task[0], rounds[task[1]].fit), tasks)
+    fits = map_concurrently(spark, lambda task: _fit_family(task[0], sides[task[1]].fit), tasks)
     models: list[dict[str, Model]] = [{} for _ in range(folds)]
     for (_, fold), fitted in zip(tasks, fits, strict=True):
         models[fold].update(fitted)
 
-    scores = [_score_all(models[fold].values(), rounds[fold].validate) for fold in range(folds)]
+    scores = [_score_all(models[fold].values(), sides[fold].validate) for fold in range(folds)]
     roster = local_frame(
         spark,
         [(name, fold, models[fold][name].uid) for name, fold in product(candidates, range(folds))],
@@ -100,34 +100,41 @@ def cross_validate_estimator(
     return local_frame(spark, rows, schema).withColumn("mean_value", mean)
 
 
-def _scaled_round(examples: TrainingSet, fold: int) -> _Round:
+def _scaled_fold(examples: TrainingSet, fold: int) -> _Fold:
     others = examples.where(F.col("fold") != fold).or_blank()
     scaling = others.fit()
     own = examples.where(F.col("fold") == fold)
-    return _Round(scaling.transform(others.frame), scaling.transform(own.frame))
+    return _Fold(scaling.transform(others.frame), scaling.transform(own.frame))
 
 
 def _families(candidates: Candidates) -> list[Candidates]:
-    """Gather the logistic regressions that differ only in their iteration limit."""
+    """Gather the logistic regressions that are likely to end in the same model.
+
+    Penalized ones converge early, so they belong together whatever their iteration limits.
+    Unpenalized ones tend to use every iteration allowed, and are better run side by side.
+    """
     families: dict[object, dict] = defaultdict(dict)
     for name, classifier in candidates.items():
         family: object = name
         if isinstance(classifier, LogisticRegression):
-            params = classifier.extractParamMap().items()
-            family = frozenset((p.name, repr(value)) for p, value in params if p.name != "maxIter")
+            params = {p.name: repr(value) for p, value in classifier.extractParamMap().items()}
+            if classifier.getRegParam() > 0:
+                del params["maxIter"]
+            family = frozenset(params.items())
         families[family][name] = classifier
     return list(families.values())
 
 
 def _fit_family(family: Candidates, train: DataFrame) -> dict[str, Model]:
-    """Fit with rising iteration limits until one fit converges; it then stands for the rest."""
+    """Go through rising iteration limits, fitting again only if the last fit was cut short."""
     if len(family) == 1:
         return {name: classifier.copy().fit(train) for name, classifier in family.items()}
-    models, converged = {}, None
+    models, model = {}, None
     for name, classifier in sorted(family.items(), key=lambda item: item[1].getMaxIter()):
-        models[name] = model = converged or classifier.copy().fit(train)
-        if model.summary.totalIterations < classifier.getMaxIter():
-            converged = model
+        limit = classifier.getMaxIter()
+        if model is None or model.getMaxIter() <= model.summary.totalIterations < limit:
+            model = classifier.copy().fit(train)
+        models[name] = model
     return models
 
 

@@ -9,7 +9,7 @@ from holdfast.operators.counters import CONFIRMATIONS, LABEL_COUNTERS, page_colu
 from holdfast.operators.labels import DEFAULT_HORIZON, ever_cancelled, with_sessions_left
 from holdfast.operators.sessions import rollup_sessions, session_events
 from holdfast.operators.timelines import user_timelines
-from holdfast.plans.scratch import materialize_if_large
+from holdfast.plans.scratch import materialize_unless_tiny
 from holdfast.schema import FEATURE_PAGES, KNOWN_STATUSES, MISSING
 
 SEGMENT_COLUMNS = ("gender", "level", "user_agent")
@@ -23,8 +23,8 @@ def horizon_balance(timelines: DataFrame, max_horizon: int = 5) -> DataFrame:
     )
     share = F.try_divide("churn_sessions", "sessions")
     retained = 1 - share
-    horizons = counts.select("sessions", F.posexplode("labelled").alias("horizon", "churn_sessions"))
-    return horizons.select(
+    per_horizon = F.posexplode("labelled").alias("horizon", "churn_sessions")
+    return counts.select("sessions", per_horizon).select(
         "horizon",
         "sessions",
         "churn_sessions",
@@ -78,7 +78,7 @@ def engagement_before_cancellation(log: DataFrame, horizon: int = DEFAULT_HORIZO
     """The use of each page by `sessions_left` until a cancellation; -1 is all other sessions."""
     timelines = user_timelines(rollup_sessions(log, LABEL_COUNTERS, attributes=()))
     left = F.col("sessions_left")
-    stages = materialize_if_large(
+    stages = materialize_unless_tiny(
         with_sessions_left(timelines).select(
             "session_id", F.when(left <= horizon, left).otherwise(-1).cast("int").alias("stage")
         )

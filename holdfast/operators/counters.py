@@ -24,7 +24,9 @@ def page_column(page: str | None) -> str:
     if page is None:
         return "page_null"
     name = "_".join(["page", *re.findall("[a-z0-9]+", page.lower())])
-    return name if page in KNOWN_PAGES else f"{name}_{hashlib.sha256(page.encode()).hexdigest()[:8]}"
+    if page in KNOWN_PAGES:
+        return name
+    return f"{name}_{hashlib.sha256(page.encode()).hexdigest()[:8]}"
 
 
 def status_column(status: int | None) -> str:
@@ -67,15 +69,14 @@ class Counters:
 
     def number_pages(self, events: DataFrame) -> DataFrame:
         """Prepare `events` for `counts`: match each page's text once, not once per column."""
-        matches = [
-            F.when(F.col("page").eqNullSafe(page), number)
-            for number, page in enumerate(self.pages.values())
-        ]
-        return events.withColumn("page_number", F.coalesce(*matches, F.lit(-1)))
+        pages = F.lit(list(self.pages.values())).cast("array<string>")
+        return events.withColumn("page_number", F.array_position(pages, F.col("page")))
 
     def counts(self) -> list[Column]:
         """The aggregates that fill the count columns."""
-        tests = {name: f"page_number = {number}" for number, name in enumerate(self.pages)}
+        tests = {}
+        for number, (name, page) in enumerate(self.pages.items(), start=1):
+            tests[name] = "page IS NULL" if page is None else f"page_number = {number}"
         for name, status in self.statuses.items():
             tests[name] = "status IS NULL" if status is None else f"status = {status}"
         return [F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()]

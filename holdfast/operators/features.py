@@ -22,7 +22,7 @@ def session_features(log: DataFrame, counters: Counters = FEATURE_COUNTERS) -> D
 
 
 def features_with_feed(log: DataFrame, feed: DataFrame) -> DataFrame:
-    """The feature table of both inputs together; a session `is_new` if no row of `log` has its id."""
+    """The feature table of both inputs together; a session `is_new` if `log` lacks its id."""
     known = log.select("session_id").distinct().withColumn("is_new", F.lit(False))
     features = session_features(log.unionByName(feed.select(log.columns)))
     return features.join(known, "session_id", "left").fillna({"is_new": True})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.agents import operating_system
+from holdfast.functions.fingerprints import row_fingerprint
 from holdfast.plans.sizing import local_frame
 
 # The log columns whose values become count columns or one-hot slots.
@@ -38,7 +39,8 @@ def column_profile(table: DataFrame) -> DataFrame:
             F.max(F.when(~is_null, F.col("count"))).alias("top_value_rows"),
         )
     )
-    names = local_frame(table.sparkSession, enumerate(table.columns), "index int, column_name string")
+    schema = "index int, column_name string"
+    names = local_frame(table.sparkSession, enumerate(table.columns), schema)
     return names.join(profile, "index", "left").drop("index").fillna(0)
 
 
@@ -52,7 +54,7 @@ def suspect_sessions(log: DataFrame) -> DataFrame:
     """The sessions that have several users, repeated rows, or holes in their positions."""
     actions = log.where(F.col("session_id").isNotNull())
     repeats = (
-        actions.groupBy(log.columns)
+        actions.groupBy("session_id", *row_fingerprint(log.columns))
         .agg((F.count("*") - 1).alias("repeats"))
         .where(F.col("repeats") > 0)
         .select("session_id", "repeats")

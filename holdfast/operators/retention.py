@@ -15,10 +15,10 @@ from holdfast.operators.roc import (
     is_top_point,
     recall_thresholds,
     tally_scores,
-    thresholds_of_tallies,
+    thresholds_on_curve,
 )
 from holdfast.plans.joins import join_lookup
-from holdfast.plans.scratch import materialize_if_large
+from holdfast.plans.scratch import materialize_unless_tiny
 from holdfast.plans.sizing import localize
 
 STANDARD_OFFER = Offer()
@@ -82,7 +82,7 @@ def held_out_thresholds(
 ) -> DataFrame:
     """Choose thresholds on all other folds, and count how they do on each `fold` in turn."""
     by_fold = [*keys, "fold"]
-    tallies = materialize_if_large(tally_scores(outcomes, by_fold))
+    tallies = materialize_unless_tiny(tally_scores(outcomes, by_fold))
     other_folds = (
         join_lookup(
             tallies.withColumnRenamed("fold", "own_fold"), tallies.select(by_fold).distinct(), keys
@@ -92,10 +92,10 @@ def held_out_thresholds(
         .agg(F.sum("churned").alias("churned"), F.sum("retained").alias("retained"))
     )
     choice = [*by_fold, "target_pct", "threshold"]
-    thresholds = thresholds_of_tallies(other_folds, by_fold, targets).select(choice)
+    thresholds = thresholds_on_curve(curve_points(other_folds, by_fold), by_fold, targets)
     flagged = F.col("score") >= F.col("threshold")
     return (
-        join_lookup(tallies, thresholds, by_fold)
+        join_lookup(tallies, thresholds.select(choice), by_fold)
         .groupBy(choice)
         .agg(*confusion_cells(flagged, F.col("churned"), F.col("retained")))
     )
@@ -120,8 +120,7 @@ def best_thresholds(
     anything the threshold is null and nobody gets the offer.
     """
     offer = Offer.from_columns()
-    points = curve_points(tally_scores(outcomes, keys), keys)
-    trials = with_each_offer(points.select(*keys, "score", "churned", "retained", "tp", "fp"), offers)
+    trials = with_each_offer(curve_points(tally_scores(outcomes, keys), keys), offers)
     # Lowering the threshold past loyal users alone only costs. The top point keeps the group.
     promising = trials.where((F.col("churned") > 0) | (offer.retention_cost < 0) | is_top_point())
     merit = F.struct(offer.short_term_benefit().alias("benefit"), "score", "tp", "fp")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.scores import churn_score
 from holdfast.plans.ordered import Following, GroupOrder, RunningSum, Total
-from holdfast.plans.scratch import materialize_if_large
+from holdfast.plans.scratch import materialize_unless_tiny
 
 BY_MODEL = ("model_name",)
 
@@ -46,7 +46,7 @@ def curve_points(tallies: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFram
     steps.
     """
     falling = GroupOrder(keys, ["negated_score"])
-    tallies = materialize_if_large(tallies).withColumn("negated_score", -F.col("score"))
+    tallies = materialize_unless_tiny(tallies).withColumn("negated_score", -F.col("score"))
     points = falling.scan(
         falling.split(tallies),
         tp=RunningSum("churned"),
@@ -109,20 +109,26 @@ def roc_auc(outcomes: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
 
 
 def recall_thresholds(
-    outcomes: DataFrame, keys: Sequence[str] = BY_MODEL, targets: Sequence[int] = RECALL_TARGETS
+    outcomes: DataFrame,
+    keys: Sequence[str] = BY_MODEL,
+    targets: Sequence[int] = RECALL_TARGETS,
+    drop_intermediate: bool = True,
 ) -> DataFrame:
     """Per group and `target_pct`: the highest candidate `threshold` that catches that much churn.
 
     Each row also has the confusion counts at its threshold and the group's `auc`. A group without
-    churn has no rows.
+    churn has no rows. Without `drop_intermediate`, every distinct score is a candidate.
     """
-    return thresholds_of_tallies(tally_scores(outcomes, keys), keys, targets)
+    points = curve_points(tally_scores(outcomes, keys), keys)
+    if not drop_intermediate:
+        points = points.withColumn("candidate", F.lit(True))
+    return thresholds_on_curve(points, keys, targets)
 
 
-def thresholds_of_tallies(
-    tallies: DataFrame, keys: Sequence[str], targets: Sequence[int] = RECALL_TARGETS
+def thresholds_on_curve(
+    points: DataFrame, keys: Sequence[str], targets: Sequence[int] = RECALL_TARGETS
 ) -> DataFrame:
-    """`recall_thresholds` for scores that are already tallied."""
+    """`recall_thresholds` for the output of `curve_points`."""
     if not all(0 < target <= 100 for target in targets):
         raise ValueError(f"recall targets are percentages in (0, 100], got {list(targets)}")
 
@@ -136,15 +142,11 @@ def thresholds_of_tallies(
             F.expr(f"min(fp) {reaches}").alias("fp"),
         )
 
-    per_group = (
-        curve_points(tallies, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("churned").alias("all_churned"),
-            F.sum("retained").alias("all_retained"),
-            area_under_curve().alias("auc"),
-            F.array(*map(first_to_reach, targets)).alias("choices"),
-        )
+    per_group = points.groupBy(*keys).agg(
+        F.sum("churned").alias("all_churned"),
+        F.sum("retained").alias("all_retained"),
+        area_under_curve().alias("auc"),
+        F.array(*map(first_to_reach, targets)).alias("choices"),
     )
     return (
         per_group.where(F.col("all_churned") > 0)

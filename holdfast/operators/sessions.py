@@ -53,7 +53,7 @@ def rollup_sessions(
 
 
 def rollup_in_one_scan(log: DataFrame, counters: Counters = NO_COUNTERS) -> DataFrame:
-    """`rollup_sessions` for a log that is too costly to read twice, such as one parsed from text."""
+    """`rollup_sessions` for a log that is costly to read twice, such as one parsed from text."""
     return paying_sessions(materialize(session_parts(tidy_events(log), counters)))
 
 

@@ -92,15 +92,18 @@ def approx_cardinalities(log: DataFrame) -> DataFrame:
     The figures for 'all' come from merging the daily sketches, not from a second scan.
     """
     # Values are hashed first because the sketch takes no doubles and skips the empty string.
-    sketch = "hll_sketch_agg(nvl2(`{0}`, xxhash64(`{0}`), NULL), {1})"
-    columns = range(len(log.columns))
-    daily = log.groupBy(utc_date(F.col("ts")).alias("day")).agg(
-        *(F.expr(f"count(`{name}`) AS count_{i}") for i, name in enumerate(log.columns)),
+    hashed = log.select(
+        utc_date(F.col("ts")).alias("day"),
         *(
-            F.expr(sketch.format(name, HLL_REGISTER_BITS)).alias(f"sketch_{i}")
+            F.when(log[name].isNotNull(), F.xxhash64(log[name])).alias(f"hash_{i}")
             for i, name in enumerate(log.columns)
         ),
     )
+    columns = range(len(log.columns))
+    daily = hashed.groupBy("day").agg(
+        *(F.expr(f"count(hash_{i}) AS count_{i}") for i in columns),
+        *(F.expr(f"hll_sketch_agg(hash_{i}, {HLL_REGISTER_BITS}) AS sketch_{i}") for i in columns),
+    )
     overall = daily.agg(
         F.lit(ALL_DAYS).alias("period"),
         *(F.expr(f"coalesce(sum(count_{i}), 0) AS count_{i}") for i in columns),

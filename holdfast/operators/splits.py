@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.ordered import GroupOrder, RunningSum, Total
-from holdfast.plans.scratch import materialize_if_large
+from holdfast.plans.scratch import materialize_unless_tiny
 
 TRAIN, TEST = "train", "test"
 
@@ -40,7 +40,7 @@ def split_users(users: DataFrame, rule: SplitRule = DEFAULT_SPLIT) -> DataFrame:
     down, is the training side and is dealt into folds in turn. Sizes are therefore exact, and the
     outcome does not depend on how the data is stored or partitioned.
     """
-    drawn = materialize_if_large(users.select("user_id", "churned")).withColumn(
+    drawn = materialize_unless_tiny(users.select("user_id", "churned")).withColumn(
         "draw", F.md5(F.concat(F.lit(f"{rule.seed}:"), "user_id"))
     )
     ranked = _SHUFFLED_STRATA.scan(

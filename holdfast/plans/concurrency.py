@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS_SETTING = "spark.holdfast.concurrentJobs"
-DEFAULT_CONCURRENT_JOBS = 12
+DEFAULT_CONCURRENT_JOBS = 16
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.plans.scratch import materialize_if_large
-from holdfast.plans.sizing import is_small, local_frame, task_rows
+from holdfast.plans.scratch import materialize
+from holdfast.plans.sizing import can_broadcast, local_frame, task_rows
 
 # Only the heaviest keys are salted; any other key holds under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
@@ -33,8 +33,9 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with {how!r}")
     keys = list(keys)
-    lookup = materialize_if_large(lookup)
-    if is_small(lookup):
+    if not can_broadcast(lookup):
+        lookup = materialize(lookup)
+    if can_broadcast(lookup):
         return frame.join(F.broadcast(lookup), keys, how)
 
     hot = F.broadcast(_hot_keys(frame if sample_from is None else sample_from, keys))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.plans.sizing import is_small, local_frame, task_rows
+from holdfast.plans.sizing import is_tiny, local_frame, task_rows
 
 # Numbers the ranges of a group that was cut, and is null in a group that was left whole.
 RANGE = "_range"
@@ -113,13 +113,13 @@ class GroupOrder:
 
         A large `frame` is read several times, here and by `scan`, so materialize it first.
         """
-        if is_small(frame):
+        if is_tiny(frame):
             return frame
-        rows = frame.count()
-        range_rows = max(task_rows(frame.sparkSession), rows // MAX_RANGES)
-        if rows <= range_rows:
+        rows, limit = frame.count(), task_rows(frame.sparkSession)
+        if rows <= limit:
             return frame
-        cuts = self._cut_points(frame, range_rows)
+        # Ranges are cut from a sample, so they aim at half the limit to stay below it.
+        cuts = self._cut_points(frame, range_rows=max(1, limit // 2, rows // MAX_RANGES))
         large_groups = cuts.collect()
         if not large_groups:
             return frame
@@ -146,7 +146,8 @@ class GroupOrder:
 
     @property
     def _place(self) -> Column:
-        return F.struct(*self.order)
+        """A row's order as one value; a lone column stays bare, which aggregates faster."""
+        return F.col(self.order[0]) if len(self.order) == 1 else F.struct(*self.order)
 
     def _with_group(self, frame: DataFrame) -> DataFrame:
         """Add the keys as one struct, which matches in a join even if a key is null."""
@@ -158,13 +159,13 @@ class GroupOrder:
         return joined.drop(_GROUP)
 
     def _cut_points(self, frame: DataFrame, range_rows: int) -> DataFrame:
-        """For each large group, the sorted places at which a new range begins."""
+        """For each group of more than two ranges, the sorted places at which a range begins."""
         stride = min(SAMPLES_PER_RANGE, range_rows)
         sample = frame.where(F.xxhash64(*self.keys, *self.order) % (range_rows // stride) == 0)
         places = F.sort_array(F.collect_list(self._place))
         cuts = F.filter(places, lambda _, index: (index > 0) & (index % stride == 0))
         per_group = self._with_group(sample).groupBy(_GROUP).agg(cuts.alias(_CUTS))
-        return per_group.where(F.size(_CUTS) > 0)
+        return per_group.where(F.size(_CUTS) > 1)
 
     def _locate(self, frame: DataFrame, most_cuts: int) -> DataFrame:
         """Count the cuts at or before each row by binary search, one projection per bit."""

@@ -13,8 +13,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.plans.sizing import is_small
 from holdfast.filesystem import hadoop_path
+from holdfast.plans.sizing import is_tiny
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -36,9 +36,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_if_large(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but leave alone a frame whose whole input is small."""
-    return frame if is_small(frame) else materialize(frame)
+def materialize_unless_tiny(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but leave alone a frame that is cheaper to compute again."""
+    return frame if is_tiny(frame) else materialize(frame)
 
 
 def pin_partitions(frame: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 TASK_ROWS_SETTING = "spark.holdfast.taskRows"
-DEFAULT_TASK_ROWS = 50_000
+DEFAULT_TASK_ROWS = 100_000
+
+_STORED_BYTES_PER_ROW = 10
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -16,16 +18,25 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all the input behind `frame` fits under the session's broadcast threshold.
+def input_bytes(frame: DataFrame) -> int:
+    """The measured size of all the sources behind `frame`.
 
-    The check adds up the measured sizes of the sources and gives no credit for filters or
-    aggregates, so a frame derived from a large table is small only once it has been written out.
+    No credit is given for filters or aggregates, so a frame derived from a large table counts as
+    small only once it has been written out.
     """
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
+def can_broadcast(frame: DataFrame) -> bool:
+    """Whether the input of `frame` fits under the session's broadcast threshold."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether the input of `frame` is so small that looking for skew would cost more than skew."""
+    return input_bytes(frame) <= task_rows(frame.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

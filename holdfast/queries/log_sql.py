@@ -47,8 +47,8 @@ COLUMN_PROFILE = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS nulls,
        count(DISTINCT {name}) AS distinct_values,
-       (SELECT coalesce(max(n), 0) FROM (SELECT count({name}) AS n FROM activity_log GROUP BY {name}))
-           AS top_value_rows
+       (SELECT coalesce(max(n), 0)
+        FROM (SELECT count({name}) AS n FROM activity_log GROUP BY {name})) AS top_value_rows
 FROM activity_log
 """
     for name in LOG_COLUMNS
@@ -142,7 +142,8 @@ FROM (SELECT CASE WHEN good THEN doc END AS doc FROM ({_JUDGED_LINES}) WHERE goo
 FILE_RECEIPTS = f"""
 SELECT file_name, count(*) AS total_lines, count(*) FILTER (blank) AS blank_lines,
        count(*) FILTER (NOT blank AND NOT good) AS bad_lines, count(*) FILTER (good) AS loaded_rows,
-       count(*) FILTER (good AND ts IS NULL) AS undated_rows, min(ts) AS first_ts, max(ts) AS last_ts
+       count(*) FILTER (good AND ts IS NULL) AS undated_rows,
+       min(ts) AS first_ts, max(ts) AS last_ts
 FROM (SELECT *, CASE WHEN good THEN (doc ->> 'ts')::BIGINT END AS ts FROM ({_JUDGED_LINES}))
 GROUP BY file_name
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.money import Offer
 from holdfast.functions.scores import predict
 from holdfast.jobs.retention import write_offer_list, write_predictions, write_retention_report
 from holdfast.operators import evaluation, retention, roc, sketches
@@ -87,6 +88,16 @@ def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def offer_value_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short-term and lifetime benefit of every offer on the list, at each recall target."""
+    thresholds = roc.recall_thresholds(_outcomes(spark, data_dir))
+    trials = retention.with_each_offer(thresholds, offer_terms(spark, data_dir))
+    benefits = ("short_term_benefit", "ltv_benefit")
+    return retention.with_benefits(trials, Offer.from_columns()).select(
+        "model_name", "offer_id", "target_pct", "threshold", "tp", "fp", *benefits
+    )
+
+
 def best_threshold_by_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most profitable threshold for each model and offer."""
     return retention.best_thresholds(_outcomes(spark, data_dir), offer_terms(spark, data_dir))

@@ -175,17 +175,23 @@ SELECT model_name, target_pct, tp + fp AS offers, 10 * offers AS offer_spend,
 FROM ({_MODEL_THRESHOLDS})
 """
 
+_EACH_OFFER = "unnest((SELECT list(terms) FROM offer_terms AS terms), recursive := true)"
+
+_OFFER_BENEFITS = """
+tp * (monthly_price::BIGINT - retention_cost) - fp * retention_cost AS short_term_benefit,
+CASE WHEN annual_rate > -1
+     THEN tp * monthly_price::DOUBLE * lifetime_months / pow(1 + annual_rate, 1 / 12)
+          - fp * retention_cost END AS ltv_benefit
+"""
+
+OFFER_VALUES = f"""
+SELECT model_name, offer_id, target_pct, threshold, tp, fp, {_OFFER_BENEFITS}
+FROM (SELECT *, {_EACH_OFFER} FROM ({_MODEL_THRESHOLDS}))
+"""
+
 BEST_THRESHOLDS = f"""
-WITH choices AS (
-    SELECT model_name, threshold, tp, fp, unnest((SELECT list(o) FROM offer_terms AS o), recursive := true)
-    FROM ({ROC_CURVE})
-)
-SELECT model_name, offer_id, threshold, tp, fp,
-       tp * (monthly_price::BIGINT - retention_cost) - fp * retention_cost AS short_term_benefit,
-       CASE WHEN annual_rate > -1 THEN
-           tp * monthly_price::DOUBLE * lifetime_months / pow(1 + annual_rate, 1 / 12)
-           - fp * retention_cost END AS ltv_benefit
-FROM choices
+SELECT model_name, offer_id, threshold, tp, fp, {_OFFER_BENEFITS}
+FROM (SELECT *, {_EACH_OFFER} FROM ({ROC_CURVE}))
 QUALIFY row_number() OVER (
     PARTITION BY model_name, offer_id ORDER BY short_term_benefit DESC, tp + fp
 ) = 1

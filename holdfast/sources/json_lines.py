@@ -88,7 +88,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     once_each = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
         F.filter(entries, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
     )
-    values = objects.select(F.inline(once_each)).select("key", _sort_of(F.col("value")).alias("sort"))
+    values = objects.select(F.inline(once_each)).withColumn("sort", _sort_of(F.col("value")))
     sorts = F.sort_array(F.collect_set("sort"))
     kind = (
         F.when(F.size(sorts) == 1, F.get(sorts, 0))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from holdfast.functions.times import utc_date, week_start
-from holdfast.plans.scratch import materialize_if_large
-from holdfast.plans.sizing import is_small
+from holdfast.plans.scratch import materialize
+from holdfast.plans.sizing import can_broadcast
 from holdfast.schema import LOG_COLUMNS
-from holdfast.stores.table import StoredTable
 from holdfast.sources.tables import FEED_SCHEMA
+from holdfast.stores.table import StoredTable
 
 # A batch that touches more weeks than this is compared with the whole log.
 MAX_LISTED_WEEKS = 1_000
@@ -23,17 +23,16 @@ class EventLog:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, _STORED, partition_by=["week"])
 
-    def add(self, number: int, actions: DataFrame, delivery_no: int | None = None) -> None:
+    def add(self, number: int, actions: DataFrame) -> None:
         """Store all `actions`, repeats included, as commit `number` unless it was already made."""
-        rows = _with_week(actions).withColumn("delivery_no", F.lit(delivery_no).cast("int"))
-        self.table.append(number, rows)
+        self.table.append(number, _as_stored(actions))
 
     def merge(self, number: int, actions: DataFrame, delivery_no: int | None = None) -> None:
         """Like `add`, for the distinct `actions` that equal no stored row in all log columns."""
         if self.table.has(number):
             return
-        incoming = actions.select(*LOG_COLUMNS)
-        stored = self._possible_copies(incoming, before=number)
+        incoming = _as_stored(actions)
+        stored = _sieve(_in_weeks_of(self.table.read(before=number), incoming), incoming)
         # An aggregate rather than a join: copies collapse before the shuffle, and nulls match.
         fresh = (
             incoming.withColumn("stored", F.lit(False))
@@ -42,28 +41,38 @@ class EventLog:
             .agg(F.bool_or("stored").alias("stored"))
             .where(~F.col("stored"))
         )
-        self.add(number, fresh, delivery_no)
+        self.table.append(number, _as_stored(fresh, delivery_no).hint("rebalance", "week"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(FEED_SCHEMA.fieldNames())
 
-    def _possible_copies(self, incoming: DataFrame, before: int) -> DataFrame:
-        """A part of the log that is sure to hold every stored copy of an incoming row.
-
-        Only the weeks that the batch touches are read. If the batch is small enough, rows are also
-        sieved by a broadcast hash, so that hardly any of the log is shuffled.
-        """
-        mark = F.xxhash64("ts", "session_id", "item_in_session").alias("mark")
-        marks = materialize_if_large(_with_week(incoming).select("week", mark))
-        stored = self.table.read(before)
-        weeks = [row.week for row in marks.select("week").distinct().take(MAX_LISTED_WEEKS + 1)]
-        if len(weeks) <= MAX_LISTED_WEEKS:
-            week = F.col("week")
-            stored = stored.where(week.isin(weeks) | (week.isNull() & F.lit(None in weeks)))
-        if is_small(marks):
-            stored = stored.select("*", mark).join(F.broadcast(marks), "mark", "left_semi")
-        return stored.select(*LOG_COLUMNS)
-
-
-def _with_week(actions: DataFrame) -> DataFrame:
-    return actions.select(*LOG_COLUMNS, week_start(utc_date(F.col("ts"))).alias("week"))
+
+def _as_stored(actions: DataFrame, delivery_no: int | None = None) -> DataFrame:
+    return actions.selectExpr(*LOG_COLUMNS).withColumns(
+        {"delivery_no": F.lit(delivery_no).cast("int"), "week": week_start(utc_date(F.col("ts")))}
+    )
+
+
+def _in_weeks_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Read only the partitions in which an incoming row could have a copy."""
+    weeks = [row.week for row in incoming.select("week").distinct().take(MAX_LISTED_WEEKS + 1)]
+    if len(weeks) > MAX_LISTED_WEEKS:
+        return stored
+    return stored.where(F.col("week").isin(weeks) | (F.col("week").isNull() & F.lit(None in weeks)))
+
+
+def _sieve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Drop the stored rows whose hash no incoming row has, so that the log need not be shuffled.
+
+    If the batch has too many hashes to broadcast, they are first narrowed to those that the log
+    has too, which shuffles only hashes. If even those are too many, nothing is dropped.
+    """
+    mark = F.xxhash64("ts", "session_id", "item_in_session").alias("mark")
+    marks = incoming.select(mark)
+    if not can_broadcast(marks):
+        marks = materialize(marks.distinct())
+    if not can_broadcast(marks):
+        marks = materialize(stored.select(mark).distinct().join(marks, "mark", "left_semi"))
+    if not can_broadcast(marks):
+        return stored
+    return stored.select("*", mark).join(F.broadcast(marks), "mark", "left_semi").drop("mark")

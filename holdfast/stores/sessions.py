@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.stores.payers import Payers
 from holdfast.operators.cleaning import keep_users
 from holdfast.operators.counters import CONFIRMATIONS, LABEL_COUNTERS
 from holdfast.operators.features import with_recency
@@ -14,6 +13,7 @@ from holdfast.operators.timelines import user_timelines
 from holdfast.plans.concurrency import run_concurrently
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.scratch import materialize, scratch_scope
+from holdfast.stores.payers import Payers
 from holdfast.stores.table import StoredTable
 
 _TOTALS = (
@@ -40,12 +40,13 @@ class SessionStore:
         self.sessions = StoredTable(spark, f"{path}/sessions", session, keys=["session_id"])
 
     def apply(self, number: int, actions: DataFrame) -> None:
-        """Take in a batch of raw actions as commit `number`, finishing or skipping an earlier try."""
+        """Take in raw actions as commit `number`, finishing or skipping an earlier try."""
         if self.sessions.has(number):
             return
+        parts = session_parts(session_events(actions), LABEL_COUNTERS)
         _, newcomers = run_concurrently(
             self.spark,
-            lambda: self.parts.append(number, session_parts(session_events(actions), LABEL_COUNTERS)),
+            lambda: self.parts.append(number, parts),
             lambda: self.payers.admit(number, actions),
         )
         with scratch_scope(self.spark):

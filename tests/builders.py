@@ -77,7 +77,7 @@ def messy_actions(count: int, seed: int, sessions: int = 160) -> list[dict]:
             status=pick([None, 200, 200, 307, 404, 500, -1]),
             song=pick([None, "", 'a "b"\nc']),
             length=pick([None, float("nan"), -1.0, 0.0, 0.25, 200.5, 9_000.0]),
-            level=pick([None, "free", "Paid", ""] if user in ("a", "b") else [None, "free", "paid"]),
+            level=pick([None, "", "free", "Paid" if user in ("a", "b") else "paid"]),
             gender=pick([None, "F", "M", "", "all"]),
             user_agent=pick([None, "", "mac", "Windows on a Machine", "Linux; Windows", "Linux"]),
         )

@@ -52,8 +52,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         assert list(got) == list(wanted), f"columns {list(got)}, expected {list(wanted)}"
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not wrong, f"{wrong} in {got}"
+        wrong = {name: value for name, value in wanted.items() if not _same(got[name], value)}
+        assert not wrong, f"expected {wrong} in {got}"
 
 
 def _same(left, right) -> bool:

@@ -49,8 +49,9 @@ def test_the_campaign_study_is_consistent_from_files_to_money(spark, data_root,
 
     model = SessionModel.load(spark, f"{output}/model")
     rescored = model.score(labelled_sessions(read_activity(spark, files)))
-    assert_same_rows(*(frame.select("session_id", "score") for frame in (rescored, stored("scores"))))
-    assert {name for name, in table(stored("feature_importance"), "feature")} == {*model.layout.names}
+    columns = ("session_id", "score")
+    assert_same_rows(rescored.select(*columns), stored("scores").select(*columns))
+    assert table(stored("feature_importance"), "feature") == sorted(zip(model.layout.names))
 
 
 def test_live_scores_match_a_brute_force_fit_on_the_log(spark, data_root):
@@ -59,7 +60,8 @@ def test_live_scores_match_a_brute_force_fit_on_the_log(spark, data_root):
     live = run_sql(folder, log_sql.with_log(everyone_pays, sessions_sql.SESSION_FEATURES))
     past = run_sql(folder, sessions_sql.LABELLED_SESSIONS)
     train, test = (
-        np.array([[row[name] for name in LIVE_LAYOUT.names] for row in rows]) for rows in (past, live)
+        np.array([[row[name] for name in LIVE_LAYOUT.names] for row in rows])
+        for rows in (past, live)
     )
     expected = brute_force.logistic_scores(train, np.array([row["churn"] for row in past]), test)
     scores = dict(table(streams.stream_session_scores(spark, folder), "session_id", "score"))
@@ -99,10 +101,11 @@ def test_examples_are_stored_with_the_names_of_their_slots(spark, messy_dir, tmp
         assert slots[f"user_agent={session['user_agent']}"] == 1
 
 
-def test_the_report_command_takes_offer_terms_and_prints_the_campaign(spark, messy_dir, tmp_path, capsys):
+def test_the_report_command_prices_the_given_offer(spark, messy_dir, tmp_path, capsys):
     scores, output = f"{messy_dir}/scored_sessions.parquet", str(tmp_path)
     terms = ["--retention-cost", "0", "--monthly-price", "1", "--targets", "50"]
     cli.main(["report", "--scores", scores, *terms, "--output", output])
     assert "short_term_benefit" in capsys.readouterr().out
-    campaign = table(read_output(spark, output, "campaign"), "target_pct", "tp", "short_term_benefit")
-    assert campaign and all(target == 50 and tp == benefit for target, tp, benefit in campaign)
+    campaign = records(read_output(spark, output, "campaign"))
+    assert {row["target_pct"] for row in campaign} == {50}
+    assert all(row["short_term_benefit"] == row["tp"] for row in campaign)

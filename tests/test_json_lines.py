@@ -15,9 +15,9 @@ from tests.compare import physical_plan, table
 INTEGER_FIELDS = ("sessionId", "itemInSession", "ts", "registration", "status")
 
 AWKWARD_LINES = [
-    *("", " \t ", " ", "{}", ' {"ts" : -0 } \t', "null", "7", '"text"', "[]", '[{"ts":1}]'),
+    *("", " \t ", "\u00a0", "{}", ' {"ts" : -0 } \t', "null", "7", '"text"', "[]", '[{"ts":1}]'),
     *('{"ts":1} x', '{"ts":1}{"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1}]}', '{},{"_seal":"0"}]}'),
-    *('{"ts":1,}', "{'ts':1}", "{ts:1}", '{"ts":01}', '{"ts":+1}', '{"ts":1}//', "﻿{}"),
+    *('{"ts":1,}', "{'ts':1}", "{ts:1}", '{"ts":01}', '{"ts":+1}', '{"ts":1}//', "\ufeff{}"),
     *('{"ts":1.0}', '{"ts":1e3}', '{"ts":"1"}', '{"ts":""}', '{"ts":true}', '{"ts":[1]}'),
     *('{"ts":9223372036854775807}', '{"ts":9223372036854775808}', '{"ts":-9223372036854775808}'),
     *('{"length":NaN}', '{"length":"NaN"}', '{"length":"1"}', '{"length":1e2}', '{"other":NaN}'),
@@ -55,8 +55,9 @@ def lines_of(spark, texts):
 
 def test_verdicts_match_a_strict_parser(spark):
     texts = AWKWARD_LINES + mutations(3_000)
-    judged = table(json_lines.judge_lines(lines_of(spark, texts)), "line_id", "line_text", "verdict")
-    assert [row[1:] for row in judged] == [(text, strict_verdict(text)) for text in texts]
+    judged = json_lines.judge_lines(lines_of(spark, texts))
+    expected = [(number, text, strict_verdict(text)) for number, text in enumerate(texts)]
+    assert table(judged, "line_id", "line_text", "verdict") == expected
 
 
 def test_text_columns_take_any_value_as_its_json_text(spark):

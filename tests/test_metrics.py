@@ -31,6 +31,8 @@ def test_thresholds_and_benefits_of_a_curve_with_a_tie(spark):
 def test_a_point_between_equal_steps_is_no_candidate(spark):
     outcomes = outcomes_of(spark, [0.9, 0.8, 0.7, 0.6], [0.1])
     assert table(roc.recall_thresholds(outcomes, targets=[70]), "threshold") == [(0.6,)]
+    on_full_curve = roc.recall_thresholds(outcomes, targets=[70], drop_intermediate=False)
+    assert table(on_full_curve, "threshold") == [(0.7,)]
 
 
 def test_a_recall_target_must_be_a_percentage(spark):
@@ -62,10 +64,9 @@ def test_other_terms_give_other_benefits(spark):
 
 def test_pairs_beyond_64_bits_are_counted(spark):
     rows = [("m", 0.9, 3 * 10**12, 10**12), ("m", 0.1, 10**12, 3 * 10**12)]
-    tallies = local_frame(spark, rows, "model_name string, score double, churned long, retained long")
-    assert records(roc.curve_points(tallies).agg(roc.area_under_curve().alias("auc"))) == [
-        {"auc": 0.75}
-    ]
+    schema = "model_name string, score double, churned bigint, retained bigint"
+    points = roc.curve_points(local_frame(spark, rows, schema))
+    assert points.agg(roc.area_under_curve()).first()[0] == 0.75
 
 
 def test_metrics_agree_with_mllib(spark):
@@ -76,7 +77,8 @@ def test_metrics_agree_with_mllib(spark):
         "double(churn) AS label", "score AS rawPrediction", "double(score > 0.5) AS prediction"
     )
     assert ours["auc"] == pytest.approx(BinaryClassificationEvaluator(numBins=0).evaluate(judged))
-    assert ours["weighted_f1"] == pytest.approx(MulticlassClassificationEvaluator().evaluate(judged))
+    f1 = MulticlassClassificationEvaluator(metricName="f1").evaluate(judged)
+    assert ours["weighted_f1"] == pytest.approx(f1)
 
 
 @pytest.mark.parametrize(

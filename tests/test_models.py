@@ -46,8 +46,13 @@ def boosted(examples):
     return examples.train.fit(classifiers.boosted_trees())
 
 
+def by_key(frame, *keys: str) -> dict[tuple, dict]:
+    return {tuple(row[key] for key in keys): row for row in records(frame)}
+
+
 def scores_of(model, examples) -> np.ndarray:
-    return np.array([score for _, score in table(model.score(examples.frame), "session_id", "score")])
+    in_session_order = table(model.score(examples.frame), "session_id", "score")
+    return np.array([score for _, score in in_session_order])
 
 
 def brute_force_auc(known, fit, judged, slots=slice(None), ridge=1e-7) -> float:
@@ -63,8 +68,8 @@ def brute_force_fold_aucs(known, ridge) -> list[float]:
 
 
 def test_logistic_scores_match_a_brute_force_fit(examples, known):
-    train = known.side == "train"
-    expected = brute_force.logistic_scores(known.features[train], known.churn[train], known.features)
+    train, vectors = known.side == "train", known.features
+    expected = brute_force.logistic_scores(vectors[train], known.churn[train], vectors)
     converged = scores_of(examples.train.fit(LogisticRegression(maxIter=1_000, tol=1e-8)), examples)
     assert np.abs(converged - expected).mean() < 0.002
 
@@ -93,16 +98,17 @@ def test_tuning_matches_brute_force_and_shares_equal_fits(examples, known, monke
     monkeypatch.setattr(
         LogisticRegression, "_fit", lambda self, data: fitted.append(self) or fit(self, data)
     )
-    grid = classifiers.logistic_grid(reg_params=[10.0, 0.01], elastic_nets=[0], max_iters=[1, 99, 200])
+    grid = classifiers.logistic_grid([10.0, 0.01], elastic_nets=[0], max_iters=[1, 99, 200])
     tuning = selection.tune(examples, grid)
 
     assert sorted(classifier.getMaxIter() for classifier in fitted) == [1] * 6 + [99] * 6
     means = dict(table(tuning.settings, "grid_index", "mean_auc"))
-    assert means[1] == means[2] == pytest.approx(np.mean(brute_force_fold_aucs(known, 10)), abs=1e-3)
+    strong, weak = (brute_force_fold_aucs(known, ridge) for ridge in (10.0, 0.01))
+    assert means[1] == means[2] == pytest.approx(np.mean(strong), abs=1e-3)
     assert means[4] == means[5] == max(means.values())
     assert (tuning.best_index, tuning.best) == (4, grid[4])
     folds = records(tuning.fold_metrics.where("candidate = 'grid_4'").orderBy("fold"))
-    assert [row["auc"] for row in folds] == pytest.approx(brute_force_fold_aucs(known, 0.01), abs=1e-3)
+    assert [row["auc"] for row in folds] == pytest.approx(weak, abs=1e-3)
     for row in folds:
         judged = row["tp"] + row["fp"] + row["tn"] + row["fn"]
         assert judged == np.sum(known.fold == row["fold"])
@@ -142,22 +148,22 @@ def test_ranked_coefficients_reproduce_the_scores(spark, examples, known):
 
 
 def test_the_regularization_path_meets_the_conditions_of_a_minimum(examples, known):
-    path = records(diagnostics.regularization_path(examples))
+    path = by_key(diagnostics.regularization_path(examples), "reg_param", "elastic_net", "feature")
     scaled = brute_force.standardize(known.features, known.features)
     for strength, mix in [(0.01, 0.0), (0.01, 0.5), (0.1, 0.0), (0.1, 0.5)]:
-        rows = {r["feature"]: r for r in path if (r["reg_param"], r["elastic_net"]) == (strength, mix)}
-        weights = np.array([rows[name]["coefficient"] for name in [*examples.layout.names, "intercept"]])
+        rows = [path[strength, mix, name] for name in [*examples.layout.names, "intercept"]]
+        weights = np.array([row["coefficient"] for row in rows])
         slots, l1, l2 = weights[:-1], strength * mix, strength * (1 - mix)
         *pull, on_intercept = brute_force.loss_gradient(scaled, known.churn, weights)
         residual = np.abs(pull + l2 * slots + l1 * np.sign(slots)) - l1 * (slots == 0)
         assert max(*residual, abs(on_intercept)) < 1e-5
         loss = brute_force.log_loss(known.churn, brute_force.probabilities(scaled, weights))
         penalty = l1 * np.abs(slots).sum() + l2 * (slots @ slots) / 2
-        assert rows["intercept"]["objective"] == pytest.approx(loss + penalty)
+        assert rows[0]["objective"] == pytest.approx(loss + penalty)
 
 
 def test_the_boosting_curve_ends_at_the_whole_model(examples, known, boosted):
-    curve = {(r["side"], r["rounds"]): r for r in records(diagnostics.boosting_curve(boosted, examples))}
+    curve = by_key(diagnostics.boosting_curve(boosted, examples), "side", "rounds")
     assert len(curve) == 40
     assert curve["train", 20]["log_loss"] < curve["train", 1]["log_loss"]
     scores = scores_of(boosted, examples)
@@ -219,6 +225,7 @@ def test_sets_that_defy_fitting_still_get_scores_and_fold_rows(spark, users):
     candidates = classifiers.standard_classifiers()
     candidates["boosted"].setMaxIter(2)
     for classifier in candidates.values():
-        assert [score < 0.5 for score in scores_of(examples.train.fit(classifier), examples)] == [True] * users
+        scores = scores_of(examples.train.fit(classifier), examples)
+        assert len(scores) == users and all(scores < 0.5)
     assert table(validation.cross_validate(examples, candidates), "auc") == [(None,)] * 9
     assert diagnostics.regularization_path(examples).isEmpty()

@@ -12,7 +12,7 @@ from holdfast.plans import ordered, scratch
 from holdfast.plans.concurrency import map_concurrently
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.ordered import RANGE, Following, GroupOrder, Previous, RunningSum, Total
-from holdfast.plans.sizing import collect_bounded, is_small, local_frame
+from holdfast.plans.sizing import can_broadcast, collect_bounded, local_frame
 from tests.compare import assert_same_rows, physical_plan, records
 from tests.conftest import settings
 
@@ -23,7 +23,8 @@ def skewed_rows(count: int = 600) -> list[tuple]:
     """Half of the rows share a key, half of them share a time, and most values are null."""
     pick = random.Random(0).choice
     keys = [None, *(f"k{i}" for i in range(40)), *["hot"] * 40]
-    return [(pick(keys), pick([5, pick(range(99))]), i, pick([None] * 9 + [i])) for i in range(count)]
+    times = [*range(99), *[5] * 99]
+    return [(pick(keys), pick(times), i, pick([None] * 9 + [i])) for i in range(count)]
 
 
 def skewed_frame(spark, rows):
@@ -87,7 +88,8 @@ def test_salted_join_spreads_identical_copies_of_a_row(spark, as_if_large):
     copies = scratch.materialize(spark.range(0, 3_200, 1, 32).selectExpr("'hot' AS key"))
     lookup = local_frame(spark, [("hot",)], "key string")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        tasks = records(join_lookup(copies, lookup, ["key"]).groupBy(F.spark_partition_id()).count())
+        joined = join_lookup(copies, lookup, ["key"])
+        tasks = records(joined.groupBy(F.spark_partition_id()).count())
     assert sum(task["count"] for task in tasks) == 3_200
     assert max(task["count"] for task in tasks) < 3_200
 
@@ -96,7 +98,7 @@ def test_a_lookup_is_broadcast_only_once_it_has_measured_small(spark):
     source = scratch.materialize(spark.range(200_000).selectExpr("id % 5 AS key", "hash(id) AS id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         few, many = source.select("key").distinct(), source.select("id").distinct()
-        assert not is_small(few)
+        assert not can_broadcast(few)
         assert "SortMergeJoin" not in physical_plan(join_lookup(source, few, ["key"]))
         assert "SortMergeJoin" in physical_plan(join_lookup(source, many, ["id"]))
 

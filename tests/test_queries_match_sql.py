@@ -74,6 +74,7 @@ STATED_IN_SQL = {
     scores.apply_threshold: scores_sql.TARGET_PREDICTIONS,
     scores.classification_report: scores_sql.CLASSIFICATION_REPORT,
     scores.campaign_revenue: scores_sql.CAMPAIGN_REVENUE,
+    scores.offer_value_by_target: scores_sql.OFFER_VALUES,
     scores.best_threshold_by_offer: scores_sql.BEST_THRESHOLDS,
     scores.held_out_threshold_value: scores_sql.HELD_OUT_VALUES,
     scores.user_level_campaign: scores_sql.USER_CAMPAIGN,

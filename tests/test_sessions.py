@@ -38,7 +38,8 @@ SMALL_LOG = [
 def test_features_and_labels_of_a_small_log(spark):
     labelled = labels.labelled_sessions(log_of(spark, SMALL_LOG))
     measures = ("length", "number_of_songs", "deviation_from_avg_length", "normalized_length")
-    assert table(labelled, "session_id", "level", *measures, "tenure", "activity_recency", "churn") == [
+    columns = ("session_id", "level", *measures, "tenure", "activity_recency", "churn")
+    assert table(labelled, *columns) == [
         (1, "free", 300, 2, 200, 3, 10, 0, 0),
         (2, "paid", 100, 1, 0, 1, 10, 60, 1),
         (3, "paid", 0, 0, -100, 0, 10, 120, 1),
@@ -95,7 +96,8 @@ def test_tenure_counts_midnights_and_a_lone_session_gets_zero_intervals(spark):
 
 
 def test_a_user_who_returns_like_clockwork_has_no_spread(spark):
-    log = log_of(spark, [action("a", i, i * 98_765_431) for i in range(40)] + [action("a", 99, 0.5)])
+    regular = [action("a", session, session * 98_765_431) for session in range(40)]
+    log = log_of(spark, [*regular, action("a", 99, 0.5)])
     stats = features.interval_stats(user_timelines(rollup_sessions(log)))
     assert table(stats, "gaps", "stddev_session_interval") == [(39, 0.0)]
 
@@ -111,8 +113,9 @@ def test_a_user_who_returns_like_clockwork_has_no_spread(spark):
 def test_labels_reach_as_far_as_their_horizon(spark, label, horizon, marked):
     visits = [action("a", session, session) for session in range(13)]
     confirmations = [cancellation("a", session, session) for session in (4, 10, 10)]
-    timelines = user_timelines(rollup_sessions(log_of(spark, visits + confirmations), LABEL_COUNTERS))
-    assert table(label(timelines, horizon).where("churn = 1"), "session_id") == [(s,) for s in marked]
+    sessions = rollup_sessions(log_of(spark, visits + confirmations), LABEL_COUNTERS)
+    labelled = table(label(user_timelines(sessions), horizon), "session_id", "churn")
+    assert labelled == [(session, int(session in marked)) for session in range(13)]
 
 
 def test_discovered_columns_count_every_action_and_agree_with_the_declared_ones(spark, messy_dir):
@@ -123,7 +126,8 @@ def test_discovered_columns_count_every_action_and_agree_with_the_declared_ones(
     def total(prefix: str) -> int:
         return sum(n for row in found for name, n in row.items() if name.startswith(prefix))
 
-    events = cleaning.clean_events(activity_log(spark, messy_dir)).dropna(subset=["session_id", "ts"])
+    cleaned = cleaning.clean_events(activity_log(spark, messy_dir))
+    events = cleaned.dropna(subset=["session_id", "ts"])
     assert total("status_") == events.count()
     assert total("page_") == events.where(~F.col("page").eqNullSafe("Cancel")).count()
     assert total(page_column("Home ")) == events.where("page = 'Home '").count() > 0
