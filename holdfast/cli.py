@@ -22,6 +22,7 @@ from holdfast.operators.splits import SplitRule
 from holdfast.schema import LOG_SCHEMA
 from holdfast.sources.tables import FEED_SCHEMA, SCORED_SCHEMA
 from holdfast.stores.sessions import SessionStore
+from holdfast.stores.table import read_table
 from holdfast.streaming import totals
 from holdfast.streaming.cleaning import CleanEvents
 from holdfast.streaming.ingest import AuditedIngest, DistinctIngest
@@ -149,7 +150,7 @@ def _score(spark: SparkSession, args: Args) -> None:
 @_job("report", "scores", "offer", "targets")
 def _report(spark: SparkSession, args: Args) -> DataFrame:
     """Evaluate scored sessions and price a retention offer."""
-    outcomes = known_outcomes(with_score(spark.read.parquet(args.scores)))
+    outcomes = known_outcomes(with_score(read_table(spark, args.scores)))
     offer = _from_args(Offer, args)
     return retention.write_retention_report(outcomes, args.output, offer, args.targets)
 
@@ -157,7 +158,7 @@ def _report(spark: SparkSession, args: Args) -> DataFrame:
 @_job("offers", "scores", "target")
 def _offers(spark: SparkSession, args: Args) -> None:
     """List the users who should get the offer."""
-    retention.write_offer_list(spark.read.parquet(args.scores), args.output, args.target)
+    retention.write_offer_list(read_table(spark, args.scores), args.output, args.target)
 
 
 @_job("stream-ingest", "files", "pace")
@@ -170,7 +171,7 @@ def _stream_ingest(spark: SparkSession, args: Args) -> None:
 def _stream_clean(spark: SparkSession, args: Args) -> None:
     """Store the cleaned actions of paying users as they arrive."""
     actions, pace = _arrivals(spark, args, args.log, LOG_SCHEMA)
-    history = spark.read.schema(LOG_SCHEMA).parquet(args.history) if args.history else None
+    history = read_table(spark, args.history) if args.history else None
     CleanEvents(spark, args.output).start(actions, pace, history).awaitTermination()
 
 
@@ -209,11 +210,11 @@ def _from_args(settings: type, args: Args):
 
 
 def _log(spark: SparkSession, args: Args) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(args.log).select(LOG_SCHEMA.fieldNames())
+    return read_table(spark, args.log).to(LOG_SCHEMA)
 
 
 def _feed(spark: SparkSession, args: Args) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+    return read_table(spark, args.feed).to(FEED_SCHEMA)
 
 
 def _arrivals(

@@ -1,14 +1,20 @@
-"""File listings through Hadoop, so that any file system Spark can read will do."""
+"""File names and listings, through Hadoop, so that any file system Spark can read will do."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def unique_name(prefix: str) -> str:
+    """A name for a new folder that no other run will choose."""
+    return f"{prefix}-{uuid.uuid4().hex[:16]}"
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The file system that holds `location`, and the location as a Hadoop path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -45,8 +45,7 @@ def run_campaign_study(
     outcomes = final.tables["scores"].where(F.col("side") == TEST)
     if examples.train.frame.where(F.col("churn") == 1).isEmpty():
         outcomes = outcomes.where(F.lit(False))
-    named = outcomes.withColumn("model_name", F.lit("logistic"))
     setting = [F.lit(value).alias(name) for name, value in asdict(final.tuning.best).items()]
-    return write_retention_report(named, output, offer, targets).select(
+    return write_retention_report(outcomes, output, offer, targets).select(
         "target_pct", *setting, "auc", "threshold", *CONFUSION, "short_term_benefit", "ltv_benefit"
     )

@@ -44,7 +44,7 @@ def pending_deliveries(feed: DataFrame, table: StoredTable) -> list[tuple[int, D
     Later commits build on earlier ones, so a delivery that turns up behind them is refused.
     """
     found = collect_bounded(feed.select("delivery_no").distinct(), MAX_DELIVERIES, "deliveries")
-    applied = {commit.number for commit in table.commits()}
+    applied = set(table.commit_numbers())
     pending = sorted({row.delivery_no for row in found} - applied)
     if pending and applied and pending[0] < max(applied):
         raise ValueError(f"delivery {pending[0]} arrived after delivery {max(applied)} was applied")

@@ -1,5 +1,6 @@
 """Measure a baseline, compare classifiers, tune logistic regression, and test the winner."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,6 +23,8 @@ from holdfast.operators.splits import DEFAULT_SPLIT, TEST
 from holdfast.plans.concurrency import run_concurrently
 from holdfast.plans.sizing import localize
 
+logger = logging.getLogger(__name__)
+
 SCORE_COLUMNS = ("session_id", "user_id", "churn", "side", "score", "prediction")
 
 
@@ -48,13 +51,16 @@ def train_final_model(
     """
     spark = examples.frame.sparkSession
     tuning = tune(examples, grid, folds, alongside)
+    logger.info("the best of %d settings is %s", len(grid), tuning.best)
     model = examples.train.fit(tuning.best.classifier())
     scores = model.score(examples.frame).select(*SCORE_COLUMNS)
     metrics = localize(evaluate(scores.where(F.col("side") == TEST), ["side"]), 1, "test sides")
     tables = {
         "fold_metrics": tuning.fold_metrics,
         "settings": tuning.settings,
-        "scores": scores.withColumn("grid_index", F.lit(tuning.best_index)),
+        "scores": scores.withColumns(
+            {"grid_index": F.lit(tuning.best_index), "model_name": F.lit("logistic")}
+        ),
         "test_metrics": metrics,
         "test_confusion": confusion_matrix(metrics, keys=()),
         "feature_importance": feature_importance(spark, model),

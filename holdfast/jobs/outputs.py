@@ -17,8 +17,3 @@ def publish(
         return StoredTable(spark, f"{output}/{name}").replace(tables[name])
 
     return dict(zip(tables, map_concurrently(spark, store, tables), strict=True))
-
-
-def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The latest complete version of a table that a job published."""
-    return StoredTable(spark, f"{output}/{name}").read()

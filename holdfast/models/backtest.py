@@ -1,5 +1,7 @@
 """Test the model as it would be used: trained on the past and judged on the week that follows."""
 
+from functools import reduce
+
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from holdfast.plans.concurrency import map_concurrently
 from holdfast.plans.scratch import materialize
 from holdfast.plans.sizing import local_frame
 
-_RESULT = (
+_SIZES = (
     "weeks_back int, cutoff_ts bigint, train_sessions bigint, train_churn bigint, "
-    "test_sessions bigint, test_churn bigint, auc double"
+    "test_sessions bigint, test_churn bigint"
 )
 
 
@@ -28,26 +30,38 @@ def backtest(log: DataFrame, classifier: Estimator, weeks: int = 3) -> DataFrame
     """One row for each of the log's last `weeks` weeks, counted back from its latest action.
 
     Features, labels and the paying cohort are rebuilt as they would have looked at each cut-off.
-    The log is reduced to session parts once, kept apart by week, and every view of the past is
-    merged from those.
+    The `auc` is null if the training or the test sessions lack a class.
     """
     spark = log.sparkSession
     latest = log.agg(F.max("ts")).first()[0]
-    if latest is None:
-        empty = [(back, None, 0, 0, 0, 0, None) for back in range(1, weeks + 1)]
-        return local_frame(spark, empty, _RESULT)
-    cutoffs = [latest + 1 - back * WEEK_MS for back in range(weeks + 1)]
-    weeks_old = sum((F.col("ts") < cutoff).cast("int") for cutoff in cutoffs)
-    dated = tidy_events(log).where(F.col("ts").isNotNull()).withColumn("weeks_old", weeks_old)
-    by_week = session_parts(dated, FEATURE_COUNTERS, [*ATTRIBUTES, "weeks_old"])
-    parts = materialize(by_week.drop("weeks_old"))
+    end = 0 if latest is None else latest + 1
+    cutoffs = [end - back * WEEK_MS for back in range(weeks + 1)]
+    parts = _parts_between(log, cutoffs)
     views = map_concurrently(spark, lambda cutoff: _sessions_as_of(parts, cutoff), cutoffs)
 
-    def trial(back: int) -> tuple:
-        following_week = views[back - 1].where(F.col("ts") >= cutoffs[back])
-        return back, cutoffs[back], *_train_and_test(classifier, views[back], following_week)
+    def trial(back: int) -> tuple[tuple, DataFrame]:
+        train, test = views[back], views[back - 1].where(F.col("ts") >= cutoffs[back])
+        model = TrainingSet.of(Examples(train, FeatureLayout.learn(train))).fit(classifier.copy())
+        cutoff = None if latest is None else cutoffs[back]
+        scores = model.score(test).select(F.lit(back).alias("weeks_back"), "churn", "score")
+        return (back, cutoff, *_class_sizes(train), *_class_sizes(test)), scores
+
+    sizes, scores = zip(*map_concurrently(spark, trial, range(1, weeks + 1)), strict=True)
+    aucs = roc_auc(reduce(DataFrame.union, scores), ["weeks_back"]).select("weeks_back", "auc")
+    learned_both = F.expr("0 < train_churn AND train_churn < train_sessions")
+    return (
+        local_frame(spark, sizes, _SIZES)
+        .join(aucs, "weeks_back", "left")
+        .withColumn("auc", F.when(learned_both, F.col("auc")))
+    )
+
 
-    return local_frame(spark, map_concurrently(spark, trial, range(1, weeks + 1)), _RESULT)
+def _parts_between(log: DataFrame, cutoffs: list[int]) -> DataFrame:
+    """Session parts of which none spans a cut-off, so that one scan serves every view."""
+    period = sum((F.col("ts") < cutoff).cast("int") for cutoff in cutoffs)
+    dated = tidy_events(log).where(F.col("ts").isNotNull()).withColumn("period", period)
+    parts = session_parts(dated, FEATURE_COUNTERS, [*ATTRIBUTES, "period"])
+    return materialize(parts.drop("period"))
 
 
 def _sessions_as_of(parts: DataFrame, cutoff: int) -> DataFrame:
@@ -56,12 +70,5 @@ def _sessions_as_of(parts: DataFrame, cutoff: int) -> DataFrame:
     return materialize(with_features_and_churn(timelines).select("ts", *LABELLED_COLUMNS))
 
 
-def _train_and_test(classifier: Estimator, train: DataFrame, test: DataFrame) -> tuple:
-    """The sessions and churn sessions of each side, and the AUC if both sides have both classes."""
-    sizes = [side.selectExpr("count(*)", "count_if(churn = 1)").first() for side in (train, test)]
-    auc = None
-    if all(0 < churned < sessions for sessions, churned in sizes):
-        examples = TrainingSet.of(Examples(train, FeatureLayout.learn(train)))
-        scored = examples.fit(classifier.copy()).score(test)
-        auc = roc_auc(scored.withColumn("model_name", F.lit(classifier.uid))).first().auc
-    return *sizes[0], *sizes[1], auc
+def _class_sizes(sessions: DataFrame) -> tuple[int, int]:
+    return tuple(sessions.selectExpr("count(*)", "count_if(churn = 1)").first())

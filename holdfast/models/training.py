@@ -1,7 +1,6 @@
 """Fit a classifier on standardized vectors, score sessions with it, and keep it for later."""
 
 import math
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.filesystem import unique_name
 from holdfast.functions.scores import predict
 from holdfast.models.encoding import FeatureLayout
 from holdfast.models.examples import Examples
@@ -24,8 +24,8 @@ UNSCALED = "unscaled"
 
 # Every iteration of a fit is a job over all partitions, so their number should suit the data:
 # small ones until a modest cluster is busy, and large ones from there on.
-SMALL_PARTITION_ROWS = 50_000
-LARGE_PARTITION_ROWS = 500_000
+SMALL_PARTITION_ROWS = 64_000
+LARGE_PARTITION_ROWS = 1_000_000
 MAX_SMALL_PARTITIONS = 256
 
 
@@ -59,7 +59,7 @@ class SessionModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store a new version at `path`, which `load` sees only once it is complete."""
-        folder = f"pipeline-{uuid.uuid4().hex[:16]}"
+        folder = unique_name("pipeline")
         self.pipeline.write().session(spark).save(f"{path}/{folder}")
         slots = self.layout.slot_table(spark).withColumn("pipeline", F.lit(folder))
         StoredTable(spark, f"{path}/slots").replace(slots.coalesce(1))

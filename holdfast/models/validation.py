@@ -17,6 +17,7 @@ from holdfast.models.training import TrainingSet, score_of
 from holdfast.operators.evaluation import evaluate, summarize_folds
 from holdfast.operators.splits import DEFAULT_SPLIT
 from holdfast.plans.concurrency import map_concurrently
+from holdfast.plans.scratch import pin_partitions
 from holdfast.plans.sizing import local_frame, localize
 
 Candidates = Mapping[str, ProbabilisticClassifier]
@@ -104,7 +105,9 @@ def _scaled_fold(examples: TrainingSet, fold: int) -> _Fold:
     others = examples.where(F.col("fold") != fold).or_blank()
     scaling = others.fit()
     own = examples.where(F.col("fold") == fold)
-    return _Fold(scaling.transform(others.frame), scaling.transform(own.frame))
+    # Every fit reads this twice and ships its lineage with each iteration, so it is cut here.
+    fit = pin_partitions(scaling.transform(others.frame).select("features", "label"))
+    return _Fold(fit, scaling.transform(own.frame))
 
 
 def _families(candidates: Candidates) -> list[Candidates]:

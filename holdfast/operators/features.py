@@ -4,20 +4,24 @@ Except in `point_in_time_features`, user statistics are retrospective: they cove
 sessions, later ones included.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.rates import ratio_or_zero
 from holdfast.functions.times import utc_date, whole_second_timestamp
 from holdfast.operators.counters import FEATURE_COUNTERS, Counters
-from holdfast.operators.sessions import rollup_sessions
+from holdfast.operators.sessions import BY_SESSION, rollup_sessions
 from holdfast.operators.timelines import TIMELINE, user_timelines
 from holdfast.plans.ordered import RunningSum, Scan, Total
 
 
-def session_features(log: DataFrame, counters: Counters = FEATURE_COUNTERS) -> DataFrame:
+def session_features(
+    log: DataFrame, counters: Counters = FEATURE_COUNTERS, keys: Sequence[str] = BY_SESSION
+) -> DataFrame:
     """The feature table of a raw activity log, one row per session of a paying user."""
-    timelines = user_timelines(rollup_sessions(log, counters))
+    timelines = user_timelines(rollup_sessions(log, counters, keys=keys))
     return with_features(timelines).selectExpr(*feature_columns(counters))
 
 

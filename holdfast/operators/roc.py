@@ -7,6 +7,8 @@ each curve are spread over as many tasks as the curve needs.
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ RECALL_TARGETS = (60, 70, 80, 90, 100)
 
 
 def with_score(scored: DataFrame) -> DataFrame:
-    """Unpack the `probability` array into a `score`, which is null where the array is unusable."""
-    return scored.withColumn("score", churn_score(F.col("probability")))
+    """Unpack the `probability` array or MLlib vector into a `score`, null where it is unusable."""
+    probability = F.col("probability")
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        probability = vector_to_array(probability)
+    return scored.withColumn("score", churn_score(probability))
 
 
 def known_outcomes(scored: DataFrame) -> DataFrame:

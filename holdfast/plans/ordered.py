@@ -160,6 +160,7 @@ class GroupOrder:
 
     def _cut_points(self, frame: DataFrame, range_rows: int) -> DataFrame:
         """For each group of more than two ranges, the sorted places at which a range begins."""
+        # The sample only decides where the cuts fall; every row still lands in one of the ranges.
         stride = min(SAMPLES_PER_RANGE, range_rows)
         sample = frame.where(F.xxhash64(*self.keys, *self.order) % (range_rows // stride) == 0)
         places = F.sort_array(F.collect_list(self._place))

@@ -5,7 +5,6 @@ application works in a new subfolder of its own, which is removed when the appli
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,7 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.filesystem import hadoop_path
+from holdfast.filesystem import hadoop_path, unique_name
 from holdfast.plans.sizing import is_tiny
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
@@ -23,7 +22,7 @@ _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", defau
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that does not exist yet, in this application's part of the shared folder."""
-    return f"{_application_folder(spark)}/{purpose}-{_token()}"
+    return f"{_application_folder(spark)}/{unique_name(purpose)}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -84,8 +83,4 @@ def _application_folder(spark: SparkSession) -> str:
 
 @cache
 def _folder_name(application_id: str) -> str:
-    return f"holdfast-{application_id}-{_token()}"
-
-
-def _token() -> str:
-    return uuid.uuid4().hex[:16]
+    return unique_name(f"holdfast-{application_id}")

@@ -77,7 +77,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's score from the best setting, refitted on all training sessions."""
     final = train_final_model(_examples(spark, data_dir), scratch_path(spark, "final-model"))
-    return final.tables["scores"]
+    return final.tables["scores"].select(*SCORE_COLUMNS, "grid_index")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

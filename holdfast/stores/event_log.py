@@ -25,7 +25,7 @@ class EventLog:
 
     def add(self, number: int, actions: DataFrame) -> None:
         """Store all `actions`, repeats included, as commit `number` unless it was already made."""
-        self.table.append(number, _as_stored(actions))
+        self.table.commit(number, _as_stored(actions))
 
     def merge(self, number: int, actions: DataFrame, delivery_no: int | None = None) -> None:
         """Like `add`, for the distinct `actions` that equal no stored row in all log columns."""
@@ -41,7 +41,7 @@ class EventLog:
             .agg(F.bool_or("stored").alias("stored"))
             .where(~F.col("stored"))
         )
-        self.table.append(number, _as_stored(fresh, delivery_no).hint("rebalance", "week"))
+        self.table.commit(number, _as_stored(fresh, delivery_no).hint("rebalance", "week"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(FEED_SCHEMA.fieldNames())

@@ -11,12 +11,13 @@ class Payers:
     """Each user is listed once, by the commit in which they were first seen to pay."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, StructType([StructField("user_id", StringType())]))
+        user = StructType([StructField("user_id", StringType())])
+        self.table = StoredTable(spark, path, user, auto_compact=True)
 
     def admit(self, number: int, actions: DataFrame) -> DataFrame:
         """Record and return the users whose first payment is in the batch of commit `number`."""
         known = self.table.read(before=number)
-        self.table.append(number, paid_users(actions).join(known, "user_id", "left_anti"))
+        self.table.commit(number, paid_users(actions).join(known, "user_id", "left_anti"))
         return self.table.read_commit(number)
 
     def up_to(self, number: int) -> DataFrame:

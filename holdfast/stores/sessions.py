@@ -36,8 +36,10 @@ class SessionStore:
         session = StructType.fromDDL(f"{_TOTALS}, activity_recency double, churn int")
         self.spark, self.path, self.horizon = spark, path, horizon
         self.payers = Payers(spark, f"{path}/payers")
-        self.parts = StoredTable(spark, f"{path}/parts", part)
-        self.sessions = StoredTable(spark, f"{path}/sessions", session, keys=["session_id"])
+        self.parts = StoredTable(spark, f"{path}/parts", part, auto_compact=True)
+        self.sessions = StoredTable(
+            spark, f"{path}/sessions", session, keys=["session_id"], auto_compact=True
+        )
 
     def apply(self, number: int, actions: DataFrame) -> None:
         """Take in raw actions as commit `number`, finishing or skipping an earlier try."""
@@ -46,7 +48,7 @@ class SessionStore:
         parts = session_parts(session_events(actions), LABEL_COUNTERS)
         _, newcomers = run_concurrently(
             self.spark,
-            lambda: self.parts.append(number, parts),
+            lambda: self.parts.commit(number, parts),
             lambda: self.payers.admit(number, actions),
         )
         with scratch_scope(self.spark):
@@ -54,27 +56,33 @@ class SessionStore:
             labelled = with_recency(with_churn_ahead(timelines, self.horizon))
             unchanged = F.expr("churn <=> old_churn AND activity_recency <=> old_recency")
             changes = labelled.where(~unchanged).select(self.sessions.schema.fieldNames())
-            self.sessions.upsert(number, changes)
+            self.sessions.commit(number, changes)
 
     def read(self) -> DataFrame:
         """One row per session of a paying user: its rollup, `activity_recency` and `churn`."""
         return self.sessions.read()
 
     def _sessions_to_label(self, number: int, newcomers: DataFrame) -> DataFrame:
-        """The rebuilt sessions, and all other sessions of anyone who had a part in those."""
-        payers = self.payers.up_to(number)
+        """The rebuilt sessions, and all other sessions of anyone who has a part in those.
+
+        Only the latter have an `old_churn` and an `old_recency`.
+        """
         stored = self.sessions.read(before=number).withColumnsRenamed(
             {"churn": "old_churn", "activity_recency": "old_recency"}
         )
-        parts = self.parts.read_commit(number)
-        if self.sessions.commits():
-            earlier = self.parts.read(before=number)
-            touched = parts.unionByName(keep_users(earlier, newcomers)).select("session_id")
-            reopened = join_lookup(earlier, touched.distinct(), ["session_id"], "left_semi")
-            parts = materialize(keep_users(parts.unionByName(reopened), payers))
-            stored = keep_users(stored, parts.select("user_id").distinct()).join(
-                parts.select("session_id"), "session_id", "left_anti"
-            )
-        else:
-            parts = keep_users(parts, payers)
+        parts = self._parts_to_merge(number, newcomers)
+        if self.sessions.commit_numbers():
+            # A session's former owner has a part in it too, so their timeline is covered as well.
+            users, rebuilt = (parts.select(key).distinct() for key in ("user_id", "session_id"))
+            stored = keep_users(stored, users).join(rebuilt, "session_id", "left_anti")
         return merge_parts(parts).unionByName(stored, allowMissingColumns=True)
+
+    def _parts_to_merge(self, number: int, newcomers: DataFrame) -> DataFrame:
+        """The paying users' parts of each session that got an action or whose user began to pay."""
+        arrived, payers = self.parts.read_commit(number), self.payers.up_to(number)
+        if not self.sessions.commit_numbers():
+            return keep_users(arrived, payers)
+        earlier = self.parts.read(before=number)
+        touched = arrived.unionByName(keep_users(earlier, newcomers)).select("session_id")
+        reopened = join_lookup(earlier, touched.distinct(), ["session_id"], "left_semi")
+        return materialize(keep_users(arrived.unionByName(reopened), payers))

@@ -2,11 +2,12 @@
 
 Every write goes to a new folder, `commit=<number>/write=<kind>-<token>`, and counts only once
 Spark has marked it with `_SUCCESS`. Nothing is renamed, overwritten or deleted, so this is safe on
-object stores, readers never see half a write, and repeating a commit number changes nothing.
+object stores, readers never see half a write, and repeating a commit number changes nothing. A
+table has one writer at a time.
 """
 
+import logging
 import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,24 +16,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from holdfast.filesystem import find_files
+from holdfast.filesystem import find_files, unique_name
 from holdfast.plans.sizing import local_frame
 
+logger = logging.getLogger(__name__)
+
 # For what a table starts from: it comes before every 32-bit delivery or batch number.
 OPENING_COMMIT = -(2**32)
 
-# A keyed table is rewritten whole once this many sets of changes have piled up.
-MAX_PENDING_CHANGES = 16
+# A table with `auto_compact` is rewritten whole once a read would have to combine more writes.
+MAX_LIVE_WRITES = 32
 
-_MARKER = re.compile(r"(.*/commit=(-?\d+)/write=(snapshot|delta)-\w+)/_SUCCESS")
+# A snapshot holds the whole table as of its commit, a delta only what the commit adds or changes.
+SNAPSHOT, DELTA = "snapshot", "delta"
 
+_MARKER = re.compile(rf"(.*/commit=(-?\d+)/write=({SNAPSHOT}|{DELTA})-\w+)/_SUCCESS")
 
-class Commit(NamedTuple):
-    """A finished write. A snapshot holds the whole table, a delta only what it adds or changes."""
 
+class Write(NamedTuple):
     number: int
+    kind: str
     folder: str
-    is_snapshot: bool
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class StoredTable:
     """A table at `path`.
 
     With a `schema` it can be read before its first commit. With `keys`, a row of a later commit
-    replaces the earlier row with the same keys.
+    replaces the earlier row with the same keys; the files record this, so a reader need not know.
     """
 
     spark: SparkSession
@@ -48,79 +52,89 @@ class StoredTable:
     schema: StructType | None = None
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    auto_compact: bool = False
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first, one per commit number."""
-        found: dict[int, Commit] = {}
-        for marker in find_files(self.spark, self.path, "commit=*/write=*/_SUCCESS"):
-            if match := _MARKER.fullmatch(marker):
-                folder, number, kind = match.groups()
-                found.setdefault(int(number), Commit(int(number), folder, kind == "snapshot"))
-        return sorted(found.values())
+    def commit_numbers(self) -> list[int]:
+        """The numbers of the finished commits, ascending."""
+        return sorted({write.number for write in self._writes()})
 
     def has(self, number: int) -> bool:
-        return any(commit.number == number for commit in self.commits())
-
-    def append(self, number: int, rows: DataFrame) -> None:
-        """Add `rows` as commit `number`, unless that commit was already made."""
-        if not self.has(number):
-            self._write(number, "delta", rows)
+        return bool(self._writes(number))
 
-    def upsert(self, number: int, rows: DataFrame) -> None:
-        """Insert or replace `rows` by key as commit `number`, unless it was already made."""
+    def commit(self, number: int, rows: DataFrame) -> None:
+        """Add `rows`, or upsert them by key, as commit `number` unless that was already made."""
         if self.has(number):
             return
-        live = self._live_commits()
-        if not live:
-            self._write(number, "snapshot", rows)
-        elif len(live) <= MAX_PENDING_CHANGES:
-            self._write(number, "delta", rows)
-        else:
-            versions = self._scan(live).unionByName(rows.withColumn("commit", F.lit(number)))
-            self._write(number, "snapshot", self._latest(versions).drop("commit"))
+        self._write(number, DELTA, rows)
+        if self.auto_compact and len(self._live_writes()) > MAX_LIVE_WRITES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one snapshot, after which the earlier commits are no longer read."""
+        self._write(self.commit_numbers()[-1], SNAPSHOT, self.read())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        number = max((commit.number + 1 for commit in self.commits()), default=0)
-        return self.spark.read.schema(rows.schema).parquet(self._write(number, "snapshot", rows))
+        number = max(self.commit_numbers(), default=-1) + 1
+        return self.spark.read.schema(rows.schema).parquet(self._write(number, SNAPSHOT, rows))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the commit numbered `before`."""
-        live = self._live_commits(before)
-        if not self.keys or len(live) < 2:
+        live = self._live_writes(before)
+        keys = list(self.keys) or self._recorded_keys(live)
+        if not keys or len(live) < 2:
             return self._scan(live).drop("commit")
-        # The snapshot is by far the largest part, so only the changes are sorted out by version.
-        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
-        unchanged = snapshot.join(changes, list(self.keys), "left_anti")
-        return self._latest(changes).unionByName(unchanged).drop("commit")
+        # The first write is by far the largest, so only the later ones are sorted out by version.
+        base, changes = self._scan(live[:1]), self._scan(live[1:])
+        age = F.row_number().over(Window.partitionBy(keys).orderBy(F.desc("commit")))
+        latest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return latest.unionByName(base.join(changes, keys, "left_anti")).drop("commit")
 
     def read_commit(self, number: int) -> DataFrame:
-        """The rows that one commit wrote."""
-        return self._scan([c for c in self.commits() if c.number == number]).drop("commit")
+        """The rows that were given to one `commit`."""
+        return self._scan([w for w in self._writes(number) if w.kind == DELTA]).drop("commit")
+
+    def _writes(self, number: int | str = "*") -> list[Write]:
+        """The finished writes in order, with a commit's snapshot after its delta."""
+        found = {}
+        for marker in find_files(self.spark, self.path, f"commit={number}/write=*/_SUCCESS"):
+            if match := _MARKER.fullmatch(marker):
+                folder, digits, kind = match.groups()
+                found.setdefault((digits, kind), Write(int(digits), kind, folder))
+        return sorted(found.values(), key=lambda write: (write.number, write.kind == SNAPSHOT))
+
+    def _live_writes(self, before: int | None = None) -> list[Write]:
+        writes = [w for w in self._writes() if before is None or w.number < before]
+        last_snapshot = max((i for i, w in enumerate(writes) if w.kind == SNAPSHOT), default=0)
+        return writes[last_snapshot:]
 
-    def _live_commits(self, before: int | None = None) -> list[Commit]:
-        commits = [c for c in self.commits() if before is None or c.number < before]
-        last_snapshot = max((i for i, c in enumerate(commits) if c.is_snapshot), default=0)
-        return commits[last_snapshot:]
+    def _recorded_keys(self, writes: list[Write]) -> list[str]:
+        schema = self.schema or self._scan(writes[-1:]).schema
+        return [field.name for field in schema if field.metadata.get("table_key")]
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, writes: list[Write]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
             schema = StructType([*self.schema, StructField("commit", LongType())])
-            if not commits:
+            if not writes:
                 return local_frame(self.spark, [], schema)
             reader = reader.schema(schema)
-        elif not commits:
+        elif not writes:
             raise FileNotFoundError(f"no finished write in {self.path}")
-        return reader.parquet(*(commit.folder for commit in commits)).drop("write")
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
-        ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
+        return reader.parquet(*(write.folder for write in writes)).drop("write")
 
     def _write(self, number: int, kind: str, rows: DataFrame) -> str:
-        folder = f"{self.path}/commit={number}/write={kind}-{uuid.uuid4().hex[:16]}"
+        for field in rows.schema:
+            if (is_key := field.name in self.keys) or field.metadata.get("table_key"):
+                rows = rows.withMetadata(field.name, field.metadata | {"table_key": is_key})
+        folder = f"{self.path}/commit={number}/write={unique_name(kind)}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder, partitionBy=list(self.partition_by))
+        logger.info("wrote %s", folder)
         return folder
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a stored table, or all rows of a plain Parquet file or folder."""
+    table = StoredTable(spark, path)
+    return table.read() if find_files(spark, path, "commit=*") else spark.read.parquet(path)

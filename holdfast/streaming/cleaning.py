@@ -17,21 +17,22 @@ class CleanEvents:
     """Keeps in `output/events` the cleaned actions of users who have ever paid.
 
     The actions of everyone else wait in a table rather than in stream state, where one busy user
-    would have to fit in one task's memory.
+    would have to fit in one task's memory. They are copied over in the one batch in which their
+    user first pays.
     """
 
     def __init__(self, spark: SparkSession, output: str, schema: StructType = LOG_SCHEMA):
         cleaned = StructType([field for field in schema if field.name not in UNUSED_COLUMNS])
         self.spark, self.output = spark, output
         self.payers = Payers(spark, f"{output}/payers")
-        self.waiting = StoredTable(spark, f"{output}/waiting", cleaned)
+        self.waiting = StoredTable(spark, f"{output}/waiting", cleaned, auto_compact=True)
         self.events = StoredTable(spark, f"{output}/events", cleaned)
 
     def start(
         self, actions: DataFrame, pace: Pace = CATCH_UP, history: DataFrame | None = None
     ) -> StreamingQuery:
         """Follow `actions`. Those who paid in the `history` of the first start count as paying."""
-        if history is not None and not self.events.commits():
+        if history is not None and not self.events.commit_numbers():
             self.payers.admit(OPENING_COMMIT, history)
         return start_stream(actions, self.store, self.output, pace)
 
@@ -43,8 +44,8 @@ class CleanEvents:
         held = join_lookup(arrived, payers, ["user_id"], "left_anti")
         run_concurrently(
             self.spark,
-            lambda: self.events.append(number, accepted),
-            lambda: self.waiting.append(number, held),
+            lambda: self.events.commit(number, accepted),
+            lambda: self.waiting.commit(number, held),
         )
 
     def read(self) -> DataFrame:

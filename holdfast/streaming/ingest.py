@@ -46,7 +46,7 @@ class Ingest(ABC):
         judged = materialize(json_lines.judge_lines(lines).withColumn("line_text", bad_text))
         run_concurrently(
             self.spark,
-            lambda: self.quarantine.append(number, json_lines.bad_lines(judged)),
+            lambda: self.quarantine.commit(number, json_lines.bad_lines(judged)),
             lambda: self.store_judged(judged, number),
         )
 
@@ -66,8 +66,8 @@ class AuditedIngest(Ingest):
 
     def store_judged(self, judged: DataFrame, number: int) -> None:
         dated = json_lines.good_rows(judged).withColumn("day", utc_date(F.col("ts")))
-        self.events.append(number, dated.hint("rebalance", "day"))
-        self.receipts.append(number, _receipts(judged))
+        self.events.commit(number, dated.hint("rebalance", "day"))
+        self.receipts.commit(number, _receipts(judged))
 
     def report(self) -> DataFrame:
         """Per file loaded so far: what became of its lines, and the time span of its rows."""

@@ -33,8 +33,8 @@ class RunningTable:
 
     @property
     def table(self) -> StoredTable:
-        spark = self.totals.sparkSession
-        return StoredTable(spark, f"{self.output}/table", self.totals.schema, self.keys)
+        spark, path = self.totals.sparkSession, f"{self.output}/table"
+        return StoredTable(spark, path, self.totals.schema, self.keys, auto_compact=True)
 
     def start(self, pace: Pace = CATCH_UP) -> StreamingQuery:
         return start_stream(self.totals, self.store, self.output, pace)
@@ -44,7 +44,7 @@ class RunningTable:
             # The batch was stored before a failure, but the state advances only if it is read.
             changed.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(number, changed)
+            self.table.commit(number, changed)
 
     def read(self) -> DataFrame:
         return self.table.read()

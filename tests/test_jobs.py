@@ -5,7 +5,6 @@ import pytest
 
 from holdfast import cli
 from holdfast.jobs.campaign import run_campaign_study
-from holdfast.jobs.outputs import read_output
 from holdfast.jobs.retention import write_predictions
 from holdfast.models.classifiers import logistic_grid
 from holdfast.models.encoding import LIVE_LAYOUT
@@ -14,6 +13,7 @@ from holdfast.operators.labels import labelled_sessions
 from holdfast.queries import log_sql, sessions_sql, streams
 from holdfast.sources.json_lines import read_activity
 from holdfast.sources.tables import activity_lines, scored_sessions
+from holdfast.stores.table import read_table
 from holdfast.streaming.replay import restore_files
 from tests import brute_force
 from tests.builders import action, cancellation, json_line
@@ -26,7 +26,7 @@ def test_the_campaign_study_is_consistent_from_files_to_money(spark, data_root,
     campaign = records(run_campaign_study(spark, files, output, grid=grid).orderBy("target_pct"))
 
     def stored(name):
-        return read_output(spark, output, name)
+        return read_table(spark, f"{output}/{name}")
 
     assert table(stored("summary"), "stage", "candidate", "chosen") == [
         ("baseline", "constant", False),
@@ -72,7 +72,7 @@ def test_live_scores_match_a_brute_force_fit_on_the_log(spark, data_root):
 def test_thresholding_reports_the_rows_before_and_after(spark, messy_dir, tmp_path):
     scored = scored_sessions(spark, messy_dir)
     write_predictions(scored, str(tmp_path))
-    counts = read_output(spark, str(tmp_path), "prediction_counts")
+    counts = read_table(spark, f"{tmp_path}/prediction_counts")
     assert table(counts, "rows_before", "rows_after") == [(scored.count(),) * 2]
 
 
@@ -82,15 +82,15 @@ def test_labelling_files_twice_leaves_the_same_table(spark, tmp_path):
     files, output = str(tmp_path / "day.json"), str(tmp_path / "output")
     for _ in range(2):
         cli.main(["label", "--files", files, "--horizon", "1", "--output", output])
-        labelled = read_output(spark, output, "labelled_sessions")
+        labelled = read_table(spark, f"{output}/labelled_sessions")
         assert table(labelled, "session_id", "churn") == [(1, 0), (2, 1), (3, 1)]
 
 
 def test_examples_are_stored_with_the_names_of_their_slots(spark, messy_dir, tmp_path):
     log, output = f"{messy_dir}/activity_log.parquet", str(tmp_path)
     cli.main(["examples", "--log", log, "--folds", "2", "--output", output])
-    examples = read_output(spark, output, "examples")
-    names = [name for _, name in table(read_output(spark, output, "slots"), "slot", "feature")]
+    examples = read_table(spark, f"{output}/examples")
+    names = [name for _, name in table(read_table(spark, f"{output}/slots"), "slot", "feature")]
     assert names == examples.schema["features"].metadata["slots"]
     assert table(examples.select("fold").distinct(), "fold") == [(None,), (0,), (1,)]
 
@@ -106,6 +106,6 @@ def test_the_report_command_prices_the_given_offer(spark, messy_dir, tmp_path, c
     terms = ["--retention-cost", "0", "--monthly-price", "1", "--targets", "50"]
     cli.main(["report", "--scores", scores, *terms, "--output", output])
     assert "short_term_benefit" in capsys.readouterr().out
-    campaign = records(read_output(spark, output, "campaign"))
+    campaign = records(read_table(spark, f"{output}/campaign"))
     assert {row["target_pct"] for row in campaign} == {50}
     assert all(row["short_term_benefit"] == row["tp"] for row in campaign)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
 
 from holdfast.functions.money import Offer
 from holdfast.operators import evaluation, retention, roc, sketches
@@ -17,6 +18,13 @@ def counts_of(spark, *cells):
     return local_frame(spark, cells, "tp bigint, fp bigint, tn bigint, fn bigint")
 
 
+def test_scores_are_unpacked_from_arrays_and_from_mllib_vectors(spark):
+    arrays = local_frame(spark, [([0.25, 0.75],), ([1.0],)], "probability array<double>")
+    dense = arrays.withColumn("probability", array_to_vector("probability"))
+    for scored in (arrays, dense):
+        assert table(roc.with_score(scored), "score") == [(None,), (0.75,)]
+
+
 def test_thresholds_and_benefits_of_a_curve_with_a_tie(spark):
     outcomes = outcomes_of(spark, [0.9, 0.8, 0.6, 0.3, 0.1], [0.7, 0.6, 0.4, 0.2, 0.05])
     priced = retention.with_benefits(roc.recall_thresholds(outcomes, targets=[60, 70, 100]))

@@ -1,5 +1,6 @@
 """Stored tables and the jobs on top of them lose and double nothing when a run is cut short."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -10,7 +11,7 @@ from holdfast.plans.sizing import local_frame
 from holdfast.schema import LOG_SCHEMA
 from holdfast.stores import table as table_module
 from holdfast.stores.sessions import SessionStore
-from holdfast.stores.table import StoredTable
+from holdfast.stores.table import StoredTable, read_table
 from holdfast.streaming import totals
 from holdfast.streaming.cleaning import CleanEvents
 from holdfast.streaming.ingest import AuditedIngest, DistinctIngest
@@ -72,23 +73,33 @@ def pairs(spark, **values):
 
 def test_a_commit_counts_once_and_only_when_it_finished(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
-    stored.append(0, pairs(spark, a=1))
-    stored.append(0, pairs(spark, a=2))
-    stored.append(1, pairs(spark, b=3))
+    stored.commit(0, pairs(spark, a=1))
+    stored.commit(0, pairs(spark, a=2))
+    stored.commit(1, pairs(spark, b=3))
     next(tmp_path.glob("commit=1/*/_SUCCESS")).unlink()
     assert table(stored.read(), "key", "value") == [("a", 1)]
-    stored.append(1, pairs(spark, b=4))
+    stored.commit(1, pairs(spark, b=4))
     assert table(stored.read(), "key", "value") == [("a", 1), ("b", 4)]
 
 
 def test_upserts_keep_the_latest_row_across_a_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_CHANGES", 2)
-    stored = StoredTable(spark, output, keys=["key"])
+    monkeypatch.setattr(table_module, "MAX_LIVE_WRITES", 3)
+    stored = StoredTable(spark, output, keys=["key"], auto_compact=True)
     for number, keys in enumerate(["abc", "b", "bd", "c", "d"]):
-        stored.upsert(number, pairs(spark, **dict.fromkeys(keys, number)))
-    assert [commit.is_snapshot for commit in stored.commits()] == [True, False, False, True, False]
-    assert dict(table(stored.read(), "key", "value")) == {"a": 0, "b": 2, "c": 3, "d": 4}
-    assert dict(table(stored.read(before=3), "key", "value")) == {"a": 0, "b": 2, "c": 0, "d": 2}
+        stored.commit(number, pairs(spark, **dict.fromkeys(keys, number)))
+    current = read_table(spark, output)
+    assert table(current, "key", "value") == [("a", 0), ("b", 2), ("c", 3), ("d", 4)]
+    assert all(re.search("=3/write=snapshot|=4/write=delta", f) for f in current.inputFiles())
+    assert table(stored.read(before=3), "key", "value") == [("a", 0), ("b", 2), ("c", 0), ("d", 2)]
+    assert table(stored.read_commit(3), "key", "value") == [("c", 3)]
+
+
+def test_rows_copied_from_a_keyed_table_do_not_take_its_keys_along(spark, tmp_path):
+    keyed, plain = f"{tmp_path}/keyed", f"{tmp_path}/plain"
+    StoredTable(spark, keyed, keys=["key"]).commit(0, pairs(spark, a=1))
+    for number in range(2):
+        StoredTable(spark, plain).commit(number, read_table(spark, keyed))
+    assert read_table(spark, plain).count() == 2
 
 
 def test_a_replaced_table_reads_as_its_last_version(spark, output):
