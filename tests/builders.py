@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.sizing import local_frame
-from holdfast.schema import CONFIRMATION_PAGE, KNOWN_PAGES, LOG_COLUMNS, LOG_SCHEMA
+from holdfast.schema import CONFIRMATION_PAGE, FEATURE_PAGES, KNOWN_PAGES, LOG_COLUMNS, LOG_SCHEMA
 from holdfast.sources.json_lines import json_name
 from holdfast.sources.tables import FEED_SCHEMA
-from tests.compare import TABLES
+
+TABLES = ("activity_log", "activity_feed", "activity_lines", "scored_sessions", "offer_terms")
 
 NEW_YEAR = 1_704_067_200_000
 SECOND, DAY = 1_000, 86_400_000
@@ -86,6 +87,25 @@ def messy_actions(count: int, seed: int, sessions: int = 160) -> list[dict]:
     return rows + rows[: count // 10]
 
 
+def planted_actions(users: range, seed: int) -> list[dict]:
+    """A month of visits. Every third user cancels, after four visits with many more thumbs down."""
+    rng = random.Random(seed)
+    rows = []
+    for user in users:
+        starts = sorted(rng.sample(range(29 * DAY // SECOND), rng.randint(5, 10)))
+        traits = {"gender": rng.choice("FM"), "user_agent": rng.choice(["Mac", "Linux", None])}
+        for visit, start in enumerate(starts):
+            visits_left = len(starts) - 1 - visit if user % 3 == 0 else len(starts)
+            pages = rng.choices([*FEATURE_PAGES, *["NextSong"] * 17], k=rng.randint(2, 9))
+            pages += ["Thumbs Down"] * rng.choice([0, 1, 2, 3] if visits_left < 4 else [0, 0, 0, 1])
+            pages += [CONFIRMATION_PAGE] * (visits_left == 0)
+            for item, page in enumerate(pages):
+                played = {"song": "x", "length": rng.randint(60, 300)} if page == "NextSong" else {}
+                fields = {"item_in_session": item, "page": page, **traits, **played}
+                rows.append(action(f"u{user}", 1_000 + 10 * user + visit, start + item, **fields))
+    return rows
+
+
 def messy_scores(count: int, seed: int) -> list[dict]:
     pick = random.Random(seed).choice
     scores = [0.0, -0.0, 0.5, 1.0, *(step / 40 for step in range(40))]
