@@ -210,11 +210,11 @@ def _from_args(settings: type, args: Args):
 
 
 def _log(spark: SparkSession, args: Args) -> DataFrame:
-    return read_table(spark, args.log).to(LOG_SCHEMA)
+    return read_table(spark, args.log).select(LOG_SCHEMA.fieldNames())
 
 
 def _feed(spark: SparkSession, args: Args) -> DataFrame:
-    return read_table(spark, args.feed).to(FEED_SCHEMA)
+    return read_table(spark, args.feed).select(FEED_SCHEMA.fieldNames())
 
 
 def _arrivals(
@@ -242,7 +242,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"holdfast {args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"holdfast {args.command}")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     summary = args.job(spark, args)
     if summary is not None:
         summary.show(100, truncate=False)

@@ -56,7 +56,7 @@ def correlations(sessions: DataFrame, features: Sequence[str]) -> DataFrame:
         found = {(a, b): matrix[i, j] for (i, a), (j, b) in combinations(enumerate(varying), 2)}
     pairs = [(a, b, found.get((a, b))) for a, b in combinations(names, 2)]
     schema = "feature_a string, feature_b string, correlation double"
-    return local_frame(sessions.sparkSession, pairs, schema)
+    return local_frame(sessions.sparkSession, pairs, schema).replace(float("nan"), None)
 
 
 def as_doubles(columns: Sequence[str]) -> Column:

@@ -13,7 +13,8 @@ from holdfast.streaming.replay import restore_files
 
 def read_activity_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of the raw activity files, as typed log rows."""
-    return json_lines.read_activity(spark, restore_files(activity_lines(spark, data_dir)))
+    files = restore_files(activity_lines(spark, data_dir).select("line_text"))
+    return json_lines.read_activity(spark, files)
 
 
 def infer_activity_schema(spark: SparkSession, data_dir: str) -> DataFrame:

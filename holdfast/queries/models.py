@@ -124,7 +124,7 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, from the raw activity files to the offer's value at five recall targets."""
-    files = restore_files(activity_lines(spark, data_dir))
+    files = restore_files(activity_lines(spark, data_dir).select("line_text"))
     return run_campaign_study(spark, files, scratch_path(spark, "campaign"))
 
 

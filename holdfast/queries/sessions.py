@@ -119,7 +119,7 @@ def labelled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the labelled feature table of the raw activity files."""
-    files = restore_files(activity_lines(spark, data_dir))
+    files = restore_files(activity_lines(spark, data_dir).select("line_text"))
     return write_labelled_sessions(spark, files, scratch_path(spark, "labelled-sessions"))
 
 

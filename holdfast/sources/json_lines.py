@@ -10,9 +10,8 @@ from holdfast.schema import LOG_COLUMNS, LOG_SCHEMA
 # object whose log fields fit their types; every other line is bad.
 BLANK, GOOD, BAD = "blank", "good", "bad"
 
-# A file can be given whole, or in pieces inside a folder named `parts_of=<URL-encoded name>.d`.
-PARTS_FOLDER_KEY = "parts_of"
-PARTS_FOLDER_SUFFIX = ".d"
+# A file can be given whole, or in pieces inside a folder named `pieces_of=~<name in base64url>`.
+_PIECES_OF = "pieces_of"
 
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -20,6 +19,7 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 _SEAL = "_seal"
 
@@ -42,16 +42,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def name_lines(text: DataFrame) -> DataFrame:
     """Turn a batch or streaming text source into `file_name` and `line_text`."""
-    folder = F.regexp_extract("_metadata.file_path", f"/{PARTS_FOLDER_KEY}=([^/]+)/[^/]+$", 1)
-    # Escaped three times: by the naming rule, as a partition folder and as part of a URI.
-    whole = F.url_decode(F.url_decode(F.url_decode(folder)))
+    folder = F.regexp_extract("_metadata.file_path", f"/{_PIECES_OF}=(~[\\w-]*)/[^/]+$", 1)
+    whole_name = F.unbase64(F.translate(folder, "-_~", "+/")).cast("string")
+    # Spark reports names as they stand in a URI, where a plus sign is not a space.
     own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    name = F.when(folder == "", own_name).otherwise(
-        F.left(whole, F.length(whole) - len(PARTS_FOLDER_SUFFIX))
-    )
+    name = F.when(folder == "", own_name).otherwise(whole_name)
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write `line_text` to a new folder, such that `read_lines` gives back any `file_name`.
+
+    Each task writes its own piece of every file, so a huge file needs no shuffle and no lone task.
+    """
+    if "file_name" not in lines.columns:
+        lines.select("line_text").write.text(folder)
+        return
+    name = F.translate(F.base64(F.col("file_name").cast("binary")), "+/=\r\n", "-_")
+    pieces = lines.select("line_text", F.concat(F.lit("~"), name).alias(_PIECES_OF))
+    pieces.write.partitionBy(_PIECES_OF).text(folder)
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its `verdict` and the log's columns, which are null unless it is good."""
     fields = [StructField(json_name(field.name), field.dataType) for field in LOG_SCHEMA]

@@ -3,25 +3,19 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.plans.scratch import scratch_path
 from holdfast.plans.sizing import task_rows
-from holdfast.sources.json_lines import PARTS_FOLDER_KEY, PARTS_FOLDER_SUFFIX, read_lines
+from holdfast.sources.json_lines import read_lines, write_lines
 from holdfast.streaming.runner import Pace, file_stream
 
 DEFAULT_BATCHES = 3
 
 
 def restore_files(lines: DataFrame) -> str:
-    """Write archived (`file_name`, `line_text`) rows out as text files, and return their folder.
-
-    Each task writes its own piece of every file, so a huge file needs no shuffle and no lone task.
-    """
+    """Write archived lines out as text files in the scratch space, and return their folder."""
     folder = scratch_path(lines.sparkSession, "files")
-    parts_of = F.concat(F.url_encode("file_name"), F.lit(PARTS_FOLDER_SUFFIX))
-    pieces = lines.select("line_text", parts_of.alias(PARTS_FOLDER_KEY))
-    pieces.write.partitionBy(PARTS_FOLDER_KEY).text(folder)
+    write_lines(lines, folder)
     return folder
 
 

@@ -23,6 +23,7 @@ AWKWARD_LINES = [
     *('{"length":NaN}', '{"length":"NaN"}', '{"length":"1"}', '{"length":1e2}', '{"other":NaN}'),
     *('{"other":"\\q"}', '{"other":"a\tb"}', '{"TS":"x"}', '{"other":{"ts":"x"}}'),
     *('{"_seal":[],"items":1,"unreadable":"x"}', '{"userId":{"a":[1]}}'),
+    *('{"deep":' + "[" * 1_200 + "]" * 1_200 + "}", '{"long":' + "9" * 1_200 + "}"),
 ]
 
 
@@ -89,7 +90,7 @@ def test_a_filter_on_parsed_columns_does_not_repeat_the_parse(spark, tmp_path):
 @pytest.mark.parametrize(
     "values, kind",
     [
-        (["1", "-" + "9" * 50], "integer"),
+        (["1", "-" + "9" * 5_000], "integer"),
         (["1", "1.0"], "number"),
         (["1e3", "1e999"], "number"),
         (["1", '"1"'], "string"),
