@@ -1,7 +1,7 @@
 """Cross-validation over folds that never split a user. Test sessions play no part in it."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from itertools import product
 from typing import NamedTuple
@@ -48,12 +48,12 @@ def cross_validate(
     for (_, fold), fitted in zip(tasks, fits, strict=True):
         models[fold].update(fitted)
 
-    scores = [_score_all(models[fold].values(), sides[fold].validate) for fold in range(folds)]
-    roster = local_frame(
-        spark,
-        [(name, fold, models[fold][name].uid) for name, fold in product(candidates, range(folds))],
-        "candidate string, fold int, model string",
-    )
+    scores, entries = [], []
+    for fold, by_name in enumerate(models):
+        distinct = list(dict.fromkeys(by_name.values()))
+        scores.append(_score_all(distinct, sides[fold].validate))
+        entries += [(name, fold, distinct.index(model)) for name, model in by_name.items()]
+    roster = local_frame(spark, entries, "candidate string, fold int, model int")
     in_other_folds = F.sum("sessions").over(Window.partitionBy("candidate")) - F.col("sessions")
     measured = evaluate(reduce(DataFrame.union, scores), ["fold", "model"])
     metrics = (
@@ -141,12 +141,12 @@ def _fit_family(family: Candidates, train: DataFrame) -> dict[str, Model]:
     return models
 
 
-def _score_all(models: Iterable[Model], sessions: DataFrame) -> DataFrame:
-    """One row per session and distinct `model`, from a single scan of the sessions."""
+def _score_all(models: list[Model], sessions: DataFrame) -> DataFrame:
+    """One row per session and `model` number, from a single scan of the sessions."""
     scores = []
-    for number, (uid, model) in enumerate({model.uid: model for model in models}.items()):
+    for number, model in enumerate(models):
         column = f"probability_{number}"
         model.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")
         sessions = model.transform(sessions)
-        scores.append(F.struct(F.lit(uid).alias("model"), score_of(column).alias("score")))
+        scores.append(F.struct(F.lit(number).alias("model"), score_of(column).alias("score")))
     return sessions.select("fold", "churn", F.inline(F.array(*scores)))

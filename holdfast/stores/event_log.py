@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from holdfast.functions.fingerprints import row_fingerprint
 from holdfast.functions.times import utc_date, week_start
 from holdfast.plans.scratch import materialize
 from holdfast.plans.sizing import can_broadcast
@@ -33,14 +34,7 @@ class EventLog:
             return
         incoming = _as_stored(actions)
         stored = _sieve(_in_weeks_of(self.table.read(before=number), incoming), incoming)
-        # An aggregate rather than a join: copies collapse before the shuffle, and nulls match.
-        fresh = (
-            incoming.withColumn("stored", F.lit(False))
-            .unionByName(stored.withColumn("stored", F.lit(True)))
-            .groupBy(*LOG_COLUMNS)
-            .agg(F.bool_or("stored").alias("stored"))
-            .where(~F.col("stored"))
-        )
+        fresh = _not_among(incoming, stored)
         self.table.commit(number, _as_stored(fresh, delivery_no).hint("rebalance", "week"))
 
     def read(self) -> DataFrame:
@@ -55,24 +49,37 @@ def _as_stored(actions: DataFrame, delivery_no: int | None = None) -> DataFrame:
 
 def _in_weeks_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Read only the partitions in which an incoming row could have a copy."""
-    weeks = [row.week for row in incoming.select("week").distinct().take(MAX_LISTED_WEEKS + 1)]
+    # As a day number, because a corrupt time can give a year that Python's dates cannot hold.
+    week = F.unix_date("week")
+    weeks = [row[0] for row in incoming.select(week).distinct().take(MAX_LISTED_WEEKS + 1)]
     if len(weeks) > MAX_LISTED_WEEKS:
         return stored
-    return stored.where(F.col("week").isin(weeks) | (F.col("week").isNull() & F.lit(None in weeks)))
+    return stored.where(week.isin(weeks) | (week.isNull() & F.lit(None in weeks)))
 
 
 def _sieve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Drop the stored rows whose hash no incoming row has, so that the log need not be shuffled.
-
-    If the batch has too many hashes to broadcast, they are first narrowed to those that the log
-    has too, which shuffles only hashes. If even those are too many, nothing is dropped.
-    """
+    """If the batch's hashes can be broadcast, drop the stored rows that match none of them."""
     mark = F.xxhash64("ts", "session_id", "item_in_session").alias("mark")
     marks = incoming.select(mark)
     if not can_broadcast(marks):
         marks = materialize(marks.distinct())
-    if not can_broadcast(marks):
-        marks = materialize(stored.select(mark).distinct().join(marks, "mark", "left_semi"))
     if not can_broadcast(marks):
         return stored
-    return stored.select("*", mark).join(F.broadcast(marks), "mark", "left_semi").drop("mark")
+    return stored.select("*", mark).join(F.broadcast(marks), "mark", "left_semi")
+
+
+def _not_among(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct incoming rows that are not stored. Of the log, only fingerprints are shuffled.
+
+    This is an aggregate rather than a join so that copies of a row collapse before the shuffle.
+    """
+    fingerprint = row_fingerprint(LOG_COLUMNS)
+    offered = incoming.select(*fingerprint, F.struct(*LOG_COLUMNS).alias("row"))
+    known = stored.select(*fingerprint)
+    return (
+        offered.unionByName(known, allowMissingColumns=True)
+        .groupBy(known.columns)
+        .agg(F.any_value("row").alias("row"), F.bool_and(F.col("row").isNotNull()).alias("fresh"))
+        .where("fresh")
+        .select("row.*")
+    )

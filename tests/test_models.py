@@ -115,6 +115,13 @@ def test_tuning_matches_brute_force_and_shares_equal_fits(examples, known, monke
         assert judged + row["fit_sessions"] == np.sum(known.side == "train")
 
 
+def test_copies_of_one_classifier_are_judged_apart(examples):
+    mild = LogisticSetting(reg_param=0.1, elastic_net=0.5).classifier()
+    candidates = {"mild": mild, "crushing": mild.copy({mild.regParam: 100.0})}
+    aucs = table(validation.cross_validate(examples, candidates), "candidate", "auc")
+    assert [name for name, auc in aucs if auc == 0.5] == ["crushing"] * 3
+
+
 def test_an_invalid_setting_is_refused_before_any_fit():
     with pytest.raises(ValueError, match="not a valid"):
         classifiers.logistic_grid(elastic_nets=[0, 50])

@@ -71,6 +71,13 @@ def test_ranges_grow_rather_than_become_too_many(spark, as_if_large, monkeypatch
     assert max(sizes) < 3 * 2_000
 
 
+def test_tens_of_thousands_of_ranges_are_still_planned_and_exact(spark, as_if_large):
+    one_group = spark.range(150_000).selectExpr("'hot' AS key", "0 AS time", "id")
+    numbered = BY_TIME.scan(BY_TIME.split(one_group), position=RunningSum(F.lit(1)))
+    outcome = numbered.selectExpr("count_if(position = id + 1)", f"max({RANGE})").first()
+    assert tuple(outcome) == (150_000, 37_499)
+
+
 def test_groups_that_fit_a_task_are_left_whole(spark, as_if_large):
     spread = spark.range(200).selectExpr("string(id % 100) AS key", "id AS time", "id")
     assert RANGE not in BY_TIME.split(spread).columns

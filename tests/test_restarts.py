@@ -124,6 +124,14 @@ def test_merging_a_feed_resumes_and_replays(spark, output):
         merge_feed(log, feed.withColumn("delivery_no", feed.delivery_no - 1), output)
 
 
+def test_rows_with_absurd_times_are_stored_and_recognized(spark, output):
+    times = [-(2**63), -(10**15), 1_740_000_000_000_000, 2**63 - 1]
+    rows = [action("a", 1, ts=ts) for ts in times]
+    swapped = [action("a", 1, ts=0, song="x"), action("a", 1, ts=0, artist="x")]
+    merged = merge_feed(log_of(spark, rows[:2]), feed_of(spark, rows, rows + swapped), output)
+    assert table(merged, "ts") == sorted(zip([*times, 0, 0]))
+
+
 def test_late_actions_reown_and_relabel_stored_sessions(spark, output):
     visits = [action("a", session, 100 * session) for session in range(1, 6)]
     free = [action("b", 3, 50, level="free"), action("b", 9, level="free")]
