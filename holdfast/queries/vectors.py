@@ -13,9 +13,16 @@ from holdfast.models.encoding import (
 from holdfast.models.examples import build_examples
 from holdfast.models.training import TrainingSet
 from holdfast.operators import feature_stats, sketches
-from holdfast.operators.features import features_with_feed, session_features
-from holdfast.operators.labels import labelled_sessions
+from holdfast.operators.counters import LABEL_COUNTERS
+from holdfast.operators.features import (
+    features_with_feed,
+    session_features,
+    with_dates,
+    with_recency,
+)
+from holdfast.operators.labels import labelled_sessions, with_churn_ahead
 from holdfast.operators.sessions import rollup_sessions
+from holdfast.operators.timelines import user_timelines
 from holdfast.plans.scratch import materialize, scratch_path
 from holdfast.sources.tables import activity_feed, activity_log
 
@@ -79,6 +86,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of listening time, songs, tenure and recency in each class."""
-    labelled = labelled_sessions(activity_log(spark, data_dir))
+    sessions = rollup_sessions(activity_log(spark, data_dir), LABEL_COUNTERS, ["registration"])
+    labelled = with_dates(with_recency(with_churn_ahead(user_timelines(sessions))))
     features = ("length", "number_of_songs", "tenure", "activity_recency")
     return sketches.approx_class_quantiles(labelled, features)

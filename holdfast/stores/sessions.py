@@ -1,9 +1,10 @@
 """A stored table of labelled sessions that is brought up to date one batch of actions at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.times import epoch_seconds
 from holdfast.operators.cleaning import keep_users
 from holdfast.operators.counters import CONFIRMATIONS, LABEL_COUNTERS
 from holdfast.operators.features import with_recency
@@ -28,7 +29,7 @@ class SessionStore:
 
     Besides the sessions it keeps the list of payers and the session parts of all users, paying or
     not, so the raw actions are never needed again. A batch rebuilds only the sessions it touches,
-    relabels only their users, and writes only the rows that changed.
+    relabels only the recent end of their users' timelines, and writes only the rows that changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: int = DEFAULT_HORIZON):
@@ -52,30 +53,20 @@ class SessionStore:
             lambda: self.payers.admit(number, actions),
         )
         with scratch_scope(self.spark):
-            timelines = user_timelines(self._sessions_to_label(number, newcomers))
-            labelled = with_recency(with_churn_ahead(timelines, self.horizon))
-            unchanged = F.expr("churn <=> old_churn AND activity_recency <=> old_recency")
-            changes = labelled.where(~unchanged).select(self.sessions.schema.fieldNames())
-            self.sessions.commit(number, changes)
+            self.sessions.commit(number, self._changed_sessions(number, newcomers))
 
     def read(self) -> DataFrame:
         """One row per session of a paying user: its rollup, `activity_recency` and `churn`."""
         return self.sessions.read()
 
-    def _sessions_to_label(self, number: int, newcomers: DataFrame) -> DataFrame:
-        """The rebuilt sessions, and all other sessions of anyone who has a part in those.
-
-        Only the latter have an `old_churn` and an `old_recency`.
-        """
-        stored = self.sessions.read(before=number).withColumnsRenamed(
-            {"churn": "old_churn", "activity_recency": "old_recency"}
-        )
+    def _changed_sessions(self, number: int, newcomers: DataFrame) -> DataFrame:
         parts = self._parts_to_merge(number, newcomers)
-        if self.sessions.commit_numbers():
-            # A session's former owner has a part in it too, so their timeline is covered as well.
-            users, rebuilt = (parts.select(key).distinct() for key in ("user_id", "session_id"))
-            stored = keep_users(stored, users).join(rebuilt, "session_id", "left_anti")
-        return merge_parts(parts).unionByName(stored, allowMissingColumns=True)
+        neighbours = self._neighbours(number, parts)
+        sessions = merge_parts(parts).unionByName(neighbours, allowMissingColumns=True)
+        labelled = with_recency(with_churn_ahead(user_timelines(sessions), self.horizon))
+        rebuilt = F.col("context").isNull()
+        relabelled = F.expr("NOT context AND (churn, activity_recency) != (old_churn, old_recency)")
+        return labelled.where(rebuilt | relabelled).select(self.sessions.schema.fieldNames())
 
     def _parts_to_merge(self, number: int, newcomers: DataFrame) -> DataFrame:
         """The paying users' parts of each session that got an action or whose user began to pay."""
@@ -86,3 +77,31 @@ class SessionStore:
         touched = arrived.unionByName(keep_users(earlier, newcomers)).select("session_id")
         reopened = join_lookup(earlier, touched.distinct(), ["session_id"], "left_semi")
         return materialize(keep_users(arrived.unionByName(reopened), payers))
+
+    def _neighbours(self, number: int, parts: DataFrame) -> DataFrame:
+        """The stored sessions whose label or recency the sessions rebuilt from `parts` can affect.
+
+        A session's old and new start are both starts of its owners' parts. So a user's timeline
+        can change only from their earliest part on, and labels only `horizon` sessions before it.
+        One more session is taken as `context`, to give the next one its recency.
+        """
+        stored = self.sessions.read(before=number).withColumnsRenamed(
+            {"churn": "old_churn", "activity_recency": "old_recency"}
+        )
+        if not self.sessions.commit_numbers():
+            return stored.withColumn("context", F.lit(False))
+        start = epoch_seconds(F.col("ts"))
+        changes = parts.groupBy("user_id").agg(F.min(start).alias("first_change"))
+        settled = start < F.col("first_change")
+        # Each unsettled session is a group of its own. Of a user's settled ones, Spark keeps only
+        # the latest few in each task before it shuffles them.
+        latest_first = Window.partitionBy("user_id", F.when(~settled, F.col("session_id"))).orderBy(
+            start.desc(), F.desc("session_id")
+        )
+        return (
+            join_lookup(stored, changes, ["user_id"])
+            .withColumn("age", F.row_number().over(latest_first))
+            .where(F.col("age") <= self.horizon + 1)
+            .join(parts.select("session_id").distinct(), "session_id", "left_anti")
+            .select(*stored.columns, (settled & (F.col("age") > self.horizon)).alias("context"))
+        )

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -12,6 +13,8 @@ from holdfast.plans.scratch import scratch_scope
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,7 +55,7 @@ def start_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
-    with _state_settings(rows.sparkSession, pace):
+    with _STARTING, _state_settings(rows.sparkSession, pace):
         return writer.option("checkpointLocation", f"{output}/_progress").start()
 
 

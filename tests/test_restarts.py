@@ -1,5 +1,6 @@
 """Stored tables and the jobs on top of them lose and double nothing when a run is cut short."""
 
+import random
 import re
 from contextlib import contextmanager
 
@@ -7,6 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.jobs.deliveries import merge_feed, update_sessions
+from holdfast.operators.counters import LABEL_COUNTERS
+from holdfast.operators.features import with_recency
+from holdfast.operators.labels import with_churn_ahead
+from holdfast.operators.sessions import rollup_sessions
+from holdfast.operators.timelines import user_timelines
 from holdfast.plans.sizing import local_frame
 from holdfast.schema import LOG_SCHEMA
 from holdfast.stores import table as table_module
@@ -17,8 +23,17 @@ from holdfast.streaming.cleaning import CleanEvents
 from holdfast.streaming.ingest import AuditedIngest, DistinctIngest
 from holdfast.streaming.labels import follow_labels
 from holdfast.streaming.runner import Pace, file_stream
-from tests.builders import action, cancellation, feed_of, json_line, log_of
-from tests.compare import table
+from tests.builders import (
+    DAY,
+    action,
+    cancellation,
+    feed_of,
+    json_line,
+    log_of,
+    messy_actions,
+    planted_actions,
+)
+from tests.compare import assert_same_rows, table
 
 FILE_BY_FILE = Pace(files_per_batch=1, state_partitions=2)
 
@@ -148,6 +163,18 @@ def test_late_actions_reown_and_relabel_stored_sessions(spark, output):
     assert table(changed, "session_id") == [(1,), (3,), (4,), (9,)]
 
 
+@pytest.mark.parametrize("horizon", [0, 3])
+def test_sessions_updated_in_rough_order_of_time_equal_a_fresh_build(spark, output, horizon):
+    rng = random.Random(horizon)
+    actions = planted_actions(range(60), seed=horizon) + messy_actions(60, horizon, sessions=30)
+    actions.sort(key=lambda row: (row["ts"] or 0) + rng.choice([0] * 20 + [5, 15]) * DAY)
+    log, *deliveries = (actions[i : i + 800] for i in range(0, len(actions), 800))
+    stored = update_sessions(log_of(spark, log), feed_of(spark, *deliveries), output, horizon)
+    timelines = user_timelines(rollup_sessions(log_of(spark, actions), LABEL_COUNTERS))
+    fresh = with_recency(with_churn_ahead(timelines, horizon))
+    assert_same_rows(stored, fresh.select(stored.columns))
+
+
 def test_audited_ingest_resumes_and_then_loads_only_new_files(spark, inbox, output):
     line = json_line(action("a", 1, -1))
     # The line that is cut off is made up for the test.
@@ -170,6 +197,7 @@ def test_audited_ingest_resumes_and_then_loads_only_new_files(spark, inbox, outp
 
 def test_distinct_ingest_recognizes_resent_actions_across_a_restart(spark, inbox, output):
     ingest = DistinctIngest(spark, output)
+    # The lines, the bad one too, are made up for the test.
     (inbox / "one.json").write_text('{"ts":1,"page":"Home"}\n{}\nnoise\n')
     with crash_after_commit("events", 0):
         ingest.start(str(inbox)).awaitTermination()
