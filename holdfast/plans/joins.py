@@ -10,7 +10,7 @@ from holdfast.plans.sizing import can_broadcast, local_frame, task_rows
 
 # Only the heaviest keys are salted; any other key holds under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4_096
+MAX_SALTS = 65_536
 SAMPLES_PER_TASK = 16
 
 _SALT, _SALTS = "_salt", "_salts"

@@ -19,7 +19,8 @@ def read_activity_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_activity_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field found in the raw activity files, with the type that fits it."""
-    return json_lines.infer_fields(activity_lines(spark, data_dir))
+    files = restore_files(activity_lines(spark, data_dir).select("line_text"))
+    return json_lines.infer_fields(json_lines.read_lines(spark, files))
 
 
 def ingest_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:

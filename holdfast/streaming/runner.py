@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from holdfast.filesystem import find_files
 from holdfast.plans.scratch import scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -46,8 +47,12 @@ def start_stream(
     """Hand each batch of new or changed `rows` to `store`, keeping progress below `output`.
 
     After a failure Spark repeats the last batch under the same number, so `store` should commit
-    to `StoredTable`s under that number.
+    to `StoredTable`s in `output` under that number.
     """
+    spark = rows.sparkSession
+    if not find_files(spark, output, "_progress") and find_files(spark, output, "*/commit=[0-9]*"):
+        # Batches would be numbered from 0 again, and be skipped as already stored.
+        raise ValueError(f"{output} holds numbered commits, but no record of a stream's progress")
 
     def store_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
@@ -55,7 +60,7 @@ def start_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
-    with _STARTING, _state_settings(rows.sparkSession, pace):
+    with _STARTING, _state_settings(spark, pace):
         return writer.option("checkpointLocation", f"{output}/_progress").start()
 
 

@@ -1,5 +1,4 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -7,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from holdfast.plans.sizing import TASK_ROWS_SETTING
 from tests import builders
+from tests.session_settings import settings
 
 
 @pytest.fixture(scope="session")
@@ -54,14 +54,3 @@ def as_if_large(spark):
     """Make small inputs take the paths of large ones: nothing broadcast, and groups split."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "8"}):
         yield
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)

@@ -14,7 +14,7 @@ from holdfast.plans.joins import join_lookup
 from holdfast.plans.ordered import RANGE, Following, GroupOrder, Previous, RunningSum, Total
 from holdfast.plans.sizing import can_broadcast, collect_bounded, local_frame
 from tests.compare import assert_same_rows, physical_plan, records
-from tests.conftest import settings
+from tests.session_settings import settings
 
 BY_TIME = GroupOrder(keys=["key"], order=["time", "id"])
 

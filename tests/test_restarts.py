@@ -238,3 +238,9 @@ def test_streamed_labels_catch_up_with_a_cancellation_after_a_restart(spark, arr
     follow_labels(arrive(cancellation("a", 2, 60)), store).awaitTermination()
     stored = table(store.read(), "session_id", "activity_recency", "churn")
     assert stored == [(1, 0, 1), (2, 1, 1), (3, 2, 0)]
+
+
+def test_a_new_stream_refuses_tables_whose_commits_it_would_take_for_its_own(spark, arrive, output):
+    StoredTable(spark, f"{output}/table").commit(0, pairs(spark, a=1))
+    with pytest.raises(ValueError, match="no record of a stream's progress"):
+        totals.session_totals(arrive(action("a", 1)), output).start()
