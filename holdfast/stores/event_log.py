@@ -34,8 +34,10 @@ class EventLog:
             return
         incoming = _as_stored(actions)
         stored = _sieve(_in_weeks_of(self.table.read(before=number), incoming), incoming)
-        fresh = _not_among(incoming, stored)
-        self.table.commit(number, _as_stored(fresh, delivery_no).hint("rebalance", "week"))
+        # Most of a batch falls in one week. Ranges of time spread that week over many tasks, and
+        # still gather the late rows of older weeks into a few files.
+        fresh = _not_among(incoming, stored).repartitionByRange("ts", F.xxhash64(*LOG_COLUMNS))
+        self.table.commit(number, _as_stored(fresh, delivery_no))
 
     def read(self) -> DataFrame:
         return self.table.read().select(FEED_SCHEMA.fieldNames())
