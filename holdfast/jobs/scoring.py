@@ -34,7 +34,7 @@ def train_model(
 def train_live_model(log: DataFrame, path: str, horizon: int = DEFAULT_HORIZON) -> SessionModel:
     """Fit and save a logistic regression that can score a session while it is still going on."""
     timelines = user_timelines(rollup_sessions(log, FEATURE_COUNTERS, attributes=()))
-    examples = Examples(with_churn_ahead(timelines, horizon), LIVE_LAYOUT)
+    examples = Examples(with_churn_ahead(timelines, horizon), LIVE_LAYOUT, timelines.count())
     model = TrainingSet.of(examples).fit(logistic_regression())
     model.save(log.sparkSession, path)
     return model

@@ -41,10 +41,12 @@ def backtest(log: DataFrame, classifier: Estimator, weeks: int = 3) -> DataFrame
 
     def trial(back: int) -> tuple[tuple, DataFrame]:
         train, test = views[back], views[back - 1].where(F.col("ts") >= cutoffs[back])
-        model = TrainingSet.of(Examples(train, FeatureLayout.learn(train))).fit(classifier.copy())
+        train_sessions, train_churn = _class_sizes(train)
+        examples = Examples(train, FeatureLayout.learn(train), train_sessions)
+        model = TrainingSet.of(examples).fit(classifier.copy())
         cutoff = None if latest is None else cutoffs[back]
         scores = model.score(test).select(F.lit(back).alias("weeks_back"), "churn", "score")
-        return (back, cutoff, *_class_sizes(train), *_class_sizes(test)), scores
+        return (back, cutoff, train_sessions, train_churn, *_class_sizes(test)), scores
 
     sizes, scores = zip(*map_concurrently(spark, trial, range(1, weeks + 1)), strict=True)
     aucs = roc_auc(reduce(DataFrame.union, scores), ["weeks_back"]).select("weeks_back", "auc")

@@ -1,7 +1,7 @@
 """Training examples: labelled session features, with the layout that turns them into vectors."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,9 @@ from holdfast.operators.counters import FEATURE_COUNTERS
 from holdfast.operators.labels import DEFAULT_HORIZON, user_cancellations, with_features_and_churn
 from holdfast.operators.sessions import rollup_sessions
 from holdfast.operators.splits import DEFAULT_SPLIT, SplitRule, split_users, with_sides
-from holdfast.operators.timelines import user_timelines
+from holdfast.operators.timelines import line_up
+from holdfast.plans.concurrency import run_concurrently
+from holdfast.plans.scratch import materialize
 
 # What an example keeps besides its vector; the last two exist only if users were split.
 EXAMPLE_COLUMNS = ("session_id", "user_id", "churn", "side", "fold")
@@ -18,14 +20,15 @@ EXAMPLE_COLUMNS = ("session_id", "user_id", "churn", "side", "fold")
 
 @dataclass(frozen=True)
 class Examples:
-    """A labelled feature table and the layout to read it by."""
+    """A labelled feature table, the layout to read it by, and its number of rows."""
 
     sessions: DataFrame
     layout: FeatureLayout
+    size: int
 
     def without(self, features: Sequence[str]) -> "Examples":
         """The same examples less some numeric features."""
-        return Examples(self.sessions, self.layout.without(features))
+        return replace(self, layout=self.layout.without(features))
 
     def vectors(self) -> DataFrame:
         """The `EXAMPLE_COLUMNS` and the unscaled `features`, whose metadata names the `slots`."""
@@ -45,8 +48,13 @@ def examples_of_sessions(
     sessions: DataFrame, split: SplitRule | None = DEFAULT_SPLIT, horizon: int = DEFAULT_HORIZON
 ) -> Examples:
     """`build_examples` for sessions that are already rolled up with `FEATURE_COUNTERS`."""
-    timelines = user_timelines(sessions)
-    labelled = with_features_and_churn(timelines, horizon)
-    if split is not None:
-        labelled = with_sides(labelled, split_users(user_cancellations(timelines), split))
-    return Examples(labelled, FeatureLayout.learn(timelines))
+    stored = materialize(sessions)
+
+    def label() -> DataFrame:
+        labelled = with_features_and_churn(line_up(stored), horizon)
+        if split is None:
+            return labelled
+        return with_sides(labelled, split_users(user_cancellations(stored), split))
+
+    steps = label, lambda: FeatureLayout.learn(stored), stored.count
+    return Examples(*run_concurrently(sessions.sparkSession, *steps))

@@ -85,8 +85,7 @@ class TrainingSet:
 
         Tree models draw their samples per partition, so this is what makes a rerun agree.
         """
-        vectors = examples.vectors()
-        partitions = _training_partitions(vectors.count())
+        vectors, partitions = examples.vectors(), _training_partitions(examples.size)
         arranged = vectors.repartition(partitions, "session_id").sortWithinPartitions("session_id")
         return cls(pin_partitions(_for_mllib(arranged)), examples.layout)
 

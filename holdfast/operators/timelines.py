@@ -11,13 +11,18 @@ TIMELINE = GroupOrder(keys=["user_id"], order=["start", "session_id"])
 
 
 def user_timelines(sessions: DataFrame) -> DataFrame:
-    """Materialize the sessions and line them up by user, ready for `TIMELINE.scan`.
+    """Materialize the sessions and `line_up` the result."""
+    return line_up(materialize(sessions))
+
+
+def line_up(sessions: DataFrame) -> DataFrame:
+    """Put sessions that are cheap to read again in order by user, ready for `TIMELINE.scan`.
 
     Adds `start` in epoch seconds, `position` counting from 1, and `gap`, the seconds since the
     start of the previous session or 0 for the first. A user with very many sessions is cut into
     ranges and never lands in a single task.
     """
-    started = materialize(sessions).withColumn("start", epoch_seconds(F.col("ts")))
+    started = sessions.withColumn("start", epoch_seconds(F.col("ts")))
     lined_up = TIMELINE.scan(
         TIMELINE.split(started), position=RunningSum(F.lit(1)), previous_start=Previous("start")
     )
