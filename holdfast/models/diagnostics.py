@@ -103,11 +103,12 @@ def _staged_scores(model: SessionModel, examples: TrainingSet) -> DataFrame:
     """Each session's `score` after each number of `rounds`, from one scan of the sessions."""
     boosted = model.classifier
     sessions = model.transform(examples.frame).select("side", "churn", "features", "probability")
-    votes, scores = [], []
+    margin, scores = F.lit(0.0), []
     for number, (tree, weight) in enumerate(zip(boosted.trees[:-1], boosted.treeWeights)):
-        sessions = tree.setPredictionCol(f"vote_{number}").transform(sessions)
-        votes.append(f"vote_{number} * {weight}D")
-        scores.append(F.expr(f"1 / (1 + exp(-2 * ({' + '.join(votes)})))"))
+        column = f"margin_{number}"
+        voted = tree.setPredictionCol(column).transform(sessions)
+        sessions, margin = voted.withColumn(column, margin + F.col(column) * weight), F.col(column)
+        scores.append(F.expr(f"1 / (1 + exp(-2 * {column}))"))
     # The last stage is the model's own output, so that it ranks near-ties exactly as that does.
     stages = F.posexplode(F.array(*scores, score_of("probability"))).alias("index", "score")
     return sessions.select("side", "churn", stages).withColumn("rounds", F.col("index") + 1)
