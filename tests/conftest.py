@@ -17,6 +17,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The next three only cut the fixed cost of many tiny queries.
+        .config("spark.broadcast.blockSize", "256k")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Far from UTC, so that any result that depends on the session's zone comes out wrong.

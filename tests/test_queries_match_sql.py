@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result, also on awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from holdfast.queries import (
@@ -14,7 +16,7 @@ from holdfast.queries import (
     vectors,
     vectors_sql,
 )
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, records, run_sql
 
 STATED_IN_SQL = {
     log.read_activity_json: log_sql.TYPED_LINES,
@@ -121,11 +123,22 @@ def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, messy_dir):
+    """The selected queries, run a few at a time, since none of them keeps the cores busy alone."""
+    tests = [item for item in request.session.items if "runs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            query: pool.submit(lambda run: records(run(spark, messy_dir)), query)
+            for query in (test.callspec.params["query"] for test in tests)
+        }
+
+
 @each(STATED_IN_SQL)
-def test_query_matches_its_sql(spark, messy_dir, query):
+def test_query_matches_its_sql(runs, messy_dir, query):
     expected = run_sql(messy_dir, STATED_IN_SQL[query])
     assert expected
-    assert_same_rows(query(spark, messy_dir), expected)
+    assert_same_rows(runs[query].result(), expected)
 
 
 @each(WITH_LARGE_INPUT_PATHS)
