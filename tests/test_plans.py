@@ -101,6 +101,16 @@ def test_salted_join_spreads_identical_copies_of_a_row(spark, as_if_large):
     assert max(task["count"] for task in tasks) < 3_200
 
 
+def test_salts_and_ranges_come_out_the_same_after_all_shuffle_output_is_lost(spark, as_if_large):
+    frame = skewed_frame(spark, skewed_rows())
+    numbered = BY_TIME.scan(BY_TIME.split(frame), position=RunningSum(F.lit(1)))
+    joined = join_lookup(numbered, frame.groupBy("key").count(), ["key"])
+    before = [row.asDict() for row in joined.collect()]
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows([row.asDict() for row in joined.collect()], before)
+
+
 def test_a_lookup_is_broadcast_only_once_it_has_measured_small(spark):
     source = scratch.materialize(spark.range(200_000).selectExpr("id % 5 AS key", "hash(id) AS id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
