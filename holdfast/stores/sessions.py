@@ -29,7 +29,7 @@ class SessionStore:
 
     Besides the sessions it keeps the list of payers and the session parts of all users, paying or
     not, so the raw actions are never needed again. A batch rebuilds only the sessions it touches,
-    relabels only the recent end of their users' timelines, and writes only the rows that changed.
+    relabels only the recent end of their users' timelines, and leaves all other rows alone.
     A store must always be opened with the same `horizon`.
     """
 
