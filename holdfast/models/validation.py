@@ -75,18 +75,20 @@ def cross_validate_estimator(
     estimator: Estimator,
     evaluators: Mapping[str, Evaluator],
     folds: int = DEFAULT_SPLIT.folds,
+    label: str = "label",
 ) -> DataFrame:
     """Cross-validate any MLlib estimator, such as a pipeline with its own feature stages.
 
     `sessions` needs a `fold` column and is read many times, so it should be materialized. Returns
     one row per `fold` and `metric`, with its `value` and the metric's `mean_value` over the folds.
-    A fold that leaves nothing to fit on or nothing to judge has null values.
+    A fold that is empty, or leaves fewer than two classes of `label` to fit on, has null values.
     """
 
     def judge(fold: int) -> list[tuple]:
         fit, validate = (sessions.where(f"fold {test} {fold}") for test in ("!=", "="))
-        sizes = fit.count(), validate.count()
-        if not all(sizes):
+        fitted, classes = fit.agg(F.count("*"), F.count_distinct(label)).first()
+        sizes = fitted, validate.count()
+        if classes < 2 or not all(sizes):
             return [(fold, name, *sizes, None) for name in evaluators]
         predictions = estimator.copy().fit(fit).transform(validate)
         return [

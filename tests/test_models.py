@@ -15,7 +15,7 @@ from holdfast.models.backtest import backtest
 from holdfast.models.classifiers import LogisticSetting
 from holdfast.models.encoding import FeatureLayout
 from holdfast.models.examples import build_examples
-from holdfast.models.training import SessionModel, TrainingSet
+from holdfast.models.training import UNSCALED, SessionModel, TrainingSet
 from holdfast.plans.sizing import local_frame
 from holdfast.queries import log_sql, sessions_sql, vectors_sql
 from holdfast.sources.tables import activity_log
@@ -236,3 +236,9 @@ def test_sets_that_defy_fitting_still_get_scores_and_fold_rows(spark, users):
         assert len(scores) == users and all(scores < 0.5)
     assert table(validation.cross_validate(examples, candidates), "auc") == [(None,)] * 9
     assert diagnostics.regularization_path(examples).isEmpty()
+    custom = validation.cross_validate_estimator(
+        examples.frame,
+        LogisticRegression(featuresCol=UNSCALED),
+        {"auc": BinaryClassificationEvaluator()},
+    )
+    assert table(custom, "value") == [(None,)] * 3
