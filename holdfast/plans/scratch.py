@@ -5,10 +5,10 @@ application works in a new subfolder of its own, which is removed when the appli
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +27,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the result, which can be pruned and measured."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    if (tables := _scoped_tables.get()) is not None:
-        tables.append(path)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _materialize(_scoped_tables.get(), frame)
 
 
 def materialize_unless_tiny(frame: DataFrame) -> DataFrame:
@@ -45,16 +40,23 @@ def pin_partitions(frame: DataFrame) -> DataFrame:
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_path(frame.sparkSession, "checkpoints"))
-    return frame.checkpoint()
+    pinned = frame.checkpoint()
+    if (tables := _scoped_tables.get()) is not None:
+        tables.append(pinned._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return pinned
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends, for jobs that never stop."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is materialized or pinned inside the block when the block ends.
+
+    The block receives a function like `materialize` for results that must outlive it.
+    """
+    keep = partial(_materialize, _scoped_tables.get())
     tables: list[str] = []
     token = _scoped_tables.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(token)
         for table in tables:
@@ -62,6 +64,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def _materialize(scope: list[str] | None, frame: DataFrame) -> DataFrame:
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    if scope is not None:
+        scope.append(path)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
