@@ -7,7 +7,19 @@ The folder holds `documents` (doc_id, text, lang, ...), `labels` (doc_id, qualit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import language, licenses, packing, quality, token_files, warc
+from holdfast.llm import (
+    class_lm,
+    jaccard,
+    language,
+    licenses,
+    neighbours,
+    packing,
+    quality,
+    segmentation,
+    token_files,
+    warc,
+)
+from holdfast.llm.shingles import Similarity
 from holdfast.llm.tokenizing import tokenizer_path, with_token_ids
 from holdfast.plans.scratch import scratch_path
 
@@ -35,6 +47,13 @@ def packing_layout(documents: DataFrame) -> DataFrame:
     return packing.place_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    embeddings = read(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries, k=20)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic measures, its likeness to trusted text, and whether to keep it."""
     documents = read(spark, data_dir, "documents")
@@ -77,6 +96,26 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where 85 percent of four-word shingles in common make a link."""
+    documents = read(spark, data_dir, "documents")
+    return jaccard.jaccard_components(documents, Similarity(width=4, percent=85)).drop("digest")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability, by a model that never saw the held-out seventh of them."""
+    documents, held_out = read(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = class_lm.fit_class_model(documents.where(~held_out))
+    scores = class_lm.score_documents(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two different sampled segmentations of every document, each checked by decoding it."""
+    documents = read(spark, data_dir, "documents")
+    return segmentation.sample_segmentations(documents, tokenizer_path(PIECE_MODEL))
+
+
 def detected_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's canonical digest and the known licences that it states."""
     documents = read(spark, data_dir, "documents")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from holdfast.plans.scratch import scratch_path
 # How much text is worked on at once. A longer text is never cut: it is a block of its own.
 BLOCK_BYTES = 2 << 20
 
+_GROUPS_PER_BATCH = 1024
+
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
@@ -109,6 +111,13 @@ def groups(
         yield _joined(parts)
 
 
+def in_batches(results: Iterable[dict[str, np.ndarray]]) -> Iterator[Columns]:
+    """Join the results of many tiny groups into batches that are worth sending."""
+    results = iter(results)
+    while parts := list(islice(results, _GROUPS_PER_BATCH)):
+        yield _joined(parts)
+
+
 @cache
 def ship_library(spark: SparkSession) -> None:
     """Send this library's code to the executors, so that it need not be installed on them."""
