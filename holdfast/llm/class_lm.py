@@ -76,7 +76,7 @@ class ClassTables:
         return self.unit_classes[self.units.of(vocabulary)]
 
     def score(self, texts: pa.Array) -> Columns:
-        """All of each text's sums but for what the counts of its `tail` words will add."""
+        """Each text's sums as if its `tail`, the words outside the head, had never been seen."""
         words = _words(texts)
         classes = self.classes_of(words.vocabulary)
         ngrams = _ngrams(words, classes, self.transitions.ndim)
@@ -87,7 +87,7 @@ class ClassTables:
         places = _places(words.vocabulary, self.head_words)
         in_head = places >= 0
         counts = np.append(self.head_counts, 0)[places]
-        emissions = np.where(in_head, np.log10(counts + self.pseudo_count), 0) - masses[classes]
+        emissions = np.log10(counts + self.pseudo_count) - masses[classes]
         tail = np.flatnonzero(~in_head[words.codes])
         return {
             "n_tokens": words.lengths + 1,
@@ -194,7 +194,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         .agg(
             F.count("*").alias("tail_n_known"),
             F.sum(F.log10(F.col("count") + 1)).alias("tail_base_score"),
-            F.sum(F.log10(F.col("count") + tables.pseudo_count)).alias("tail_score"),
+            F.sum(F.log10(F.col("count") / tables.pseudo_count + 1)).alias("tail_score"),
         )
     )
 

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.filesystem import unique_name
 from holdfast.llm.components import connected_components
 from holdfast.llm.shingles import Similarity, bitmap_of, stack_bitmaps
 from holdfast.llm.tallies import collect_counts, tally
@@ -102,13 +101,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     All columns pass through. Of rows that agree in both id and text, any one stays.
     """
-    key = unique_name("digest")
     firsts = jaccard_components(documents, similarity).where("doc_id = component_id")
     return (
-        documents.withColumn(key, _digest())
-        .join(firsts.select("doc_id", F.col("digest").alias(key)), ["doc_id", key], "left_semi")
-        .dropDuplicates(["doc_id", key])
-        .select(*(documents[place] for place in range(len(documents.columns))))
+        documents.select("doc_id", _digest().alias("digest"), F.struct("*").alias("document"))
+        .join(firsts, ["doc_id", "digest"], "left_semi")
+        .dropDuplicates(["doc_id", "digest"])
+        .select("document.*")
     )
 
 

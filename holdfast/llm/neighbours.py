@@ -139,8 +139,8 @@ def search(
     that tie with the last. So harder data costs time rather than recall.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact `score` in double precision. Equal
-    scores go to the smaller vec_id. Rows that share an id count once, with their best score.
-    Without usable queries or entries there are no rows.
+    scores go to the smaller vec_id. Entries that share an id count once, with their best score,
+    and queries that do with their smallest vector. Without either there are no rows.
     """
     spark = queries.sparkSession
     ship_library(spark)
@@ -158,7 +158,8 @@ def search(
         )
         return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
-    asked = _usable(queries, "query_id")
+    asked = _usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
+    asked = materialize(asked)
     blocks = max(1, math.ceil(asked.count() / _rows_per_task(index.pivots.directions.shape[1])))
     asked = asked.withColumns(
         {"block": F.pmod(F.xxhash64("query_id"), blocks).cast("int"), "shard": _each(index.shards)}

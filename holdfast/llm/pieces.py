@@ -58,8 +58,9 @@ class Pieces:
         """The bytes that each row of ids spells, without the space that the model puts in front."""
         data, ends = bytes_of(self._surfaces.take(ids))
         spelled = binary_rows(data, ends[bounds])
-        padded = np.diff(bounds) > 0
-        padded[padded] = self._adds_space & self._marks_space[ids[bounds[:-1][padded]]]
+        padded = np.diff(ends[bounds]) > 0
+        first_visible = np.searchsorted(ends, ends[bounds[:-1][padded]], "right") - 1
+        padded[padded] = self._adds_space & self._marks_space[ids[first_visible]]
         return pc.if_else(padded, pc.binary_replace_slice(spelled, 0, 1, b""), spelled)
 
     def _surface(self, piece_id: int) -> bytes:
