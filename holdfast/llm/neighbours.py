@@ -212,12 +212,12 @@ class _Shard:
     def _promise(self, query: np.ndarray) -> np.ndarray:
         """Estimated inner products. Among rows of equal length, their order is the footrule's.
 
-        The pivots are a sample of the rows, so their cosines give the mean and spread of all.
+        The pivots are a sample of the rows, so their cosines give the mean, spread and floor.
         """
         cosines = self._pivots.cosines(query)
         distances = self._files.footrule(self._pivots.permutations(cosines))
         closeness = (distances.mean() - distances) / (distances.std() or 1)
-        return self._lengths * (cosines.mean() + cosines.std() * closeness)
+        return self._lengths * np.maximum(cosines.mean() + cosines.std() * closeness, cosines.min())
 
 
 def _usable(vectors: DataFrame, id_name: str) -> DataFrame:
