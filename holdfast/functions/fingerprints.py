@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_fingerprint(columns: Sequence[str]) -> list[Column]:
-    """Two longs, 128 bits in all, that are equal for rows equal in `columns`, nulls included."""
-    # The hash skips nulls, so without the flags ('a', null) and (null, 'a') would hash alike.
-    fields = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
-    return [F.expr(f"xxhash64({seed}, {fields}) AS fingerprint_{seed}") for seed in (1, 2)]
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A `fingerprint` that is equal for rows equal in `columns`.
+
+    Different rows can share one, by chance or by design, so it only finds candidates to compare.
+    """
+    return F.xxhash64(*columns).alias("fingerprint")

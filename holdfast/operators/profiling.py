@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.agents import operating_system
 from holdfast.functions.fingerprints import row_fingerprint
+from holdfast.plans.joins import join_lookup
 from holdfast.plans.sizing import local_frame
 
 # The log columns whose values become count columns or one-hot slots.
@@ -53,8 +54,12 @@ def agent_systems(log: DataFrame) -> DataFrame:
 def suspect_sessions(log: DataFrame) -> DataFrame:
     """The sessions that have several users, repeated rows, or holes in their positions."""
     actions = log.where(F.col("session_id").isNotNull())
+    # Only rows that share a fingerprint are shuffled whole, to be compared in every column.
+    marked = actions.select("*", row_fingerprint(log.columns))
+    shared = marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     repeats = (
-        actions.groupBy("session_id", *row_fingerprint(log.columns))
+        join_lookup(marked, shared, ["fingerprint"], "left_semi")
+        .groupBy(log.columns)
         .agg((F.count("*") - 1).alias("repeats"))
         .where(F.col("repeats") > 0)
         .select("session_id", "repeats")

@@ -6,6 +6,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from holdfast.functions.fingerprints import row_fingerprint
 from holdfast.functions.times import utc_date, week_start
+from holdfast.plans.joins import join_lookup
 from holdfast.plans.scratch import materialize
 from holdfast.plans.sizing import can_broadcast
 from holdfast.schema import LOG_COLUMNS
@@ -33,7 +34,7 @@ class EventLog:
         if self.table.has(number):
             return
         incoming = _as_stored(actions)
-        stored = _sieve(_in_weeks_of(self.table.read(before=number), incoming), incoming)
+        stored = _lookalikes(_in_weeks_of(self.table.read(before=number), incoming), incoming)
         # Most of a batch falls in one week. Ranges of time spread that week over many tasks, and
         # still gather the late rows of older weeks into a few files.
         fresh = _not_among(incoming, stored).repartitionByRange("ts", F.xxhash64(*LOG_COLUMNS))
@@ -59,29 +60,32 @@ def _in_weeks_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return stored.where(week.isin(weeks) | (week.isNull() & F.lit(None in weeks)))
 
 
-def _sieve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """If the batch's hashes can be broadcast, drop the stored rows that match none of them."""
-    mark = F.xxhash64("ts", "session_id", "item_in_session").alias("mark")
-    marks = incoming.select(mark)
-    if not can_broadcast(marks):
-        marks = materialize(marks.distinct())
-    if not can_broadcast(marks):
-        return stored
-    return stored.select("*", mark).join(F.broadcast(marks), "mark", "left_semi")
+def _lookalikes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows that have the fingerprint of an incoming row.
+
+    If the batch's fingerprints are too many to broadcast, they first meet those of the log, since
+    the few that both have can usually be broadcast, and then no other wide row is shuffled.
+    """
+    fingerprint = row_fingerprint(LOG_COLUMNS)
+    wanted = incoming.select(fingerprint)
+    if not can_broadcast(wanted):
+        wanted = materialize(wanted.distinct())
+    if not can_broadcast(wanted):
+        wanted = wanted.join(stored.select(fingerprint).distinct(), "fingerprint")
+    return join_lookup(stored.select("*", fingerprint), wanted, ["fingerprint"], "left_semi")
 
 
 def _not_among(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct incoming rows that are not stored. Of the log, only fingerprints are shuffled.
+    """The distinct incoming rows that equal no stored row in all log columns, nulls included.
 
     This is an aggregate rather than a join so that copies of a row collapse before the shuffle.
     """
-    fingerprint = row_fingerprint(LOG_COLUMNS)
-    offered = incoming.select(*fingerprint, F.struct(*LOG_COLUMNS).alias("row"))
-    known = stored.select(*fingerprint)
+    offered = incoming.select(*LOG_COLUMNS, F.lit(True).alias("fresh"))
+    known = stored.select(*LOG_COLUMNS, F.lit(False).alias("fresh"))
     return (
-        offered.unionByName(known, allowMissingColumns=True)
-        .groupBy(known.columns)
-        .agg(F.any_value("row").alias("row"), F.bool_and(F.col("row").isNotNull()).alias("fresh"))
+        offered.union(known)
+        .groupBy(*LOG_COLUMNS)
+        .agg(F.bool_and("fresh").alias("fresh"))
         .where("fresh")
-        .select("row.*")
+        .drop("fresh")
     )

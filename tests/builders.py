@@ -19,6 +19,12 @@ TABLES = ("activity_log", "activity_feed", "activity_lines", "scored_sessions",
 NEW_YEAR = 1_704_067_200_000
 SECOND, DAY = 1_000, 86_400_000
 
+# Two texts built so that their xxHash64 values collide under most seeds.
+COLLIDING_AGENTS = (
+    "j{5~}~~}xxxxxxxxxxxxxxxxxxxxxxxx~~~~~n~~xxxxxxxxxxxxxxxxxxxxxxxx",
+    "~}~^!SK~xxxxxxxxxxxxxxxxxxxxxxxx~~~~8~>gxxxxxxxxxxxxxxxxxxxxxxxx",
+)
+
 
 def action(user: str | None, session: int | None, second: float = 0, **fields) -> dict:
     """A paid, registered visit to the home page, so many seconds into 2024, unless overridden."""

@@ -32,7 +32,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +58,10 @@ def as_if_large(spark):
     """Make small inputs take the paths of large ones: nothing broadcast, and groups split."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", TASK_ROWS_SETTING: "8"}):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test once as it is, and once `as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

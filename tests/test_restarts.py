@@ -7,10 +7,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.functions.fingerprints import row_fingerprint
 from holdfast.jobs.deliveries import merge_feed, update_sessions
 from holdfast.operators.counters import LABEL_COUNTERS
 from holdfast.operators.features import with_recency
 from holdfast.operators.labels import with_churn_ahead
+from holdfast.operators.profiling import suspect_sessions
 from holdfast.operators.sessions import rollup_sessions
 from holdfast.operators.timelines import user_timelines
 from holdfast.plans.sizing import local_frame
@@ -24,6 +26,7 @@ from holdfast.streaming.ingest import AuditedIngest, DistinctIngest
 from holdfast.streaming.labels import follow_labels
 from holdfast.streaming.runner import Pace, file_stream
 from tests.builders import (
+    COLLIDING_AGENTS,
     DAY,
     action,
     cancellation,
@@ -147,6 +150,20 @@ def test_rows_with_absurd_times_are_stored_and_recognized(spark, output):
     assert table(merged, "ts") == sorted(zip([*times, 0, 0]))
 
 
+def test_rows_with_equal_fingerprints_are_still_told_apart(spark, inbox, output, either_size):
+    rows = [action("a", 1, user_agent=agent) for agent in COLLIDING_AGENTS]
+    both, expected = log_of(spark, rows), sorted(zip(COLLIDING_AGENTS))
+    assert both.select(row_fingerprint(both.columns)).distinct().count() == 1
+    assert table(suspect_sessions(log_of(spark, [*rows, rows[0]])), "repeated_rows") == [(1,)]
+
+    merged = merge_feed(log_of(spark, rows[:1]), feed_of(spark, rows), f"{output}/merged")
+    assert table(merged, "user_agent") == expected
+    (inbox / "one.json").write_text("\n".join(map(json_line, rows * 2)))
+    ingest = DistinctIngest(spark, f"{output}/ingested")
+    ingest.start(str(inbox)).awaitTermination()
+    assert table(ingest.read(), "user_agent") == expected
+
+
 def test_late_actions_reown_and_relabel_stored_sessions(spark, output):
     visits = [action("a", session, 100 * session) for session in range(1, 6)]
     free = [action("b", 3, 50, level="free"), action("b", 9, level="free")]
