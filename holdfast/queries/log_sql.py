@@ -109,7 +109,7 @@ GROUP BY {_COLUMNS}
 _OBJECTS = """
 SELECT *, CASE WHEN json_valid(line_text) THEN
               CASE WHEN json_type(line_text) = 'OBJECT' THEN line_text::JSON END END AS doc
-FROM activity_lines
+FROM (SELECT * REPLACE (ltrim(line_text, chr(65279)) AS line_text) FROM activity_lines)
 """
 
 _INTEGERS_FIT = " AND ".join(

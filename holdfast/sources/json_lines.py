@@ -1,17 +1,24 @@
 """Read raw activity files, in which each line should be a JSON object but need not be."""
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from holdfast.filesystem import hadoop_path
 from holdfast.schema import LOG_COLUMNS, LOG_SCHEMA
 
 # What a line can be. A blank line holds only spaces and tabs; a good one is a standard JSON
-# object whose log fields fit their types; every other line is bad.
+# object whose log fields fit their types; every other line is bad. Byte-order marks in front of
+# any line are ignored, as they are at the start of a file, so joining files changes no verdict.
 BLANK, GOOD, BAD = "blank", "good", "bad"
 
-# A file can be given whole, or in pieces inside a folder named `pieces_of=~<name in base64url>`.
+# A file can be given whole, or in pieces inside folders `pieces_of_0=~<part>/pieces_of_1=~<part>`
+# and so on, whose parts together are its name in base64url.
 _PIECES_OF = "pieces_of"
+_PART_LENGTH = 200
 
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -23,6 +30,13 @@ _STANDARD_JSON = {
 }
 _SEAL = "_seal"
 
+_TEXT_COLUMNS = [field.name for field in LOG_SCHEMA if field.dataType == StringType()]
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+
+# A value, other than a length, that the parser may respell: one with a fraction or an exponent,
+# a negative zero, or an array or object that could hold any of these.
+_RESPELLED = r'"(?<!"length")\s*+:\s*+(?:[\[{]|-?\d++[.eE]|-0)'
+
 
 def json_name(column: str) -> str:
     """The camel-case name under which a log column appears in the files."""
@@ -37,16 +51,18 @@ def read_activity(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line below `path`, as `file_name` and `line_text`."""
-    return name_lines(spark.read.options(**TEXT_OPTIONS).text(path))
+    return name_lines(spark.read.options(**TEXT_OPTIONS).text(path), path)
 
 
-def name_lines(text: DataFrame) -> DataFrame:
-    """Turn a batch or streaming text source into `file_name` and `line_text`."""
-    folder = F.regexp_extract("_metadata.file_path", f"/{_PIECES_OF}=(~[\\w-]*)/[^/]+$", 1)
-    whole_name = F.unbase64(F.translate(folder, "-_~", "+/")).cast("string")
+def name_lines(text: DataFrame, path: str) -> DataFrame:
+    """Turn a batch or streaming text source into `line_text` and its `file_name` below `path`."""
+    address = F.col("_metadata.file_path")
+    parts = F.regexp_extract(address, rf"((?:/{_PIECES_OF}_\d+=~[\w-]*)+)/[^/]+$", 1)
+    encoded = F.translate(F.regexp_replace(parts, "/[^~]*~", ""), "-_", "+/")
+    above = rf"^[^/]*(?://[^/]*+)?+/(?:[^/]++/){{0,{_folder_depth(text.sparkSession, path)}}}"
     # Spark reports names as they stand in a URI, where a plus sign is not a space.
-    own_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    name = F.when(folder == "", own_name).otherwise(whole_name)
+    relative = F.replace(F.regexp_replace(address, above, ""), F.lit("+"), F.lit("%2B"))
+    name = F.when(parts == "", F.url_decode(relative)).otherwise(F.unbase64(encoded).cast("string"))
     return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
@@ -59,22 +75,28 @@ def write_lines(lines: DataFrame, folder: str) -> None:
         lines.select("line_text").write.text(folder)
         return
     name = F.translate(F.base64(F.col("file_name").cast("binary")), "+/=\r\n", "-_")
-    pieces = lines.select("line_text", F.concat(F.lit("~"), name).alias(_PIECES_OF))
-    pieces.write.partitionBy(_PIECES_OF).text(folder)
+    longest = lines.agg(F.max(F.octet_length("file_name"))).first()[0] or 1
+    parts = {
+        f"{_PIECES_OF}_{level}": F.concat(F.lit("~"), F.substring(name, start + 1, _PART_LENGTH))
+        for level, start in enumerate(range(0, 4 * math.ceil(longest / 3), _PART_LENGTH))
+    }
+    lines.withColumns(parts).select("line_text", *parts).write.partitionBy(*parts).text(folder)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add to each line its `verdict` and the log's columns, which are null unless it is good."""
+    """Add to each line its `verdict` and the log's columns, which are null unless it is good.
+
+    A text column takes any other value as compact JSON, with numbers as the line spells them.
+    """
     fields = [StructField(json_name(field.name), field.dataType) for field in LOG_SCHEMA]
     shape = StructType([*fields, StructField(_SEAL, StringType())])
     verdict = (
         F.when(F.col("object").isNotNull(), GOOD)
-        .when(F.btrim("line_text", F.lit(" \t")) == "", BLANK)
+        .when(F.btrim(_line(), F.lit(" \t")) == "", BLANK)
         .otherwise(BAD)
     )
-    columns = [F.expr(f"object.{json_name(column)} AS {column}") for column in LOG_COLUMNS]
-    parsed = _with_object(lines, F.col("line_text"), shape)
-    return parsed.select(*lines.columns, verdict.alias("verdict"), *columns)
+    parsed = _with_spellings(_with_object(lines, _line(), shape))
+    return parsed.select(*lines.columns, verdict.alias("verdict"), *map(_value_of, LOG_COLUMNS))
 
 
 def good_rows(judged: DataFrame) -> DataFrame:
@@ -93,7 +115,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     """
     # Parsing yields every value as text, in which "7" and 7 look alike. So each JSON string,
     # field names included, first gets an apostrophe after its opening quote.
-    marked = F.regexp_replace("line_text", r'"((?:[^"\\]++|\\.)*+"?)', "\"'$1")
+    marked = F.regexp_replace(_line(), f'"({_STRING_BODY}"?)', "\"'$1")
     objects = _with_object(lines.select("line_text"), marked, MapType(StringType(), StringType()))
     names, entries = F.map_keys("object"), F.map_entries("object")
     once_each = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(
@@ -118,6 +140,41 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _folder_depth(spark: SparkSession, path: str) -> int:
+    """How many folders deep `path` is, up to its first wildcard."""
+    file_system, location = hadoop_path(spark, path)
+    full = file_system.makeQualified(location).toUri().getPath().rstrip("/")
+    return re.sub(r"/[^/]*[*?\[{].*", "", full).count("/")
+
+
+def _line() -> Column:
+    line, mark = F.col("line_text"), F.lit("\N{BYTE ORDER MARK}")
+    return F.when(line.startswith(mark), F.ltrim(line, mark)).otherwise(line)
+
+
+def _with_spellings(parsed: DataFrame) -> DataFrame:
+    """Add `spelled` to the few good lines that need it: their text columns, read again as written.
+
+    For this second parse each number becomes a string that ends in an apostrophe, and each real
+    string, field names included, gets one in front.
+    """
+    quoted = F.regexp_replace(_line(), rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*+)', "\"$2'$1\"")
+    shape = StructType([StructField(f"'{json_name(name)}", StringType()) for name in _TEXT_COLUMNS])
+    needed = F.col("object").isNotNull() & F.col("line_text").rlike(_RESPELLED)
+    spelled = F.when(needed, F.from_json(quoted, shape, _STANDARD_JSON))
+    return parsed.withColumn("spelled", F.explode(F.array(spelled)))
+
+
+def _value_of(column: str) -> Column:
+    value = F.col("object")[json_name(column)]
+    if column not in _TEXT_COLUMNS:
+        return value.alias(column)
+    spelled = F.col("spelled")[f"'{json_name(column)}"]
+    marks = rf""""?([\d.eE+-]++)'"?|(")'({_STRING_BODY}")"""
+    written = F.regexp_replace(spelled, marks, "$1$2$3")
+    return F.when(~spelled.startswith("'"), written).otherwise(value).alias(column)
+
+
 def _sort_of(text: Column) -> Column:
     """The sort of JSON value that `text` spells, given that strings begin with an apostrophe."""
     return (

@@ -38,7 +38,7 @@ class Ingest(ABC):
     def start(self, folder: str, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Load the files below `folder` that are not loaded yet."""
         text = file_stream(self.spark, pace).options(**json_lines.TEXT_OPTIONS).text(folder)
-        return start_stream(json_lines.name_lines(text), self.store, self.output, pace)
+        return start_stream(json_lines.name_lines(text, folder), self.store, self.output, pace)
 
     def store(self, lines: DataFrame, number: int) -> None:
         # Parsed once for all the tables that the batch feeds; only bad lines keep their text.

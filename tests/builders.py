@@ -138,10 +138,10 @@ def messy_lines(seed: int) -> list[dict]:
     pick = random.Random(seed).choice
     whole = [json_line(row | {"length": 1.5}) for row in messy_actions(150, seed)]
     broken = ["", " \t", "{}", "null", "[{}]", '{"ts": 1} x', "{}{}", '{"ts": 1.0}', '{"ts": "1"}']
-    names = ["", "007", "a b+c%2F=é.json", "sub/dir.json", "_hidden", "???>>>" + "音" * 50]
+    names = ["", "007", "a b+c%2F=é.json", "sub/dir.json", "_hidden", "???>>>" + "音" * 83]
     return [
         {"line_id": -number, "file_name": pick(names), "line_text": text}
-        for number, text in enumerate([*whole, *broken, whole[0][:-1]], start=1)
+        for number, text in enumerate([*whole, *broken, whole[0][:-1], "\ufeff{}"], start=1)
     ]
 
 

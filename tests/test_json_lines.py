@@ -31,6 +31,7 @@ def strict_verdict(line: str) -> str:
     def refuse(constant):
         raise ValueError(constant)
 
+    line = line.lstrip("\ufeff")
     if not line.strip(" \t"):
         return BLANK
     try:
@@ -75,16 +76,48 @@ def test_plain_nested_and_compressed_files_are_read_under_their_names(spark, tmp
     (tmp_path / "d.json.gz").write_bytes(gzip.compress(b'{"ts":2}'))
     judged = json_lines.judge_lines(json_lines.read_lines(spark, str(tmp_path)))
     assert table(judged, "file_name", "verdict", "ts") == [
-        ("a b+c.json", BAD, None),
-        ("a b+c.json", GOOD, 1),
         ("d.json.gz", GOOD, 2),
+        ("week 1/a b+c.json", BAD, None),
+        ("week 1/a b+c.json", GOOD, 1),
     ]
 
 
+def test_numbers_in_text_columns_keep_their_spelling(spark):
+    values = ["12345678901234567890.25", "1e400", "1e3", "1.50", "-0", "false"]
+    values += ['[1.50,{"1.0":-2E+0},"3.0","\'"]', '{"userId":1e3,"a":"\\"1.0\'\\""}']
+    rest = '"other": {"userId": 9.0}, "song": "\'2.50\'", "length": 2.50, "ts": 7'
+    texts = [f'{{"user\\u0049d" : {value}, {rest}}}' for value in values]
+    judged = json_lines.judge_lines(lines_of(spark, texts))
+    expected = [(number, value, "'2.50'", 2.5, 7) for number, value in enumerate(values)]
+    assert table(judged, "line_id", "user_id", "song", "length", "ts") == expected
+
+
+def test_a_byte_order_mark_counts_alike_wherever_its_line_stands(spark, tmp_path):
+    (tmp_path / "a.json").write_bytes('\ufeff{"ts":1}\n\ufeff{"ts":2}\n\ufeff\n'.encode())
+    judged = json_lines.judge_lines(json_lines.read_lines(spark, str(tmp_path)))
+    assert table(judged, "ts", "verdict") == [(None, BLANK), (1, GOOD), (2, GOOD)]
+
+
+def test_names_are_relative_and_survive_a_replay_at_any_length(spark, tmp_path):
+    def names_in(path):
+        return [name for name, in table(json_lines.read_lines(spark, str(path)), "file_name")]
+
+    names = ["a/events.json", "b/events.json", "b/" + "x" * 255]
+    for name in names:
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("{}")
+    json_lines.write_lines(json_lines.read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/replayed")
+    assert names_in(f"{tmp_path}/in/") == names_in(tmp_path / "replayed") == names
+    assert names_in(tmp_path / "in/*/events.json") == names[:2]
+    assert names_in(tmp_path / "in/a/events.json") == ["events.json"]
+
+
 def test_a_filter_on_parsed_columns_does_not_repeat_the_parse(spark, tmp_path):
     (tmp_path / "a.json").write_text("{}")
     log = json_lines.read_activity(spark, str(tmp_path))
-    assert physical_plan(log.where("level = 'paid' AND ts > 0")).count("from_json") == 1
+    plan = physical_plan(log.where("level = 'paid' AND ts > 0"))
+    # Beside the parse of every line there is that of the few lines with numbers to keep as spelled.
+    assert (plan.count("from_json"), plan.count("THEN from_json")) == (2, 1)
 
 
 @pytest.mark.parametrize(
