@@ -4,17 +4,18 @@ Each delivery is committed under its own number, so a run can be resumed or repe
 finds new deliveries applies only those.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.labels import DEFAULT_HORIZON
 from holdfast.plans.scratch import scratch_scope
-from holdfast.plans.sizing import collect_bounded
 from holdfast.stores.event_log import EventLog
 from holdfast.stores.sessions import SessionStore
 from holdfast.stores.table import OPENING_COMMIT, StoredTable
 
-MAX_DELIVERIES = 100_000
+_NUMBERS_AT_ONCE = 1_000
 
 
 def merge_feed(log: DataFrame, feed: DataFrame, output: str) -> DataFrame:
@@ -38,14 +39,25 @@ def update_sessions(
     return store.read()
 
 
-def pending_deliveries(feed: DataFrame, table: StoredTable) -> list[tuple[int, DataFrame]]:
+def pending_deliveries(feed: DataFrame, table: StoredTable) -> Iterator[tuple[int, DataFrame]]:
     """The deliveries that `table` has not taken yet, in order, each with its rows.
 
     Later commits build on earlier ones, so a delivery that turns up behind them is refused.
     """
-    found = collect_bounded(feed.select("delivery_no").distinct(), MAX_DELIVERIES, "deliveries")
     applied = set(table.commit_numbers())
-    pending = sorted({row.delivery_no for row in found} - applied)
-    if pending and applied and pending[0] < max(applied):
-        raise ValueError(f"delivery {pending[0]} arrived after delivery {max(applied)} was applied")
-    return [(number, feed.where(F.col("delivery_no") == number)) for number in pending]
+    latest = max(applied, default=OPENING_COMMIT)
+    for number in _delivery_numbers(feed):
+        if number in applied:
+            continue
+        if number < latest:
+            raise ValueError(f"delivery {number} arrived after delivery {latest} was applied")
+        yield number, feed.where(F.col("delivery_no") == number)
+
+
+def _delivery_numbers(feed: DataFrame) -> Iterator[int]:
+    """All distinct numbers in ascending order, fetched a page at a time."""
+    numbers = feed.select("delivery_no").distinct().orderBy("delivery_no")
+    page = numbers.take(_NUMBERS_AT_ONCE)
+    while page:
+        yield from (row.delivery_no for row in page)
+        page = numbers.where(F.col("delivery_no") > page[-1].delivery_no).take(_NUMBERS_AT_ONCE)

@@ -1,10 +1,13 @@
-"""The stored list of users who have ever paid."""
+"""The stored list of users who have ever paid, and what waits for the others to do so."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from holdfast.operators.cleaning import paid_users
-from holdfast.stores.table import StoredTable
+from holdfast.operators.cleaning import keep_users, paid_users
+from holdfast.plans.joins import join_lookup
+from holdfast.stores.table import consulted_table
 
 
 class Payers:
@@ -12,14 +15,39 @@ class Payers:
 
     def __init__(self, spark: SparkSession, path: str):
         user = StructType([StructField("user_id", StringType())])
-        self.table = StoredTable(spark, path, user, auto_compact=True)
+        self.table = consulted_table(spark, path, user, by="user_id")
+
+    def admit(self, number: int, actions: DataFrame) -> None:
+        """Record the users whose first payment is in the batch of commit `number`."""
+        if not self.table.has(number):
+            paying = paid_users(actions)
+            if self.table.existed_before(number):
+                paying = paying.join(self.table.read_around(paying, number), "user_id", "left_anti")
+            self.table.commit(number, paying)
+
+    def among(self, rows: DataFrame, number: int) -> DataFrame:
+        """Users who had paid by commit `number`: at least all those that `rows` names."""
+        return self.table.read_around(rows, before=number + 1)
+
+    def still_unpaid(self, number: int, rows: DataFrame) -> DataFrame:
+        """The rows whose user had not paid by commit `number`."""
+        return join_lookup(rows, self.among(rows, number), ["user_id"], "left_anti")
+
+
+class Waiting:
+    """Rows that are put aside until their user first pays, and dropped some time after that."""
+
+    def __init__(self, payers: Payers, path: str, schema: StructType):
+        self.payers = payers
+        self.table = consulted_table(payers.table.spark, path, schema, by="user_id")
 
-    def admit(self, number: int, actions: DataFrame) -> DataFrame:
-        """Record and return the users whose first payment is in the batch of commit `number`."""
-        known = self.table.read(before=number)
-        self.table.commit(number, paid_users(actions).join(known, "user_id", "left_anti"))
-        return self.table.read_commit(number)
+    def hold(self, number: int, rows: DataFrame) -> None:
+        """Put aside the rows of users who have not paid, once commit `number` is admitted."""
+        if not self.table.has(number):
+            still_unpaid = partial(self.payers.still_unpaid, number)
+            self.table.commit(number, still_unpaid(rows), still_needed=still_unpaid)
 
-    def up_to(self, number: int) -> DataFrame:
-        """All users who had paid by commit `number`."""
-        return self.table.read(before=number + 1)
+    def released(self, number: int) -> DataFrame:
+        """The rows put aside for the users who first paid in commit `number`."""
+        newcomers = self.payers.table.read_commit(number)
+        return keep_users(self.table.read_around(newcomers, before=number), newcomers)

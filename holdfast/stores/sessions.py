@@ -9,13 +9,13 @@ from holdfast.operators.cleaning import keep_users
 from holdfast.operators.counters import CONFIRMATIONS, LABEL_COUNTERS
 from holdfast.operators.features import with_recency
 from holdfast.operators.labels import DEFAULT_HORIZON, with_churn_ahead
-from holdfast.operators.sessions import merge_parts, session_events, session_parts
+from holdfast.operators.sessions import BY_SESSION, merge_parts, session_events, session_parts
 from holdfast.operators.timelines import user_timelines
 from holdfast.plans.concurrency import run_concurrently
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.scratch import materialize, scratch_scope
-from holdfast.stores.payers import Payers
-from holdfast.stores.table import StoredTable
+from holdfast.stores.payers import Payers, Waiting
+from holdfast.stores.table import consulted_table
 
 _TOTALS = (
     "session_id bigint, user_id string, gender string, level string, user_agent string, "
@@ -27,9 +27,10 @@ _TOTALS = (
 class SessionStore:
     """After any batches, `read` equals a rollup and labelling of all their actions together.
 
-    Besides the sessions it keeps the list of payers and the session parts of all users, paying or
-    not, so the raw actions are never needed again. A batch rebuilds only the sessions it touches,
-    relabels only the recent end of their users' timelines, and leaves all other rows alone.
+    Besides the sessions it keeps the list of payers, the session parts of all users, paying or not,
+    and which sessions wait for a user to pay, so the raw actions are never needed again. A batch
+    looks up and rebuilds only the sessions it touches, relabels only the recent end of their users'
+    timelines, and leaves all other rows alone.
     A store must always be opened with the same `horizon`.
     """
 
@@ -38,30 +39,35 @@ class SessionStore:
         session = StructType.fromDDL(f"{_TOTALS}, activity_recency double, churn int")
         self.spark, self.path, self.horizon = spark, path, horizon
         self.payers = Payers(spark, f"{path}/payers")
-        self.parts = StoredTable(spark, f"{path}/parts", part, auto_compact=True)
-        self.sessions = StoredTable(
-            spark, f"{path}/sessions", session, keys=["session_id"], auto_compact=True
-        )
+        self.waiting = Waiting(self.payers, f"{path}/waiting", part[:2])
+        self.parts = consulted_table(spark, f"{path}/parts", part, by="session_id")
+        self.sessions = consulted_table(spark, f"{path}/sessions", session, "user_id", BY_SESSION)
 
     def apply(self, number: int, actions: DataFrame) -> None:
         """Take in raw actions as commit `number`, finishing or skipping an earlier try."""
         if self.sessions.has(number):
             return
         parts = session_parts(session_events(actions), LABEL_COUNTERS)
-        _, newcomers = run_concurrently(
-            self.spark,
-            lambda: self.parts.commit(number, parts),
-            lambda: self.payers.admit(number, actions),
-        )
         with scratch_scope(self.spark):
-            self.sessions.commit(number, self._changed_sessions(number, newcomers))
+            run_concurrently(
+                self.spark,
+                lambda: self.parts.commit(number, parts),
+                lambda: self.payers.admit(number, actions),
+            )
+            visits = self.parts.read_commit(number).select("session_id", "user_id")
+            _, changed = run_concurrently(
+                self.spark,
+                lambda: self.waiting.hold(number, visits),
+                lambda: self._changed_sessions(number),
+            )
+            self.sessions.commit(number, changed)
 
     def read(self) -> DataFrame:
         """One row per session of a paying user: its rollup, `activity_recency` and `churn`."""
         return self.sessions.read()
 
-    def _changed_sessions(self, number: int, newcomers: DataFrame) -> DataFrame:
-        parts = self._parts_to_merge(number, newcomers)
+    def _changed_sessions(self, number: int) -> DataFrame:
+        parts = self._parts_to_merge(number)
         neighbours = self._neighbours(number, parts)
         sessions = merge_parts(parts).unionByName(neighbours, allowMissingColumns=True)
         labelled = with_recency(with_churn_ahead(user_timelines(sessions), self.horizon))
@@ -69,15 +75,16 @@ class SessionStore:
         relabelled = F.expr("NOT context AND (churn, activity_recency) != (old_churn, old_recency)")
         return labelled.where(rebuilt | relabelled).select(self.sessions.schema.fieldNames())
 
-    def _parts_to_merge(self, number: int, newcomers: DataFrame) -> DataFrame:
+    def _parts_to_merge(self, number: int) -> DataFrame:
         """The paying users' parts of each session that got an action or whose user began to pay."""
-        arrived, payers = self.parts.read_commit(number), self.payers.up_to(number)
-        if not self.sessions.commit_numbers():
-            return keep_users(arrived, payers)
-        earlier = self.parts.read(before=number)
-        touched = arrived.unionByName(keep_users(earlier, newcomers)).select("session_id")
-        reopened = join_lookup(earlier, touched.distinct(), ["session_id"], "left_semi")
-        return materialize(keep_users(arrived.unionByName(reopened), payers))
+        arrived = self.parts.read_commit(number)
+        if not self.sessions.existed_before(number):
+            return keep_users(arrived, self.payers.table.read_commit(number))
+        touched = arrived.select("session_id", "user_id").unionByName(self.waiting.released(number))
+        earlier = self.parts.read_around(touched, before=number)
+        reopened = join_lookup(earlier, touched.drop("user_id").distinct(), BY_SESSION, "left_semi")
+        parts = materialize(arrived.unionByName(reopened))
+        return keep_users(parts, self.payers.among(parts, number))
 
     def _neighbours(self, number: int, parts: DataFrame) -> DataFrame:
         """The stored sessions whose label or recency the sessions rebuilt from `parts` can affect.
@@ -86,10 +93,10 @@ class SessionStore:
         can change only from their earliest part on, and labels only `horizon` sessions before it.
         One more session is taken as `context`, to give the next one its recency.
         """
-        stored = self.sessions.read(before=number).withColumnsRenamed(
+        stored = self.sessions.read_around(parts, before=number).withColumnsRenamed(
             {"churn": "old_churn", "activity_recency": "old_recency"}
         )
-        if not self.sessions.commit_numbers():
+        if not self.sessions.existed_before(number):
             return stored.withColumn("context", F.lit(False))
         start = epoch_seconds(F.col("ts"))
         changes = parts.groupBy("user_id").agg(F.min(start).alias("first_change"))

@@ -8,11 +8,11 @@ table has one writer at a time.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,6 +27,12 @@ OPENING_COMMIT = -(2**32)
 # A table with `auto_compact` is rewritten whole once a read would have to combine more writes.
 MAX_LIVE_WRITES = 32
 
+# A table with `cluster_by` is sorted by a hash of that column, in Parquet pages of so many rows.
+# A reader of up to MAX_LISTED_KEYS values skips the pages without them; one of more scans them all.
+PAGE_ROWS = 256
+MAX_LISTED_KEYS = 10_000
+_CLUSTER = "_cluster"
+
 # A snapshot holds the whole table as of its commit, a delta only what the commit adds or changes.
 SNAPSHOT, DELTA = "snapshot", "delta"
 
@@ -45,6 +51,7 @@ class StoredTable:
 
     With a `schema` it can be read before its first commit. With `keys`, a row of a later commit
     replaces the earlier row with the same keys; the files record this, so a reader need not know.
+    `cluster_by` is for tables that every batch consults: see `read_around`.
     """
 
     spark: SparkSession
@@ -53,21 +60,34 @@ class StoredTable:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     auto_compact: bool = False
+    cluster_by: str | None = None
 
     def commit_numbers(self) -> list[int]:
         """The numbers of the finished commits, ascending."""
         return sorted({write.number for write in self._writes()})
 
     def has(self, number: int) -> bool:
-        return bool(self._writes(number))
-
-    def commit(self, number: int, rows: DataFrame) -> None:
-        """Add `rows`, or upsert them by key, as commit `number` unless that was already made."""
+        return bool(self._writes([number]))
+
+    def existed_before(self, number: int) -> bool:
+        """Whether any commit was made before the one with this number."""
+        return bool(self._live_writes(number))
+
+    def commit(
+        self,
+        number: int,
+        rows: DataFrame,
+        still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add `rows`, or upsert them by key, as commit `number` unless that was already made.
+
+        If this sets off a compaction, only the table's rows that are `still_needed` are kept.
+        """
         if self.has(number):
             return
         self._write(number, DELTA, rows)
-        if self.auto_compact and len(self._live_writes()) > MAX_LIVE_WRITES:
-            self.compact()
+        if self.auto_compact and len(self._live_writes(number + 1)) > MAX_LIVE_WRITES:
+            self._write(number, SNAPSHOT, still_needed(self.read(before=number + 1)))
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot, after which the earlier commits are no longer read."""
@@ -80,6 +100,29 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the commit numbered `before`."""
+        return self._current(before).drop(_CLUSTER)
+
+    def read_around(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Of `read`, at least the rows whose `cluster_by` value occurs in `wanted`.
+
+        A few values cost a few pages of each write, however large the table has grown.
+        """
+        listed = wanted.select(self._cluster()).distinct().limit(MAX_LISTED_KEYS + 1).toArrow()
+        if len(listed) > MAX_LISTED_KEYS:
+            return self.read(before)
+        hashes = ", ".join(f"{value}L" for value in listed[0].to_pylist())
+        among = f"{_CLUSTER} IN ({hashes})" if hashes else "false"
+        return self._current(before).where(among).drop(_CLUSTER)
+
+    def read_commit(self, number: int) -> DataFrame:
+        """The rows that were given to one `commit`."""
+        deltas = [write for write in self._writes([number]) if write.kind == DELTA]
+        return self._scan(deltas).drop("commit", _CLUSTER)
+
+    def _cluster(self) -> Column:
+        return F.xxhash64(self.cluster_by)
+
+    def _current(self, before: int | None) -> DataFrame:
         live = self._live_writes(before)
         keys = list(self.keys) or self._recorded_keys(live)
         if not keys or len(live) < 2:
@@ -90,21 +133,22 @@ class StoredTable:
         latest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return latest.unionByName(base.join(changes, keys, "left_anti")).drop("commit")
 
-    def read_commit(self, number: int) -> DataFrame:
-        """The rows that were given to one `commit`."""
-        return self._scan([w for w in self._writes(number) if w.kind == DELTA]).drop("commit")
-
-    def _writes(self, number: int | str = "*") -> list[Write]:
+    def _writes(self, numbers: Iterable[int | str] = "*") -> list[Write]:
         """The finished writes in order, with a commit's snapshot after its delta."""
-        found = {}
-        for marker in find_files(self.spark, self.path, f"commit={number}/write=*/_SUCCESS"):
+        found, commits = {}, ",".join(f"commit={number}/write=*" for number in numbers)
+        for marker in find_files(self.spark, self.path, f"{{{commits}}}/_SUCCESS"):
             if match := _MARKER.fullmatch(marker):
                 folder, digits, kind = match.groups()
                 found.setdefault((digits, kind), Write(int(digits), kind, folder))
         return sorted(found.values(), key=lambda write: (write.number, write.kind == SNAPSHOT))
 
     def _live_writes(self, before: int | None = None) -> list[Write]:
-        writes = [w for w in self._writes() if before is None or w.number < before]
+        """The last snapshot and what came after it; older commits are listed only if need be."""
+        writes = []
+        if self.auto_compact and before is not None and before > MAX_LIVE_WRITES:
+            writes = self._writes(range(before - MAX_LIVE_WRITES - 1, before))
+        if not any(write.kind == SNAPSHOT for write in writes):
+            writes = [w for w in self._writes() if before is None or w.number < before]
         last_snapshot = max((i for i, w in enumerate(writes) if w.kind == SNAPSHOT), default=0)
         return writes[last_snapshot:]
 
@@ -115,7 +159,8 @@ class StoredTable:
     def _scan(self, writes: list[Write]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is not None:
-            schema = StructType([*self.schema, StructField("commit", LongType())])
+            added = [_CLUSTER, "commit"] if self.cluster_by else ["commit"]
+            schema = StructType([*self.schema, *(StructField(name, LongType()) for name in added)])
             if not writes:
                 return local_frame(self.spark, [], schema)
             reader = reader.schema(schema)
@@ -128,12 +173,24 @@ class StoredTable:
             if (is_key := field.name in self.keys) or field.metadata.get("table_key"):
                 rows = rows.withMetadata(field.name, field.metadata | {"table_key": is_key})
         folder = f"{self.path}/commit={number}/write={unique_name(kind)}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(self.partition_by))
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.cluster_by:
+            # Shuffling by the leading bits gives each file a few ranges, and needs no sample.
+            hashed = rows.withColumn(_CLUSTER, self._cluster())
+            rows = hashed.repartition(F.shiftright(_CLUSTER, 48)).sortWithinPartitions(_CLUSTER)
+            options["parquet.page.row.count.limit"] = PAGE_ROWS
+        rows.write.options(**options).parquet(folder, partitionBy=list(self.partition_by))
         logger.info("wrote %s", folder)
         return folder
 
 
+def consulted_table(
+    spark: SparkSession, path: str, schema: StructType, by: str, keys: Sequence[str] = ()
+) -> StoredTable:
+    """A table in which every batch looks up values of the column `by`."""
+    return StoredTable(spark, path, schema, keys, auto_compact=True, cluster_by=by)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a stored table, or all rows of a plain Parquet file or folder."""
     table = StoredTable(spark, path)

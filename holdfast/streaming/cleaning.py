@@ -6,9 +6,8 @@ from pyspark.sql.types import StructType
 
 from holdfast.operators.cleaning import UNUSED_COLUMNS, keep_users, tidy_events
 from holdfast.plans.concurrency import run_concurrently
-from holdfast.plans.joins import join_lookup
 from holdfast.schema import LOG_SCHEMA
-from holdfast.stores.payers import Payers
+from holdfast.stores.payers import Payers, Waiting
 from holdfast.stores.table import OPENING_COMMIT, StoredTable
 from holdfast.streaming.runner import CATCH_UP, Pace, start_stream
 
@@ -25,7 +24,7 @@ class CleanEvents:
         cleaned = StructType([field for field in schema if field.name not in UNUSED_COLUMNS])
         self.spark, self.output = spark, output
         self.payers = Payers(spark, f"{output}/payers")
-        self.waiting = StoredTable(spark, f"{output}/waiting", cleaned, auto_compact=True)
+        self.waiting = Waiting(self.payers, f"{output}/waiting", cleaned)
         self.events = StoredTable(spark, f"{output}/events", cleaned)
 
     def start(
@@ -37,16 +36,14 @@ class CleanEvents:
         return start_stream(actions, self.store, self.output, pace)
 
     def store(self, actions: DataFrame, number: int) -> None:
-        newcomers = self.payers.admit(number, actions)
-        payers, arrived = self.payers.up_to(number), tidy_events(actions)
-        released = keep_users(self.waiting.read(before=number), newcomers)
-        accepted = keep_users(arrived, payers).unionByName(released)
-        held = join_lookup(arrived, payers, ["user_id"], "left_anti")
-        run_concurrently(
-            self.spark,
-            lambda: self.events.commit(number, accepted),
-            lambda: self.waiting.commit(number, held),
-        )
+        self.payers.admit(number, actions)
+        arrived = tidy_events(actions)
+
+        def accept() -> None:
+            paying = keep_users(arrived, self.payers.among(arrived, number))
+            self.events.commit(number, paying.unionByName(self.waiting.released(number)))
+
+        run_concurrently(self.spark, accept, lambda: self.waiting.hold(number, arrived))
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -2,12 +2,15 @@
 
 import io
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.filesystem import unique_name
 
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
@@ -41,6 +44,20 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while `work` runs."""
+    context, group = spark.sparkContext, unique_name("measured")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same columns, and the same rows as often, in any order and up to rounding."""
     actual, expected = (

@@ -3,15 +3,32 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from holdfast.plans.scratch import materialize
 from holdfast.queries import log, scores, sessions, vectors
-from tests.compare import physical_plan
+from holdfast.stores.sessions import SessionStore
+from holdfast.streaming.cleaning import CleanEvents
+from tests.builders import action, cancellation, log_of
+from tests.compare import physical_plan, rows_read, table
 
 
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
 
+def large_log(spark, actions: int, sessions: int, users: int):
+    """So many visits to the home page, a second apart. Only users with even numbers pay."""
+    numbered = log_of(spark, [action("", 0)]).selectExpr("*", f"explode(sequence(1, {actions})) n")
+    varied = {
+        "session_id": f"bigint(n % {sessions})",
+        "user_id": f"string(n % {users})",
+        "ts": "ts + 1000 * n",
+        "level": "if(n % 2 = 0, 'paid', 'free')",
+    }
+    return materialize(numbered.withColumns({k: F.expr(v) for k, v in varied.items()}).drop("n"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -45,3 +62,15 @@ def test_counting_statuses_neither_sorts_nor_reads_the_wide_columns(spark, messy
 def test_all_windows_of_the_feature_table_share_one_sort(spark, messy_dir):
     plan = physical_plan(sessions.labelled_sessions(spark, messy_dir))
     assert len(re.findall(r"^\(\d+\) Sort$", plan, re.MULTILINE)) == 1
+
+
+def test_a_one_row_batch_reads_a_small_share_of_large_stores(spark, tmp_path):
+    history = large_log(spark, actions=100_000, sessions=100_000, users=50_000)
+    first_payment = log_of(spark, [cancellation("1", 1, 10**6)])
+    store, cleaned = SessionStore(spark, f"{tmp_path}/s"), CleanEvents(spark, f"{tmp_path}/c")
+    store.apply(0, history)
+    cleaned.store(history, 0)
+    assert 0 < rows_read(spark, lambda: store.apply(1, first_payment)) < 3_000
+    assert 0 < rows_read(spark, lambda: cleaned.store(first_payment, 1)) < 3_000
+    assert table(store.sessions.read_commit(1), "session_id", "churn") == [(1, 1), (50_001, 0)]
+    assert cleaned.events.read_commit(1).count() == 3

@@ -129,7 +129,8 @@ def test_a_replaced_table_reads_as_its_last_version(spark, output):
     assert table(stored.read(), "key", "value") == [("b", 2)]
 
 
-def test_merging_a_feed_resumes_and_replays(spark, output):
+def test_merging_a_feed_resumes_and_replays(spark, output, monkeypatch):
+    monkeypatch.setattr("holdfast.jobs.deliveries._NUMBERS_AT_ONCE", 1)
     old, undated, new = action("a", 1), action("a", 2, ts=None), action("a", 3)
     log = log_of(spark, [old, old, undated])
     feed = feed_of(spark, [old, new, new], [undated, new, action("a", 4)])
@@ -236,6 +237,17 @@ def test_waiting_actions_are_released_once_when_their_user_pays(spark, arrive, o
     assert stored == [("late", 1), ("late", 2), ("late", 3), ("old", 1)]
 
 
+def test_released_actions_leave_the_waiting_table_when_it_is_compacted(spark, output, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LIVE_WRITES", 1)
+    cleaned, pays = CleanEvents(spark, output), log_of(spark, [action("late", 2)])
+    cleaned.store(log_of(spark, [action(user, 1, level="free") for user in ("late", "never")]), 0)
+    for _ in range(2):
+        cleaned.store(pays, 1)
+        assert table(read_table(spark, f"{output}/waiting"), "user_id") == [("never",)]
+        assert table(cleaned.waiting.released(1), "user_id") == [("late",)]
+    assert table(cleaned.read(), "user_id", "session_id") == [("late", 1), ("late", 2)]
+
+
 def test_running_totals_keep_their_state_when_a_stored_batch_is_repeated(spark, arrive, output):
     session_settings = spark.conf.getAll
     with crash_after_commit("table", 0):
