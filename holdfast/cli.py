@@ -9,16 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.functions.money import Offer
-from holdfast.jobs import campaign, deliveries, model_selection, preparation, retention, scoring
-from holdfast.jobs.outputs import publish
-from holdfast.models.classifiers import CLASSIFIERS
+from holdfast.jobs import (
+    campaign,
+    deliveries,
+    model_selection,
+    preparation,
+    refresh,
+    retention,
+    scoring,
+)
+from holdfast.models.classifiers import (
+    CLASSIFIERS,
+    ELASTIC_NETS,
+    MAX_ITERS,
+    REG_PARAMS,
+    LogisticSetting,
+    logistic_grid,
+)
 from holdfast.models.diagnostics import ABLATIONS
 from holdfast.models.examples import build_examples
 from holdfast.models.training import SessionModel, TrainingSet
 from holdfast.operators.labels import DEFAULT_HORIZON
 from holdfast.operators.retention import RECOMMENDED_TARGET
 from holdfast.operators.roc import RECALL_TARGETS, known_outcomes, with_score
-from holdfast.operators.splits import SplitRule
+from holdfast.operators.splits import DEFAULT_SPLIT, SplitRule, held_out
+from holdfast.plans.scratch import scratch_scope
 from holdfast.schema import LOG_SCHEMA
 from holdfast.sources.tables import FEED_SCHEMA, SCORED_SCHEMA
 from holdfast.stores.sessions import SessionStore
@@ -44,13 +59,23 @@ _OPTIONS = {
     "log": {"log": {"required": True, "help": "Parquet activity log"}},
     "feed": {"feed": {"required": True, "help": "Parquet actions with a delivery_no"}},
     "scores": {"scores": {"required": True, "help": "Parquet scored sessions"}},
+    "held_out": {"held_out": {"help": "scores with outcomes to set thresholds on, else --scores"}},
     "model": {"model": {"required": True, "help": "folder of a saved model"}},
     "history": {"history": {"help": "Parquet log whose payers count from the start"}},
     "horizon": {"horizon": {"type": int, "default": DEFAULT_HORIZON}},
     "target": {"target": {"type": int, "default": RECOMMENDED_TARGET}},
     "targets": {"targets": {"type": int, "nargs": "+", "default": RECALL_TARGETS}},
     "classifier": {"classifier": {"choices": list(CLASSIFIERS), "default": "logistic"}},
-    "features": {"features": {"choices": list(ABLATIONS), "default": "all"}},
+    "features": {
+        "features": {"choices": list(ABLATIONS), "default": "all"},
+        "discover": {"action": "store_true", "help": "count every page and status that occurs"},
+    },
+    "folds": {"folds": {"type": int, "default": DEFAULT_SPLIT.folds}},
+    "grid": {
+        "reg_params": {"type": float, "nargs": "+", "default": REG_PARAMS},
+        "elastic_nets": {"type": float, "nargs": "+", "default": ELASTIC_NETS},
+        "max_iters": {"type": int, "nargs": "+", "default": MAX_ITERS},
+    },
     "split": _settings_of(SplitRule),
     "offer": _settings_of(Offer),
     "pace": {
@@ -71,7 +96,7 @@ def _job(name: str, *option_groups: str) -> Callable[[Job], Job]:
     return register
 
 
-@_job("study", "files", "offer", "targets", "split", "horizon", "features")
+@_job("study", "files", "offer", "targets", "split", "horizon", "features", "grid")
 def _study(spark: SparkSession, args: Args) -> DataFrame:
     """Go from raw activity files to the value of a retention offer."""
     return campaign.run_campaign_study(
@@ -83,6 +108,8 @@ def _study(spark: SparkSession, args: Args) -> DataFrame:
         split=_from_args(SplitRule, args),
         horizon=args.horizon,
         left_out=ABLATIONS[args.features],
+        grid=_grid(args),
+        discover=args.discover,
     )
 
 
@@ -119,19 +146,40 @@ def _examples(spark: SparkSession, args: Args) -> None:
     preparation.write_training_examples(_log(spark, args), args.output, split, args.horizon)
 
 
-@_job("select-model", "log", "split", "horizon", "features")
+@_job("select-model", "log", "split", "horizon", "features", "grid")
 def _select_model(spark: SparkSession, args: Args) -> DataFrame:
     """Compare classifiers, tune logistic regression and test the best setting."""
-    examples = build_examples(_log(spark, args), _from_args(SplitRule, args), args.horizon)
-    chosen = TrainingSet.of(examples.without(ABLATIONS[args.features]))
-    return model_selection.select_model(chosen, args.output, folds=args.folds).tables["summary"]
+    examples = _training_set(spark, args)
+    final = model_selection.select_model(examples, args.output, _grid(args), args.folds)
+    return final.tables["summary"]
+
 
+@_job("held-out", "log", "split", "horizon", "features", "grid")
+def _held_out(spark: SparkSession, args: Args) -> None:
+    """Store and report on every model's scores for users that it was not fitted on."""
+    examples = _training_set(spark, args)
+    model_selection.write_held_out_scores(examples, args.output, _grid(args), args.folds)
 
-@_job("train", "log", "classifier", "horizon", "features")
+
+@_job("train", "log", "classifier", "horizon", "features", "folds")
 def _train(spark: SparkSession, args: Args) -> None:
-    """Fit a classifier on the whole log and save it."""
-    classifier, left_out = CLASSIFIERS[args.classifier](), ABLATIONS[args.features]
-    scoring.train_model(_log(spark, args), args.output, classifier, left_out, args.horizon)
+    """Fit a classifier on the whole log and save it, with held-out scores unless --folds is 0."""
+    scoring.train_model(
+        _log(spark, args),
+        args.output,
+        CLASSIFIERS[args.classifier](),
+        left_out=ABLATIONS[args.features],
+        horizon=args.horizon,
+        discover=args.discover,
+        folds=args.folds,
+    )
+
+
+@_job("refresh", "log", "feed", "split", "horizon")
+def _refresh(spark: SparkSession, args: Args) -> DataFrame:
+    """Retrain with a feed's deliveries, and serve the new model only if it does better."""
+    log, feed = _log(spark, args), _feed(spark, args)
+    return refresh.refresh_model(log, feed, args.output, _from_args(SplitRule, args), args.horizon)
 
 
 @_job("train-live", "log", "horizon")
@@ -143,14 +191,13 @@ def _train_live(spark: SparkSession, args: Args) -> None:
 @_job("score", "log", "feed", "model")
 def _score(spark: SparkSession, args: Args) -> None:
     """Score the new sessions of a feed with a saved model."""
-    scores = scoring.score_new_sessions(_log(spark, args), _feed(spark, args), args.model)
-    publish(spark, args.output, {"scores": scores})
+    scoring.write_new_scores(_log(spark, args), _feed(spark, args), args.model, args.output)
 
 
 @_job("report", "scores", "offer", "targets")
 def _report(spark: SparkSession, args: Args) -> DataFrame:
-    """Evaluate scored sessions and price a retention offer."""
-    outcomes = known_outcomes(with_score(read_table(spark, args.scores)))
+    """Evaluate held-out scored sessions and price a retention offer."""
+    outcomes = known_outcomes(with_score(held_out(read_table(spark, args.scores))))
     offer = _from_args(Offer, args)
     return retention.write_retention_report(outcomes, args.output, offer, args.targets)
 
@@ -158,7 +205,15 @@ def _report(spark: SparkSession, args: Args) -> DataFrame:
 @_job("offers", "scores", "target")
 def _offers(spark: SparkSession, args: Args) -> None:
     """List the users who should get the offer."""
-    retention.write_offer_list(read_table(spark, args.scores), args.output, args.target)
+    judged = read_table(spark, args.held_out or args.scores)
+    retention.write_offer_list(read_table(spark, args.scores), args.output, args.target, judged)
+
+
+@_job("new-offers", "log", "feed", "target", "grid")
+def _new_offers(spark: SparkSession, args: Args) -> None:
+    """Tune a model on the log, and list the users of new sessions who should get the offer."""
+    log, feed = _log(spark, args), _feed(spark, args)
+    scoring.offer_to_new_sessions(log, feed, args.output, args.target, _grid(args))
 
 
 @_job("stream-ingest", "files", "pace")
@@ -209,6 +264,16 @@ def _from_args(settings: type, args: Args):
     return settings(**{field.name: getattr(args, field.name) for field in fields(settings)})
 
 
+def _grid(args: Args) -> tuple[LogisticSetting, ...]:
+    return logistic_grid(args.reg_params, args.elastic_nets, args.max_iters)
+
+
+def _training_set(spark: SparkSession, args: Args) -> TrainingSet:
+    split = _from_args(SplitRule, args)
+    examples = build_examples(_log(spark, args), split, args.horizon, args.discover)
+    return TrainingSet.of(examples.without(ABLATIONS[args.features]))
+
+
 def _log(spark: SparkSession, args: Args) -> DataFrame:
     return read_table(spark, args.log).select(LOG_SCHEMA.fieldNames())
 
@@ -247,6 +312,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    summary = args.job(spark, args)
-    if summary is not None:
-        summary.show(100, truncate=False)
+    with scratch_scope(spark):
+        if (summary := args.job(spark, args)) is not None:
+            summary.show(100, truncate=False)

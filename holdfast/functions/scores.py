@@ -8,7 +8,11 @@ DEFAULT_CUTOFF = 0.5
 
 def churn_score(probability: Column) -> Column:
     """The chance of leaving from a [stay, leave] array; null unless it is there and in [0, 1]."""
-    score = F.get(probability, 1)
+    return usable(F.get(probability, 1))
+
+
+def usable(score: Column) -> Column:
+    """A score if it lies in [0, 1], and otherwise null."""
     return F.when(score.between(0.0, 1.0), score)
 
 

@@ -11,17 +11,17 @@ from holdfast.functions.rates import CONFUSION
 from holdfast.jobs.model_selection import select_model
 from holdfast.jobs.retention import write_retention_report
 from holdfast.models.classifiers import DEFAULT_GRID, LogisticSetting
-from holdfast.models.examples import examples_of_sessions
+from holdfast.models.examples import build_examples
 from holdfast.models.training import TrainingSet
-from holdfast.operators.counters import FEATURE_COUNTERS
 from holdfast.operators.labels import DEFAULT_HORIZON
 from holdfast.operators.retention import STANDARD_OFFER
 from holdfast.operators.roc import RECALL_TARGETS
-from holdfast.operators.sessions import rollup_in_one_scan
 from holdfast.operators.splits import DEFAULT_SPLIT, TEST, SplitRule
+from holdfast.plans.scratch import frees_scratch
 from holdfast.sources.json_lines import read_activity
 
 
+@frees_scratch
 def run_campaign_study(
     spark: SparkSession,
     files: str,
@@ -32,14 +32,15 @@ def run_campaign_study(
     split: SplitRule = DEFAULT_SPLIT,
     horizon: int = DEFAULT_HORIZON,
     left_out: Sequence[str] = (),
+    discover: bool = False,
 ) -> DataFrame:
     """Train a model on the JSON-lines activity below `files` and price `offer` on its test side.
 
     Publishes everything that `select_model` and `write_retention_report` do. Returns one row per
     recall target, or none if either side has no churn to learn from or to catch.
     """
-    sessions = rollup_in_one_scan(read_activity(spark, files), FEATURE_COUNTERS)
-    examples = TrainingSet.of(examples_of_sessions(sessions, split, horizon).without(left_out))
+    log = read_activity(spark, files)
+    examples = TrainingSet.of(build_examples(log, split, horizon, discover).without(left_out))
     final = select_model(examples, output, grid, split.folds)
 
     outcomes = final.tables["scores"].where(F.col("side") == TEST)

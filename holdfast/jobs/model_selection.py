@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.jobs.outputs import publish
+from holdfast.jobs.retention import write_retention_report
 from holdfast.models.classifiers import DEFAULT_GRID, LogisticSetting, standard_classifiers
 from holdfast.models.selection import Tuning, feature_importance, tune
-from holdfast.models.training import SessionModel, TrainingSet
-from holdfast.models.validation import BY_CANDIDATE, Candidates
+from holdfast.models.training import TrainingSet
+from holdfast.models.validation import (
+    BY_CANDIDATE,
+    HELD_OUT_COLUMNS,
+    Candidates,
+    held_out_scores,
+)
 from holdfast.operators.evaluation import (
     confusion_matrix,
     constant_baseline,
@@ -21,6 +27,7 @@ from holdfast.operators.evaluation import (
 )
 from holdfast.operators.splits import DEFAULT_SPLIT, TEST
 from holdfast.plans.concurrency import run_concurrently
+from holdfast.plans.scratch import frees_scratch
 from holdfast.plans.sizing import localize
 
 logger = logging.getLogger(__name__)
@@ -30,13 +37,13 @@ SCORE_COLUMNS = ("session_id", "user_id", "churn", "side", "score", "prediction"
 
 @dataclass(frozen=True)
 class FinalModel:
-    """The chosen setting, the model refitted with it, and the stored tables by name."""
+    """The chosen setting, and the tables stored beside the saved model by name."""
 
     tuning: Tuning
-    model: SessionModel
     tables: dict[str, DataFrame]
 
 
+@frees_scratch
 def train_final_model(
     examples: TrainingSet,
     output: str,
@@ -53,7 +60,7 @@ def train_final_model(
     tuning = tune(examples, grid, folds, alongside)
     logger.info("the best of %d settings is %s", len(grid), tuning.best)
     model = examples.train.fit(tuning.best.classifier())
-    scores = model.score(examples.frame).select(*SCORE_COLUMNS)
+    scores = model.score(examples.frame).select(*SCORE_COLUMNS, "activity_date", "level")
     metrics = localize(evaluate(scores.where(F.col("side") == TEST), ["side"]), 1, "test sides")
     tables = {
         "fold_metrics": tuning.fold_metrics,
@@ -68,9 +75,10 @@ def train_final_model(
     stored, _ = run_concurrently(
         spark, lambda: publish(spark, output, tables), lambda: model.save(spark, f"{output}/model")
     )
-    return FinalModel(tuning, model, stored)
+    return FinalModel(tuning, stored)
 
 
+@frees_scratch
 def select_model(
     examples: TrainingSet,
     output: str,
@@ -99,4 +107,24 @@ def select_model(
         tested.selectExpr("'final'", "'best'", "auc", "weighted_f1", "false"),
     ]
     summary = publish(spark, output, {"summary": reduce(DataFrame.union, stages)})
-    return FinalModel(final.tuning, final.model, final.tables | summary)
+    return FinalModel(final.tuning, final.tables | summary)
+
+
+@frees_scratch
+def write_held_out_scores(
+    examples: TrainingSet,
+    output: str,
+    grid: Sequence[LogisticSetting] = DEFAULT_GRID,
+    folds: int = DEFAULT_SPLIT.folds,
+) -> DataFrame:
+    """Store as `held_out_scores` what each model says about users that it was not fitted on.
+
+    The three standard classifiers score every training session from the other folds, and the tuned
+    model, named 'final', scores the test sessions. `write_retention_report` then reads that table.
+    """
+    model = examples.train.fit(tune(examples, grid, folds).best.classifier())
+    tested = model.score(examples.test.frame).select(F.lit("final"), *HELD_OUT_COLUMNS, "score")
+    scores = held_out_scores(examples, standard_classifiers(), folds).union(tested)
+    stored = publish(scores.sparkSession, output, {"held_out_scores": scores})["held_out_scores"]
+    write_retention_report(stored, output)
+    return stored

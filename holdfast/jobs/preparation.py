@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.outputs import publish
 from holdfast.models.examples import build_examples
-from holdfast.operators.counters import FEATURE_COUNTERS
-from holdfast.operators.labels import DEFAULT_HORIZON, label_sessions
-from holdfast.operators.sessions import rollup_in_one_scan
+from holdfast.operators.labels import DEFAULT_HORIZON, labelled_sessions
 from holdfast.operators.splits import DEFAULT_SPLIT, SplitRule
+from holdfast.plans.scratch import frees_scratch
 from holdfast.sources.json_lines import read_activity
 
 
+@frees_scratch
 def write_labelled_sessions(
     spark: SparkSession, files: str, output: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
     """Turn the JSON-lines activity below `files` into the table `labelled_sessions`."""
-    sessions = rollup_in_one_scan(read_activity(spark, files), FEATURE_COUNTERS)
-    labelled = label_sessions(sessions, horizon)
+    labelled = labelled_sessions(read_activity(spark, files), horizon)
     return publish(spark, output, {"labelled_sessions": labelled})["labelled_sessions"]
 
 
+@frees_scratch
 def write_training_examples(
     log: DataFrame, output: str, split: SplitRule = DEFAULT_SPLIT, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:

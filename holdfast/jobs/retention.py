@@ -18,12 +18,15 @@ from holdfast.operators.roc import (
     recall_thresholds,
     with_score,
 )
+from holdfast.operators.splits import held_out
 from holdfast.plans.concurrency import map_concurrently
+from holdfast.plans.scratch import frees_scratch
 from holdfast.plans.sizing import local_frame
 
 logger = logging.getLogger(__name__)
 
 
+@frees_scratch
 def write_retention_report(
     outcomes: DataFrame,
     output: str,
@@ -33,7 +36,7 @@ def write_retention_report(
     """Evaluate each model and price `offer` at each recall target, as the table `campaign`.
 
     Also publishes `cutoff_metrics` and `cutoff_confusion` for the default cut-off, `class_metrics`
-    for each target, and `row_counts`, which shows that no threshold lost or repeated a row.
+    for each target, and `row_counts`, which sets each model's rows beside the sum of its cells.
     """
     spark = outcomes.sparkSession
     campaign = (
@@ -57,6 +60,7 @@ def write_retention_report(
     return campaign
 
 
+@frees_scratch
 def write_predictions(
     scored: DataFrame, output: str, targets: Sequence[int] = RECALL_TARGETS
 ) -> DataFrame:
@@ -76,9 +80,23 @@ def write_predictions(
     return stored
 
 
-def write_offer_list(scored: DataFrame, output: str, target: int = RECOMMENDED_TARGET) -> DataFrame:
-    """List the users whose latest session calls for the offer, as the table `offer_list`."""
-    rows = with_score(scored)
-    thresholds = recall_thresholds(known_outcomes(rows), BY_MODEL, [target])
-    users = retention.offer_list(rows, thresholds, BY_MODEL, target)
-    return publish(scored.sparkSession, output, {"offer_list": users})["offer_list"]
+@frees_scratch
+def write_offer_list(
+    scored: DataFrame,
+    output: str,
+    target: int = RECOMMENDED_TARGET,
+    judged: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Decide by each user's latest session, as `offer_decisions`, and list those in `offer_list`.
+
+    Thresholds come from the held-out rows with known outcomes in `judged`, by default `scored`.
+    """
+    spark, judged = scored.sparkSession, scored if judged is None else judged
+    if "churn" not in judged.columns:
+        raise ValueError("thresholds need scores with known outcomes, such as held-out ones")
+    outcomes = known_outcomes(with_score(held_out(judged)))
+    thresholds = recall_thresholds(outcomes, BY_MODEL, [target])
+    decisions = retention.offer_decisions(with_score(scored), thresholds, BY_MODEL, target)
+    stored = publish(spark, output, {"offer_decisions": decisions})
+    users = stored["offer_decisions"].where("offered").drop("offered", "activity_date")
+    return stored | publish(spark, output, {"offer_list": users})

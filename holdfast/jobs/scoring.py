@@ -3,34 +3,59 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.models.classifiers import logistic_regression
+from holdfast.jobs.model_selection import train_final_model
+from holdfast.jobs.outputs import publish
+from holdfast.jobs.retention import write_offer_list
+from holdfast.models.classifiers import (
+    DEFAULT_GRID,
+    LogisticSetting,
+    family_of,
+    logistic_regression,
+)
 from holdfast.models.encoding import LIVE_LAYOUT
 from holdfast.models.examples import Examples, build_examples
-from holdfast.models.training import SessionModel, TrainingSet
+from holdfast.models.selection import feature_importance
+from holdfast.models.training import UNSCALED, SessionModel, TrainingSet
+from holdfast.models.validation import held_out_scores
 from holdfast.operators.counters import FEATURE_COUNTERS
-from holdfast.operators.features import features_with_feed
+from holdfast.operators.features import new_session_features
 from holdfast.operators.labels import DEFAULT_HORIZON, with_churn_ahead
+from holdfast.operators.retention import RECOMMENDED_TARGET
 from holdfast.operators.sessions import rollup_sessions
+from holdfast.operators.splits import SplitRule
 from holdfast.operators.timelines import user_timelines
+from holdfast.plans.scratch import frees_scratch
 
 
+@frees_scratch
 def train_model(
     log: DataFrame,
     path: str,
     classifier: Estimator | None,
     left_out: Sequence[str] = (),
     horizon: int = DEFAULT_HORIZON,
-) -> SessionModel:
-    """Fit on all sessions and save the result. Without a classifier it only encodes and scales."""
-    examples = build_examples(log, split=None, horizon=horizon)
-    model = TrainingSet.of(examples.without(left_out)).fit(classifier)
-    model.save(log.sparkSession, path)
-    return model
+    discover: bool = False,
+    folds: int | None = None,
+) -> None:
+    """Fit on all sessions and save the result. Without a classifier it only encodes and scales.
 
+    With `folds`, each session is also scored by a fit on the other folds' users, and stored in
+    `path/held_out_scores` to take thresholds from.
+    """
+    spark, split = log.sparkSession, SplitRule(train_fraction=1, folds=folds) if folds else None
+    examples = TrainingSet.of(build_examples(log, split, horizon, discover).without(left_out))
+    model = examples.fit(classifier)
+    if folds:
+        scores = held_out_scores(examples, {family_of(model.classifier): classifier}, folds)
+        publish(spark, path, {"held_out_scores": scores})
+    model.save(spark, path)
 
+
+@frees_scratch
 def train_live_model(log: DataFrame, path: str, horizon: int = DEFAULT_HORIZON) -> SessionModel:
     """Fit and save a logistic regression that can score a session while it is still going on."""
     timelines = user_timelines(rollup_sessions(log, FEATURE_COUNTERS, attributes=()))
@@ -40,19 +65,62 @@ def train_live_model(log: DataFrame, path: str, horizon: int = DEFAULT_HORIZON)
     return model
 
 
+@frees_scratch
+def train_discovered_model(log: DataFrame, output: str) -> DataFrame:
+    """Fit a logistic regression in which every page and status of the log is a feature.
+
+    Saves the `model`, publishes its `slots` and `feature_importance`, and returns the `scores` that
+    the saved model gives every session, each with its unscaled `features`.
+    """
+    spark = log.sparkSession
+    examples = build_examples(log, discover=True)
+    TrainingSet.of(examples).train.fit(logistic_regression()).save(spark, f"{output}/model")
+    model = SessionModel.load(spark, f"{output}/model")
+    features = vector_to_array(UNSCALED).alias("features")
+    tables = {
+        "scores": model.score(model.with_vectors(examples.sessions)).select(
+            "session_id", "user_id", "churn", "side", features, "score"
+        ),
+        "slots": model.layout.slot_table(spark),
+        "feature_importance": feature_importance(spark, model),
+    }
+    return publish(spark, output, tables)["scores"]
+
+
 def prepare_new_sessions(log: DataFrame, feed: DataFrame, model_path: str) -> DataFrame:
     """The standardized `features` of each new session, and how many of its categories are new."""
     model = SessionModel.load(log.sparkSession, model_path)
-    prepared = model.standardize(_new_sessions(log, feed))
+    prepared = model.standardize(new_session_features(log, feed, model.layout.counters))
     return prepared.select("session_id", "features", model.layout.unseen().alias("unseen"))
 
 
-def score_new_sessions(log: DataFrame, feed: DataFrame, model_path: str) -> DataFrame:
-    """The churn `score` and `prediction` of each session that `feed` holds and `log` does not."""
+@frees_scratch
+def write_new_scores(log: DataFrame, feed: DataFrame, model_path: str, output: str) -> DataFrame:
+    """Store as `scores` a saved model's verdict on each session that only `feed` holds."""
     model = SessionModel.load(log.sparkSession, model_path)
-    scored = model.score(_new_sessions(log, feed))
-    return scored.select("session_id", "user_id", "score", "prediction")
+    scores = model.score(new_session_features(log, feed, model.layout.counters)).select(
+        F.lit(family_of(model.classifier)).alias("model_name"),
+        *("session_id", "user_id", "activity_date", "level", "score", "prediction"),
+    )
+    return publish(log.sparkSession, output, {"scores": scores})["scores"]
 
 
-def _new_sessions(log: DataFrame, feed: DataFrame) -> DataFrame:
-    return features_with_feed(log, feed).where(F.col("is_new"))
+@frees_scratch
+def offer_to_new_sessions(
+    log: DataFrame,
+    feed: DataFrame,
+    output: str,
+    target: int = RECOMMENDED_TARGET,
+    grid: Sequence[LogisticSetting] = DEFAULT_GRID,
+) -> DataFrame:
+    """Tune a model on `log`, and decide for each user of a new session whether to make the offer.
+
+    Keeps what `train_final_model` does in `output/training`, and takes the threshold from the test
+    scores there. Publishes the new `scores`, and returns the `offer_decisions` behind `offer_list`;
+    there are none if the model had only one class to learn from.
+    """
+    examples = TrainingSet.of(build_examples(log))
+    final = train_final_model(examples, f"{output}/training", grid)
+    scores = write_new_scores(log, feed, f"{output}/training/model", output)
+    meaningful = scores.where(F.lit(examples.train.has_both_classes()))
+    return write_offer_list(meaningful, output, target, final.tables["scores"])["offer_decisions"]

@@ -14,7 +14,7 @@ from holdfast.operators.cleaning import tidy_events
 from holdfast.operators.counters import FEATURE_COUNTERS
 from holdfast.operators.labels import LABELLED_COLUMNS, with_features_and_churn
 from holdfast.operators.roc import roc_auc
-from holdfast.operators.sessions import ATTRIBUTES, paying_sessions, session_parts
+from holdfast.operators.sessions import ATTRIBUTES, has_paid, paying_sessions, session_parts
 from holdfast.operators.timelines import user_timelines
 from holdfast.plans.concurrency import map_concurrently
 from holdfast.plans.scratch import materialize
@@ -62,7 +62,7 @@ def _parts_between(log: DataFrame, cutoffs: list[int]) -> DataFrame:
     """Session parts of which none spans a cut-off, so that one scan serves every view."""
     period = sum((F.col("ts") < cutoff).cast("int") for cutoff in cutoffs)
     dated = tidy_events(log).where(F.col("ts").isNotNull()).withColumn("period", period)
-    parts = session_parts(dated, FEATURE_COUNTERS, [*ATTRIBUTES, "period"])
+    parts = session_parts(dated, FEATURE_COUNTERS, [*ATTRIBUTES, "period"], [has_paid()])
     return materialize(parts.drop("period"))
 
 

@@ -4,15 +4,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
+from pyspark.ml import Model
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     ProbabilisticClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 
 SEED = 42
 
+# The values that tuning tries by default.
+REG_PARAMS = (0.0, 0.01, 0.1)
+ELASTIC_NETS = (0.0, 0.5)
+MAX_ITERS = (50, 100, 200)
+
 
 @dataclass(frozen=True)
 class LogisticSetting:
@@ -35,9 +44,9 @@ class LogisticSetting:
 
 
 def logistic_grid(
-    reg_params: Sequence[float] = (0.0, 0.01, 0.1),
-    elastic_nets: Sequence[float] = (0.0, 0.5),
-    max_iters: Sequence[int] = (50, 100, 200),
+    reg_params: Sequence[float] = REG_PARAMS,
+    elastic_nets: Sequence[float] = ELASTIC_NETS,
+    max_iters: Sequence[int] = MAX_ITERS,
 ) -> tuple[LogisticSetting, ...]:
     """All combinations, with the iteration limit changing fastest."""
     return tuple(LogisticSetting(*point) for point in product(reg_params, elastic_nets, max_iters))
@@ -65,3 +74,13 @@ CLASSIFIERS = {"logistic": logistic_regression, "forest": random_forest, "booste
 def standard_classifiers() -> dict[str, ProbabilisticClassifier]:
     """A new classifier of each of the families that are compared, by name."""
     return {name: create() for name, create in CLASSIFIERS.items()}
+
+
+def family_of(model: Model) -> str:
+    """The name that a fitted classifier's family has in `CLASSIFIERS`, or else that of its class."""
+    families = {
+        LogisticRegressionModel: "logistic",
+        RandomForestClassificationModel: "forest",
+        GBTClassificationModel: "boosted",
+    }
+    return families.get(type(model), type(model).__name__)

@@ -5,12 +5,13 @@ from functools import reduce
 from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models.classifiers import logistic_regression
 from holdfast.models.encoding import STATUS_FEATURES
-from holdfast.models.training import SessionModel, TrainingSet, score_of
+from holdfast.models.training import UNSCALED, SessionModel, TrainingSet, score_of
 from holdfast.operators.evaluation import evaluate
 from holdfast.operators.roc import area_under_curve, curve_points, tally_scores
 from holdfast.operators.splits import TEST, TRAIN
@@ -49,7 +50,7 @@ def regularization_path(
 ) -> DataFrame:
     """Each penalized setting's converged coefficients and objective; empty without both classes."""
     spark = examples.frame.sparkSession
-    if examples.frame.select("churn").distinct().count() < 2:
+    if not examples.has_both_classes():
         return local_frame(spark, [], _PATH)
     scaled = examples.fit().transform(examples.frame)
     names = [*examples.layout.names, "intercept"]
@@ -91,7 +92,7 @@ def ablation(examples: TrainingSet, left_out: Mapping[str, Sequence[str]] = ABLA
         return scored.select(F.lit(name).alias("feature_set"), "churn", "score")
 
     scores = reduce(DataFrame.union, map_concurrently(spark, test_scores, subsets))
-    sizes = [(name, len(subset.layout.names)) for name, subset in subsets.items()]
+    sizes = [(name, subset.layout.width) for name, subset in subsets.items()]
     return (
         local_frame(spark, sizes, "feature_set string, slots int")
         .join(evaluate(scores, ["feature_set"]), "feature_set", "left")
@@ -99,6 +100,42 @@ def ablation(examples: TrainingSet, left_out: Mapping[str, Sequence[str]] = ABLA
     )
 
 
+def score_reasons(model: SessionModel, sessions: DataFrame, reasons: int = 3) -> DataFrame:
+    """For each session, one row for each of the slots that raise its logistic score most.
+
+    A slot's `contribution` is its coefficient times its standardized value; ties go by name. With
+    `other_contributions` and the intercept, a session's rows add up to the log odds of its `score`.
+    """
+    weights = F.lit(model.classifier.coefficients.toArray())
+    contributions = F.zip_with(weights, vector_to_array("features"), lambda w, value: w * value)
+    slots = F.arrays_zip(
+        F.transform(contributions, F.negative).alias("negated"),
+        F.lit(model.layout.names).alias("feature"),
+        vector_to_array(UNSCALED).alias("feature_value"),
+    )
+    ranked = model.transform(sessions).select(
+        "session_id",
+        "user_id",
+        score_of("probability").alias("score"),
+        F.sort_array(slots).alias("slots"),
+    )
+    others = F.slice("slots.negated", reasons + 1, model.layout.width)
+    return (
+        ranked.withColumn("rest", F.aggregate(others, F.lit(0.0), lambda total, less: total - less))
+        .select("*", F.posexplode(F.slice("slots", 1, reasons)).alias("place", "slot"))
+        .select(
+            "session_id",
+            "user_id",
+            "score",
+            (F.col("place") + 1).alias("reason_rank"),
+            "slot.feature",
+            "slot.feature_value",
+            (0.0 - F.col("slot.negated")).alias("contribution"),
+            F.col("rest").alias("other_contributions"),
+        )
+    )
+
+
 def _staged_scores(model: SessionModel, examples: TrainingSet) -> DataFrame:
     """Each session's `score` after each number of `rounds`, from one scan of the sessions."""
     boosted = model.classifier

@@ -1,45 +1,52 @@
 """Lay a session's features out as a vector, with a name for every slot."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.counters import page_column, status_column
+from holdfast.operators.counters import CONFIRMATIONS, FEATURE_COUNTERS, Counters
 from holdfast.operators.feature_stats import as_doubles
+from holdfast.plans.joins import join_lookup
 from holdfast.plans.ordered import GroupOrder, RunningSum
-from holdfast.plans.scratch import materialize_unless_tiny
-from holdfast.plans.sizing import collect_bounded, local_frame
-from holdfast.schema import FEATURE_PAGES, KNOWN_STATUSES, MISSING
-
-PAGE_FEATURES = tuple(sorted(page_column(page) for page in FEATURE_PAGES))
-STATUS_FEATURES = tuple(status_column(status) for status in KNOWN_STATUSES)
-
-# The numeric slots of the model input, in order.
-NUMERIC_FEATURES = (
-    "item_in_session",
-    "length",
-    "number_of_songs",
-    "avg_session_length",
-    "total_sessions",
-    "avg_songs_per_session",
-    "deviation_from_avg_length",
-    "deviation_from_avg_songs",
-    *PAGE_FEATURES,
-    *STATUS_FEATURES,
-    "tenure",
-    "activity_recency",
-    "avg_session_interval",
-    "stddev_session_interval",
-    "normalized_length",
-)
+from holdfast.plans.scratch import materialize, materialize_unless_tiny
+from holdfast.plans.sizing import local_frame
+from holdfast.schema import MISSING
+
+
+def numeric_features(counters: Counters) -> tuple[str, ...]:
+    """The numeric slots of the model input, in order. The label's own counter is not among them."""
+    return (
+        "item_in_session",
+        "length",
+        "number_of_songs",
+        "avg_session_length",
+        "total_sessions",
+        "avg_songs_per_session",
+        "deviation_from_avg_length",
+        "deviation_from_avg_songs",
+        *(name for name in counters.columns if name != CONFIRMATIONS),
+        "tenure",
+        "activity_recency",
+        "avg_session_interval",
+        "stddev_session_interval",
+        "normalized_length",
+    )
+
+
+NUMERIC_FEATURES = numeric_features(FEATURE_COUNTERS)
+PAGE_FEATURES = tuple(name for name in NUMERIC_FEATURES if name in FEATURE_COUNTERS.pages)
+STATUS_FEATURES = tuple(FEATURE_COUNTERS.statuses)
 
 # The columns that get one slot per category, after the numeric slots.
 CATEGORICAL_FEATURES = ("gender", "level", "user_agent")
 
-# Every category widens every vector, so a column gone wild stops the job instead.
-MAX_CATEGORIES = 2_000
+_SLOTS = (
+    "slot int, feature string, column_name string, category string, category_index int, "
+    "counts string"
+)
 
 
 def category_counts(
@@ -70,67 +77,107 @@ def index_categories(
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The slots of a feature vector: `numeric` columns, then one per (column, category)."""
+    """The slots of a feature vector: `numeric` columns, then `widths` for each categorical one.
+
+    The `categories` stay a table, as from `index_categories`, so there may be any number of them.
+    `counters` says which pages and statuses the numeric columns count.
+    """
 
     numeric: tuple[str, ...] = NUMERIC_FEATURES
-    categories: tuple[tuple[str, str], ...] = ()
+    widths: Mapping[str, int] = field(default_factory=dict)
+    categories: DataFrame | None = field(default=None, compare=False)
+    counters: Counters = field(default=FEATURE_COUNTERS, compare=False)
 
     @classmethod
-    def learn(
-        cls,
-        sessions: DataFrame,
-        numeric: Sequence[str] = NUMERIC_FEATURES,
-        categorical: Sequence[str] = CATEGORICAL_FEATURES,
-    ) -> "FeatureLayout":
-        """Take the categories from `sessions`, in the order of `index_categories`."""
-        if not categorical:
-            return cls(tuple(numeric))
-        found = sorted(
-            collect_bounded(category_counts(sessions, categorical), MAX_CATEGORIES, "categories"),
-            key=lambda row: (categorical.index(row.column_name), -row.sessions, row.category),
-        )
-        return cls(tuple(numeric), tuple((row.column_name, row.category) for row in found))
+    def learn(cls, sessions: DataFrame, counters: Counters = FEATURE_COUNTERS) -> "FeatureLayout":
+        """Take the categories from `sessions`, which were rolled up with `counters`."""
+        categories = materialize(index_categories(sessions))
+        return cls(numeric_features(counters), _widths(categories), categories, counters)
 
     @classmethod
-    def from_slots(cls, slots: Iterable[Row]) -> "FeatureLayout":
-        """The layout that the rows of `slot_table` describe."""
-        ordered = sorted(slots, key=lambda row: row.slot)
-        return cls(
-            tuple(row.column_name for row in ordered if row.category is None),
-            tuple((row.column_name, row.category) for row in ordered if row.category is not None),
+    def from_slots(cls, slots: DataFrame) -> "FeatureLayout":
+        """The layout that a stored `slot_table` describes."""
+        is_numeric = F.col("category_index").isNull()
+        numeric = sorted(slots.where(is_numeric).collect(), key=lambda row: row.slot)
+        counters = Counters(
+            {row.feature: row.category for row in numeric if row.counts == "page"},
+            {r.feature: r.category and int(r.category) for r in numeric if r.counts == "status"},
         )
+        categories = slots.where(~is_numeric)
+        return cls(tuple(row.feature for row in numeric), _widths(categories), categories, counters)
 
     @property
+    def width(self) -> int:
+        """The number of slots."""
+        return len(self.numeric) + sum(self.widths.values())
+
+    @cached_property
     def names(self) -> list[str]:
         """The slot names in vector order, such as 'tenure' and 'user_agent=Mac'."""
-        return [*self.numeric, *(f"{column}={category}" for column, category in self.categories)]
+        if not self.widths:
+            return list(self.numeric)
+        slots = self.slot_table(self.categories.sparkSession).select("slot", "feature")
+        return [name for _, name in sorted(slots.collect())]
 
     def slot_table(self, spark: SparkSession) -> DataFrame:
-        """One row per slot: its position, its name and what it is made from."""
-        origins = [*((column, None) for column in self.numeric), *self.categories]
-        rows = [(slot, name, *origins[slot]) for slot, name in enumerate(self.names)]
-        schema = "slot int, feature string, column_name string, category string"
-        return local_frame(spark, rows, schema)
+        """One row per `slot`, with its name as `feature` and the `column_name` that fills it.
+
+        An indicator slot has its `category` and `category_index`. A slot that `counts` a page or
+        a status has that value as its `category`.
+        """
+        counted = {name: (page, None, "page") for name, page in self.counters.pages.items()}
+        for name, status in self.counters.statuses.items():
+            counted[name] = None if status is None else str(status), None, "status"
+        rows = [(i, n, n, *counted.get(n, [None] * 3)) for i, n in enumerate(self.numeric)]
+        slots, first = local_frame(spark, rows, _SLOTS), len(self.numeric)
+        for column, width in self.widths.items():
+            indicators = self._categories_of(column).select(
+                F.col("category_index") + first,
+                F.concat_ws("=", "column_name", "category"),
+                *("column_name", "category", "category_index", F.lit(None)),
+            )
+            slots, first = slots.union(indicators), first + width
+        return slots
 
     def without(self, features: Sequence[str]) -> "FeatureLayout":
         """The same layout less some numeric features."""
         return replace(self, numeric=tuple(name for name in self.numeric if name not in features))
 
+    def with_indexes(self, sessions: DataFrame) -> DataFrame:
+        """Look up each session's categories, which `one_hot`, `vector` and `unseen` rely on."""
+        for column in self.widths:
+            key = f"{column}_category"
+            index = self._categories_of(column).select(
+                F.col("category").alias(key), F.col("category_index").alias(f"{column}_index")
+            )
+            keyed = sessions.withColumn(key, F.coalesce(column, F.lit(MISSING)))
+            sessions = join_lookup(keyed, index, [key], "left").drop(key)
+        return sessions
+
     def one_hot(self, column: str) -> Column:
         """The indicator slots of one column. A category that was not learned sets none of them."""
-        value = F.coalesce(column, F.lit(MISSING))
-        hits = [value == category for own, category in self.categories if own == column]
-        return F.array(*hits).cast("array<double>")
+        index, width, zero = self._index(column), self.widths.get(column, 0), F.lit(0.0)
+        parts = F.array_repeat(zero, index), F.lit([1.0]), F.array_repeat(zero, width - 1 - index)
+        return F.coalesce(F.concat(*parts), F.array_repeat(zero, width))
 
     def vector(self) -> Column:
         """All slots as an array of doubles, unscaled, with 0 for a null number."""
-        columns = dict.fromkeys(column for column, _ in self.categories)
-        return F.concat(as_doubles(self.numeric), *map(self.one_hot, columns))
+        return F.concat(as_doubles(self.numeric), *map(self.one_hot, self.widths))
 
     def unseen(self, columns: Sequence[str] = CATEGORICAL_FEATURES) -> Column:
         """How many of `columns` hold a category that was not learned."""
-        misses = [(~F.array_contains(self.one_hot(name), 1.0)).cast("int") for name in columns]
-        return sum(misses, F.lit(0))
+        return sum((self._index(name).isNull().cast("int") for name in columns), F.lit(0))
+
+    def _categories_of(self, column: str) -> DataFrame:
+        return self.categories.where(F.col("column_name") == column)
+
+    def _index(self, column: str) -> Column:
+        return F.col(f"{column}_index") if column in self.widths else F.lit(None).cast("int")
+
+
+def _widths(categories: DataFrame) -> dict[str, int]:
+    sizes = dict(categories.groupBy("column_name").count().collect())
+    return {column: sizes[column] for column in CATEGORICAL_FEATURES if column in sizes}
 
 
 # The features that are known while a session is still going on.

@@ -6,9 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from holdfast.models.encoding import FeatureLayout
-from holdfast.operators.counters import FEATURE_COUNTERS
+from holdfast.operators.counters import FEATURE_COUNTERS, Counters
 from holdfast.operators.labels import DEFAULT_HORIZON, user_cancellations, with_features_and_churn
-from holdfast.operators.sessions import rollup_sessions
+from holdfast.operators.sessions import discover_counters, rollup_sessions
 from holdfast.operators.splits import DEFAULT_SPLIT, SplitRule, split_users, with_sides
 from holdfast.operators.timelines import line_up
 from holdfast.plans.concurrency import run_concurrently
@@ -30,24 +30,35 @@ class Examples:
         """The same examples less some numeric features."""
         return replace(self, layout=self.layout.without(features))
 
-    def vectors(self) -> DataFrame:
-        """The `EXAMPLE_COLUMNS` and the unscaled `features`, whose metadata names the `slots`."""
-        kept = [name for name in EXAMPLE_COLUMNS if name in self.sessions.columns]
-        features = self.layout.vector().alias("features", metadata={"slots": self.layout.names})
-        return self.sessions.select(*kept, features)
+    def vectors(self, *also: str) -> DataFrame:
+        """The unscaled `features`, after those of `EXAMPLE_COLUMNS` and `also` that there are."""
+        kept = [name for name in (*EXAMPLE_COLUMNS, *also) if name in self.sessions.columns]
+        indexed = self.layout.with_indexes(self.sessions)
+        return indexed.select(*kept, self.layout.vector().alias("features"))
 
 
 def build_examples(
-    log: DataFrame, split: SplitRule | None = DEFAULT_SPLIT, horizon: int = DEFAULT_HORIZON
+    log: DataFrame,
+    split: SplitRule | None = DEFAULT_SPLIT,
+    horizon: int = DEFAULT_HORIZON,
+    discover: bool = False,
 ) -> Examples:
-    """The examples of a raw activity log, each with its user's side and fold unless no `split`."""
-    return examples_of_sessions(rollup_sessions(log, FEATURE_COUNTERS), split, horizon)
+    """The examples of a raw activity log, each with its user's side and fold unless no `split`.
+
+    With `discover`, every page and status in the sessions is a feature, not just those declared.
+    """
+    counters = discover_counters(log).without_label_proxies() if discover else FEATURE_COUNTERS
+    counters = counters.with_label()
+    return examples_of_sessions(rollup_sessions(log, counters), split, horizon, counters)
 
 
 def examples_of_sessions(
-    sessions: DataFrame, split: SplitRule | None = DEFAULT_SPLIT, horizon: int = DEFAULT_HORIZON
+    sessions: DataFrame,
+    split: SplitRule | None = DEFAULT_SPLIT,
+    horizon: int = DEFAULT_HORIZON,
+    counters: Counters = FEATURE_COUNTERS,
 ) -> Examples:
-    """`build_examples` for sessions that are already rolled up with `FEATURE_COUNTERS`."""
+    """`build_examples` for sessions that are already rolled up with `counters`."""
     stored = materialize(sessions)
 
     def label() -> DataFrame:
@@ -56,5 +67,5 @@ def examples_of_sessions(
             return labelled
         return with_sides(labelled, split_users(user_cancellations(stored), split))
 
-    steps = label, lambda: FeatureLayout.learn(stored), stored.count
+    steps = label, lambda: FeatureLayout.learn(stored, counters), stored.count
     return Examples(*run_concurrently(sessions.sparkSession, *steps))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorSlicer
@@ -40,11 +40,16 @@ class SessionModel:
     def classifier(self) -> Model:
         return self.pipeline.stages[-1]
 
+    def with_vectors(self, sessions: DataFrame) -> DataFrame:
+        """Add the `UNSCALED` vectors to a feature table, unless it has them."""
+        if UNSCALED in sessions.columns:
+            return sessions
+        indexed = self.layout.with_indexes(sessions)
+        return indexed.withColumn(UNSCALED, array_to_vector(self.layout.vector()))
+
     def transform(self, sessions: DataFrame) -> DataFrame:
         """Run the pipeline on a feature table, or on the vectors of a `TrainingSet`."""
-        if UNSCALED not in sessions.columns:
-            sessions = sessions.withColumn(UNSCALED, array_to_vector(self.layout.vector()))
-        return self.pipeline.transform(sessions)
+        return self.pipeline.transform(self.with_vectors(sessions))
 
     def standardize(self, sessions: DataFrame) -> DataFrame:
         """Add `features`: each slot's distance from its training mean, in deviations."""
@@ -67,8 +72,8 @@ class SessionModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SessionModel":
         """The latest version saved at `path`."""
-        slots = StoredTable(spark, f"{path}/slots").read().collect()
-        pipeline = PipelineModel.read().session(spark).load(f"{path}/{slots[0].pipeline}")
+        slots = StoredTable(spark, f"{path}/slots").read()
+        pipeline = PipelineModel.read().session(spark).load(f"{path}/{slots.first().pipeline}")
         return cls(FeatureLayout.from_slots(slots), pipeline)
 
 
@@ -78,6 +83,8 @@ class TrainingSet:
 
     frame: DataFrame
     layout: FeatureLayout
+    size: int
+    """The number of examples, or of those in the set that these were selected from."""
 
     @classmethod
     def of(cls, examples: Examples) -> "TrainingSet":
@@ -85,9 +92,10 @@ class TrainingSet:
 
         Tree models draw their samples per partition, so this is what makes a rerun agree.
         """
-        vectors, partitions = examples.vectors(), _training_partitions(examples.size)
+        vectors = examples.vectors("activity_date", "level")
+        partitions = _training_partitions(examples.size)
         arranged = vectors.repartition(partitions, "session_id").sortWithinPartitions("session_id")
-        return cls(pin_partitions(_for_mllib(arranged)), examples.layout)
+        return cls(pin_partitions(_for_mllib(arranged)), examples.layout, examples.size)
 
     @property
     def train(self) -> "TrainingSet":
@@ -98,14 +106,17 @@ class TrainingSet:
         return self.where(F.col("side") == TEST)
 
     def where(self, condition: Column) -> "TrainingSet":
-        return TrainingSet(self.frame.where(condition), self.layout)
+        return replace(self, frame=self.frame.where(condition))
 
     def without(self, features: Sequence[str]) -> "TrainingSet":
         """The same examples less the slots of some numeric features."""
         kept = [slot for slot, name in enumerate(self.layout.names) if name not in features]
         slicer = VectorSlicer(inputCol="all_slots", outputCol=UNSCALED, indices=kept)
         sliced = slicer.transform(self.frame.withColumnRenamed(UNSCALED, "all_slots"))
-        return TrainingSet(sliced.drop("all_slots"), self.layout.without(features))
+        return TrainingSet(sliced.drop("all_slots"), self.layout.without(features), self.size)
+
+    def has_both_classes(self) -> bool:
+        return self.frame.select("churn").distinct().count() == 2
 
     def or_blank(self) -> "TrainingSet":
         """This set, or one blank example if it is empty, since MLlib cannot fit on nothing.
@@ -114,9 +125,9 @@ class TrainingSet:
         """
         if not self.frame.isEmpty():
             return self
-        blank = [(0, [0.0] * len(self.layout.names))]
+        blank = [(0, [0.0] * self.layout.width)]
         vectors = local_frame(self.frame.sparkSession, blank, "churn int, features array<double>")
-        return TrainingSet(_for_mllib(vectors), self.layout)
+        return replace(self, frame=_for_mllib(vectors))
 
     def fit(self, classifier: Estimator | None = None) -> SessionModel:
         """Learn each slot's mean and sample deviation, and fit `classifier` on the scaled slots."""

@@ -1,9 +1,8 @@
 """Cross-validation over folds that never split a user. Test sessions play no part in it."""
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import ChainMap, defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -16,42 +15,43 @@ from holdfast.functions.rates import CONFUSION
 from holdfast.models.training import TrainingSet, score_of
 from holdfast.operators.evaluation import evaluate, summarize_folds
 from holdfast.operators.splits import DEFAULT_SPLIT
-from holdfast.plans.concurrency import map_concurrently
-from holdfast.plans.scratch import pin_partitions
-from holdfast.plans.sizing import local_frame, localize
+from holdfast.plans.concurrency import concurrent_jobs, map_concurrently
+from holdfast.plans.scratch import frees_scratch, pin_partitions
+from holdfast.plans.sizing import local_frame, localize, storage_bytes
 
 Candidates = Mapping[str, ProbabilisticClassifier]
 
 BY_CANDIDATE = ("candidate",)
 
+HELD_OUT_COLUMNS = ("session_id", "user_id", "fold", "activity_date", "level", "churn")
+
+# The share of the executors' storage memory that running fits may fill with copies of their input.
+CACHE_SHARE = 0.5
+
+_BYTES_PER_SLOT = 8
+
 
 class _Fold(NamedTuple):
-    """The two sides of one fold, both scaled by what was learned on the first."""
+    """The `models` fitted on the other folds, and this fold's `sessions` scaled as those were."""
 
-    fit: DataFrame
-    validate: DataFrame
+    models: dict[str, Model]
+    sessions: DataFrame
 
 
+@frees_scratch
 def cross_validate(
     examples: TrainingSet, candidates: Candidates, folds: int = DEFAULT_SPLIT.folds
 ) -> DataFrame:
     """One row per `candidate` and `fold`: how it does there when fitted on the other folds.
 
-    Each fold is standardized once for all candidates, the fits run side by side, candidates that
-    must end in the same model share one fit, and all models are judged in a single query.
+    Each fold is standardized once for all candidates, candidates that must end in the same model
+    share one fit, and all models are judged in a single query.
     """
     spark = examples.frame.sparkSession
-    sides = map_concurrently(spark, lambda fold: _scaled_fold(examples, fold), range(folds))
-    tasks = list(product(_families(candidates), range(folds)))
-    fits = map_concurrently(spark, lambda task: _fit_family(task[0], sides[task[1]].fit), tasks)
-    models: list[dict[str, Model]] = [{} for _ in range(folds)]
-    for (_, fold), fitted in zip(tasks, fits, strict=True):
-        models[fold].update(fitted)
-
     scores, entries = [], []
-    for fold, by_name in enumerate(models):
+    for fold, (by_name, sessions) in enumerate(_fit_folds(examples, candidates, folds)):
         distinct = list(dict.fromkeys(by_name.values()))
-        scores.append(_score_all(distinct, sides[fold].validate))
+        scores.append(_score_all(dict(enumerate(distinct)), sessions, ["fold", "churn"]))
         entries += [(name, fold, distinct.index(model)) for name, model in by_name.items()]
     roster = local_frame(spark, entries, "candidate string, fold int, model int")
     in_other_folds = F.sum("sessions").over(Window.partitionBy("candidate")) - F.col("sessions")
@@ -65,6 +65,26 @@ def cross_validate(
     return localize(metrics, len(candidates) * folds, "fold results")
 
 
+def held_out_scores(
+    examples: TrainingSet, candidates: Candidates, folds: int = DEFAULT_SPLIT.folds
+) -> DataFrame:
+    """Per `model_name` and training session, its `score` from a fit on the other folds."""
+    scores = [
+        _score_all(models, sessions, HELD_OUT_COLUMNS)
+        for models, sessions in _fit_folds(examples, candidates, folds)
+    ]
+    return reduce(DataFrame.union, scores).select(
+        F.col("model").alias("model_name"), *HELD_OUT_COLUMNS, "score"
+    )
+
+
+def concurrent_fits(examples: TrainingSet) -> int:
+    """How many fits may run side by side, given that each caches its own copy of the vectors."""
+    spark = examples.frame.sparkSession
+    copy_bytes = max(1, examples.size * examples.layout.width * _BYTES_PER_SLOT)
+    return max(1, min(concurrent_jobs(spark), int(CACHE_SHARE * storage_bytes(spark) / copy_bytes)))
+
+
 def with_fold_summary(fold_metrics: DataFrame) -> DataFrame:
     """Repeat each candidate's means and deviations on its rows of `cross_validate`."""
     return fold_metrics.join(summarize_folds(fold_metrics, BY_CANDIDATE), list(BY_CANDIDATE))
@@ -103,13 +123,25 @@ def cross_validate_estimator(
     return local_frame(spark, rows, schema).withColumn("mean_value", mean)
 
 
-def _scaled_fold(examples: TrainingSet, fold: int) -> _Fold:
-    others = examples.where(F.col("fold") != fold).or_blank()
-    scaling = others.fit()
-    own = examples.where(F.col("fold") == fold)
-    # Every fit reads this twice and ships its lineage with each iteration, so it is cut here.
-    fit = pin_partitions(scaling.transform(others.frame).select("features", "label"))
-    return _Fold(fit, scaling.transform(own.frame))
+def _fit_folds(examples: TrainingSet, candidates: Candidates, folds: int) -> list[_Fold]:
+    """Work one fold at a time, unless there is room for more fits than one fold has."""
+    spark, families = examples.frame.sparkSession, _families(candidates)
+    room = concurrent_fits(examples)
+    folds_at_once = folds if room > max(len(families), folds - 1) else 1
+
+    @frees_scratch
+    def fit_fold(fold: int) -> _Fold:
+        others = examples.where(F.col("fold") != fold).or_blank()
+        scaling = others.fit()
+        # Every fit reads this twice and ships its lineage with each iteration, so it is cut here.
+        train = pin_partitions(scaling.transform(others.frame).select("features", "label"))
+        fits = map_concurrently(
+            spark, lambda family: _fit_family(family, train), families, room // folds_at_once
+        )
+        own = examples.where(F.col("fold") == fold)
+        return _Fold(dict(ChainMap(*fits)), scaling.transform(own.frame))
+
+    return map_concurrently(spark, fit_fold, range(folds), folds_at_once)
 
 
 def _families(candidates: Candidates) -> list[Candidates]:
@@ -143,12 +175,14 @@ def _fit_family(family: Candidates, train: DataFrame) -> dict[str, Model]:
     return models
 
 
-def _score_all(models: list[Model], sessions: DataFrame) -> DataFrame:
-    """One row per session and `model` number, from a single scan of the sessions."""
+def _score_all(
+    models: Mapping[int | str, Model], sessions: DataFrame, kept: Sequence[str]
+) -> DataFrame:
+    """One row per session and `model`, from a single scan of the sessions."""
     scores = []
-    for number, model in enumerate(models):
+    for number, (name, model) in enumerate(models.items()):
         column = f"probability_{number}"
         model.setProbabilityCol(column).setRawPredictionCol("").setPredictionCol("")
         sessions = model.transform(sessions)
-        scores.append(F.struct(F.lit(number).alias("model"), score_of(column).alias("score")))
-    return sessions.select("fold", "churn", F.inline(F.array(*scores)))
+        scores.append(F.struct(F.lit(name).alias("model"), score_of(column).alias("score")))
+    return sessions.select(*kept, F.inline(F.array(*scores)))

@@ -76,7 +76,7 @@ def churn_rate_by_segment(sessions: DataFrame) -> DataFrame:
 
 def engagement_before_cancellation(log: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The use of each page by `sessions_left` until a cancellation; -1 is all other sessions."""
-    timelines = user_timelines(rollup_sessions(log, LABEL_COUNTERS, attributes=()))
+    timelines = user_timelines(rollup_sessions(log, LABEL_COUNTERS, attributes=(), listening=False))
     left = F.col("sessions_left")
     stages = materialize_unless_tiny(
         with_sessions_left(timelines).select(

@@ -18,17 +18,22 @@ def clean_events(log: DataFrame) -> DataFrame:
 
 def tidy_events(log: DataFrame) -> DataFrame:
     """The cleaning rules that look at one row at a time, and so also apply to a stream."""
-    return (
-        log.transform(keep_registered)
-        .transform(drop_unused_columns)
-        .transform(fill_missing)
-        .withColumn("user_agent", operating_system(F.col("user_agent")))
-    )
+    return tidy_values(keep_registered(log))
+
+
+def tidy_values(log: DataFrame) -> DataFrame:
+    """Those of the rules that drop no row."""
+    filled = fill_missing(drop_unused_columns(log))
+    return filled.withColumn("user_agent", operating_system(F.col("user_agent")))
+
+
+def is_registered() -> Column:
+    """Whether a row names both a user and their sign-up time. The empty string is a user too."""
+    return F.col("registration").isNotNull() & F.col("user_id").isNotNull()
 
 
 def keep_registered(log: DataFrame) -> DataFrame:
-    """The rows that name both a user and their sign-up time. The empty string is a user too."""
-    return log.where(F.col("registration").isNotNull() & F.col("user_id").isNotNull())
+    return log.where(is_registered())
 
 
 def drop_unused_columns(log: DataFrame) -> DataFrame:

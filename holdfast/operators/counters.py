@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from holdfast.plans.sizing import collect_bounded
 from holdfast.schema import CANCEL_PAGE, CONFIRMATION_PAGE, KNOWN_PAGES, KNOWN_STATUSES
 
-# More distinct values than this are identifiers or junk, not categories to make columns of.
-MAX_DISCOVERED_VALUES = 2_000
+# Spark's own bound on how many values may become columns; raise it as for any pivot.
+PIVOT_LIMIT_SETTING = "spark.sql.pivotMaxValues"
 
 
 def page_column(page: str | None) -> str:
@@ -47,16 +47,16 @@ class Counters:
         return cls({page_column(p): p for p in pages}, {status_column(s): s for s in statuses})
 
     @classmethod
-    def discover(cls, events: DataFrame, limit: int = MAX_DISCOVERED_VALUES) -> "Counters":
-        """One counter for every page and every status that occurs in `events`."""
-        values = events.groupingSets([["page"], ["status"]], "page", "status").agg(
-            (F.grouping("status") == 1).alias("is_page")
-        )
-        found = collect_bounded(values, limit, "distinct pages and statuses")
-        return cls.of(
-            sorted((row.page for row in found if row.is_page), key=page_column),
-            sorted((row.status for row in found if not row.is_page), key=status_column),
-        )
+    def discover(cls, events: DataFrame) -> "Counters":
+        """One counter for every page and every status in `events`, ascending with null first."""
+        limit = int(events.sparkSession.conf.get(PIVOT_LIMIT_SETTING))
+
+        def values_of(column: str) -> list:
+            what = f"values of {column}; raise {PIVOT_LIMIT_SETTING} to give each a column"
+            distinct = events.select(column).distinct().orderBy(column)
+            return [value for (value,) in collect_bounded(distinct, limit, what)]
+
+        return cls.of(values_of("page"), values_of("status"))
 
     @property
     def columns(self) -> list[str]:
@@ -67,6 +67,10 @@ class Counters:
         pages = {name: page for name, page in self.pages.items() if page != CANCEL_PAGE}
         return Counters(pages, self.statuses)
 
+    def with_label(self) -> "Counters":
+        """Count the page from which labels are made, even if it never occurs."""
+        return Counters({**self.pages, CONFIRMATIONS: CONFIRMATION_PAGE}, self.statuses)
+
     def number_pages(self, events: DataFrame) -> DataFrame:
         """Prepare `events` for `counts`: match each page's text once, not once per column."""
         pages = F.lit(list(self.pages.values())).cast("array<string>")

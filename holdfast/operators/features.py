@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.rates import ratio_or_zero
 from holdfast.functions.times import utc_date, whole_second_timestamp
+from holdfast.operators.cleaning import keep_users
 from holdfast.operators.counters import FEATURE_COUNTERS, Counters
-from holdfast.operators.sessions import BY_SESSION, rollup_sessions
-from holdfast.operators.timelines import TIMELINE, user_timelines
+from holdfast.operators.sessions import BY_SESSION, rollup_sessions, rollup_with_feed
+from holdfast.operators.timelines import TIMELINE, user_timelines, with_start
 from holdfast.plans.ordered import RunningSum, Scan, Total
+from holdfast.plans.scratch import materialize
 
 
 def session_features(
@@ -27,9 +29,18 @@ def session_features(
 
 def features_with_feed(log: DataFrame, feed: DataFrame) -> DataFrame:
     """The feature table of both inputs together; a session `is_new` if `log` lacks its id."""
-    known = log.select("session_id").distinct().withColumn("is_new", F.lit(False))
-    features = session_features(log.unionByName(feed.select(log.columns)))
-    return features.join(known, "session_id", "left").fillna({"is_new": True})
+    timelines = user_timelines(rollup_with_feed(log, feed, FEATURE_COUNTERS))
+    return with_features(timelines).selectExpr(*feature_columns(), "is_new")
+
+
+def new_session_features(
+    log: DataFrame, feed: DataFrame, counters: Counters = FEATURE_COUNTERS
+) -> DataFrame:
+    """The new rows of `features_with_feed`, for which only their users' timelines are sorted."""
+    sessions = materialize(rollup_with_feed(log, feed, counters))
+    owners = sessions.where("is_new").select("user_id").distinct()
+    features = with_features(user_timelines(keep_users(sessions, owners)), with_start(sessions))
+    return features.where("is_new").selectExpr(*feature_columns(counters))
 
 
 def feature_columns(counters: Counters = FEATURE_COUNTERS) -> list[str]:
@@ -59,14 +70,18 @@ def feature_columns(counters: Counters = FEATURE_COUNTERS) -> list[str]:
     ]
 
 
-def with_features(timelines: DataFrame, **more_scans: Scan) -> DataFrame:
+def with_features(
+    timelines: DataFrame, everyone: DataFrame | None = None, **more_scans: Scan
+) -> DataFrame:
     """Add every derived column of the feature table to the output of `user_timelines`.
 
+    If that holds only some users, give the sessions of `everyone` for the global mean gap.
     `more_scans` of the timelines are computed in the same pass.
     """
+    fallback = global_avg_interval(timelines if everyone is None else everyone).scalar()
     return (
         with_user_stats(timelines, **more_scans)
-        .transform(impute_intervals, global_avg_interval(timelines).scalar())
+        .transform(impute_intervals, fallback)
         .transform(with_deviations)
         .transform(with_recency)
         .transform(with_dates)

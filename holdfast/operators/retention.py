@@ -1,6 +1,7 @@
 """Turn scores into a retention campaign: whom to make the offer to, and what it is worth."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,26 +9,29 @@ from pyspark.sql import functions as F
 from holdfast.functions.money import Offer
 from holdfast.functions.rates import churn_rates
 from holdfast.operators.evaluation import confusion_cells
+from holdfast.operators.hulls import upper_hulls
 from holdfast.operators.roc import (
     BY_MODEL,
     RECALL_TARGETS,
     curve_points,
+    is_corner,
     is_top_point,
     recall_thresholds,
+    tallies_of_other_folds,
     tally_scores,
     thresholds_on_curve,
 )
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.scratch import materialize_unless_tiny
-from holdfast.plans.sizing import localize
+from holdfast.plans.sizing import can_broadcast, is_tiny
 
 STANDARD_OFFER = Offer()
 
 # Beyond this recall the offers wasted on loyal users usually cost more than the rest bring in.
 RECOMMENDED_TARGET = 60
 
-# Every offer is tried at every threshold, so the list of offers travels with each task.
-MAX_OFFERS = 10_000
+# A list of offers that is too large to broadcast is joined in blocks of about so many.
+OFFERS_PER_BLOCK = 1_000
 
 
 def with_churn_metrics(counts: DataFrame) -> DataFrame:
@@ -83,14 +87,7 @@ def held_out_thresholds(
     """Choose thresholds on all other folds, and count how they do on each `fold` in turn."""
     by_fold = [*keys, "fold"]
     tallies = materialize_unless_tiny(tally_scores(outcomes, by_fold))
-    other_folds = (
-        join_lookup(
-            tallies.withColumnRenamed("fold", "own_fold"), tallies.select(by_fold).distinct(), keys
-        )
-        .where(F.col("fold") != F.col("own_fold"))
-        .groupBy(*by_fold, "score")
-        .agg(F.sum("churned").alias("churned"), F.sum("retained").alias("retained"))
-    )
+    other_folds = tallies_of_other_folds(tallies, tallies, keys)
     choice = [*by_fold, "target_pct", "threshold"]
     thresholds = thresholds_on_curve(curve_points(other_folds, by_fold), by_fold, targets)
     flagged = F.col("score") >= F.col("threshold")
@@ -120,18 +117,22 @@ def best_thresholds(
     anything the threshold is null and nobody gets the offer.
     """
     offer = Offer.from_columns()
-    trials = with_each_offer(curve_points(tally_scores(outcomes, keys), keys), offers)
-    # Lowering the threshold past loyal users alone only costs. The top point keeps the group.
-    promising = trials.where((F.col("churned") > 0) | (offer.retention_cost < 0) | is_top_point())
-    merit = F.struct(offer.short_term_benefit().alias("benefit"), "score", "tp", "fp")
-    best = promising.groupBy(*keys, *offers.columns).agg(F.max(merit).alias("best"))
-    pays = F.col("best.benefit") > 0
-    chosen = best.withColumns(
-        {
-            "threshold": F.when(pays, F.col("best.score")),
-            "tp": F.when(pays, F.col("best.tp")).otherwise(0),
-            "fp": F.when(pays, F.col("best.fp")).otherwise(0),
-        }
+    points = curve_points(tally_scores(outcomes, keys), keys)
+    if offers.where(offer.retention_cost < 0).isEmpty():
+        # If every offer costs something, only corners of the curve's convex hull can be best, and a
+        # curve of any length has few of them. The top point keeps a group without churn.
+        points = points.where(is_corner() | is_top_point())
+        if not is_tiny(outcomes):
+            points = upper_hulls(points, keys, ["score"]).select(*keys, F.inline("hull"))
+    # One number that orders by benefit and then by fewer offers, which a hash aggregate can hold.
+    merit = offer.short_term_benefit().cast("decimal(19, 0)") * Decimal(10**16) - offer.offers()
+    choice = {"threshold": "score", "tp": "tp", "fp": "fp"}
+    chosen = (
+        with_each_offer(points.select(*keys, *choice.values()), offers)
+        .withColumn("merit", F.when(offer.short_term_benefit() > 0, merit))
+        .groupBy(*keys, *offers.columns)
+        .agg(*(F.max_by(source, "merit").alias(name) for name, source in choice.items()))
+        .fillna(0, subset=["tp", "fp"])
     )
     return with_benefits(chosen, offer).select(
         *keys, "offer_id", "threshold", "tp", "fp", "short_term_benefit", "ltv_benefit"
@@ -139,19 +140,27 @@ def best_thresholds(
 
 
 def with_each_offer(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    """Repeat each row once for every offer on a short list, adding the offer's columns."""
-    terms = localize(offers, MAX_OFFERS, "offers")
-    all_terms = terms.agg(F.collect_list(F.struct(*offers.columns))).scalar()
-    return rows.withColumn("terms", all_terms).select(*rows.columns, F.inline("terms"))
+    """The product of `rows` and `offers`: each row once per offer, with the offer's columns.
 
+    Offers that measure small are one block, which is broadcast. Otherwise each row is sent to every
+    block of offers, so that the product is spread over many tasks.
+    """
+    blocks = 1 if can_broadcast(offers) else 1 + offers.count() // OFFERS_PER_BLOCK
+    dealt = offers.withColumn("block", F.pmod(F.hash(*offers.columns), blocks))
+    copies = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return join_lookup(copies, dealt, ["block"]).drop("block")
 
-def offer_list(
+
+def offer_decisions(
     scored: DataFrame,
     thresholds: DataFrame,
     keys: Sequence[str] = BY_MODEL,
     target: int = RECOMMENDED_TARGET,
 ) -> DataFrame:
-    """The users whose latest scored session reaches the threshold for `target`."""
+    """Each user's latest scored session; they are `offered` if it reaches the target's threshold.
+
+    A group without a threshold makes no offers.
+    """
     latest = (
         scored.where(F.col("score").isNotNull())
         .groupBy(*keys, "user_id")
@@ -159,7 +168,7 @@ def offer_list(
     )
     chosen = thresholds.where(F.col("target_pct") == target).select(*keys, "threshold")
     return (
-        join_lookup(latest, chosen, keys, sample_from=scored)
-        .select(*keys, "user_id", "latest.session_id", "latest.score", "threshold")
-        .where(F.col("score") >= F.col("threshold"))
+        join_lookup(latest, chosen, keys, "left", sample_from=scored)
+        .select(*keys, "user_id", "latest.*", "threshold")
+        .withColumn("offered", F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False)))
     )

@@ -12,8 +12,9 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.scores import churn_score
-from holdfast.plans.ordered import Following, GroupOrder, RunningSum, Total
+from holdfast.functions.scores import churn_score, usable
+from holdfast.plans.joins import join_lookup
+from holdfast.plans.ordered import Following, GroupOrder, RunningSum, Scan, Total
 from holdfast.plans.scratch import materialize_unless_tiny
 
 BY_MODEL = ("model_name",)
@@ -23,7 +24,12 @@ RECALL_TARGETS = (60, 70, 80, 90, 100)
 
 
 def with_score(scored: DataFrame) -> DataFrame:
-    """Unpack the `probability` array or MLlib vector into a `score`, null where it is unusable."""
+    """Unpack the `probability` array or MLlib vector into a `score`, null where it is unusable.
+
+    A table without that column must have a `score` already, as those of this library's models do.
+    """
+    if "probability" not in scored.columns:
+        return scored.withColumn("score", usable(F.col("score")))
     probability = F.col("probability")
     if isinstance(scored.schema["probability"].dataType, VectorUDT):
         probability = vector_to_array(probability)
@@ -43,8 +49,22 @@ def tally_scores(outcomes: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFra
     )
 
 
-def curve_points(tallies: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
-    """Add to each row of `tally_scores` its place on the curve.
+def tallies_of_other_folds(tallies: DataFrame, folds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group and `fold` in `folds`, the sum of its other folds' rows of `tally_scores`."""
+    by_fold = [*keys, "fold"]
+    own = tallies.withColumnRenamed("fold", "own_fold")
+    return (
+        join_lookup(own, folds.select(by_fold).distinct(), keys)
+        .where(F.col("fold") != F.col("own_fold"))
+        .groupBy(*by_fold, "score")
+        .agg(F.sum("churned").alias("churned"), F.sum("retained").alias("retained"))
+    )
+
+
+def curve_points(
+    tallies: DataFrame, keys: Sequence[str] = BY_MODEL, **more_scans: Scan
+) -> DataFrame:
+    """Add to each row of `tally_scores` its place on the curve, and `more_scans` along it.
 
     `tp` and `fp` count the rows scoring at least as much, out of the group's `positives` and
     `negatives`. A point is a `candidate` threshold unless the curve runs through it in two equal
@@ -60,6 +80,7 @@ def curve_points(tallies: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFram
         negatives=Total("retained"),
         next_churned=Following("churned"),
         next_retained=Following("retained"),
+        **more_scans,
     )
     same_step_follows = F.expr("churned <=> next_churned AND retained <=> next_retained")
     return points.withColumn("candidate", is_top_point() | ~same_step_follows)
@@ -70,6 +91,14 @@ def is_top_point() -> Column:
     return F.expr("tp = churned AND fp = retained")
 
 
+def is_corner() -> Column:
+    """Whether the curve rises to a row of `curve_points`, and does not go straight up from it.
+
+    Other points catch no more churn than the one before, or fewer than the next at equal cost.
+    """
+    return F.expr("churned > 0 AND NOT next_retained <=> 0")
+
+
 def area_under_curve() -> Column:
     """Aggregate over `curve_points`: the AUC, with ties counting half; null if a class is absent.
 

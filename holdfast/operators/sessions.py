@@ -7,16 +7,20 @@ different times merge just as well, which is what the incremental jobs rely on.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.cleaning import keep_users, paid_users, tidy_events
+from holdfast.operators.cleaning import is_registered, keep_users, tidy_events, tidy_values
 from holdfast.operators.counters import NO_COUNTERS, Counters
 from holdfast.plans.scratch import materialize
+from holdfast.schema import PAID_LEVEL
 
 # What a session takes from its first action besides the user, in the order that breaks ties.
 ATTRIBUTES = ("registration", "level", "gender", "user_agent")
 
+# What a session adds up besides its counters.
+LISTENING = ("length", "number_of_songs")
+
 BY_SESSION = ("session_id",)
 BY_USER_AND_SESSION = ("user_id", "session_id")
 
@@ -41,44 +45,63 @@ def rollup_sessions(
     counters: Counters = NO_COUNTERS,
     attributes: Sequence[str] = ATTRIBUTES,
     keys: Sequence[str] = BY_SESSION,
+    listening: bool = True,
 ) -> DataFrame:
-    """One row per session of the cleaned log, taking the raw log as input.
+    """One row per session of the cleaned log, from a single scan of the raw log.
 
     A session begins at `ts` and has the user and `attributes` of its first action, the highest
-    `item_in_session`, the total `length` and `number_of_songs`, and the columns of `counters`.
+    `item_in_session`, the columns of `counters`, and the `LISTENING` totals if they are wanted.
     By default users who share a session id share a session; see `BY_USER_AND_SESSION`.
     """
-    parts = session_parts(session_events(log), counters, attributes)
-    return merge_parts(keep_users(parts, paid_users(log), sample_from=log), keys)
+    parts = session_parts(tidy_events(log), counters, attributes, [has_paid()])
+    return paying_sessions(materialize(parts if listening else parts.drop(*LISTENING)), keys)
+
+
+def rollup_with_feed(log: DataFrame, feed: DataFrame, counters: Counters) -> DataFrame:
+    """The sessions of both inputs together, from one scan; one `is_new` if `log` lacks its id.
+
+    Even a row that cleaning drops makes its id known, so such rows are carried along without user.
+    """
+    both = log.withColumn("in_log", F.lit(True)).unionByName(
+        feed.select(log.columns).withColumn("in_log", F.lit(False))
+    )
+    events = tidy_values(both.withColumn("user_id", F.when(is_registered(), F.col("user_id"))))
+    flags = has_paid(), F.bool_or("in_log").alias("in_log")
+    parts = materialize(session_parts(events, counters, flags=flags))
+    novelty = parts.groupBy("session_id").agg((~F.bool_or("in_log")).alias("is_new"))
+    return paying_sessions(parts.drop("in_log")).join(novelty, "session_id")
 
 
-def rollup_in_one_scan(log: DataFrame, counters: Counters = NO_COUNTERS) -> DataFrame:
-    """`rollup_sessions` for a log that is costly to read twice, such as one parsed from text."""
-    return paying_sessions(materialize(session_parts(tidy_events(log), counters)))
+def has_paid() -> Column:
+    """Aggregate over tidied actions: `paid`, whether any was made on the paid tier."""
+    return F.bool_or(F.col("level") == PAID_LEVEL).alias("paid")
 
 
-def paying_sessions(parts: DataFrame) -> DataFrame:
-    """The sessions of paying users, from the `session_parts` of all tidied actions.
+def paying_sessions(parts: DataFrame, keys: Sequence[str] = BY_SESSION) -> DataFrame:
+    """The sessions of paying users, from the `session_parts` of all tidied actions with `has_paid`.
 
     A part without a session or a time belongs to no session, but can still show that a user paid.
     """
-    return merge_parts(keep_users(_in_sessions(parts), paid_users(parts)))
+    return merge_parts(_of_payers(parts.where(_is_placed()), parts), keys)
 
 
 def session_events(log: DataFrame) -> DataFrame:
     """The tidied actions that can be placed in a session, whether or not their user pays."""
-    return _in_sessions(tidy_events(log))
+    return tidy_events(log).where(_is_placed())
 
 
 def session_parts(
-    events: DataFrame, counters: Counters = NO_COUNTERS, attributes: Sequence[str] = ATTRIBUTES
+    events: DataFrame,
+    counters: Counters = NO_COUNTERS,
+    attributes: Sequence[str] = ATTRIBUTES,
+    flags: Sequence[Column] = (),
 ) -> DataFrame:
     """Partial sessions: the totals of the actions that agree in session, user and `attributes`.
 
     `ts` and `first_item` place the part's first action. Taking the minimum of that pair as a
     struct would make Spark sort the whole log, so its low bits are packed into one long, which a
     hash aggregate can hold. The high bits, nearly always equal, join the grouping key, and the
-    result stays exact for any values.
+    result stays exact for any values. `flags` are further aggregates to take of each part.
     """
     high_bits = [
         F.expr(f"shiftright(ts, {_TS_BITS}) AS ts_high"),
@@ -96,6 +119,7 @@ def session_parts(
             F.sum("length").alias("length"),
             F.count("song").alias("number_of_songs"),
             *counters.counts(),
+            *flags,
         )
         .selectExpr(
             f"shiftleft(ts_high, {_TS_BITS}) | shiftright(first_low, {_ITEM_BITS}) AS ts",
@@ -123,14 +147,20 @@ def merge_parts(parts: DataFrame, keys: Sequence[str] = BY_SESSION) -> DataFrame
 
 def activity_counts(log: DataFrame, counters: Counters) -> DataFrame:
     """Only the count columns of every session."""
-    return rollup_sessions(log, counters, attributes=()).select("session_id", *counters.columns)
+    sessions = rollup_sessions(log, counters, attributes=(), listening=False)
+    return sessions.select("session_id", *counters.columns)
 
 
 def discover_counters(log: DataFrame) -> Counters:
     """Counters for all the pages and statuses that occur in the sessions of paying users."""
-    seen = session_events(log).select("user_id", "page", "status").distinct()
-    return Counters.discover(keep_users(seen, paid_users(log), sample_from=log))
+    uses = tidy_events(log).groupBy("user_id", "page", "status", _is_placed().alias("placed"))
+    seen = materialize(uses.agg(has_paid()))
+    return Counters.discover(_of_payers(seen.where("placed"), seen))
+
+
+def _is_placed() -> Column:
+    return F.col("session_id").isNotNull() & F.col("ts").isNotNull()
 
 
-def _in_sessions(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("session_id").isNotNull() & F.col("ts").isNotNull())
+def _of_payers(rows: DataFrame, evidence: DataFrame) -> DataFrame:
+    return keep_users(rows.drop("paid"), evidence.where("paid").select("user_id").distinct())

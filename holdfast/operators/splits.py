@@ -60,6 +60,11 @@ def with_sides(sessions: DataFrame, split: DataFrame) -> DataFrame:
     return join_lookup(sessions, split.select("user_id", "side", "fold"), ["user_id"])
 
 
+def held_out(scored: DataFrame) -> DataFrame:
+    """The rows that their model was not fitted on: the test side, or all if there are no sides."""
+    return scored.where(F.col("side") == TEST) if "side" in scored.columns else scored
+
+
 def with_validation_rounds(sessions: DataFrame, folds: int = DEFAULT_SPLIT.folds) -> DataFrame:
     """Repeat each session of `with_sides` for every `cv_round`, saying what it is `used_for`."""
     used_for = (

@@ -15,6 +15,11 @@ def user_timelines(sessions: DataFrame) -> DataFrame:
     return line_up(materialize(sessions))
 
 
+def with_start(sessions: DataFrame) -> DataFrame:
+    """Add `start`, the epoch second in which a session begins."""
+    return sessions.withColumn("start", epoch_seconds(F.col("ts")))
+
+
 def line_up(sessions: DataFrame) -> DataFrame:
     """Put sessions that are cheap to read again in order by user, ready for `TIMELINE.scan`.
 
@@ -22,7 +27,7 @@ def line_up(sessions: DataFrame) -> DataFrame:
     start of the previous session or 0 for the first. A user with very many sessions is cut into
     ranges and never lands in a single task.
     """
-    started = sessions.withColumn("start", epoch_seconds(F.col("ts")))
+    started = with_start(sessions)
     lined_up = TIMELINE.scan(
         TIMELINE.split(started), position=RunningSum(F.lit(1)), previous_start=Previous("start")
     )

@@ -15,8 +15,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def concurrent_jobs(spark: SparkSession) -> int:
+    """How many jobs are submitted side by side unless the caller asks for fewer."""
+    return int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
+
+
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int | None = None,
 ) -> list[Result]:
     """Apply `work` to every item in its own thread and return the results in order.
 
@@ -24,8 +32,7 @@ def map_concurrently(
     chains at once keeps the executors busy. The threads inherit the caller's job group and tags,
     so cancelling the caller's jobs cancels theirs too.
     """
-    threads = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
-    pool = ThreadPoolExecutor(threads)
+    pool = ThreadPoolExecutor(at_once or concurrent_jobs(spark))
     try:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)

@@ -8,7 +8,8 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache, partial
+from functools import cache, partial, wraps
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,9 @@ from holdfast.plans.sizing import is_tiny
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -64,6 +68,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             file_system.delete(path, True)
 
 
+def frees_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Run a job in a `scratch_scope`. It must return only what it has stored or collected."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        with scratch_scope(SparkSession.active()):
+            return job(*args, **kwargs)
+
+    return run
+
+
 def _materialize(scope: list[str] | None, frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")

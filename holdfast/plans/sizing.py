@@ -39,6 +39,12 @@ def is_tiny(frame: DataFrame) -> bool:
     return input_bytes(frame) <= task_rows(frame.sparkSession) * _STORED_BYTES_PER_ROW
 
 
+def storage_bytes(spark: SparkSession) -> int:
+    """How much the executors that are running now can cache in memory."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all rows of a frame that ought to be short, and fail rather than cut it off."""
     rows = frame.limit(limit + 1).collect()

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.rates import CONFUSION
 from holdfast.jobs import scoring
 from holdfast.jobs.campaign import run_campaign_study
-from holdfast.jobs.model_selection import SCORE_COLUMNS, select_model, train_final_model
+from holdfast.jobs.model_selection import (
+    SCORE_COLUMNS,
+    select_model,
+    train_final_model,
+    write_held_out_scores,
+)
+from holdfast.jobs.refresh import refresh_model
 from holdfast.models import classifiers, diagnostics, selection, validation
 from holdfast.models.backtest import backtest
 from holdfast.models.examples import build_examples
@@ -87,6 +93,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.feature_importance(spark, model)
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that raise each session's score most in that final model."""
+    examples = _examples(spark, data_dir)
+    model = examples.train.fit(selection.tune(examples).best.classifier())
+    return diagnostics.score_reasons(model, examples.frame)
+
+
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which coefficients survive as the penalty grows, fitted on all sessions."""
     examples = build_examples(activity_log(spark, data_dir), split=None)
@@ -113,7 +126,8 @@ def score_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the feed's new sessions from a model trained on the log, saved and loaded."""
     log, path = activity_log(spark, data_dir), scratch_path(spark, "model")
     scoring.train_model(log, path, classifiers.logistic_regression())
-    return scoring.score_new_sessions(log, activity_feed(spark, data_dir), path)
+    scores = scoring.write_new_scores(log, activity_feed(spark, data_dir), path, path)
+    return scores.select("session_id", "user_id", "score", "prediction")
 
 
 def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +136,32 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return final.tables["summary"]
 
 
+def held_out_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, report on and return four models' scores for users that they were not fitted on."""
+    return write_held_out_scores(_examples(spark, data_dir), scratch_path(spark, "held-out"))
+
+
+def new_session_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user with a new session: its score, and whether that earns them the offer."""
+    log, feed = activity_log(spark, data_dir), activity_feed(spark, data_dir)
+    return scoring.offer_to_new_sessions(log, feed, scratch_path(spark, "new-offers")).select(
+        "user_id", "session_id", "activity_date", "score", "threshold", "offered"
+    )
+
+
+def discovered_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session's vector and score when all pages and statuses of log and feed are features."""
+    log, feed = activity_log(spark, data_dir), activity_feed(spark, data_dir)
+    actions = log.unionByName(feed.select(log.columns))
+    return scoring.train_discovered_model(actions, scratch_path(spark, "discovered-model"))
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model of the log against one retrained with the feed, and which of them serves."""
+    log, feed = activity_log(spark, data_dir), activity_feed(spark, data_dir)
+    return refresh_model(log, feed, scratch_path(spark, "refresh"))
+
+
 def churn_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, from the raw activity files to the offer's value at five recall targets."""
     files = restore_files(activity_lines(spark, data_dir).select("line_text"))

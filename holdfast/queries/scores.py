@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.money import Offer
 from holdfast.functions.scores import predict
 from holdfast.jobs.retention import write_offer_list, write_predictions, write_retention_report
-from holdfast.operators import evaluation, retention, roc, sketches
+from holdfast.operators import calibration, evaluation, retention, roc, sketches, uncertainty
 from holdfast.plans.scratch import scratch_path
 from holdfast.sources.tables import offer_terms, scored_sessions
 
@@ -20,6 +20,14 @@ def positive_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's score as the churn rate that its model's other folds show for such scores."""
+    scored = roc.with_score(scored_sessions(spark, data_dir))
+    return calibration.with_calibrated(
+        scored.select("session_id", "model_name", "fold", "churn", "score")
+    )
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted churn for each model."""
     return evaluation.confusion_matrix(evaluation.confusion_counts(_outcomes(spark, data_dir)))
@@ -88,6 +96,11 @@ def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def campaign_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's AUC and benefit, with how much they depend on which users were tested."""
+    return uncertainty.campaign_errors(_outcomes(spark, data_dir))
+
+
 def offer_value_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short-term and lifetime benefit of every offer on the list, at each recall target."""
     thresholds = roc.recall_thresholds(_outcomes(spark, data_dir))
@@ -116,7 +129,8 @@ def user_level_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_offer_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the users who should get the offer."""
-    return write_offer_list(scored_sessions(spark, data_dir), scratch_path(spark, "offers"))
+    stored = write_offer_list(scored_sessions(spark, data_dir), scratch_path(spark, "offers"))
+    return stored["offer_list"]
 
 
 def retention_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from holdfast.jobs.deliveries import update_sessions
 from holdfast.jobs.preparation import write_labelled_sessions
-from holdfast.operators import churn_insights, features, labels, sessions, splits
+from holdfast.operators import (
+    churn_insights,
+    features,
+    labels,
+    navigation,
+    sessions,
+    splits,
+    survival,
+)
 from holdfast.operators.counters import (
     CONFIRMATIONS,
     FEATURE_COUNTERS,
@@ -48,12 +56,12 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_session_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paying user's number of sessions, mean listening time and mean songs."""
-    return features.user_session_stats(_bare_sessions(spark, data_dir))
+    return features.user_session_stats(_listening(spark, data_dir))
 
 
 def session_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each session's listening time and songs compare with its user's means."""
-    timelines = user_timelines(_bare_sessions(spark, data_dir))
+    timelines = user_timelines(_listening(spark, data_dir))
     return features.with_deviations(features.with_user_stats(timelines)).select(
         *_IDS,
         "length",
@@ -66,7 +74,8 @@ def session_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_tenure_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's dates, its user's tenure, and the minutes since their previous session."""
-    rollup = rollup_sessions(activity_log(spark, data_dir), attributes=["registration"])
+    log = activity_log(spark, data_dir)
+    rollup = rollup_sessions(log, attributes=["registration"], listening=False)
     timelines = user_timelines(rollup.select(*_IDS, "ts", "registration"))
     return features.with_recency(features.with_dates(timelines)).select(
         *_IDS, "registration_date", "activity_date", "tenure", "activity_recency"
@@ -88,7 +97,7 @@ def impute_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's user statistics from that session and earlier ones only."""
-    return features.point_in_time_features(user_timelines(_bare_sessions(spark, data_dir)))
+    return features.point_in_time_features(user_timelines(_listening(spark, data_dir)))
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +166,18 @@ def engagement_before_cancellation(spark: SparkSession, data_dir: str) -> DataFr
     return churn_insights.engagement_before_cancellation(activity_log(spark, data_dir))
 
 
+def subscriber_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of paying users who have not cancelled, by days since they registered."""
+    log = activity_log(spark, data_dir)
+    rollup = rollup_sessions(log, LABEL_COUNTERS, ["registration"], listening=False)
+    return survival.survival_curve(survival.user_spells(rollup))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each move from page to page: how often it is made, redirected and followed by churn."""
+    return navigation.page_transitions(activity_log(spark, data_dir))
+
+
 def stratified_user_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's side in an 80/20 split that is balanced on churn."""
     return stratified_user_folds(spark, data_dir).drop("fold")
@@ -193,8 +214,12 @@ def baseline_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def _bare_sessions(
     spark: SparkSession, data_dir: str, counters: Counters = NO_COUNTERS
 ) -> DataFrame:
-    """Sessions without the attributes of their first action, which are the costly part to read."""
-    return rollup_sessions(activity_log(spark, data_dir), counters, attributes=())
+    """Sessions with nothing but their user, start and counters, which are cheap to read."""
+    return rollup_sessions(activity_log(spark, data_dir), counters, attributes=(), listening=False)
+
+
+def _listening(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollup_sessions(activity_log(spark, data_dir), attributes=())
 
 
 def _cancellation_timelines(spark: SparkSession, data_dir: str) -> DataFrame:

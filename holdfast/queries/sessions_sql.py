@@ -231,3 +231,41 @@ SELECT count(*) AS test_sessions, count(*) FILTER (churn = 1) AS churn_sessions,
        2 * avg(1 - churn) * avg(1 - churn) / (1 + avg(1 - churn)) AS weighted_f1
 FROM ({SESSION_SIDES}) WHERE side = 'test'
 """
+
+SURVIVAL_CURVE = f"""
+WITH sessions AS MATERIALIZED ({_SESSIONS}), spells AS (
+    SELECT first - registered AS entry_day, cancellation IS NOT NULL AS cancels,
+           coalesce(cancellation, (SELECT max(activity_date)::DATE FROM sessions)) - registered
+               AS exit_day
+    FROM (
+        SELECT arg_min(registration_date, position)::DATE AS registered,
+               min(activity_date)::DATE AS first,
+               (min(activity_date) FILTER (confirmations > 0))::DATE AS cancellation
+        FROM sessions GROUP BY user_id
+    ) WHERE entry_day >= 0
+), days AS (
+    SELECT exit_day::INTEGER AS tenure_day, count(*) FILTER (cancels) AS cancelled,
+           count(*) FILTER (NOT cancels) AS censored
+    FROM spells GROUP BY exit_day
+)
+SELECT tenure_day, count(*) AS at_risk, cancelled, censored,
+       product(1 - cancelled / count(*)) OVER (ORDER BY tenure_day) AS survival
+FROM days JOIN spells ON tenure_day BETWEEN entry_day AND exit_day
+GROUP BY tenure_day, cancelled, censored
+"""
+
+PAGE_TRANSITIONS = f"""
+SELECT from_page, to_page, count(*) AS moves, count(*) FILTER (from_status = 307) AS redirects,
+       count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) FILTER (churn = 1) AS churn_sessions,
+       churn_sessions / sessions AS churn_rate
+FROM (
+    SELECT session_id, lag(to_page) OVER visit AS from_page, to_page,
+           lag(status) OVER visit AS from_status
+    FROM (SELECT *, coalesce(page, 'Missing') AS to_page FROM ({_EVENTS}))
+    WINDOW visit AS (PARTITION BY session_id
+                     ORDER BY ts, item_in_session NULLS FIRST, to_page, status NULLS FIRST)
+) JOIN ({LABELS_AHEAD}) USING (session_id)
+WHERE from_page IS NOT NULL
+GROUP BY from_page, to_page
+"""

@@ -29,24 +29,30 @@ from holdfast.sources.tables import activity_feed, activity_log
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genders, tiers and operating systems, each numbered by how many sessions have them."""
-    return index_categories(rollup_sessions(activity_log(spark, data_dir)))
+    return index_categories(rollup_sessions(activity_log(spark, data_dir), listening=False))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's gender, tier and operating system as indicator arrays."""
-    rollup = rollup_sessions(activity_log(spark, data_dir))
+    rollup = rollup_sessions(activity_log(spark, data_dir), listening=False)
     sessions = materialize(rollup.select("session_id", *CATEGORICAL_FEATURES))
     layout = FeatureLayout.learn(sessions)
     vectors = [layout.one_hot(name).alias(f"{name}_vec") for name in CATEGORICAL_FEATURES]
-    return sessions.select("session_id", *vectors)
+    return layout.with_indexes(sessions).select("session_id", *vectors)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's unscaled model input. The column's `slots` metadata names its slots."""
+    """Each session's unscaled model input, whose slots `feature_slots` names."""
     examples = build_examples(activity_log(spark, data_dir), split=None)
     return examples.vectors().select("session_id", "features")
 
 
+def feature_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position and name of every slot of the model input."""
+    rollup = rollup_sessions(activity_log(spark, data_dir), listening=False)
+    return FeatureLayout.learn(rollup).slot_table(spark).select("slot", "feature")
+
+
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's model input, standardized by the training sessions alone."""
     examples = TrainingSet.of(build_examples(activity_log(spark, data_dir)))

@@ -29,6 +29,16 @@ FROM (
 GROUP BY column_name, category
 """
 
+FEATURE_SLOTS = f"""
+SELECT (row_number() OVER (ORDER BY part, place) - 1)::INTEGER AS slot, feature
+FROM (
+    SELECT '' AS part, generate_subscripts(names, 1) AS place, unnest(names) AS feature
+    FROM (SELECT {list(NUMERIC_FEATURES)} AS names)
+    UNION ALL
+    SELECT column_name, category_index, column_name || '=' || category FROM ({CATEGORY_INDEX})
+)
+"""
+
 
 def _one_hot(column: str) -> str:
     return f"""list_transform(

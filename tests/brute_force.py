@@ -8,6 +8,23 @@ def auc(labels: np.ndarray, scores: np.ndarray) -> float:
     return float(np.mean((margins > 0) + 0.5 * (margins == 0)))
 
 
+def weighted_auc(labels: np.ndarray, scores: np.ndarray, weights: np.ndarray) -> float:
+    _, ranks = np.unique(scores, return_inverse=True)
+    retained, churned = (np.bincount(ranks, weights * (labels == label)) for label in (0, 1))
+    return churned @ (np.cumsum(retained) - retained / 2) / churned.sum() / retained.sum()
+
+
+def isotonic(labels: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct scores and their fitted values, by pooling adjacent violators."""
+    distinct, ranks = np.unique(scores, return_inverse=True)
+    pools = []
+    for churned, rows in zip(np.bincount(ranks, labels), np.bincount(ranks)):
+        pools.append(np.array([churned, rows, 1]))
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
+            pools.append(pools.pop() + pools.pop())
+    return distinct, np.concatenate([[churned / rows] * int(n) for churned, rows, n in pools])
+
+
 def log_loss(labels: np.ndarray, scores: np.ndarray) -> float:
     return float(-np.mean(np.log(np.where(labels == 1, scores, 1 - scores))))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.plans.sizing import local_frame
 from holdfast.schema import CONFIRMATION_PAGE, FEATURE_PAGES, KNOWN_PAGES, LOG_COLUMNS, LOG_SCHEMA
 from holdfast.sources.json_lines import json_name
-from holdfast.sources.tables import FEED_SCHEMA
+from holdfast.sources.tables import FEED_SCHEMA, LINES_SCHEMA
 
 TABLES = ("activity_log", "activity_feed", "activity_lines", "scored_sessions", "offer_terms")
 
@@ -163,6 +163,24 @@ def write_messy_tables(source: Path, target: Path) -> None:
         pq.write_table(pa.concat_tables([table, extra]), target / f"{name}.parquet")
 
 
+def write_planted_tables(spark: SparkSession, target: Path) -> None:
+    """The feed brings known users, and strangers with a gender and a page that the log lacks."""
+    log = planted_actions(range(200), seed=1) + messy_actions(60, seed=2, sessions=20)
+    strangers = [
+        row | {"gender": "X", "page": row["page"].replace("About", "Share Song")}
+        for row in planted_actions(range(200, 230), seed=3)
+    ]
+    returning = [
+        row | {"session_id": row["session_id"] + 10_000, "ts": row["ts"] + 30 * DAY}
+        for row in planted_actions(range(60), seed=5)
+    ]
+    feed = feed_of(spark, strangers + returning, messy_actions(20, seed=4, sessions=30))
+    lines = [(n, "log.json", json_line(row).replace("NaN", "0")) for n, row in enumerate(log)]
+    log_of(spark, log).write.parquet(f"{target}/activity_log.parquet")
+    feed.write.parquet(f"{target}/activity_feed.parquet")
+    local_frame(spark, lines, LINES_SCHEMA).write.parquet(f"{target}/activity_lines.parquet")
+
+
 def write_empty_tables(source: Path, target: Path) -> None:
     for name in TABLES:
         schema = pq.read_schema(source / f"{name}.parquet")

@@ -53,6 +53,14 @@ def empty_dir(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(spark, tmp_path_factory) -> str:
+    """A log, its lines and a feed, with a planted sign of churn and some awkward rows."""
+    folder = tmp_path_factory.mktemp("planted")
+    builders.write_planted_tables(spark, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: nothing broadcast, and groups split."""

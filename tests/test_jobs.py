@@ -10,7 +10,8 @@ from holdfast.models.classifiers import logistic_grid
 from holdfast.models.encoding import LIVE_LAYOUT
 from holdfast.models.training import SessionModel
 from holdfast.operators.labels import labelled_sessions
-from holdfast.queries import log_sql, sessions_sql, streams
+from holdfast.operators.splits import SplitRule
+from holdfast.queries import log_sql, sessions_sql, streams, vectors_sql
 from holdfast.sources.json_lines import read_activity
 from holdfast.sources.tables import activity_lines, scored_sessions
 from holdfast.stores.table import read_table
@@ -47,6 +48,14 @@ def test_the_campaign_study_is_consistent_from_files_to_money(spark, data_root,
         assert (row["tp"], row["fp"]) == (offered.sum(), len(offered) - offered.sum())
         assert 100 * row["tp"] >= row["target_pct"] * labels.sum()
 
+    cells = np.bincount((2 * labels + (scores > 0.5)).astype(int), minlength=4).reshape(2, 2)
+    precision = cells.diagonal() / np.maximum(cells.sum(axis=0), 1) @ cells.sum(axis=1)
+    for name in ("test", "cutoff"):
+        confusion = table(stored(f"{name}_confusion"), "churn", "predicted_0", "predicted_1")
+        assert confusion == [(0, *cells[0]), (1, *cells[1])]
+        (rates,) = table(stored(f"{name}_metrics"), "weighted_precision", "weighted_recall")
+        assert rates == pytest.approx((precision / len(labels), cells.trace() / len(labels)))
+
     model = SessionModel.load(spark, f"{output}/model")
     rescored = model.score(labelled_sessions(read_activity(spark, files)))
     columns = ("session_id", "score")
@@ -54,6 +63,15 @@ def test_the_campaign_study_is_consistent_from_files_to_money(spark, data_root,
     assert table(stored("feature_importance"), "feature") == sorted(zip(model.layout.names))
 
 
+@pytest.mark.parametrize("train_fraction", [0.5, 1.0], ids=["none to learn", "none to catch"])
+def test_nothing_is_priced_if_a_side_lacks_churn(spark, tmp_path, monkeypatch, train_fraction):
+    monkeypatch.setattr("holdfast.jobs.model_selection.standard_classifiers", dict)
+    actions = [cancellation("leaver", 0), *(action(f"u{n}", n, n) for n in range(1, 9))]
+    (files := tmp_path / "day.json").write_text("\n".join(map(json_line, actions)))
+    choices = {"grid": logistic_grid([0], [0], [1]), "split": SplitRule(train_fraction, folds=2)}
+    assert run_campaign_study(spark, str(files), f"{tmp_path}/out", **choices).collect() == []
+
+
 def test_live_scores_match_a_brute_force_fit_on_the_log(spark, data_root):
     folder = str(data_root / "sf0.01")
     everyone_pays = "SELECT * REPLACE ('paid' AS level) FROM activity_feed"
@@ -91,7 +109,10 @@ def test_examples_are_stored_with_the_names_of_their_slots(spark, messy_dir, tmp
     cli.main(["examples", "--log", log, "--folds", "2", "--output", output])
     examples = read_table(spark, f"{output}/examples")
     names = [name for _, name in table(read_table(spark, f"{output}/slots"), "slot", "feature")]
-    assert names == examples.schema["features"].metadata["slots"]
+    assert_same_rows(
+        [{"slot": slot, "feature": name} for slot, name in enumerate(names)],
+        run_sql(messy_dir, vectors_sql.FEATURE_SLOTS),
+    )
     assert table(examples.select("fold").distinct(), "fold") == [(None,), (0,), (1,)]
 
     vectors = dict(table(examples, "session_id", "features"))

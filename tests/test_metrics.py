@@ -6,7 +6,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.functions import array_to_vector
 
 from holdfast.functions.money import Offer
-from holdfast.operators import evaluation, retention, roc, sketches
+from holdfast.operators import evaluation, retention, roc, sketches, uncertainty
+from holdfast.operators.calibration import isotonic_steps
 from holdfast.plans.sizing import local_frame
 from holdfast.queries import log, log_sql, scores, scores_sql, sessions_sql, vectors
 from tests import brute_force
@@ -145,3 +146,51 @@ def test_estimated_cardinalities_are_close(spark, messy_dir, empty_dir, data_roo
         assert table(estimates, *estimates.columns) == [
             (*counted, pytest.approx(distinct, rel=0.04)) for *counted, distinct in exact
         ]
+
+
+def test_calibration_pools_adjacent_violators_of_other_folds(spark, messy_dir, either_size):
+    rows = records(scores.calibrate_scores(spark, messy_dir))
+    assert len(rows) == len(run_sql(messy_dir, "SELECT fold FROM scored_sessions"))
+    known = [row for row in rows if row["churn"] in (0, 1) and row["score"] is not None]
+    for model, fold in {(row["model_name"], row["fold"]) for row in rows}:
+        others = [r for r in known if r["model_name"] == model and r["fold"] != fold]
+        learned = np.array([(row["churn"], row["score"]) for row in others])
+        fit = brute_force.isotonic(*learned.T) if others else None
+        for row in rows:
+            if (row["model_name"], row["fold"]) == (model, fold):
+                expected = None if None in (fit, row["score"]) else np.interp(row["score"], *fit)
+                assert row["calibrated"] == pytest.approx(expected)
+
+
+def test_the_hull_of_a_curve_of_many_stretches_gives_the_isotonic_fit(spark):
+    rng = np.random.default_rng(0)
+    chances = rng.random(4_000)
+    labels = (rng.random(4_000) < chances).astype(int)
+    outcomes = outcomes_of(spark, chances[labels == 1], chances[labels == 0])
+    steps = isotonic_steps(roc.tally_scores(outcomes), roc.BY_MODEL)
+    distinct, fitted = brute_force.isotonic(labels, chances)
+    rates, firsts = np.unique(fitted, return_index=True)
+    assert table(steps, "lowest", "rate") == list(zip(distinct[firsts], rates))
+
+
+def test_standard_errors_match_a_real_bootstrap_even_with_a_dominant_user(spark):
+    rng = np.random.default_rng(0)
+    models = {"even": rng.integers(1_000, size=6_000), "shared": rng.integers(1_500, size=6_000)}
+    models["shared"][models["shared"] >= 1_000] = 0
+    labels, noise = rng.integers(2, size=6_000), rng.random(6_000)
+    chances = {name: (noise + 0.4 * labels * (users > 0)) / 2 for name, users in models.items()}
+    rows = [("constant", "a", 0, 0.5), ("constant", "b", 1, 0.5), ("one class", "a", 1, 0.5)]
+    for name, users in models.items():
+        rows += zip([name] * 6_000, map(str, users), labels, chances[name])
+    schema = "model_name string, user_id string, churn int, score double"
+    errors = uncertainty.campaign_errors(local_frame(spark, rows, schema), targets=[60])
+    constant, *found = records(errors.orderBy("model_name"))
+    assert constant["auc_error"] == 0
+    for row, (name, users) in zip(found, models.items(), strict=True):
+        distinct, owners = np.unique(users, return_inverse=True)
+        draws = rng.multinomial(len(distinct), [1 / len(distinct)] * len(distinct), 600)[:, owners]
+        gains = (chances[name] >= row["threshold"]) * (15 * labels - 10)
+        aucs = [brute_force.weighted_auc(labels, chances[name], weights) for weights in draws]
+        assert (row["users"], row["short_term_benefit"]) == (len(distinct), gains.sum())
+        assert row["auc_error"] == pytest.approx(np.std(aucs), rel=0.12)
+        assert row["benefit_error"] == pytest.approx(np.std(draws @ gains), rel=0.12)

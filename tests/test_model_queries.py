@@ -1,14 +1,16 @@
 """The model queries, end to end, on a log with a planted sign of churn and some awkward rows."""
 
+from collections import Counter
 from functools import cache
 
 import numpy as np
 import pytest
 
+from holdfast.functions.times import WEEK_MS
 from holdfast.queries import models, sessions_sql, vectors, vectors_sql
-from holdfast.queries.log_sql import LOG_AND_FEED, with_log
+from holdfast.queries.log_sql import CLEAN_EVENTS, LOG_AND_FEED, with_log
+from holdfast.schema import CANCEL_PAGE, CONFIRMATION_PAGE
 from tests import brute_force
-from tests.builders import feed_of, log_of, messy_actions, planted_actions
 from tests.compare import assert_same_rows, records, run_sql
 
 # What any model that finds the planted sign reaches on users it has not seen.
@@ -16,14 +18,8 @@ GOOD_AUC = 0.7
 
 
 @pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
-    path = tmp_path_factory.mktemp("planted")
-    log = planted_actions(range(200), seed=1) + messy_actions(60, seed=2, sessions=20)
-    strangers = [row | {"gender": "X"} for row in planted_actions(range(200, 230), seed=3)]
-    feed = feed_of(spark, strangers, messy_actions(20, seed=4, sessions=30))
-    log_of(spark, log).write.parquet(f"{path}/activity_log.parquet")
-    feed.write.parquet(f"{path}/activity_feed.parquet")
-    return str(path)
+def folder(planted_dir):
+    return planted_dir
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +79,9 @@ def test_the_final_model_has_the_first_of_the_best_settings(result):
     assert set(column(result(models.final_model_scores), "grid_index")) == {best}
 
 
-def test_the_ranked_coefficients_are_those_of_the_final_model(spark, result, folder):
+def test_the_ranked_coefficients_are_those_of_the_final_model(result, folder):
     ranked = result(models.feature_importance)
-    names = vectors.assemble_features(spark, folder).schema["features"].metadata["slots"]
+    names = column(result(vectors.feature_slots), "feature")
     weights = [column(ranked, "coefficient", feature=name).item() for name in names]
     scaled = run_sql(folder, f"{vectors_sql.STANDARDIZED_VECTORS} ORDER BY session_id")
     model = np.array([*weights, ranked[0]["intercept"]])
@@ -125,3 +121,122 @@ def test_new_sessions_are_ranked_well_despite_a_category_never_seen(result, fold
     assert list(column(scored, "session_id")) == list(column(new, "session_id"))
     outcomes = np.array([churn[row["session_id"]] for row in scored])
     assert brute_force.auc(outcomes, column(scored, "score")) > GOOD_AUC
+
+
+def test_reasons_are_the_greatest_contributions_of_the_final_model(result, folder):
+    names = column(result(vectors.feature_slots), "feature")
+    ranked = result(models.feature_importance)
+    weights = np.array([column(ranked, "coefficient", feature=name).item() for name in names])
+    raw, scaled = (
+        column(run_sql(folder, f"FROM ({sql}) ORDER BY session_id"), "features")
+        for sql in (vectors_sql.FEATURE_VECTORS, vectors_sql.STANDARDIZED_VECTORS)
+    )
+    reasons = {(row["session_id"], row["reason_rank"]): row for row in result(models.score_reasons)}
+    assert len(reasons) == 3 * len(raw)
+    for session, values, parts in zip(result(models.final_model_scores), raw, scaled * weights):
+        order = np.lexsort((names, -parts))
+        for rank, slot in enumerate(order[:3], start=1):
+            row = reasons[session["session_id"], rank]
+            named = names == row["feature"]
+            found = [row["score"], row["other_contributions"], row["feature_value"]]
+            assert found == pytest.approx(
+                [session["score"], parts[order[3:]].sum(), values[named].item()]
+            )
+            assert [row["contribution"]] * 2 == pytest.approx([parts[slot], parts[named].item()])
+
+
+def test_held_out_scores_are_those_behind_the_comparison_and_the_final_test(result):
+    stored, final = result(models.held_out_scores_job), result(models.final_model_scores)
+    for row in result(models.compare_models):
+        own = {name: row[name] for name in ("model_name", "fold")}
+        found = brute_force.auc(column(stored, "churn", **own), column(stored, "score", **own))
+        assert found == pytest.approx(row["auc"])
+    tested = {r["session_id"]: r["score"] for r in stored if r["model_name"] == "final"}
+    expected = {row["session_id"]: row["score"] for row in final if row["side"] == "test"}
+    assert tested == pytest.approx(expected)
+    assert len(stored) == len(tested) + 3 * (len(final) - len(tested))
+
+
+def test_the_study_of_the_lines_prices_the_final_model_of_the_log(result):
+    final, campaign = result(models.final_model_scores), result(models.churn_campaign_job)
+    labels, scores = (column(final, name, side="test") for name in ("churn", "score"))
+    assert list(column(campaign, "target_pct")) == [60, 70, 80, 90, 100]
+    for row in campaign:
+        offered = labels[scores >= row["threshold"] - 1e-9]
+        assert row["auc"] == pytest.approx(held_out_auc(final))
+        assert 100 * offered.sum() >= row["target_pct"] * labels.sum()
+        assert row["short_term_benefit"] == 15 * offered.sum() - 10 * len(offered)
+
+
+def test_offers_follow_the_latest_new_session_and_the_held_out_threshold(result, folder):
+    latest = f"""
+        SELECT user_id, session_id, activity_date, churn
+        FROM ({with_log(LOG_AND_FEED, sessions_sql.LABELLED_SESSIONS)})
+        ANTI JOIN activity_log USING (session_id) ORDER BY activity_date, session_id"""
+    expected = {row["user_id"]: row for row in run_sql(folder, latest)}
+    decisions = result(models.new_session_offers_job)
+    assert sorted(column(decisions, "user_id")) == sorted(expected)
+    for row in decisions:
+        assert list(row.items())[:3] == list(expected[row["user_id"]].items())[:3]
+        assert row["threshold"] == pytest.approx(result(models.churn_campaign_job)[0]["threshold"])
+        assert row["offered"] == (row["score"] >= row["threshold"])
+    outcomes = np.array([expected[row["user_id"]]["churn"] for row in decisions])
+    assert brute_force.auc(outcomes, column(decisions, "score")) > GOOD_AUC
+
+
+def test_discovered_vectors_count_every_page_and_status_in_order(result, folder):
+    events = run_sql(folder, with_log(LOG_AND_FEED, CLEAN_EVENTS))
+    placed = [row for row in events if None not in (row["session_id"], row["ts"])]
+    counts = Counter((r["session_id"], c, r[c]) for r in placed for c in ("page", "status"))
+    found = {(c, value) for _, c, value in counts if value not in (CANCEL_PAGE, CONFIRMATION_PAGE)}
+    slots = sorted(found, key=lambda slot: (slot[0], slot[1] is not None, slot[1]))
+    expected = run_sql(folder, with_log(LOG_AND_FEED, vectors_sql.TRAINING_EXAMPLES))
+    for row in expected:
+        row["features"][8:28] = [float(counts[row["session_id"], *slot]) for slot in slots]
+        del row["fold"]
+    scored = result(models.discovered_model_job)
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in scored], expected)
+    assert ("page", "Share Song") in slots and held_out_auc(scored) > GOOD_AUC
+
+
+def test_the_refresh_judges_both_models_on_new_sessions_of_held_out_users(result, folder):
+    before = run_sql(folder, vectors_sql.TRAINING_EXAMPLES)
+    after = run_sql(folder, with_log(LOG_AND_FEED, vectors_sql.TRAINING_EXAMPLES))
+    held_out = np.isin(column(after, "user_id"), column(before, "user_id", side="test"))
+    known = {row["session_id"] for row in run_sql(folder, "SELECT session_id FROM activity_log")}
+    tested = held_out & [row["session_id"] not in known for row in after]
+    features, labels = column(after, "features"), column(after, "churn")
+    scores = brute_force.logistic_scores(features[~held_out], labels[~held_out], features[tested])
+
+    current, retrained = result(models.model_refresh_job)
+    sizes = ("slots", "train_sessions", "test_sessions", "test_churn")
+    assert [[row[name] for name in sizes] for row in (current, retrained)] == [
+        [*column(before, "features", side="train").shape[::-1], len(scores), labels[tested].sum()],
+        [*features[~held_out].shape[::-1], len(scores), labels[tested].sum()],
+    ]
+    assert retrained["auc"] == pytest.approx(brute_force.auc(labels[tested], scores), abs=0.02)
+    assert retrained["serving"] == (retrained["auc"] > current["auc"]) != current["serving"]
+
+
+def test_the_boosting_curve_ends_at_the_boosted_model(result):
+    last = column(result(models.boosting_round_curve), "auc", side="test", rounds=20).item()
+    assert last == pytest.approx(held_out_auc(result(models.gradient_boosted_trees)))
+
+
+def test_the_planted_sign_outlasts_the_strongest_penalty(result):
+    path = [row for row in result(models.regularization_path) if row["feature"] != "intercept"]
+    sparse = {"reg_param": 0.1, "elastic_net": 0.5}
+    weights = column(path, "coefficient", **sparse)
+    assert column(path, "feature", **sparse)[weights.argmax()] == "page_thumbs_down"
+    assert np.count_nonzero(weights) < 5 < len(weights) == len(path) / 4
+
+
+def test_the_backtest_trains_on_what_came_before_each_of_three_weeks(result, folder):
+    end = run_sql(folder, "SELECT max(ts) + 1 AS ts FROM activity_log")[0]["ts"]
+    weeks = result(models.out_of_time_backtest)
+    assert list(column(weeks, "cutoff_ts")) == [end - back * WEEK_MS for back in (1, 2, 3)]
+    for row in weeks:
+        past = f"FROM activity_log WHERE ts < {row['cutoff_ts']}"
+        labels = column(run_sql(folder, with_log(past, sessions_sql.LABELS_AHEAD)), "churn")
+        assert (row["train_sessions"], row["train_churn"]) == (len(labels), labels.sum())
+    assert weeks[0]["auc"] > GOOD_AUC

@@ -1,5 +1,7 @@
 """The models against brute-force fits on the same examples, and on sets that defy fitting."""
 
+from dataclasses import replace
+from threading import Lock
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,7 +18,7 @@ from holdfast.models.classifiers import LogisticSetting
 from holdfast.models.encoding import FeatureLayout
 from holdfast.models.examples import build_examples
 from holdfast.models.training import UNSCALED, SessionModel, TrainingSet
-from holdfast.plans.sizing import local_frame
+from holdfast.plans.sizing import local_frame, storage_bytes
 from holdfast.queries import log_sql, sessions_sql, vectors_sql
 from holdfast.sources.tables import activity_log
 from tests import brute_force
@@ -93,6 +95,37 @@ def test_a_forest_comes_out_the_same_however_the_log_is_partitioned(spark, folde
     assert scores_of(first, examples) == pytest.approx(scores_of(second, examples))
 
 
+def test_fits_on_several_partitions_are_right_and_repeatable(spark, folder, examples, monkeypatch):
+    monkeypatch.setattr("holdfast.models.training.SMALL_PARTITION_ROWS", examples.size // 3 + 1)
+    log = activity_log(spark, folder)
+    spread = [TrainingSet.of(build_examples(rows)) for rows in (log, log.repartition(5))]
+    assert spread[0].frame.selectExpr("spark_partition_id()").distinct().count() == 3
+    forests = [scores_of(e.train.fit(classifiers.random_forest()), examples) for e in spread]
+    assert forests[0] == pytest.approx(forests[1])
+    ridge = LogisticSetting(reg_param=0.1).classifier()
+    whole, split = (scores_of(e.train.fit(ridge), examples) for e in (examples, spread[0]))
+    assert split == pytest.approx(whole, abs=1e-6)
+
+
+def test_fits_run_side_by_side_only_as_far_as_their_copies_fit(spark, examples, monkeypatch):
+    room = validation.CACHE_SHARE * storage_bytes(spark) / (8 * examples.layout.width)
+    sized = [replace(examples, size=int(rows)) for rows in (examples.size, room / 4.5, room * 9)]
+    assert list(map(validation.concurrent_fits, sized)) == [16, 4, 1]
+
+    running, fit = Lock(), LogisticRegression._fit
+
+    def fit_alone(self, data):
+        assert running.acquire(blocking=False)
+        try:
+            return fit(self, data)
+        finally:
+            running.release()
+
+    monkeypatch.setattr(LogisticRegression, "_fit", fit_alone)
+    grid = classifiers.logistic_grid([9.0, 0.1], elastic_nets=[0.5], max_iters=[3])
+    assert selection.tune(sized[-1], grid).best_index == 1
+
+
 def test_tuning_matches_brute_force_and_shares_equal_fits(examples, known, monkeypatch):
     fitted, fit = [], LogisticRegression._fit
     monkeypatch.setattr(

@@ -51,6 +51,8 @@ STATED_IN_SQL = {
     sessions.label_leakage_audit: sessions_sql.LEAKAGE_AUDIT,
     sessions.churn_rate_by_segment: sessions_sql.CHURN_RATE_BY_SEGMENT,
     sessions.engagement_before_cancellation: sessions_sql.ENGAGEMENT_BEFORE_CANCELLATION,
+    sessions.subscriber_survival: sessions_sql.SURVIVAL_CURVE,
+    sessions.page_transitions: sessions_sql.PAGE_TRANSITIONS,
     sessions.stratified_user_split: sessions_sql.USER_SIDES,
     sessions.stratified_user_folds: sessions_sql.USER_FOLDS,
     sessions.split_sessions: sessions_sql.SESSION_SIDES,
@@ -59,6 +61,7 @@ STATED_IN_SQL = {
     vectors.string_index: vectors_sql.CATEGORY_INDEX,
     vectors.one_hot_encode: vectors_sql.ONE_HOT_VECTORS,
     vectors.assemble_features: vectors_sql.FEATURE_VECTORS,
+    vectors.feature_slots: vectors_sql.FEATURE_SLOTS,
     vectors.standard_scale: vectors_sql.STANDARDIZED_VECTORS,
     vectors.training_examples_job: vectors_sql.TRAINING_EXAMPLES,
     vectors.prepare_new_sessions: vectors_sql.PREPARED_NEW_SESSIONS,
@@ -96,7 +99,10 @@ WITH_LARGE_INPUT_PATHS = [
     sessions.point_in_time_features,
     sessions.churn_labels_trailing,
     sessions.split_sessions,
+    sessions.page_transitions,
+    vectors.one_hot_encode,
     scores.roc_curve,
+    scores.best_threshold_by_offer,
     scores.apply_threshold,
     scores.held_out_threshold_value,
     streams.stream_json_ingest,

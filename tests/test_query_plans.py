@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.operators.features import new_session_features, session_features
 from holdfast.plans.scratch import materialize
 from holdfast.queries import log, scores, sessions, vectors
 from holdfast.stores.sessions import SessionStore
@@ -53,8 +54,13 @@ def test_the_cohort_filter_reaches_the_scan(spark, messy_dir):
     assert columns_read(plan) == {"user_id", "registration", "level"}
 
 
-def test_counting_statuses_neither_sorts_nor_reads_the_wide_columns(spark, messy_dir):
-    plan = physical_plan(sessions.status_counts(spark, messy_dir))
+def test_counting_statuses_neither_sorts_nor_reads_the_wide_columns(spark, messy_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "holdfast.operators.sessions.materialize",
+        lambda parts: stored.append(parts) or materialize(parts),
+    )
+    plan = physical_plan(sessions.status_counts(spark, messy_dir)) + physical_plan(*stored)
     assert "Sort" not in plan
     assert not columns_read(plan) & {"page", "song", "user_agent", "artist", "location"}
 
@@ -64,6 +70,16 @@ def test_all_windows_of_the_feature_table_share_one_sort(spark, messy_dir):
     assert len(re.findall(r"^\(\d+\) Sort$", plan, re.MULTILINE)) == 1
 
 
+def test_features_take_one_scan_of_the_log_even_where_nothing_is_broadcast(spark, as_if_large):
+    history = large_log(spark, actions=50_000, sessions=40, users=10)
+    feed = log_of(spark, [action("2", 99, 10**6), action("2", 39, 10**6)])
+    assert 50_000 <= rows_read(spark, lambda: session_features(history).collect()) < 52_000
+    found = []
+    read = rows_read(spark, lambda: found.extend(new_session_features(history, feed).collect()))
+    assert 50_000 <= read < 52_000
+    assert [(row.session_id, row.total_sessions) for row in found] == [(99, 6)]
+
+
 def test_a_one_row_batch_reads_a_small_share_of_large_stores(spark, tmp_path):
     history = large_log(spark, actions=100_000, sessions=100_000, users=50_000)
     first_payment = log_of(spark, [cancellation("1", 1, 10**6)])

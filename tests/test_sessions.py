@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import cleaning, features, labels, splits
-from holdfast.operators.counters import LABEL_COUNTERS, Counters, page_column
+from holdfast.operators.counters import LABEL_COUNTERS, PIVOT_LIMIT_SETTING, Counters, page_column
 from holdfast.operators.sessions import BY_USER_AND_SESSION, discover_counters, rollup_sessions
 from holdfast.operators.timelines import user_timelines
 from holdfast.queries.sessions import session_features, session_features_discovered
 from holdfast.sources.tables import activity_log
 from tests.builders import DAY, NEW_YEAR, action, cancellation, log_of
 from tests.compare import assert_same_rows, records, table
+from tests.session_settings import settings
 
 
 def play(user, session, second, length, **fields):
@@ -133,11 +134,12 @@ def test_discovered_columns_count_every_action_and_agree_with_the_declared_ones(
     assert total(page_column("Home ")) == events.where("page = 'Home '").count() > 0
 
 
-def test_discovery_ignores_other_users_and_refuses_too_many_values(spark):
+def test_discovery_ignores_other_users_and_follows_the_limit_of_pivots(spark):
     log = log_of(spark, [action("a", 1), action("b", 2, page="Register", level="free")])
     assert discover_counters(log).columns == ["page_home", "status_200"]
-    with pytest.raises(ValueError, match="distinct pages"):
-        Counters.discover(log, limit=2)
+    with settings(spark, {PIVOT_LIMIT_SETTING: "1"}):
+        with pytest.raises(ValueError, match=PIVOT_LIMIT_SETTING):
+            Counters.discover(log)
 
 
 def test_split_sizes_are_exact_and_do_not_depend_on_partitioning(spark):
