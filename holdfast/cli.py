@@ -202,7 +202,7 @@ def _report(spark: SparkSession, args: Args) -> DataFrame:
     return retention.write_retention_report(outcomes, args.output, offer, args.targets)
 
 
-@_job("offers", "scores", "target")
+@_job("offers", "scores", "held_out", "target")
 def _offers(spark: SparkSession, args: Args) -> None:
     """List the users who should get the offer."""
     judged = read_table(spark, args.held_out or args.scores)

@@ -56,12 +56,12 @@ def refresh_model(
     models = {name: SessionModel.load(spark, f"{output}/{name}") for name in training}
     test = sessions.where(F.col("side").isNotNull() & F.col("is_new"))
     scores = [
-        model.score(test).select(F.lit(name).alias("candidate"), "churn", "score")
+        model.score(test).select(F.lit(name).alias("model_name"), "churn", "score")
         for name, model in models.items()
     ]
-    judged = fits.join(roc_auc(reduce(DataFrame.union, scores), ["candidate"]), "candidate", "left")
+    aucs = roc_auc(reduce(DataFrame.union, scores)).withColumnRenamed("model_name", "candidate")
     comparison = localize(
-        judged.selectExpr(
+        fits.join(aucs, "candidate", "left").selectExpr(
             *("candidate", "slots", "train_sessions"),
             "coalesce(positives + negatives, 0) AS test_sessions",
             "coalesce(positives, 0) AS test_churn",

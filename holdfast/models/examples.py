@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from holdfast.models.encoding import FeatureLayout
 from holdfast.operators.counters import FEATURE_COUNTERS, Counters
 from holdfast.operators.labels import DEFAULT_HORIZON, user_cancellations, with_features_and_churn
-from holdfast.operators.sessions import discover_counters, rollup_sessions
+from holdfast.operators.sessions import rollup_discovered, rollup_sessions
 from holdfast.operators.splits import DEFAULT_SPLIT, SplitRule, split_users, with_sides
 from holdfast.operators.timelines import line_up
 from holdfast.plans.concurrency import run_concurrently
@@ -47,9 +47,11 @@ def build_examples(
 
     With `discover`, every page and status in the sessions is a feature, not just those declared.
     """
-    counters = discover_counters(log).without_label_proxies() if discover else FEATURE_COUNTERS
+    if not discover:
+        return examples_of_sessions(rollup_sessions(log, FEATURE_COUNTERS), split, horizon)
+    sessions, counters = rollup_discovered(log)
     counters = counters.with_label()
-    return examples_of_sessions(rollup_sessions(log, counters), split, horizon, counters)
+    return examples_of_sessions(counters.unpack(sessions), split, horizon, counters)
 
 
 def examples_of_sessions(

@@ -14,6 +14,9 @@ from holdfast.schema import CANCEL_PAGE, CONFIRMATION_PAGE, KNOWN_PAGES, KNOWN_S
 # Spark's own bound on how many values may become columns; raise it as for any pivot.
 PIVOT_LIMIT_SETTING = "spark.sql.pivotMaxValues"
 
+# The map in which a session carries the counts of whatever values it has, until `Counters.unpack`.
+PACKED_COUNTS = "packed_counts"
+
 
 def page_column(page: str | None) -> str:
     """The column that counts a page: 'Thumbs Up' gives `page_thumbs_up`.
@@ -85,6 +88,34 @@ class Counters:
             tests[name] = "status IS NULL" if status is None else f"status = {status}"
         return [F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()]
 
+    def unpack(self, sessions: DataFrame) -> DataFrame:
+        """Replace `PACKED_COUNTS` by the count columns."""
+        lookups = [
+            f"coalesce({PACKED_COUNTS}['{_packed_key(column, value)}'], 0) AS {name}"
+            for column, counted in (("page", self.pages), ("status", self.statuses))
+            for name, value in counted.items()
+        ]
+        return sessions.selectExpr(f"* EXCEPT ({PACKED_COUNTS})", *lookups)
+
+
+def pack_counts(uses: DataFrame) -> DataFrame:
+    """Each session's `PACKED_COUNTS`, from its numbers of `actions` by page and status.
+
+    The work follows the values that a session has, however many there are in the whole log.
+    """
+    keys = [F.expr(f"concat_ws(':', '{name}', hex(string({name})))") for name in ("page", "status")]
+    return (
+        uses.select("session_id", "actions", F.explode(F.array(*keys)).alias("key"))
+        .groupBy("session_id", "key")
+        .agg(F.sum("actions").alias("actions"))
+        .groupBy("session_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", "actions"))).alias(PACKED_COUNTS))
+    )
+
+
+def _packed_key(column: str, value: str | int | None) -> str:
+    return column if value is None else f"{column}:{str(value).encode().hex().upper()}"
+
 
 NO_COUNTERS = Counters()
 LABEL_COUNTERS = Counters.of([CONFIRMATION_PAGE])

@@ -13,7 +13,12 @@ from holdfast.functions.rates import ratio_or_zero
 from holdfast.functions.times import utc_date, whole_second_timestamp
 from holdfast.operators.cleaning import keep_users
 from holdfast.operators.counters import FEATURE_COUNTERS, Counters
-from holdfast.operators.sessions import BY_SESSION, rollup_sessions, rollup_with_feed
+from holdfast.operators.sessions import (
+    BY_SESSION,
+    rollup_discovered,
+    rollup_sessions,
+    rollup_with_feed,
+)
 from holdfast.operators.timelines import TIMELINE, user_timelines, with_start
 from holdfast.plans.ordered import RunningSum, Scan, Total
 from holdfast.plans.scratch import materialize
@@ -27,6 +32,13 @@ def session_features(
     return with_features(timelines).selectExpr(*feature_columns(counters))
 
 
+def discovered_features(log: DataFrame) -> DataFrame:
+    """The feature table with a count column for each page and status that its sessions hold."""
+    sessions, counters = rollup_discovered(log)
+    features = with_features(user_timelines(sessions))
+    return counters.unpack(features).selectExpr(*feature_columns(counters))
+
+
 def features_with_feed(log: DataFrame, feed: DataFrame) -> DataFrame:
     """The feature table of both inputs together; a session `is_new` if `log` lacks its id."""
     timelines = user_timelines(rollup_with_feed(log, feed, FEATURE_COUNTERS))

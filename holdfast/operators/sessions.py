@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.cleaning import is_registered, keep_users, tidy_events, tidy_values
-from holdfast.operators.counters import NO_COUNTERS, Counters
+from holdfast.operators.counters import NO_COUNTERS, Counters, pack_counts
 from holdfast.plans.scratch import materialize
 from holdfast.schema import PAID_LEVEL
 
@@ -151,11 +151,18 @@ def activity_counts(log: DataFrame, counters: Counters) -> DataFrame:
     return sessions.select("session_id", *counters.columns)
 
 
-def discover_counters(log: DataFrame) -> Counters:
-    """Counters for all the pages and statuses that occur in the sessions of paying users."""
-    uses = tidy_events(log).groupBy("user_id", "page", "status", _is_placed().alias("placed"))
-    seen = materialize(uses.agg(has_paid()))
-    return Counters.discover(_of_payers(seen.where("placed"), seen))
+def rollup_discovered(log: DataFrame) -> tuple[DataFrame, Counters]:
+    """Sessions with packed counts of every page and status, and counters to `unpack` them with.
+
+    The counters cover the values in these sessions, but for those that give the label away.
+    """
+    flags = has_paid(), F.count("*").alias("actions")
+    by_use = [*ATTRIBUTES, "page", "status"]
+    parts = materialize(session_parts(tidy_events(log), attributes=by_use, flags=flags))
+    uses = _of_payers(parts.where(_is_placed()), parts)
+    sessions = merge_parts(uses.drop("page", "status", "actions"))
+    counters = Counters.discover(uses).without_label_proxies()
+    return sessions.join(pack_counts(uses), "session_id"), counters
 
 
 def _is_placed() -> Column:

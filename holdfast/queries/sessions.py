@@ -107,8 +107,7 @@ def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_features_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with a count column for each page and status that its sessions hold."""
-    log = activity_log(spark, data_dir)
-    return features.session_features(log, sessions.discover_counters(log).without_label_proxies())
+    return features.discovered_features(activity_log(spark, data_dir))
 
 
 def churn_labels_ahead(spark: SparkSession, data_dir: str) -> DataFrame:

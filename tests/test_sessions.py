@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import cleaning, features, labels, splits
 from holdfast.operators.counters import LABEL_COUNTERS, PIVOT_LIMIT_SETTING, Counters, page_column
-from holdfast.operators.sessions import BY_USER_AND_SESSION, discover_counters, rollup_sessions
+from holdfast.operators.sessions import BY_USER_AND_SESSION, rollup_discovered, rollup_sessions
 from holdfast.operators.timelines import user_timelines
 from holdfast.queries.sessions import session_features, session_features_discovered
 from holdfast.sources.tables import activity_log
@@ -136,7 +136,7 @@ def test_discovered_columns_count_every_action_and_agree_with_the_declared_ones(
 
 def test_discovery_ignores_other_users_and_follows_the_limit_of_pivots(spark):
     log = log_of(spark, [action("a", 1), action("b", 2, page="Register", level="free")])
-    assert discover_counters(log).columns == ["page_home", "status_200"]
+    assert rollup_discovered(log)[1].columns == ["page_home", "status_200"]
     with settings(spark, {PIVOT_LIMIT_SETTING: "1"}):
         with pytest.raises(ValueError, match=PIVOT_LIMIT_SETTING):
             Counters.discover(log)
