@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, in size-banded tiles with bitmap signatures.
 
 1. Equal texts collapse into one set, which gets a bitmap and a prefix of its rarest shingles.
-2. Linked sets share a prefix shingle and lie in the same or adjacent size bands. Sets that could
-   link thus meet in a *cell*: one size band of the sets around a shared shingle.
+2. Linked sets share several prefix shingles and lie in the same or adjacent size bands. Sets that
+   could link thus meet in a *cell*: one size band of the sets around a shared shingle.
 3. A cell is one *tile*, unless it is too crowded for a task and is cut into several.
 4. In each tile, bit counts bound every overlap from above. Only sets that still may link are sent
    their sorted shingle arrays, and only their remaining pairs are intersected exactly.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.llm.components import connected_components
+from holdfast.llm.fetching import fetch
 from holdfast.llm.shingles import Similarity, bitmap_of, stack_bitmaps
 from holdfast.llm.tallies import collect_counts, tally
 from holdfast.llm.tasks import (
@@ -157,45 +158,44 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """For each prefix shingle of several sets, each such `set_id` with the first, its `anchor`.
-
-    Near copies share many shingles but few anchors, so they meet a few times, not once per shingle.
-    """
+def _shared_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each prefix `shingle` that several sets may have, for the sets with enough of them to link."""
     rare, common = (
         sets.select("set_id", F.explode(part).alias("shingle")) for part in ("rare", "common")
     )
-    holders = Window.partitionBy("shingle")
-    anchor, count = F.min("set_id"), F.count("*")
-    by_window = rare.withColumns({"anchor": anchor.over(holders), "n": count.over(holders)})
-    counted = common.groupBy("shingle").agg(anchor.alias("anchor"), count.alias("n"))
-    postings = by_window.unionByName(join_lookup(common, counted, ["shingle"]))
-    return postings.where(F.col("n") > 1).select("anchor", "set_id").distinct()
+    counted = rare.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+    shared = counted.where(F.col("holders") > 1).drop("holders").union(common)
+    return (
+        shared.join(sets.select("set_id", "size").hint("merge"), "set_id")
+        .withColumn("shared", F.count("*").over(Window.partitionBy("set_id")))
+        .where(F.col("shared") > similarity.shared_by_chance(F.col("size")))
+        .drop("shared")
+    )
 
 
 def _cell_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets of every cell that has a pair to compare, and the `chunks` that the cell needs.
 
-    A set is at home in its own size band and a `guest` in the next one up.
+    A set is at home in its own size band and a `guest` in the next one up. A cell is named after
+    the first set, the `anchor`, and not the shingle, so that near copies meet just a few times.
     """
     # Slightly wider than the size ratio of linked sets can be, so rounding never skips a band.
     band_width = math.log(100 / similarity.percent) + 1e-6
-    sized = _neighbourhoods(sets).join(sets.select("set_id", "size"), "set_id")
-    placed = materialize(
-        sized.withColumn("guest", F.explode(F.lit([False, True]))).withColumn(
-            "band", F.floor(F.log("size") / band_width) + F.col("guest").cast("int")
-        )
+    postings = (
+        materialize(_shared_postings(sets, similarity))
+        .withColumn("guest", F.explode(F.lit([False, True])))
+        .withColumn("band", F.floor(F.log("size") / band_width) + F.col("guest").cast("int"))
     )
-    cells = (
-        placed.groupBy(_CELL)
-        .agg(
-            _chunks(F.lit(True)).alias("chunks"),
-            ((F.count("*") > 1) & ~F.every("guest")).alias("has_pair"),
-        )
-        .where("has_pair")
+    has_pair = (F.count("*") > 1) & ~F.every("guest")
+    anchors = (
+        postings.groupBy("shingle", "band")
+        .agg(F.when(has_pair, F.min("set_id")).alias("anchor"))
+        .dropna()
     )
-    members = join_lookup(placed, cells.drop("has_pair"), _CELL)
-    return materialize(members).withColumn("component", F.col("set_id"))
+    anchored = join_lookup(postings, anchors, ["shingle", "band"])
+    placed = materialize(anchored.drop("shingle").distinct())
+    cells = placed.groupBy(_CELL).agg(_chunks(F.lit(True)).alias("chunks"))
+    return materialize(join_lookup(placed, cells, _CELL)).withColumn("component", F.col("set_id"))
 
 
 def _chunks(counted: Column) -> Column:
@@ -252,7 +252,7 @@ def _cross_tiles(members: DataFrame) -> DataFrame:
     )
     others = F.when(settled, loose_chunks).otherwise(loose_chunks + F.col("settled_chunks"))
     other = F.col("other")
-    return (
+    return materialize(
         join_lookup(members, cells.where(loose_chunks > 0), _CELL)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
         .withColumns(
@@ -282,7 +282,7 @@ def _screen(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     def bound_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return in_batches(map(hopeful_members, groups(batches, _TILE)))
 
-    signed = tiles.select(names).join(sets.select("set_id", "bitmap"), "set_id")
+    signed = fetch(tiles.select(names), sets.select("set_id", "bitmap"), ["set_id"])
     return materialize(map_batches(grouped(signed, _TILE), bound_overlaps, schema))
 
 
@@ -296,9 +296,10 @@ def _sorted_arrays(
         return {"shingles": list(map(bytes, arrays)), "bitmap": list(map(bitmap_of, arrays))}
 
     firsts = sets.select("set_id", "doc_id", "digest").join(wanted, "set_id", "left_semi")
-    chosen = texts.join(materialize(firsts), ["doc_id", "digest"])
+    identity = ["doc_id", "digest"]
+    chosen = fetch(materialize(firsts), texts, identity).dropDuplicates(identity)
     shingled = with_text_columns(chosen, shingle_texts, "shingles binary, bitmap binary")
-    return materialize(shingled.select("set_id", "shingles", "bitmap")).dropDuplicates(["set_id"])
+    return materialize(shingled.select("set_id", "shingles", "bitmap"))
 
 
 def _verify(
@@ -323,7 +324,7 @@ def _verify(
     def intersect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return in_batches(map(links_within, groups(batches, _TILE)))
 
-    filled = grouped(tiles.join(arrays, "set_id"), _TILE)
+    filled = grouped(fetch(tiles, arrays, ["set_id"]), _TILE)
     return map_batches(filled, intersect_sets, "left long, right long")
 
 

@@ -10,6 +10,10 @@ import pyarrow.compute as pc
 from holdfast.llm.arrays import hash_windows
 from holdfast.llm.words import changes, split
 
+# A prefix takes one more shingle than it must for every so many in the set. Linked sets then share
+# as many more, which sets that merely happen to have a phrase in common do not.
+SHINGLES_PER_EXTRA = 40
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -42,8 +46,12 @@ class Similarity:
         return -(-self.percent * (size + other_size) // (100 + self.percent))
 
     def prefix_length(self, size: int) -> int:
-        """In any common order of shingles, linked sets share one among their first so many."""
-        return size - -(-self.percent * size // 100) + 1
+        """How many of a set's first shingles, in an order that all sets follow, are its prefix."""
+        return size - -(-self.percent * size // 100) + 1 + size // SHINGLES_PER_EXTRA
+
+    def shared_by_chance(self, size):
+        """A set shares more prefix shingles than this with the prefix of any set it links to."""
+        return size * self.percent / (100 * SHINGLES_PER_EXTRA)
 
     def links(self, one: np.ndarray, other: np.ndarray) -> bool:
         """The exact test, by intersecting two sorted arrays."""

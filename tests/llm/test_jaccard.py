@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -53,7 +53,17 @@ def test_no_filter_rules_out_a_link(one, extra, percent):
     if linked:
         bitmaps = stack_bitmaps(list(map(bitmap_of, arrays)))
         assert similarity.may_link(len(one), bitmaps[0], np.array([len(other)]), bitmaps[1:])
-        assert np.intersect1d(*(a[: similarity.prefix_length(len(a))] for a in arrays)).size
+        shared = np.intersect1d(*(a[: similarity.prefix_length(len(a))] for a in arrays))
+        assert len(shared) > similarity.shared_by_chance(max(map(len, arrays)))
+
+
+@pytest.mark.parametrize("percent", [1, 80, 85, 100])
+def test_prefixes_share_enough_even_if_all_differences_come_first(percent):
+    similarity = Similarity(percent=percent)
+    for sizes in combinations_with_replacement(range(1, 260), 2):
+        if (overlap := similarity.overlap_needed(*sizes)) <= sizes[0]:
+            shared = min(overlap, *(similarity.prefix_length(n) - (n - overlap) for n in sizes))
+            assert shared > similarity.shared_by_chance(sizes[1])
 
 
 def test_bitmaps_rule_out_unrelated_sets():
