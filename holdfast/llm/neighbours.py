@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import binary_rows, bounds_of, bytes_of, ranges
+from holdfast.llm.samples import bounded_sample
 from holdfast.llm.tasks import Columns, map_batches, ship_library
 from holdfast.plans.scratch import materialize
 
@@ -80,7 +81,8 @@ class InvertedFiles:
         rows = [self._rows[pivot] for pivot in files]
         theirs = np.concatenate([self._positions[pivot] for pivot in files])
         own = np.repeat(np.arange(self._depth, dtype=_PIVOT_TYPE), list(map(len, rows)))
-        shared = np.bincount(np.concatenate(rows), self._depth - np.maximum(own, theirs), self._size)
+        closeness = self._depth - np.maximum(own, theirs)
+        shared = np.bincount(np.concatenate(rows), closeness, self._size)
         return self._depth * (self._depth + 1) - 2 * shared
 
 
@@ -98,7 +100,7 @@ def build_index(
         raise ValueError("there must be 1 to 65535 pivots, and a share of them listed")
     usable = _usable(vectors, "vec_id")
     rows, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    drawn = usable.orderBy(F.xxhash64("vec_id"), "vector").limit(2 * pivots).toArrow()
+    drawn = bounded_sample(usable, "vec_id", 2 * pivots, rows).toArrow()
     directions, _ = _directions(_matrix(drawn["vector"].combine_chunks(), width))
     distinct = np.sort(np.unique(directions, axis=0, return_index=True)[1])[:pivots]
     chosen = Pivots(directions[distinct], math.ceil(listed_share * len(distinct)))
@@ -118,7 +120,8 @@ def build_index(
                 }
 
     shards = max(1, math.ceil(rows / _rows_per_task(width)))
-    ranked = map_batches(usable, rank_pivots, "vec_id long, vector array<double>, permutation binary")
+    schema = "vec_id long, vector array<double>, permutation binary"
+    ranked = map_batches(usable, rank_pivots, schema)
     sharded = ranked.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards).cast("int"))
     return PermutationIndex(chosen, shards, materialize(sharded))
 

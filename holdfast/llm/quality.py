@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import bytes_of, hash_windows, owners_of
+from holdfast.llm.samples import bounded_sample
 from holdfast.llm.tallies import collect_counts, tally
 from holdfast.llm.tasks import Columns, whole_text, with_text_columns
 from holdfast.llm.words import Words, changes, cut, is_any_of, split
@@ -55,14 +56,8 @@ def fit_quality_model(
     rare to judge scores near 0. Null and repeated ids in `trusted` are ignored. Without any
     trusted text every ratio is 0.
     """
-    sample = (
-        trusted.select("doc_id")
-        .dropna()
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_trusted)
-        .withColumn("trusted", F.lit(True))
-    )
+    ids = trusted.select("doc_id").dropna().distinct()
+    sample = bounded_sample(ids, "doc_id", max_trusted, ids.count()).selectExpr("*", "true trusted")
     marked = documents.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id", "left")
 
     def cells_of(block: pa.RecordBatch) -> np.ndarray:
