@@ -1,6 +1,7 @@
 """The model queries, end to end, on a log with a planted sign of churn and some awkward rows."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import numpy as np
@@ -16,6 +17,18 @@ from tests.compare import assert_same_rows, records, run_sql
 # What any model that finds the planted sign reaches on users it has not seen.
 GOOD_AUC = 0.7
 
+# Each of these searches the whole grid without keeping the cores busy, so they run side by side.
+TUNING_QUERIES = (
+    models.final_model_scores,
+    models.grid_search,
+    models.feature_importance,
+    models.model_selection_job,
+    models.score_reasons,
+    models.held_out_scores_job,
+    models.churn_campaign_job,
+    models.new_session_offers_job,
+)
+
 
 @pytest.fixture(scope="module")
 def folder(planted_dir):
@@ -26,12 +39,22 @@ def folder(planted_dir):
 def result(spark, folder):
     """The rows of a query, in the order of their first column, computed once for all tests."""
 
-    @cache
     def run(query) -> list[dict]:
         frame = query(spark, folder)
         return records(frame.orderBy(frame.columns[0]))
 
-    return run
+    pool = ThreadPoolExecutor(3)
+    start = cache(lambda query: pool.submit(run, query))
+
+    def rows(query) -> list[dict]:
+        started = start(query)
+        if query in TUNING_QUERIES:
+            for other in TUNING_QUERIES:
+                start(other)
+        return started.result()
+
+    yield rows
+    pool.shutdown(cancel_futures=True)
 
 
 def column(rows: list[dict], name: str, **where) -> np.ndarray:
@@ -206,7 +229,8 @@ def test_the_refresh_judges_both_models_on_new_sessions_of_held_out_users(result
     known = {row["session_id"] for row in run_sql(folder, "SELECT session_id FROM activity_log")}
     tested = held_out & [row["session_id"] not in known for row in after]
     features, labels = column(after, "features"), column(after, "churn")
-    scores = brute_force.logistic_scores(features[~held_out], labels[~held_out], features[tested])
+    learned = features[~held_out], labels[~held_out]
+    scores = brute_force.logistic_scores(*learned, features[tested], ridge=1e-4)
 
     current, retrained = result(models.model_refresh_job)
     sizes = ("slots", "train_sessions", "test_sessions", "test_churn")
