@@ -42,7 +42,7 @@ _SUFFIX_LETTERS = 3
 
 @dataclass(frozen=True)
 class Units:
-    """What is clustered: the boundary, then each of the frequent `words`, then `pools` of others."""
+    """What is clustered: the boundary, each of the frequent `words`, and `pools` of the others."""
 
     words: pa.Array
     pools: int
@@ -131,8 +131,7 @@ def fit_class_model(
         raise ValueError("expected 2 or more classes, 2**24 class n-grams and 2**15 units at most")
     spark, texts = documents.sparkSession, documents.select(whole_text())
     vocabulary = materialize(_count_words(texts))
-    most = max(head_words, clustered_words)
-    head = vocabulary.orderBy(F.desc("count"), "word").limit(most).toArrow()
+    head = _most_frequent(vocabulary, max(head_words, clustered_words))
     head_counts = head["count"].to_numpy()
     frequent = np.count_nonzero(head_counts[:clustered_words] >= min_count)
     units = Units(_first(head["word"], frequent), pools)
@@ -233,6 +232,17 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(vocabulary: DataFrame, words: int) -> pa.Table:
+    """A sort ends in one task, so a histogram first finds the magnitude of counts worth sorting."""
+    magnitude = F.floor(F.log2("count")).alias("magnitude")
+    least, found = 0, 0
+    for least, more in sorted(vocabulary.groupBy(magnitude).count().collect(), reverse=True):
+        if (found := found + more) >= words:
+            break
+    frequent = vocabulary.where(magnitude >= least)
+    return frequent.orderBy(F.desc("count"), "word").limit(words).toArrow()
+
+
 def _words(texts: pa.Array) -> Words:
     return split(pc.ascii_lower(texts))
 

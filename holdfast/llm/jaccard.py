@@ -68,11 +68,8 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
         named = join_lookup(labelled.select("digest", "size", "component"), firsts, ["component"])
         members = join_lookup(materialize(texts.drop("text")), named, ["digest"])
         first_id = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-        return keep(
-            members.select(
-                "doc_id", F.col("size").alias("n_shingles"), first_id.alias("component_id"), "digest"
-            )
-        )
+        grouped_rows = members.withColumns({"n_shingles": F.col("size"), "component_id": first_id})
+        return keep(grouped_rows.select("doc_id", "n_shingles", "component_id", "digest"))
 
 
 def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -159,7 +156,7 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each prefix `shingle` that several sets may have, for the sets with enough of them to link."""
+    """Each prefix `shingle` that several sets may have, of the sets with enough such to link."""
     rare, common = (
         sets.select("set_id", F.explode(part).alias("shingle")) for part in ("rare", "common")
     )
@@ -205,7 +202,7 @@ def _chunks(counted: Column) -> Column:
 
 
 def _connect(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The components of all links, in two sweeps: within chunks, then across what they left apart."""
+    """The components of all links, in two sweeps: within chunks, then across what stays apart."""
     members = _cell_members(sets, similarity)
     crowded = members.where(F.col("chunks") > 1)
     hopeful = _screen(_chunk_tiles(members), sets, similarity)
@@ -342,6 +339,6 @@ def _candidates(
         if side[member] != _BOTH_SIDES:
             open_pairs &= side != side[member]
         others = np.flatnonzero(open_pairs)
-        hopeful = similarity.may_link(sizes[member], bitmaps[member], sizes[others], bitmaps[others])
-        if hopeful.any():
-            yield member, others[hopeful]
+        close = similarity.may_link(sizes[member], bitmaps[member], sizes[others], bitmaps[others])
+        if close.any():
+            yield member, others[close]

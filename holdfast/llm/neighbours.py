@@ -99,8 +99,10 @@ def build_index(
     if not 0 < pivots < 1 << 16 or not 0 < listed_share <= 1:
         raise ValueError("there must be 1 to 65535 pivots, and a share of them listed")
     usable = _usable(vectors, "vec_id")
-    rows, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-    drawn = bounded_sample(usable, "vec_id", 2 * pivots, rows).toArrow()
+    rows, ids, width = usable.selectExpr(
+        "count(*)", "approx_count_distinct(vec_id)", "coalesce(max(size(vector)), 1)"
+    ).first()
+    drawn = bounded_sample(usable, "vec_id", 2 * pivots, ids).toArrow()
     directions, _ = _directions(_matrix(drawn["vector"].combine_chunks(), width))
     distinct = np.sort(np.unique(directions, axis=0, return_index=True)[1])[:pivots]
     chosen = Pivots(directions[distinct], math.ceil(listed_share * len(distinct)))

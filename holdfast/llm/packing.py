@@ -89,12 +89,13 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

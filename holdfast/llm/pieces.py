@@ -80,7 +80,7 @@ def load_pieces(model: bytes) -> Pieces:
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """A unigram model stores them. A BPE model stores whole ranks, which get those of Zipf's law."""
+    """A unigram model stores them. A BPE model stores ranks, which get those of Zipf's law."""
     if (scores != np.round(scores)).any():
         return scores
     weights = np.empty(len(scores))
@@ -89,7 +89,7 @@ def _log_probabilities(scores: np.ndarray) -> np.ndarray:
 
 
 def _trie(spelled: dict[int, str]) -> tuple[pd.Index, np.ndarray]:
-    """The arcs as state * 256 + byte, the nth leading to state n + 1, and each state's piece or -1."""
+    """Arcs as state * 256 + byte, the nth leading to state n + 1, and each state's piece or -1."""
     arcs: dict[int, int] = {}
     ends = []
     for piece in spelled.values():

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_sample(frame: DataFrame, key: str, size: int, rows: int) -> DataFrame:
-    """At most `size` of the frame's `rows` rows, chosen and ordered by a hash of their `key`.
+def bounded_sample(frame: DataFrame, key: str, size: int, keys: int) -> DataFrame:
+    """At most `size` rows, chosen and ordered by a hash of `key`, which has about `keys` values.
 
     Only a few times as many are let into the sort, whose last step is a single task.
     """
     draw = F.xxhash64(key)
-    thinned = frame.where(F.pmod(draw, max(1, rows // (4 * size + 64))) == 0)
+    thinned = frame.where(F.pmod(draw, max(1, keys // (4 * size + 64))) == 0)
     return thinned.orderBy(draw, *frame.columns).limit(size)

@@ -134,7 +134,9 @@ class _Search:
             others = self._alternatives((*branch.excluded, path[branch.steps]))
             leaving[0] = np.exp(self._lattice.log_probs[others]).sum()
         forks = np.flatnonzero(leaving > 0)
-        noisy = before[forks] + np.log(leaving[forks] / self.random.standard_exponential(len(forks)))
+        # Minus the log of an exponential variable is a Gumbel variable.
+        noise = self.random.standard_exponential(len(forks))
+        noisy = before[forks] + np.log(leaving[forks] / noise)
         # Each branch yields a sample before any worse one does, so only so many can ever be needed.
         needed = min(self._samples - len(self.paths), len(forks))
         for best in np.argpartition(-noisy, needed - 1)[:needed] if needed else ():

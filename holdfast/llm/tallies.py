@@ -22,8 +22,9 @@ SCHEMA = "slice long, cells binary, counts binary"
 SLICE_CELLS = 1 << 16
 BUFFERED_OCCURRENCES = 1 << 22
 
-# Beyond this much input, each slice is first added up in several lanes, and then across them.
-LANE_BYTES = 32 << 30
+# Each slice is first added up in one lane per so much input, and then across ever fewer lanes.
+LANE_BYTES = 1 << 30
+LANE_FAN_IN = 256
 
 
 def tally(
@@ -57,9 +58,11 @@ def tally(
             yield {"slice": [number], "cells": [_pack(gaps)], "counts": [_pack(total[used])]}
 
     partial = map_batches(frame, count_cells, SCHEMA)
-    if (lanes := input_bytes(frame) // LANE_BYTES) > 1:
+    lanes = min(input_bytes(frame) // LANE_BYTES, LANE_FAN_IN**2)
+    while lanes > 1:
         in_lanes = partial.withColumn("lane", F.spark_partition_id() % lanes)
         partial = map_batches(grouped(in_lanes, ["slice", "lane"]), add_counts, SCHEMA)
+        lanes //= LANE_FAN_IN
     return map_batches(grouped(partial, ["slice"]), add_counts, SCHEMA)
 
 

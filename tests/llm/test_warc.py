@@ -15,7 +15,8 @@ from tests.llm.corpora import rows_of, with_clashes
 
 PAGES = "page_id long, url string, html string"
 
-BLOCKS = [b"", b"WARC/1.1\r\nContent-Length: 1\r\n\r\n", random.Random(0).randbytes(BLOCK_BYTES + 1)]
+NOISE = random.Random(0).randbytes(BLOCK_BYTES + 1)
+BLOCKS = [b"", b"WARC/1.1\r\nContent-Length: 1\r\n\r\n", NOISE]
 RECORDS = [
     format_record({"warc-type": "resource", "WARC-Target-URI": f"\r\n urn:{number}"}, block)
     for number, block in enumerate(BLOCKS)
