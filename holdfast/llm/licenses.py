@@ -8,7 +8,7 @@ Anything else, even one added word, gives another digest and no match.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.license_texts import known_wordings
+from holdfast.llm.license_texts import LONG_TEXT_DIGESTS, known_wordings
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.sizing import local_frame
 
@@ -50,17 +50,25 @@ _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 _INSIGNIFICANT_START = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
 
+def catalog_of(wordings: DataFrame) -> DataFrame:
+    """The `license` and canonical `digest` of each (`license`, `text`) row that has a wording."""
+    canonical = wordings.select("license", _one_line(canonical_lines("text")).alias("wording"))
+    worded = canonical.where(F.col("wording") != "")
+    return worded.select("license", F.sha2("wording", 256).alias("digest"))
+
+
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """Common short licences, file headers and one-line notices, as `license` and `text`."""
-    return local_frame(spark, known_wordings(), "license string, text string")
+    """The catalogue of common licences, file headers and one-line notices."""
+    quoted = catalog_of(local_frame(spark, known_wordings(), "license string, text string"))
+    return quoted.union(local_frame(spark, LONG_TEXT_DIGESTS, "license string, digest string"))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one `<identifier>.txt` per licence, such as the SPDX list, as a catalogue."""
+    """The catalogue of a folder with one `<identifier>.txt` per licence, such as the SPDX list."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(folder, wholetext=True).select(
-        F.regexp_replace(name, r"\.txt$", "").alias("license"), F.col("value").alias("text")
-    )
+    identifier = F.regexp_replace(name, r"\.txt$", "").alias("license")
+    texts = spark.read.text(folder, wholetext=True)
+    return catalog_of(texts.select(identifier, F.col("value").alias("text")))
 
 
 def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,14 +82,10 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A null or empty text has the digest of the empty string and matches nothing. Long texts are
     read whole. Rows with the same id, null included, and the same canonical text give one row.
-    Catalogue rows without a name or wording, and other columns of either table, are ignored.
+    Catalogue rows without a name or digest, and other columns of either table, are ignored.
     """
-    wordings = catalog.select("license", _one_line(canonical_lines("text")).alias("wording"))
-    known = (
-        wordings.where(F.col("license").isNotNull() & (F.col("wording") != ""))
-        .groupBy(_digest("wording").alias("key"))
-        .agg(F.collect_set("license").alias("names"))
-    )
+    entries = catalog.select("license", F.unhex("digest").alias("key")).dropna()
+    known = entries.groupBy("key").agg(F.collect_set("license").alias("names"))
     canonical = documents.select("doc_id", canonical_lines("text").alias("lines"))
     # A paragraph of one line is looked up as that line.
     paragraphs = F.filter(F.split("lines", "\n\n+"), lambda lines: lines.contains("\n"))

@@ -3,6 +3,9 @@
 import hashlib
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from holdfast.llm import license_texts, queries
 from holdfast.llm.license_texts import ALL_RIGHTS_RESERVED, MIT
@@ -11,6 +14,7 @@ from tests.compare import physical_plan, table
 from tests.llm.corpora import documents_of, prose, rows_of, with_clashes
 
 BSD = license_texts.TEXTS["BSD-3-Clause"][0]
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -39,6 +43,15 @@ def test_whole_texts_match_despite_insignificant_differences(spark):
     assert table(found, "doc_id", "license", "licenses") == expected
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no copies of licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only"}
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in names]
+    varied = [text.replace("[yyyy]", "2031").replace("icense", "icence").upper() for text in texts]
+    found = scan_licenses(documents_of(spark, varied), builtin_catalog(spark))
+    assert table(found, "doc_id", "license") == list(enumerate(names.values()))
+
+
 def test_the_notices_of_the_corpus_are_found_without_python(spark, corpus_dir, corpus):
     found = queries.detected_licenses(spark, corpus_dir)
     expected = {
@@ -69,4 +82,5 @@ def test_odd_rows_against_a_catalogue_of_files(spark, tmp_path, as_if_large):
 def test_empty_tables(spark):
     catalog = builtin_catalog(spark)
     assert scan_licenses(documents_of(spark, []), catalog).collect() == []
-    assert table(scan_licenses(documents_of(spark, [MIT]), catalog.limit(0)), "license") == [(None,)]
+    unknown = scan_licenses(documents_of(spark, [MIT]), catalog.limit(0))
+    assert table(unknown, "license") == [(None,)]
