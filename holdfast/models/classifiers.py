@@ -77,7 +77,7 @@ def standard_classifiers() -> dict[str, ProbabilisticClassifier]:
 
 
 def family_of(model: Model) -> str:
-    """The name that a fitted classifier's family has in `CLASSIFIERS`, or else that of its class."""
+    """The name of a fitted classifier's family in `CLASSIFIERS`, or else that of its class."""
     families = {
         LogisticRegressionModel: "logistic",
         RandomForestClassificationModel: "forest",

@@ -1,4 +1,4 @@
-"""How much a campaign's figures would vary over resamples of the users, each with all their rows."""
+"""How a campaign's figures would vary over resamples of the users, each with all their rows."""
 
 from collections.abc import Sequence
 from itertools import accumulate
