@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import bounds_of, bytes_of, hash_strings, hash_windows, owners_of, ranges
-from holdfast.llm.tasks import Columns, blocks, map_batches, whole_text, with_text_columns
+from holdfast.llm.tasks import (
+    BLOCK_BYTES,
+    Columns,
+    blocks,
+    map_batches,
+    whole_text,
+    with_text_columns,
+)
 from holdfast.llm.words import Words, changes, cut, is_first_byte
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.scratch import scratch_scope
@@ -30,6 +37,7 @@ UNDETERMINED = "und"
 FLOOR = -7.0
 
 _WORD_LEVEL = 0
+_LANGUAGES_PER_FULL_BLOCK = 32
 _LETTER, _MARK = ord("L"), ord("M")
 
 
@@ -153,7 +161,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict_language(texts: pa.Array) -> Columns:
         return shared.value.predict(texts)
 
-    return with_text_columns(documents, predict_language, "lang_pred string, score double")
+    # A block holds a number per distinct word and language, so many languages get smaller blocks.
+    size = BLOCK_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_FULL_BLOCK)
+    return with_text_columns(documents, predict_language, "lang_pred string, score double", size)
 
 
 def letter_words(texts: pa.Array) -> Words:

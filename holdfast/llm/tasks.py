@@ -64,7 +64,7 @@ def map_batches(
 
 
 def with_text_columns(
-    frame: DataFrame, work: Callable[[pa.Array], Columns], schema: str
+    frame: DataFrame, work: Callable[[pa.Array], Columns], schema: str, size: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add the columns that `work` computes for a block of texts, replacing any of the same name.
 
@@ -75,7 +75,7 @@ def with_text_columns(
     fields = to_arrow_schema(struct)
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in blocks(pa.record_batch({"text": texts}) for texts in columns):
+        for block in blocks((pa.record_batch({"text": texts}) for texts in columns), size):
             yield _batch(work(block["text"]), fields).to_struct_array()
 
     run.__name__ = work.__name__
