@@ -20,7 +20,7 @@ from holdfast.models import classifiers, diagnostics, selection, validation
 from holdfast.models.backtest import backtest
 from holdfast.models.examples import build_examples
 from holdfast.models.training import UNSCALED, TrainingSet
-from holdfast.plans.scratch import scratch_path
+from holdfast.plans.scratch import frees_scratch, scratch_path
 from holdfast.sources.tables import activity_feed, activity_lines, activity_log
 from holdfast.streaming.replay import restore_files
 
@@ -40,6 +40,7 @@ def gradient_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(_examples(spark, data_dir), classifiers.boosted_trees())
 
 
+@frees_scratch
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the logistic regression does on each fold, and on average."""
     candidates = {"logistic": classifiers.logistic_regression()}
@@ -49,6 +50,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def cross_validate_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's own pipeline and metrics over the same folds.
 
@@ -65,6 +67,7 @@ def cross_validate_custom_model(spark: SparkSession, data_dir: str) -> DataFrame
     return validation.cross_validate_estimator(examples.frame, pipeline, evaluators)
 
 
+@frees_scratch
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression, a random forest and boosted trees on the same folds."""
     examples = _examples(spark, data_dir)
@@ -73,6 +76,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.with_fold_summary(folds).selectExpr("candidate model_name", "fold", *measures)
 
 
+@frees_scratch
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated quality of 18 logistic settings, with the best one marked."""
     return selection.tune(_examples(spark, data_dir)).settings.select(
@@ -80,12 +84,14 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def final_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session's score from the best setting, refitted on all training sessions."""
     final = train_final_model(_examples(spark, data_dir), scratch_path(spark, "final-model"))
     return final.tables["scores"].select(*SCORE_COLUMNS, "grid_index")
 
 
+@frees_scratch
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of that final model, ranked by size."""
     examples = _examples(spark, data_dir)
@@ -100,6 +106,7 @@ def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.score_reasons(model, examples.frame)
 
 
+@frees_scratch
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which coefficients survive as the penalty grows, fitted on all sessions."""
     examples = build_examples(activity_log(spark, data_dir), split=None)
@@ -130,12 +137,14 @@ def score_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("session_id", "user_id", "score", "prediction")
 
 
+@frees_scratch
 def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline, three classifiers, 18 settings and the final model in one table."""
     final = select_model(_examples(spark, data_dir), scratch_path(spark, "model-selection"))
     return final.tables["summary"]
 
 
+@frees_scratch
 def held_out_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, report on and return four models' scores for users that they were not fitted on."""
     return write_held_out_scores(_examples(spark, data_dir), scratch_path(spark, "held-out"))
