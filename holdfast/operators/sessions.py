@@ -10,9 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.cleaning import is_registered, keep_users, tidy_events, tidy_values
+from holdfast.operators.cleaning import (
+    is_registered,
+    keep_users,
+    paid_users,
+    tidy_events,
+    tidy_values,
+)
 from holdfast.operators.counters import NO_COUNTERS, Counters, pack_counts
 from holdfast.plans.scratch import materialize
+from holdfast.plans.sizing import can_broadcast
 from holdfast.schema import PAID_LEVEL
 
 # What a session takes from its first action besides the user, in the order that breaks ties.
@@ -53,8 +60,13 @@ def rollup_sessions(
     `item_in_session`, the columns of `counters`, and the `LISTENING` totals if they are wanted.
     By default users who share a session id share a session; see `BY_USER_AND_SESSION`.
     """
-    parts = session_parts(tidy_events(log), counters, attributes, [has_paid()])
-    return paying_sessions(materialize(parts if listening else parts.drop(*LISTENING)), keys)
+    unwanted = () if listening else LISTENING
+    if can_broadcast(log):
+        # A log this small is cheaper to read again for its payers than its parts are to store.
+        parts = session_parts(session_events(log), counters, attributes).drop(*unwanted)
+        return merge_parts(keep_users(parts, paid_users(log)), keys)
+    parts = session_parts(tidy_events(log), counters, attributes, [has_paid()]).drop(*unwanted)
+    return paying_sessions(materialize(parts), keys)
 
 
 def rollup_with_feed(log: DataFrame, feed: DataFrame, counters: Counters) -> DataFrame:
