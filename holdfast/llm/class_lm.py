@@ -26,6 +26,7 @@ from holdfast.llm.arrays import bounds_of, hash_strings, list_rows, owners_of, r
 from holdfast.llm.exchange import BOUNDARY
 from holdfast.llm.tallies import collect_counts, tally
 from holdfast.llm.tasks import (
+    BATCH_BYTES,
     BLOCK_BYTES,
     Columns,
     blocks,
@@ -184,7 +185,9 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         return shared.value.score(texts)
 
     schema = "n_tokens long, n_known long, base_score double, score double, tail array<string>"
-    scored = with_text_columns(documents.select("doc_id", "text"), score_head, schema)
+    # Every block hashes the whole head once more, so the blocks are larger than usual.
+    texts = documents.select("doc_id", "text")
+    scored = with_text_columns(texts, score_head, schema, 2 * BLOCK_BYTES)
     partial = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
     tail_words = partial.select("row", F.explode("tail").alias("word"))
     tails = (
@@ -224,7 +227,7 @@ def witten_bell(counts: np.ndarray) -> np.ndarray:
 def _count_words(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # Counting needs little memory, and larger blocks repeat fewer words.
-        for block in blocks(batches, 4 * BLOCK_BYTES):
+        for block in blocks(batches, BATCH_BYTES):
             words = _words(block["text"])
             yield {"word": words.vocabulary, "count": words.frequencies()}
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import binary_rows, bounds_of, bytes_of, ranges
 from holdfast.llm.samples import bounded_sample
-from holdfast.llm.tasks import Columns, map_batches, ship_library
+from holdfast.llm.tasks import Columns, map_batches, prepare_session
 from holdfast.plans.scratch import materialize
 
 # The most vectors, and the most components of vectors, in a shard or in a block of queries.
@@ -148,7 +148,7 @@ def search(
     and queries that do with their smallest vector. Without either there are no rows.
     """
     spark = queries.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast(index.pivots)
 
     def search_shard(asked: pa.Table, entries: pa.Table) -> pa.Table:

@@ -27,7 +27,7 @@ from holdfast.llm.tasks import (
     Columns,
     blocks,
     map_batches,
-    ship_library,
+    prepare_session,
     spans,
     whole_text,
 )
@@ -63,7 +63,8 @@ def sample_segmentations(
     definition = documents.sparkSession.sparkContext.broadcast(Path(model).read_bytes())
 
     def search_lattices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in blocks(batches):
+        # Larger blocks have fewer distinct words to build lattices for.
+        for block in blocks(batches, 2 * BLOCK_BYTES):
             yield from _sample_block(load_pieces(definition.value), block, samples, alpha)
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
@@ -77,7 +78,7 @@ def with_decoded_text(frame: DataFrame, model: str) -> DataFrame:
     Control ids spell nothing, and malformed bytes become U+FFFD. The text is null if the array is
     null, or holds a null or an id that the model lacks. Other columns pass through.
     """
-    ship_library(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     definition = frame.sparkSession.sparkContext.broadcast(Path(model).read_bytes())
 
     def decode_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,7 +20,7 @@ from holdfast.plans.sizing import input_bytes
 
 SCHEMA = "slice long, cells binary, counts binary"
 SLICE_CELLS = 1 << 16
-BUFFERED_OCCURRENCES = 1 << 22
+BUFFERED_OCCURRENCES = 1 << 21
 
 # Each slice is first added up in one lane per so much input, and then across ever fewer lanes.
 LANE_BYTES = 1 << 30

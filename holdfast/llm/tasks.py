@@ -21,7 +21,11 @@ from holdfast.llm.words import changes
 from holdfast.plans.scratch import scratch_path
 
 # How much text is worked on at once. A longer text is never cut: it is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+
+# Spark holds several copies of each batch for Python outside its heap, and by default allows 64 MB.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
 
 _GROUPS_PER_BATCH = 1024
 
@@ -53,7 +57,7 @@ def map_batches(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like `mapInArrow`, for work that yields its rows as columns by name."""
-    ship_library(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +74,7 @@ def with_text_columns(
 
     Only the texts travel to Python, as given by `whole_text`.
     """
-    ship_library(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -119,8 +123,10 @@ def in_batches(results: Iterable[dict[str, np.ndarray]]) -> Iterator[Columns]:
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, so that it need not be installed on them."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library's code to the executors, and bound Arrow batches unless the user has."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for name, source in _modules(resources.files("holdfast"), "holdfast"):

@@ -23,7 +23,7 @@ from holdfast.llm.tasks import Columns, with_text_columns
 from holdfast.llm.words import changes, cut, is_any_of
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 330_000
 
 # The steps of a tokenizer that lower-cases, drops white space and ends a word at its last letter.
 _WORDWISE_NORMALIZERS = [
