@@ -29,7 +29,8 @@ class Pieces:
         self.unknown_id = processor.unk_id()
         byte_ids = [i for i in ids if processor.is_byte(i)]
         self.byte_ids = np.array(byte_ids, np.int32) if byte_ids else None
-        known = _log_probabilities(np.array([processor.get_score(i) for i in spelled]))
+        scores = np.array([processor.get_score(i) for i in spelled])
+        known = scores if _is_unigram(processor) else _zipf_log_probabilities(scores)
         self.log_probs = np.full(len(ids), known.min() - UNKNOWN_PENALTY)
         self.log_probs[list(spelled)] = known
 
@@ -79,10 +80,16 @@ def load_pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """A unigram model stores them. A BPE model stores ranks, which get those of Zipf's law."""
-    if (scores != np.round(scores)).any():
-        return scores
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """Whether the scores are log probabilities: no other kind of model offers n-best lists."""
+    try:
+        return bool(processor.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
+def _zipf_log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """The scores of a BPE model only rank its pieces, which get the chances of Zipf's law."""
     weights = np.empty(len(scores))
     weights[np.argsort(-scores, kind="stable")] = 1 / np.arange(1, len(scores) + 1)
     return np.log(weights / weights.sum())

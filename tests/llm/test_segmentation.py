@@ -1,6 +1,7 @@
 """Samples are distinct, as likely as they claim, and decode to their text."""
 
 import re
+import struct
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -102,3 +103,32 @@ def test_decoding_agrees_with_the_library_and_refuses_foreign_ids(spark, piece_m
     frame = with_clashes(rows_of(spark, rows, "doc_id long, ids array<int>"), "text")
     decoded = [text for _, text in table(with_decoded_text(frame, piece_model), "doc_id", "text")]
     assert decoded == [*map(processor.decode, valid), None, None, None, None]
+
+
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file with these made-up pieces, in the wire format of protocol buffers."""
+    normal, unknown = 1, 2
+
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        spelled = piece.encode()
+        fields = bytes([0x0A, len(spelled)]) + spelled
+        fields += struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    return entry("<unk>", 0, unknown) + b"".join(entry(*item, normal) for item in scores.items())
+
+
+@pytest.mark.parametrize("step", [0.75, 1], ids=["fractions", "whole numbers"])
+def test_a_unigram_model_is_sampled_by_its_own_scores(spark, tmp_path, step):
+    pieces = ["ab", "▁", "a", "▁a", "b", "ba", "▁aba"]
+    model = tmp_path / "unigram.model"
+    model.write_bytes(unigram_model({piece: -step * n for n, piece in enumerate(pieces, start=1)}))
+    library, text = SentencePieceProcessor(model_file=str(model)), "abab aba"
+    weights = {
+        tuple(ids): np.exp(sum(map(library.get_score, ids)))
+        for ids in library.nbest_encode_as_ids(text, 500)
+    }
+    rows = records(sample_segmentations(documents_of(spark, [text]), str(model), 500, alpha=1))
+    expected = {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
+    assert {tuple(r["ids"]): np.exp(r["log_prob"]) for r in rows} == pytest.approx(expected)
+    assert all(row["round_trips"] for row in rows)
