@@ -29,9 +29,12 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop documents that are not clearly in one of the languages that `docs` is labelled with.
 
     Texts without letters go, null ones too. A null `lang` only means that a row teaches nothing;
-    if no row teaches anything, no language is known and nothing stays.
+    if no row teaches anything, there is no language to hold a text against, and all others stay.
     """
-    identified = language.identify_languages(_wrapped(docs), language.fit_language_model(docs))
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = language.identify_languages(_wrapped(docs), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 

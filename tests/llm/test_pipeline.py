@@ -44,6 +44,12 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert table(pack(spark, docs, folder), "doc_id") == [(doc_id,) for doc_id, *_ in CLEAN]
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark, folder):
+    rows = [(doc_id, text, None) for doc_id, text, _ in CLEAN + JUNK[:2] + NO_LANGUAGE]
+    kept = corpus_pipeline.keep_clear_language(spark, rows_of(spark, rows, SCHEMA), folder)
+    assert table(kept, "doc_id", "text", "lang") == rows[: len(CLEAN)]
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert packed.collect() == [] and "sequence_id" in packed.columns
