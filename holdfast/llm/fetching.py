@@ -1,4 +1,4 @@
-"""Fetch the few wide rows that a table of keys asks for, without shuffling all the others."""
+"""Pick wide rows by a table of keys, without shuffling the rows that are not in question."""
 
 from collections.abc import Sequence
 
@@ -13,22 +13,33 @@ MAX_FILTER_WORDS = 1 << 22
 _BITS_PER_KEY = 3
 
 
+class KeyFilter:
+    """A Bloom filter of the keys of a stored table, which parts other tables without a shuffle."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        words = min(1 + table.count() // KEYS_PER_WORD, MAX_FILTER_WORDS)
+        hashed = f"xxhash64({', '.join(keys)})"
+        word = F.expr(f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {words})")
+        places = [f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY)]
+        mask = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+        complete = F.expr(" and ".join(f"{key} is not null" for key in keys))
+        filled = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        self._words = F.broadcast(filled)
+        self._hit = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask) & complete
+
+    def passing(self, frame: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few others. None has a null in its key."""
+        return frame.join(self._words, self._hit, "left_semi")
+
+    def failing(self, frame: DataFrame) -> DataFrame:
+        """Exactly the rows that are not `passing`."""
+        return frame.join(self._words, self._hit, "left_anti")
+
+
 def fetch(wanted: DataFrame, wide: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of a stored, narrow table with one whose rows are costly to shuffle.
 
     The rows of `wide` first pass a Bloom filter of the wanted keys. Both sides grow with the
     corpus, so those that pass are joined by a shuffle at every size.
     """
-    words = min(1 + wanted.count() // KEYS_PER_WORD, MAX_FILTER_WORDS)
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {words})").alias("_word")
-    bits = [f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]
-    mask = F.expr(" | ".join(bits))
-    bloom = wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
-    likely = (
-        wide.select("*", word)
-        .join(F.broadcast(bloom), "_word")
-        .where(F.col("_bits").bitwiseAND(mask) == mask)
-        .drop("_word", "_bits")
-    )
-    return wanted.join(likely.hint("merge"), list(keys))
+    return wanted.join(KeyFilter(wanted, keys).passing(wide).hint("merge"), list(keys))

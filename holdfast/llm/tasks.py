@@ -37,6 +37,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name)
 
 
+def text_digest(name: str = "text") -> Column:
+    """The SHA-256 of `whole_text`, marked as never null so that no join hashes twice to check."""
+    return F.coalesce(F.unhex(F.sha2(whole_text(name), 256)), F.lit(b"")).alias("digest")
+
+
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slice batches so that each slice has at most `size` bytes of `text`, or just one row."""
     for batch in batches:

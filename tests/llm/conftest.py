@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from holdfast.llm import fetching
 from holdfast.llm.queries import PIECE_MODEL, WORD_TOKENIZER
 from holdfast.llm.tokenizing import tokenizer_path
 from tests.llm.corpora import ODD_TEXTS
@@ -18,6 +19,12 @@ def few_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.fixture(params=[fetching.MAX_FILTER_WORDS, 1], ids=["roomy", "overfull"])
+def either_filter(request, monkeypatch):
+    """Run a test once as it is, and once with Bloom filters that let nearly every row pass."""
+    monkeypatch.setattr(fetching, "MAX_FILTER_WORDS", request.param)
+
+
 @pytest.fixture(scope="session")
 def corpus_dir(data_root, tmp_path_factory) -> str:
     """The smallest data folder's corpus tables, with odd texts and repeated pages mixed in."""

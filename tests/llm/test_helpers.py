@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from holdfast.llm import tallies
 from holdfast.llm.arrays import bytes_of
 from holdfast.llm.components import connected_components
+from holdfast.llm.fetching import KeyFilter
 from holdfast.llm.tasks import blocks, groups
 from holdfast.llm.words import split
 from tests.compare import table
@@ -53,3 +54,17 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     found = connected_components(rows_of(spark, links * 2, "left long, right long"))
     expected = [(node, 0) for node in range(1, 12)] + [(node, 100) for node in range(101, 121)]
     assert table(found, "node", "component") == expected
+
+
+@pytest.mark.parametrize("listed", [[], [None, *range(0, 3_000, 3)]], ids=["none", "many"])
+def test_a_key_filter_parts_all_rows_and_misses_no_key(spark, listed):
+    def keyed(keys):
+        return rows_of(spark, [(key,) for key in keys], "key long")
+
+    rows = keyed([None, 0, *range(3_000)])
+    key_filter = KeyFilter(keyed(listed), ["key"])
+    passing, failing = key_filter.passing(rows), key_filter.failing(rows)
+    assert table(passing.union(failing), "key") == table(rows, "key")
+    passed = {key for key, in table(passing, "key")}
+    assert passed >= set(listed) - {None} and None not in passed
+    assert len(passed) <= len(listed) * 1.05
