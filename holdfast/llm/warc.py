@@ -6,6 +6,7 @@ lists the members in an index beside the file. `read_archives` splits the indexe
 so any number of tasks can share an archive and a filter on the index skips records unread.
 """
 
+import base64
 import gzip
 import io
 import json
@@ -25,7 +26,16 @@ from pyspark.sql import functions as F
 from holdfast.filesystem import unique_name
 from holdfast.llm import files, warc_records
 from holdfast.llm.arrays import bounds_of
-from holdfast.llm.tasks import BLOCK_BYTES, Columns, blocks, map_batches, spans, whole_text
+from holdfast.llm.fetching import KeyFilter, fetch
+from holdfast.llm.tasks import (
+    BLOCK_BYTES,
+    Columns,
+    blocks,
+    map_batches,
+    spans,
+    text_digest,
+    whole_text,
+)
 from holdfast.llm.warc_records import RECORD_END
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.scratch import materialize, scratch_scope
@@ -125,21 +135,9 @@ def write_archives(
             output.write(packer.flush())
         yield {"path": [path]}
 
-    payload = whole_text("html")
-    keyed = pages.select(
-        "page_id", "url", payload.alias("text"), F.unhex(F.sha2(payload, 256)).alias("content")
-    )
     with scratch_scope(spark):
-        contents = materialize(keyed.select("page_id", "content").dropna())
-        repeated = (
-            contents.groupBy("content")
-            .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        revisits = join_lookup(contents, repeated, ["content"]).where("page_id < original")
-        linked = join_lookup(keyed, revisits.distinct(), ["page_id", "content"], "left", contents)
-        records = linked.select("page_id", "url", "text", "original")
-        return files.commit_manifest(map_batches(records, write_stream, "path string"), folder)
+        written = map_batches(_responses_and_revisits(pages), write_stream, "path string")
+        return files.commit_manifest(written, folder)
 
 
 def page_id_of(record_id: str) -> Column:
@@ -147,6 +145,34 @@ def page_id_of(record_id: str) -> Column:
     return F.regexp_extract(record_id, rf"^<{_PAGE_URN}:(-?\d+):", 1).try_cast("long")
 
 
+def _responses_and_revisits(pages: DataFrame) -> DataFrame:
+    """Each page with its `text`, or else with the `original`, `size` and `sha1` that stand for it.
+
+    A revisit needs no html, and a response that a Bloom filter of the revisits clears needs no
+    join, so only the html of the few pages left in doubt is shuffled.
+    """
+    identity = ["page_id", "digest"]
+    keyed = pages.select("page_id", "url", whole_text("html").alias("text"), text_digest("html"))
+    measured = keyed.withColumns({"size": F.octet_length("text"), "sha1": F.unhex(F.sha1("text"))})
+    contents = materialize(measured.drop("text").where(F.col("page_id").isNotNull()))
+    repeated = (
+        contents.groupBy("digest")
+        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    revisits = materialize(join_lookup(contents, repeated, ["digest"]).where("page_id < original"))
+    suspects = KeyFilter(revisits, ["page_id"])
+    spared = suspects.passing(contents).select(identity).subtract(revisits.select(identity))
+    checked = fetch(materialize(spared), suspects.passing(keyed), identity)
+    return (
+        suspects.failing(keyed)
+        .unionByName(checked)
+        .unionByName(revisits.withColumn("text", F.lit("")), allowMissingColumns=True)
+        .drop("digest")
+    )
+
+
 def _normalize(source: str, folder: str, level: int) -> dict:
     stem = posixpath.basename(source).removesuffix(".gz").removesuffix(".warc")
     name = f"{unique_name('members')}-{re.sub(r'[^A-Za-z0-9_.-]', '_', stem)[:100]}.warc.gz"
@@ -219,10 +245,13 @@ def _parse(record: bytes) -> dict:
 
 def _page_record(page: dict, date: str) -> bytes:
     payload = page["text"].encode()
-    digest = warc_records.payload_digest(payload)
+    if page["original"] is None:
+        size, digest = len(payload), warc_records.payload_digest(payload)
+    else:
+        size, digest = page["size"], base64.b32encode(page["sha1"]).decode()
     http_head = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        f"Content-Length: {len(payload)}\r\n\r\n"
+        f"Content-Length: {size}\r\n\r\n"
     ).encode()
     fields = {
         "WARC-Type": "response",

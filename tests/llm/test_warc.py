@@ -4,6 +4,7 @@ import gzip
 import json
 import random
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -87,3 +88,22 @@ def test_no_pages_give_no_records_and_no_folder_is_written_twice(spark, tmp_path
     assert warc.read_archives(warc.read_index(spark, f"{tmp_path}/split")).collect() == []
     with pytest.raises(FileExistsError):
         warc.normalize_archives(written, f"{tmp_path}/split")
+
+
+def test_a_page_that_a_filter_suspects_by_chance_keeps_its_payload(spark, tmp_path, either_filter):
+    rows = [(page_id, None, f"<p>{page_id % 100}é") for page_id in range(300)]
+    rows += [rows[0], rows[-1], (0, None, "<p>other"), (None, None, "<p>0é")]
+    streams = warc.write_archives(rows_of(spark, rows, PAGES), f"{tmp_path}/streams")
+    warc.normalize_archives(streams, f"{tmp_path}/members")
+    found = warc.read_archives(warc.read_index(spark, f"{tmp_path}/members")).select(
+        warc.page_id_of("record_id"), warc.page_id_of("refers_to"), "payload_bytes", "payload"
+    )
+
+    def expected(page_id, html):
+        last = max(other for other, _, same in rows if same == html and other is not None)
+        payload = html.encode()
+        if page_id in (None, last):
+            return page_id, None, len(payload), payload
+        return page_id, last, len(payload), None
+
+    assert Counter(map(tuple, found.collect())) == Counter(expected(i, html) for i, _, html in rows)
