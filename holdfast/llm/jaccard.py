@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.llm.components import connected_components
-from holdfast.llm.fetching import fetch
+from holdfast.llm.fetching import KeyFilter, fetch
 from holdfast.llm.shingles import Similarity, bitmap_of, stack_bitmaps
 from holdfast.llm.tallies import collect_counts, tally
 from holdfast.llm.tasks import (
@@ -29,6 +29,7 @@ from holdfast.llm.tasks import (
     groups,
     in_batches,
     map_batches,
+    text_digest,
     whole_text,
     with_text_columns,
 )
@@ -43,6 +44,7 @@ SKETCH_CELLS = 1 << 21
 TILE_SETS = 256
 TILE_SHINGLES = 1 << 20
 
+_IDENTITY = ["doc_id", "digest"]
 _CELL = ["anchor", "band"]
 _TILE = [*_CELL, "row", "column"]
 _BOTH_SIDES = -1
@@ -97,24 +99,25 @@ def jaccard_links(documents: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of `jaccard_components`: that with the smallest doc_id.
 
-    All columns pass through. Of rows that agree in both id and text, any one stays.
+    All columns pass through. Of rows that agree in both id and text, any one stays. A row that a
+    Bloom filter of the losing ids clears stays where it is; only those left in doubt are shuffled.
     """
-    firsts = jaccard_components(documents, similarity).where("doc_id = component_id")
-    return (
-        documents.select("doc_id", _digest().alias("digest"), F.struct("*").alias("document"))
-        .join(firsts, ["doc_id", "digest"], "left_semi")
-        .dropDuplicates(["doc_id", "digest"])
-        .select("document.*")
-    )
+    members = jaccard_components(documents, similarity)
+    is_first = F.col("doc_id") == F.col("component_id")
+    loses_a_row = (F.count("*") > 1) | ~F.every(is_first)
+    losing = members.groupBy("doc_id").agg(loses_a_row.alias("loses")).where("loses")
+    suspects = KeyFilter(materialize(losing.select("doc_id")), ["doc_id"])
+    spared = materialize(suspects.passing(members.where(is_first)).select(_IDENTITY).distinct())
 
-
-def _digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))
+    named = documents.where(F.col("doc_id").isNotNull())
+    rows = named.select("doc_id", text_digest(), F.struct("*").alias("document"))
+    checked = fetch(spared, suspects.passing(rows), _IDENTITY).dropDuplicates(_IDENTITY)
+    return suspects.failing(rows).unionByName(checked).select("document.*")
 
 
 def _identified(documents: DataFrame) -> DataFrame:
     named = documents.where(F.col("doc_id").isNotNull())
-    return named.select("doc_id", _digest().alias("digest"), whole_text())
+    return named.select("doc_id", text_digest(), whole_text())
 
 
 def _distinct_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -293,8 +296,7 @@ def _sorted_arrays(
         return {"shingles": list(map(bytes, arrays)), "bitmap": list(map(bitmap_of, arrays))}
 
     firsts = sets.select("set_id", "doc_id", "digest").join(wanted, "set_id", "left_semi")
-    identity = ["doc_id", "digest"]
-    chosen = fetch(materialize(firsts), texts, identity).dropDuplicates(identity)
+    chosen = fetch(materialize(firsts), texts, _IDENTITY).dropDuplicates(_IDENTITY)
     shingled = with_text_columns(chosen, shingle_texts, "shingles binary, bitmap binary")
     return materialize(shingled.select("set_id", "shingles", "bitmap"))
 

@@ -106,3 +106,9 @@ def test_one_of_each_group_stays_among_odd_rows(spark):
     kept = jaccard.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert table(kept, "doc_id", "text") == [rows[place] for place in (1, 2, 3, 4, 7, 9, 10, 12)]
+
+
+def test_a_document_that_a_filter_suspects_by_chance_stays(spark, either_filter):
+    texts = [prose(30, seed) for seed in range(100)]
+    kept = jaccard.drop_near_duplicates(documents_of(spark, texts * 3))
+    assert table(kept, "doc_id", "text") == list(enumerate(texts))
