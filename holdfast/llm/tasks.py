@@ -66,7 +66,8 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(columns, fields) for columns in work(batches))
+        yield from (_batch(columns, fields) for columns in work(batches))
+        _release_memory()
 
     run.__name__ = work.__name__
     return frame.mapInArrow(run, schema)
@@ -86,6 +87,7 @@ def with_text_columns(
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in blocks((pa.record_batch({"text": texts}) for texts in columns), size):
             yield _batch(work(block["text"]), fields).to_struct_array()
+        _release_memory()
 
     run.__name__ = work.__name__
     # Marked so that a filter on one of the new columns does not run the function a second time.
@@ -153,6 +155,12 @@ def _modules(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
             yield f"{name}/{entry.name}", entry.read_bytes()
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and both allocators would hold on to what the task has freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(dict(columns), fields)
 

@@ -8,7 +8,7 @@ import json
 import os
 import string
 from functools import cached_property, lru_cache
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +41,7 @@ _WORDWISE_SPLIT = {
 _CLOSING_MARKS = '!"#$%&)*,.:;?'
 _STRINGS_PER_CALL = 4096
 _LONGEST_REMEMBERED = 32
+_MOST_CHUNKS = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -67,7 +68,8 @@ class Encoder:
     """Gives exactly the library's ids, without special tokens added.
 
     Where a word's ids cannot depend on its surroundings, the library is asked once per distinct
-    word and its answers are remembered, which is several times faster on prose.
+    word and its answers are remembered, which is several times faster on prose. They are kept in
+    an Arrow table, which needs a fraction of the memory of a dictionary of Python strings.
     """
 
     def __init__(self, definition: bytes):
@@ -75,7 +77,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._wordwise = _is_wordwise(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = self._entries(pa.array([], pa.string()))
 
     @cached_property
     def largest_id(self) -> int:
@@ -112,18 +114,28 @@ class Encoder:
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
         """The ids of each word as a binary value."""
-        if len(self._remembered) > REMEMBERED_WORDS:
+        distinct = vocabulary.dictionary_encode()
+        words = distinct.dictionary
+        # The few words of the block are hashed, so the many remembered ones need no hash table.
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        learned = self._entries(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        self._remember(learned)
+        found = pa.concat_tables([known, learned])
+        places = pc.index_in(words, found["word"]).take(distinct.indices)
+        return found["ids"].combine_chunks().take(places)
+
+    def _entries(self, words: pa.Array) -> pa.Table:
+        ids = binary_rows(*self._ask(words.to_numpy(zero_copy_only=False).tolist()))
+        return pa.table({"word": words, "ids": ids.cast(pa.large_binary())})
+
+    def _remember(self, entries: pa.Table) -> None:
+        kept = self._remembered
+        if len(kept) > REMEMBERED_WORDS:
             # Frequent words turn up early, so the older entries are the ones worth keeping.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS * 3 // 4))
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        answers = binary_rows(*self._ask([words[place] for place in missing]))
-        for place, ids in zip(missing, answers.to_numpy(zero_copy_only=False), strict=True):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[place]] = ids
-        return pa.array(found, pa.large_binary())
+            kept = kept[: REMEMBERED_WORDS * 3 // 4]
+        is_short = pc.less_equal(pc.utf8_length(entries["word"]), _LONGEST_REMEMBERED)
+        kept = pa.concat_tables([kept, entries.filter(is_short)])
+        self._remembered = kept.combine_chunks() if kept["word"].num_chunks > _MOST_CHUNKS else kept
 
 
 @lru_cache(maxsize=1)

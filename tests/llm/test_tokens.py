@@ -53,6 +53,7 @@ def gapless_fills(slots: list[tuple[int, int, int]]) -> list[int]:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr("holdfast.llm.tokenizing.REMEMBERED_WORDS", 50)
+    monkeypatch.setattr("holdfast.llm.tokenizing._MOST_CHUNKS", 3)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encoder = Encoder(tokenizer.to_str().encode())
     texts = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()
