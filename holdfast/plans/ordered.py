@@ -115,7 +115,10 @@ class GroupOrder:
         """
         if is_tiny(frame):
             return frame
-        rows, limit = frame.count(), task_rows(frame.sparkSession)
+        return self.split_above(frame, task_rows(frame.sparkSession), frame.count())
+
+    def split_above(self, frame: DataFrame, limit: int, rows: int) -> DataFrame:
+        """Like `split`, but cut groups of over about `limit`, in a frame of so many `rows`."""
         if rows <= limit:
             return frame
         # Ranges are cut from a sample, so they aim at half the limit to stay below it.

@@ -11,6 +11,7 @@ TASK_ROWS_SETTING = "spark.holdfast.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 
 _STORED_BYTES_PER_ROW = 10
+_LEAST_SHARE = 64
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -18,6 +19,12 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def fair_share(spark: SparkSession, rows: int) -> int:
+    """What each task gets if so many rows are shuffled evenly, up to `task_rows`."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(task_rows(spark), max(_LEAST_SHARE, rows // partitions))
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The measured size of all the sources behind `frame`.
 
