@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.tokenizing import ID_TYPE
 from holdfast.plans.ordered import GroupOrder, RunningSum
 from holdfast.plans.scratch import materialize
-from holdfast.plans.sizing import collect_bounded, local_frame
+from holdfast.plans.sizing import collect_bounded, fair_share, local_frame
 
 
 class Slots(NamedTuple):
@@ -70,12 +70,15 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             F.struct("*").alias("carried"),
         )
     )
-    histogram = collect_bounded(stored.groupBy("length").count(), capacity, "lengths of pieces")
+    histogram = dict(collect_bounded(stored.groupBy("length").count(), capacity, "piece lengths"))
     schema = ", ".join(f"{name} long" for name in Slots._fields)
-    plan = local_frame(pieces.sparkSession, plan_slots(dict(histogram), capacity), schema)
+    plan = local_frame(pieces.sparkSession, plan_slots(histogram, capacity), schema)
 
     by_length = GroupOrder(keys=["length"], order=["doc_id", "piece", "copy"])
-    ranked = by_length.scan(by_length.split(stored), rank=RunningSum(F.lit(1)))
+    # Full pieces and crowds of copies make a few lengths far commoner than the rest.
+    total = sum(histogram.values())
+    ranged = by_length.split_above(stored, fair_share(pieces.sparkSession, total), total)
+    ranked = by_length.scan(ranged, rank=RunningSum(F.lit(1)))
     place = F.col("rank") - 1 - F.col("first_rank")
     sequence = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -152,3 +153,13 @@ def test_no_documents_give_no_files_and_no_sequences(spark, tmp_path, word_token
     assert read_token_files(spark, f"{tmp_path}/t").collect() == []
     pieces = packing.cut_pieces(with_token_ids(nothing, word_tokenizer, 1), 8)
     assert packing.place_pieces(pieces, 8).collect() == []
+
+
+def test_a_common_length_keeps_its_order_when_several_tasks_rank_it(spark):
+    rows = [(doc_id, 0, 7 if doc_id % 3 else 1 + doc_id % 16) for doc_id in range(900)]
+    placed = packing.place_pieces(rows_of(spark, rows, "doc_id long, piece int, length long"), 16)
+    slots = [row[1:] for row in table(placed, "doc_id", "sequence_id", "offset", "length")]
+    assert gapless_fills(slots) == best_fit_decreasing([length for *_, length in rows], 16)
+    common = table(placed.where("length = 7"), "doc_id", "sequence_id")
+    runs = [sequence for sequence, _ in groupby(sequence for _, sequence in common)]
+    assert len(runs) == len(set(runs))
