@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from holdfast.jobs.outputs import publish
 from holdfast.jobs.retention import write_retention_report
 from holdfast.models.classifiers import DEFAULT_GRID, LogisticSetting, standard_classifiers
-from holdfast.models.selection import Tuning, feature_importance, tune
+from holdfast.models.selection import (
+    Tuning,
+    choose_setting,
+    feature_importance,
+    grid_candidates,
+    tune,
+)
 from holdfast.models.training import TrainingSet
 from holdfast.models.validation import (
     BY_CANDIDATE,
     HELD_OUT_COLUMNS,
     Candidates,
-    held_out_scores,
+    fit_folds,
+    judge_folds,
+    score_folds,
 )
 from holdfast.operators.evaluation import (
     confusion_matrix,
@@ -122,9 +130,13 @@ def write_held_out_scores(
     The three standard classifiers score every training session from the other folds, and the tuned
     model, named 'final', scores the test sessions. `write_retention_report` then reads that table.
     """
-    model = examples.train.fit(tune(examples, grid, folds).best.classifier())
+    standard, settings = standard_classifiers(), grid_candidates(grid)
+    # Fitted together, so that each fold is scaled once and equal models share a fit.
+    fitted = fit_folds(examples, {**standard, **settings}, folds)
+    tuning = choose_setting(judge_folds([fold.only(settings) for fold in fitted]), grid)
+    model = examples.train.fit(tuning.best.classifier())
     tested = model.score(examples.test.frame).select(F.lit("final"), *HELD_OUT_COLUMNS, "score")
-    scores = held_out_scores(examples, standard_classifiers(), folds).union(tested)
+    scores = score_folds([fold.only(standard) for fold in fitted]).union(tested)
     stored = publish(scores.sparkSession, output, {"held_out_scores": scores})["held_out_scores"]
     write_retention_report(stored, output)
     return stored

@@ -38,11 +38,20 @@ def tune(
 
     Candidates `alongside` are measured in the same run and on the same folds, but never picked.
     """
+    candidates = {**(alongside or {}), **grid_candidates(grid)}
+    return choose_setting(cross_validate(examples, candidates, folds), grid)
+
+
+def grid_candidates(grid: Sequence[LogisticSetting]) -> Candidates:
+    """A classifier for each setting, named 'grid_0', 'grid_1' and so on."""
     if not grid:
         raise ValueError("the grid has no settings")
-    names = [f"grid_{index}" for index in range(len(grid))]
-    candidates = {name: setting.classifier() for name, setting in zip(names, grid, strict=True)}
-    fold_metrics = cross_validate(examples, {**(alongside or {}), **candidates}, folds)
+    return {f"grid_{index}": setting.classifier() for index, setting in enumerate(grid)}
+
+
+def choose_setting(fold_metrics: DataFrame, grid: Sequence[LogisticSetting]) -> Tuning:
+    """`tune` for `grid_candidates` that are already cross-validated."""
+    names = list(grid_candidates(grid))
     rows = [(names[index], index, *astuple(setting)) for index, setting in enumerate(grid)]
     settings = local_frame(fold_metrics.sparkSession, rows, _SETTINGS).join(
         summarize_folds(fold_metrics, BY_CANDIDATE), "candidate"

@@ -12,6 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.feature import VectorAssembler
 
 from holdfast.functions.times import WEEK_MS
+from holdfast.jobs.model_selection import write_held_out_scores
 from holdfast.models import classifiers, diagnostics, selection, validation
 from holdfast.models.backtest import backtest
 from holdfast.models.classifiers import LogisticSetting
@@ -148,6 +149,20 @@ def test_tuning_matches_brute_force_and_shares_equal_fits(examples, known, monke
         assert judged + row["fit_sessions"] == np.sum(known.side == "train")
 
 
+def test_held_out_scores_share_their_fits_with_tuning(examples, tmp_path, monkeypatch):
+    setting = LogisticSetting(max_iter=3)
+    standard = {"logistic": setting.classifier()}
+    monkeypatch.setattr("holdfast.jobs.model_selection.standard_classifiers", lambda: standard)
+    expected = table(validation.held_out_scores(examples, standard), "session_id", "score")
+    fitted, fit = [], LogisticRegression._fit
+    monkeypatch.setattr(
+        LogisticRegression, "_fit", lambda self, data: fitted.append(self) or fit(self, data)
+    )
+    stored = write_held_out_scores(examples, str(tmp_path), [setting])
+    assert len(fitted) == 3 + 1
+    assert table(stored.where("model_name = 'logistic'"), "session_id", "score") == expected
+
+
 def test_copies_of_one_classifier_are_judged_apart(examples):
     mild = LogisticSetting(reg_param=0.1, elastic_net=0.5).classifier()
     candidates = {"mild": mild, "crushing": mild.copy({mild.regParam: 100.0})}
