@@ -2,7 +2,9 @@
 
 from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -138,23 +140,36 @@ def fit_folds(examples: TrainingSet, candidates: Candidates, folds: int) -> list
 
     Works one fold at a time, unless there is room for more fits than one fold has.
     """
-    spark, families = examples.frame.sparkSession, _families(candidates)
-    room = concurrent_fits(examples)
-    folds_at_once = folds if room > max(len(families), folds - 1) else 1
+    spark, families = examples.frame.sparkSession, sorted(_families(candidates), key=_longest_first)
+    room = concurrent_fits(replace(examples, size=examples.size * (folds - 1) // folds))
 
-    @frees_scratch
-    def fit_fold(fold: int) -> FittedFold:
+    def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
         others = examples.where(F.col("fold") != fold).or_blank()
         scaling = others.fit()
         # Every fit reads this twice and ships its lineage with each iteration, so it is cut here.
         train = pin_partitions(scaling.transform(others.frame).select("features", "label"))
-        fits = map_concurrently(
-            spark, lambda family: _fit_family(family, train), families, room // folds_at_once
-        )
-        own = examples.where(F.col("fold") == fold)
-        return FittedFold(dict(ChainMap(*fits)), scaling.transform(own.frame))
+        return train, scaling.transform(examples.where(F.col("fold") == fold).frame)
+
+    @frees_scratch
+    def fit_together(numbers: Sequence[int]) -> list[FittedFold]:
+        trains, held_out = zip(*map_concurrently(spark, prepare, numbers))
+        fits = map_concurrently(spark, lambda f: _fit_family(*f), product(families, trains), room)
+        return [
+            FittedFold(dict(ChainMap(*fits[place :: len(numbers)])), sessions)
+            for place, sessions in enumerate(held_out)
+        ]
+
+    if room > max(len(families), folds - 1):
+        return fit_together(range(folds))
+    return [fitted for fold in range(folds) for fitted in fit_together([fold])]
+
 
-    return map_concurrently(spark, fit_fold, range(folds), folds_at_once)
+def _longest_first(family: Candidates) -> tuple:
+    """A sort key that keeps long fits from starting last and running on their own."""
+    classifier = next(iter(family.values()))
+    if not isinstance(classifier, LogisticRegression):
+        return ()
+    return classifier.getRegParam() > 0, -classifier.getMaxIter()
 
 
 def _families(candidates: Candidates) -> list[Candidates]:

@@ -1,7 +1,7 @@
 """The models against brute-force fits on the same examples, and on sets that defy fitting."""
 
 from dataclasses import replace
-from threading import Lock
+from threading import Barrier, Lock
 from types import SimpleNamespace
 
 import numpy as np
@@ -127,6 +127,25 @@ def test_fits_run_side_by_side_only_as_far_as_their_copies_fit(spark, examples,
     assert selection.tune(sized[-1], grid).best_index == 1
 
 
+def test_the_folds_share_all_room_for_fits_and_begin_with_the_longest(examples, monkeypatch):
+    started, all_running = [], Barrier(4, timeout=20)
+
+    def fit_in_company(self, data):
+        started.append(self.getMaxIter())
+        if len(started) <= all_running.parties:
+            all_running.wait()
+        return self.getMaxIter(), data.count()
+
+    monkeypatch.setattr(LogisticRegression, "_fit", fit_in_company)
+    monkeypatch.setattr(validation, "concurrent_jobs", lambda spark: all_running.parties)
+    candidates = {"short": LogisticRegression(maxIter=2), "long": LogisticRegression(maxIter=9)}
+    fitted = validation.fit_folds(examples, candidates, 3)
+    assert sorted(started[:4]) == [2, 9, 9, 9]
+    for fold, (models, _) in enumerate(fitted):
+        others = examples.frame.where(f"fold != {fold}").count()
+        assert models == {"short": (2, others), "long": (9, others)}
+
+
 def test_tuning_matches_brute_force_and_shares_equal_fits(examples, known, monkeypatch):
     fitted, fit = [], LogisticRegression._fit
     monkeypatch.setattr(
