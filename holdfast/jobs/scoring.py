@@ -28,7 +28,8 @@ from holdfast.operators.retention import RECOMMENDED_TARGET
 from holdfast.operators.sessions import rollup_sessions
 from holdfast.operators.splits import SplitRule
 from holdfast.operators.timelines import user_timelines
-from holdfast.plans.scratch import frees_scratch
+from holdfast.plans.concurrency import run_concurrently
+from holdfast.plans.scratch import frees_scratch, materialize
 
 
 @frees_scratch
@@ -98,11 +99,7 @@ def prepare_new_sessions(log: DataFrame, feed: DataFrame, model_path: str) -> Da
 def write_new_scores(log: DataFrame, feed: DataFrame, model_path: str, output: str) -> DataFrame:
     """Store as `scores` a saved model's verdict on each session that only `feed` holds."""
     model = SessionModel.load(log.sparkSession, model_path)
-    scores = model.score(new_session_features(log, feed, model.layout.counters)).select(
-        F.lit(family_of(model.classifier)).alias("model_name"),
-        *("session_id", "user_id", "activity_date", "level", "score", "prediction"),
-    )
-    return publish(log.sparkSession, output, {"scores": scores})["scores"]
+    return _write_scores(model, new_session_features(log, feed, model.layout.counters), output)
 
 
 @frees_scratch
@@ -119,8 +116,21 @@ def offer_to_new_sessions(
     scores there. Publishes the new `scores`, and returns the `offer_decisions` behind `offer_list`;
     there are none if the model had only one class to learn from.
     """
-    examples = TrainingSet.of(build_examples(log))
-    final = train_final_model(examples, f"{output}/training", grid)
-    scores = write_new_scores(log, feed, f"{output}/training/model", output)
+    spark, examples = log.sparkSession, TrainingSet.of(build_examples(log))
+    # The features need no model, so they take the cores that wait between a fit's iterations.
+    final, sessions = run_concurrently(
+        spark,
+        lambda: train_final_model(examples, f"{output}/training", grid),
+        lambda: materialize(new_session_features(log, feed, examples.layout.counters)),
+    )
+    scores = _write_scores(SessionModel.load(spark, f"{output}/training/model"), sessions, output)
     meaningful = scores.where(F.lit(examples.train.has_both_classes()))
     return write_offer_list(meaningful, output, target, final.tables["scores"])["offer_decisions"]
+
+
+def _write_scores(model: SessionModel, sessions: DataFrame, output: str) -> DataFrame:
+    scores = model.score(sessions).select(
+        F.lit(family_of(model.classifier)).alias("model_name"),
+        *("session_id", "user_id", "activity_date", "level", "score", "prediction"),
+    )
+    return publish(sessions.sparkSession, output, {"scores": scores})["scores"]

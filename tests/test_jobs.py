@@ -1,9 +1,12 @@
 """The end-to-end jobs write what they promise, and the command line reaches them."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 
 from holdfast import cli
+from holdfast.jobs import scoring
 from holdfast.jobs.campaign import run_campaign_study
 from holdfast.jobs.retention import write_predictions
 from holdfast.models.classifiers import logistic_grid
@@ -17,7 +20,7 @@ from holdfast.sources.tables import activity_lines, scored_sessions
 from holdfast.stores.table import read_table
 from holdfast.streaming.replay import restore_files
 from tests import brute_force
-from tests.builders import action, cancellation, json_line
+from tests.builders import action, cancellation, feed_of, json_line, log_of
 from tests.compare import assert_same_rows, records, run_sql, table
 
 
@@ -130,3 +133,22 @@ def test_the_report_command_prices_the_given_offer(spark, messy_dir, tmp_path, c
     campaign = records(read_table(spark, f"{output}/campaign"))
     assert {row["target_pct"] for row in campaign} == {50}
     assert all(row["short_term_benefit"] == row["tp"] for row in campaign)
+
+
+def test_new_sessions_get_their_features_while_the_model_is_tuned(spark, tmp_path, monkeypatch):
+    both_running = Barrier(2, timeout=20)
+
+    def in_company(step):
+        def run(*args):
+            both_running.wait()
+            return step(*args)
+
+        return run
+
+    for name in ("train_final_model", "new_session_features"):
+        monkeypatch.setattr(scoring, name, in_company(getattr(scoring, name)))
+    rows = [(cancellation if user % 2 else action)(str(user), user) for user in range(20)]
+    log, feed = log_of(spark, rows), feed_of(spark, [action("0", 0, 5), action("2", 99, 500)])
+    grid = logistic_grid(reg_params=[0.1], elastic_nets=[0], max_iters=[2])
+    decisions = scoring.offer_to_new_sessions(log, feed, str(tmp_path), grid=grid)
+    assert table(decisions, "user_id", "session_id") == [("2", 99)]
