@@ -1,5 +1,9 @@
 """The stored activity log, into which batches are merged without adding a row twice."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -16,6 +20,13 @@ from holdfast.stores.table import StoredTable
 # A batch that touches more weeks than this is compared with the whole log.
 MAX_LISTED_WEEKS = 1_000
 
+# A log of up to so many weeks is written as it is read, each task keeping a file open per week.
+# A longer one is shuffled into ranges of time, so that a task sorts only about SORTED_ROWS.
+MAX_OPEN_WEEKS = 32
+SORTED_ROWS = 500_000
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _STORED = StructType([*FEED_SCHEMA, StructField("week", DateType())])
 
 
@@ -27,7 +38,17 @@ class EventLog:
 
     def add(self, number: int, actions: DataFrame) -> None:
         """Store all `actions`, repeats included, as commit `number` unless it was already made."""
-        self.table.commit(number, _as_stored(actions))
+        if self.table.has(number):
+            return
+        stored = _as_stored(actions)
+        weeks, rows = stored.groupBy("week").count().agg(F.count("*"), F.sum("count")).first()
+        # By default a task sorts all it reads by week, unpacked to many times its size on disk.
+        if weeks <= MAX_OPEN_WEEKS:
+            with _open_files(stored.sparkSession, MAX_OPEN_WEEKS + 1):
+                self.table.commit(number, stored)
+        else:
+            tasks, spread = math.ceil(rows / SORTED_ROWS), F.xxhash64(*LOG_COLUMNS)
+            self.table.commit(number, stored.repartitionByRange(tasks, "ts", spread))
 
     def merge(self, number: int, actions: DataFrame, delivery_no: int | None = None) -> None:
         """Like `add`, for the distinct `actions` that equal no stored row in all log columns."""
@@ -44,6 +65,17 @@ class EventLog:
         return self.table.read().select(FEED_SCHEMA.fieldNames())
 
 
+@contextmanager
+def _open_files(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Inside the block, a writing task sorts its rows only once it has `limit` files open."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _as_stored(actions: DataFrame, delivery_no: int | None = None) -> DataFrame:
     return actions.selectExpr(*LOG_COLUMNS).withColumns(
         {"delivery_no": F.lit(delivery_no).cast("int"), "week": week_start(utc_date(F.col("ts")))}

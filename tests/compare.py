@@ -46,6 +46,15 @@ def physical_plan(frame: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows Spark's tasks read from files while `work` runs."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def execution_memory_of_writes(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """For each stage of `work` that writes files, the bytes it takes to sort, join or group."""
+    return [s.peakExecutionMemory() for s in _stages_of(spark, work) if s.outputRecords()]
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, unique_name("measured")
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -55,7 +64,7 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     status, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {s for job in status.getJobIdsForGroup(group) for s in status.getJobInfo(job).stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [metrics.lastStageAttempt(stage) for stage in stages]
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:

@@ -17,6 +17,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests read stage metrics. Past this number, Spark forgets skipped stages at once.
+        .config("spark.ui.retainedStages", "100000")
         # The next three only cut the fixed cost of many tiny queries.
         .config("spark.broadcast.blockSize", "256k")
         .config("spark.sql.codegen.cache.maxEntries", "5000")

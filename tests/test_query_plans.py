@@ -5,13 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.functions.times import WEEK_MS
 from holdfast.operators.features import new_session_features, session_features
 from holdfast.plans.scratch import materialize
 from holdfast.queries import log, scores, sessions, vectors
+from holdfast.stores.event_log import EventLog
 from holdfast.stores.sessions import SessionStore
 from holdfast.streaming.cleaning import CleanEvents
 from tests.builders import action, cancellation, log_of
-from tests.compare import physical_plan, rows_read, table
+from tests.compare import (
+    assert_same_rows,
+    execution_memory_of_writes,
+    physical_plan,
+    rows_read,
+    table,
+)
 
 
 def columns_read(plan: str) -> set[str]:
@@ -85,3 +93,22 @@ def test_a_one_row_batch_reads_a_small_share_of_large_stores(spark, tmp_path):
     assert 0 < rows_read(spark, lambda: cleaned.store(first_payment, 1)) < 3_000
     assert table(store.sessions.read_commit(1), "session_id", "churn") == [(1, 1), (50_001, 0)]
     assert cleaned.events.read_commit(1).count() == 3
+
+
+def test_a_log_of_a_few_weeks_is_stored_without_a_sort(spark, tmp_path):
+    history = log_of(spark, [action("a", n, ts=n % 9 * WEEK_MS or None) for n in range(90)] * 2)
+    events, before = EventLog(spark, str(tmp_path)), spark.conf.getAll
+    assert execution_memory_of_writes(spark, lambda: events.add(0, history)) == [0]
+    assert_same_rows(events.read().drop("delivery_no"), history)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    assert spark.conf.get(setting) == before.get(setting, "0")
+
+
+def test_a_log_of_many_weeks_is_sorted_in_small_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.stores.event_log.SORTED_ROWS", 50)
+    rows = [action("a", n, ts=min(n, 40) * WEEK_MS or None) for n in range(150)]
+    history, events = log_of(spark, rows * 2).coalesce(1), EventLog(spark, str(tmp_path))
+    events.add(0, history)
+    assert_same_rows(events.read().drop("delivery_no"), history)
+    files = events.read().groupBy(F.input_file_name()).count()
+    assert max(row["count"] for row in files.collect()) <= 60
