@@ -1,5 +1,6 @@
 """Cross-validation over folds that never split a user. Test sessions play no part in it."""
 
+import math
 from collections import ChainMap, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
@@ -30,6 +31,10 @@ HELD_OUT_COLUMNS = ("session_id", "user_id", "fold", "activity_date", "level", "
 # The share of the executors' storage memory that running fits may fill with copies of their input.
 CACHE_SHARE = 0.5
 
+# A logistic iteration over one partition takes little longer than launching its task, so fits that
+# run side by side merge partitions to so many examples. Trees draw their samples by partition.
+LOGISTIC_TASK_ROWS = 500_000
+
 _BYTES_PER_SLOT = 8
 
 
@@ -150,10 +155,16 @@ def fit_folds(examples: TrainingSet, candidates: Candidates, folds: int) -> list
         train = pin_partitions(scaling.transform(others.frame).select("features", "label"))
         return train, scaling.transform(examples.where(F.col("fold") == fold).frame)
 
+    def fit(job: tuple[Candidates, DataFrame]) -> dict[str, Model]:
+        family, train = job
+        if room > 1 and all(isinstance(c, LogisticRegression) for c in family.values()):
+            train = train.coalesce(max(1, math.ceil(examples.size / LOGISTIC_TASK_ROWS)))
+        return _fit_family(family, train)
+
     @frees_scratch
     def fit_together(numbers: Sequence[int]) -> list[FittedFold]:
         trains, held_out = zip(*map_concurrently(spark, prepare, numbers))
-        fits = map_concurrently(spark, lambda f: _fit_family(*f), product(families, trains), room)
+        fits = map_concurrently(spark, fit, product(families, trains), room)
         return [
             FittedFold(dict(ChainMap(*fits[place :: len(numbers)])), sessions)
             for place, sessions in enumerate(held_out)

@@ -108,6 +108,22 @@ def test_fits_on_several_partitions_are_right_and_repeatable(spark, folder, exam
     assert split == pytest.approx(whole, abs=1e-6)
 
 
+def test_only_logistic_fits_that_run_side_by_side_merge_partitions(examples, monkeypatch):
+    tasks = {LogisticRegression: [], DecisionTreeClassifier: []}
+    for kind in tasks:
+
+        def count_tasks(self, data, fit=kind._fit):
+            tasks[type(self)].append(data.rdd.getNumPartitions())
+            return fit(self, data)
+
+        monkeypatch.setattr(kind, "_fit", count_tasks)
+    spread = replace(examples, frame=examples.frame.repartition(10, "session_id"), size=600_000)
+    logistic, tree = LogisticRegression(maxIter=1), DecisionTreeClassifier(maxDepth=1)
+    validation.held_out_scores(spread, {"logistic": logistic, "tree": tree})
+    spread.train.fit(logistic)
+    assert tasks == {LogisticRegression: [2, 2, 2, 10], DecisionTreeClassifier: [10] * 3}
+
+
 def test_fits_run_side_by_side_only_as_far_as_their_copies_fit(spark, examples, monkeypatch):
     room = validation.CACHE_SHARE * storage_bytes(spark) / (8 * examples.layout.width)
     sized = [replace(examples, size=int(rows)) for rows in (examples.size, room / 4.5, room * 9)]
