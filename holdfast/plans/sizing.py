@@ -41,6 +41,11 @@ def can_broadcast(frame: DataFrame) -> bool:
     return input_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's broadcast threshold, which is negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_tiny(frame: DataFrame) -> bool:
     """Whether the input of `frame` is so small that looking for skew would cost more than skew."""
     return input_bytes(frame) <= task_rows(frame.sparkSession) * _STORED_BYTES_PER_ROW

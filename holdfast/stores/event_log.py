@@ -1,7 +1,7 @@
 """The stored activity log, into which batches are merged without adding a row twice."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from holdfast.functions.fingerprints import row_fingerprint
 from holdfast.functions.times import utc_date, week_start
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.scratch import materialize
-from holdfast.plans.sizing import can_broadcast
+from holdfast.plans.sizing import broadcast_bytes, can_broadcast
 from holdfast.schema import LOG_COLUMNS
 from holdfast.sources.tables import FEED_SCHEMA
 from holdfast.stores.table import StoredTable
@@ -27,6 +27,8 @@ SORTED_ROWS = 500_000
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+_FINGERPRINT_BYTES = 8
+
 _STORED = StructType([*FEED_SCHEMA, StructField("week", DateType())])
 
 
@@ -54,12 +56,16 @@ class EventLog:
         """Like `add`, for the distinct `actions` that equal no stored row in all log columns."""
         if self.table.has(number):
             return
-        incoming = _as_stored(actions)
-        stored = _lookalikes(_in_weeks_of(self.table.read(before=number), incoming), incoming)
-        # Most of a batch falls in one week. Ranges of time spread that week over many tasks, and
-        # still gather the late rows of older weeks into a few files.
-        fresh = _not_among(incoming, stored).repartitionByRange("ts", F.xxhash64(*LOG_COLUMNS))
-        self.table.commit(number, _as_stored(fresh, delivery_no))
+        incoming, stored = _as_stored(actions), self.table.read(before=number)
+        if self.table.existed_before(number):
+            weeks = _rows_by_week(incoming)
+            stored = _lookalikes(_in_weeks_of(stored, weeks), incoming, sum(weeks.values()))
+        fresh = _as_stored(_not_among(incoming, stored), delivery_no)
+        # Most of a batch falls in one week. Rebalancing spreads that week over many tasks and
+        # gathers the late rows of older weeks into a few files. Unlike ranges of time it needs no
+        # sample, for which the fresh rows would be computed twice.
+        with _open_files(fresh.sparkSession, MAX_OPEN_WEEKS + 1):
+            self.table.commit(number, fresh.hint("rebalance", "week"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(FEED_SCHEMA.fieldNames())
@@ -82,29 +88,49 @@ def _as_stored(actions: DataFrame, delivery_no: int | None = None) -> DataFrame:
     )
 
 
-def _in_weeks_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Read only the partitions in which an incoming row could have a copy."""
+def _rows_by_week(rows: DataFrame) -> dict[int | None, int]:
+    """The number of rows in each week, for at most one week more than can be listed."""
     # As a day number, because a corrupt time can give a year that Python's dates cannot hold.
-    week = F.unix_date("week")
-    weeks = [row[0] for row in incoming.select(week).distinct().take(MAX_LISTED_WEEKS + 1)]
+    return dict(rows.groupBy(F.unix_date("week")).count().take(MAX_LISTED_WEEKS + 1))
+
+
+def _in_weeks_of(stored: DataFrame, weeks: Collection[int | None]) -> DataFrame:
+    """Read only the partitions of the weeks that `_rows_by_week` found."""
     if len(weeks) > MAX_LISTED_WEEKS:
         return stored
-    return stored.where(week.isin(weeks) | (week.isNull() & F.lit(None in weeks)))
+    week = F.unix_date("week")
+    return stored.where(week.isin(list(weeks)) | (week.isNull() & F.lit(None in weeks)))
 
 
-def _lookalikes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows that have the fingerprint of an incoming row.
+def _lookalikes(stored: DataFrame, incoming: DataFrame, counted: int) -> DataFrame:
+    """The stored rows that may equal an incoming row, of which there are at least `counted`.
 
     If the batch's fingerprints are too many to broadcast, they first meet those of the log, since
-    the few that both have can usually be broadcast, and then no other wide row is shuffled.
+    the few that both have can usually be broadcast, and then no other wide row is shuffled. Only
+    the weeks of those few are read a second time.
     """
     fingerprint = row_fingerprint(LOG_COLUMNS)
-    wanted = incoming.select(fingerprint)
-    if not can_broadcast(wanted):
+    wanted = incoming.select("week", fingerprint)
+    worth_measuring = counted * _FINGERPRINT_BYTES <= broadcast_bytes(incoming.sparkSession)
+    if worth_measuring and not can_broadcast(wanted):
         wanted = materialize(wanted.distinct())
     if not can_broadcast(wanted):
-        wanted = wanted.join(stored.select(fingerprint).distinct(), "fingerprint")
-    return join_lookup(stored.select("*", fingerprint), wanted, ["fingerprint"], "left_semi")
+        wanted = materialize(_in_both(wanted, stored.select("week", fingerprint)))
+        stored = _in_weeks_of(stored, _rows_by_week(wanted))
+    marked = stored.select("*", fingerprint)
+    return join_lookup(marked, wanted.drop("week"), ["fingerprint"], "left_semi")
+
+
+def _in_both(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Like `intersect`, as one aggregate in place of two aggregates and a sorted join."""
+    return (
+        left.withColumn("side", F.lit(0b01))
+        .union(right.withColumn("side", F.lit(0b10)))
+        .groupBy(left.columns)
+        .agg(F.bit_or("side").alias("sides"))
+        .where(F.col("sides") == 0b11)
+        .drop("sides")
+    )
 
 
 def _not_among(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -49,6 +49,11 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for stage in _stages_of(spark, work))
 
 
+def shuffled_rows_reread(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many more rows the tasks of `work` read from shuffles than they wrote to them."""
+    return sum(s.shuffleReadRecords() - s.shuffleWriteRecords() for s in _stages_of(spark, work))
+
+
 def execution_memory_of_writes(spark: SparkSession, work: Callable[[], object]) -> list[int]:
     """For each stage of `work` that writes files, the bytes it takes to sort, join or group."""
     return [s.peakExecutionMemory() for s in _stages_of(spark, work) if s.outputRecords()]

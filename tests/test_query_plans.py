@@ -18,8 +18,10 @@ from tests.compare import (
     execution_memory_of_writes,
     physical_plan,
     rows_read,
+    shuffled_rows_reread,
     table,
 )
+from tests.session_settings import settings
 
 
 def columns_read(plan: str) -> set[str]:
@@ -112,3 +114,42 @@ def test_a_log_of_many_weeks_is_sorted_in_small_ranges(spark, tmp_path, monkeypa
     assert_same_rows(events.read().drop("delivery_no"), history)
     files = events.read().groupBy(F.input_file_name()).count()
     assert max(row["count"] for row in files.collect()) <= 60
+
+
+def test_a_batch_merged_into_an_empty_log_is_read_once(spark, tmp_path, either_size):
+    batch = large_log(spark, actions=1_000, sessions=4, users=4)
+    events = EventLog(spark, str(tmp_path))
+    assert rows_read(spark, lambda: events.merge(0, batch)) == 1_000
+    assert_same_rows(events.read().drop("delivery_no"), batch)
+
+
+def test_a_large_batch_rereads_only_the_stored_week_with_resent_rows(spark, tmp_path):
+    actions = large_log(spark, actions=40_000, sessions=4, users=4)
+    history = actions.withColumn("ts", F.col("ts") + F.col("session_id") * WEEK_MS)
+    resent = (F.col("session_id") == 0) & (F.col("ts") % 4_000_000 == 0)
+    batch = materialize(history.withColumn("page", F.when(resent, "Home").otherwise("Help")))
+    events = EventLog(spark, str(tmp_path))
+    events.add(0, history)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        read = rows_read(spark, lambda: events.merge(1, batch))
+    # The batch for its weeks, its fingerprints and its rows; the log once; one week of it again.
+    assert read < 3 * 40_000 + 40_000 + 10_000 + 100
+    assert events.table.read_commit(1).count() == 40_000 - 10
+
+
+def test_a_merge_computes_its_rows_once_and_writes_them_without_a_sort(spark, tmp_path):
+    batch = large_log(spark, actions=1_000, sessions=4, users=4)
+    one, other = EventLog(spark, f"{tmp_path}/one"), EventLog(spark, f"{tmp_path}/other")
+    assert shuffled_rows_reread(spark, lambda: one.merge(0, batch)) == 0
+    assert execution_memory_of_writes(spark, lambda: other.merge(0, batch)) == [0]
+
+
+def test_a_merge_spreads_a_busy_week_and_gathers_late_rows(spark, tmp_path):
+    actions = large_log(spark, actions=20_000, sessions=500, users=4)
+    late = F.when(F.col("session_id") == 0, WEEK_MS).otherwise(0)
+    events = EventLog(spark, str(tmp_path))
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {f"spark.sql.adaptive.{size}": "64k" for size in sizes}):
+        events.merge(0, actions.withColumn("ts", F.col("ts") - late))
+    older, busy = (list(week.glob("*.parquet")) for week in sorted(tmp_path.glob("*/*/week=*")))
+    assert len(older) == 1 and len(busy) >= 4

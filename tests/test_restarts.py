@@ -18,6 +18,7 @@ from holdfast.operators.timelines import user_timelines
 from holdfast.plans.sizing import local_frame
 from holdfast.schema import LOG_SCHEMA
 from holdfast.stores import table as table_module
+from holdfast.stores.event_log import EventLog
 from holdfast.stores.sessions import SessionStore
 from holdfast.stores.table import StoredTable, read_table
 from holdfast.streaming import totals
@@ -151,6 +152,21 @@ def test_rows_with_absurd_times_are_stored_and_recognized(spark, output):
     assert table(merged, "ts") == sorted(zip([*times, 0, 0]))
 
 
+@pytest.mark.parametrize("listed_weeks", [2, 1_000])
+def test_merged_batches_of_odd_rows_give_each_distinct_row_once(
+    spark, output, either_size, listed_weeks, monkeypatch
+):
+    monkeypatch.setattr("holdfast.stores.event_log.MAX_LISTED_WEEKS", listed_weeks)
+    times = [None, -(2**63), -9 * 10**15, 0, 9 * 10**15, 2**63 - 1]
+    odd = [dict.fromkeys(LOG_SCHEMA.names), *(action(None, None, ts=ts) for ts in times)]
+    messy = messy_actions(60, seed=0)
+    batches = [odd * 2 + messy[:40], [], odd + messy[20:]]
+    events = EventLog(spark, output)
+    for number, rows in enumerate(batches):
+        events.merge(number, log_of(spark, rows))
+    assert_same_rows(events.read().drop("delivery_no"), log_of(spark, odd + messy).distinct())
+
+
 def test_rows_with_equal_fingerprints_are_still_told_apart(spark, inbox, output, either_size):
     rows = [action("a", 1, user_agent=agent) for agent in COLLIDING_AGENTS]
     both, expected = log_of(spark, rows), sorted(zip(COLLIDING_AGENTS))
