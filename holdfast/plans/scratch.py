@@ -29,9 +29,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{unique_name(purpose)}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and return a scan of the result, which can be pruned and measured."""
-    return _materialize(_scoped_tables.get(), frame)
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `frame` once and return a scan of the result, which can be pruned and measured.
+
+    A filter on the column `partition_by`, which moves to the end, reads only the rows it keeps.
+    """
+    return _materialize(_scoped_tables.get(), frame, partition_by)
 
 
 def materialize_unless_tiny(frame: DataFrame) -> DataFrame:
@@ -79,12 +82,14 @@ def frees_scratch(job: Callable[Arguments, Result]) -> Callable[Arguments, Resul
     return run
 
 
-def _materialize(scope: list[str] | None, frame: DataFrame) -> DataFrame:
+def _materialize(
+    scope: list[str] | None, frame: DataFrame, partition_by: str | None = None
+) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
     if scope is not None:
         scope.append(path)
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,8 +1,7 @@
 """The stored activity log, into which batches are merged without adding a row twice."""
 
 import math
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from holdfast.functions.times import utc_date, week_start
 from holdfast.plans.joins import join_lookup
 from holdfast.plans.scratch import materialize
 from holdfast.plans.sizing import broadcast_bytes, can_broadcast
+from holdfast.plans.writing import open_files
 from holdfast.schema import LOG_COLUMNS
 from holdfast.sources.tables import FEED_SCHEMA
 from holdfast.stores.table import StoredTable
@@ -25,8 +25,6 @@ MAX_LISTED_WEEKS = 1_000
 MAX_OPEN_WEEKS = 32
 SORTED_ROWS = 500_000
 
-_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-
 _FINGERPRINT_BYTES = 8
 
 _STORED = StructType([*FEED_SCHEMA, StructField("week", DateType())])
@@ -46,7 +44,7 @@ class EventLog:
         weeks, rows = stored.groupBy("week").count().agg(F.count("*"), F.sum("count")).first()
         # By default a task sorts all it reads by week, unpacked to many times its size on disk.
         if weeks <= MAX_OPEN_WEEKS:
-            with _open_files(stored.sparkSession, MAX_OPEN_WEEKS + 1):
+            with open_files(stored.sparkSession, MAX_OPEN_WEEKS + 1):
                 self.table.commit(number, stored)
         else:
             tasks, spread = math.ceil(rows / SORTED_ROWS), F.xxhash64(*LOG_COLUMNS)
@@ -64,24 +62,13 @@ class EventLog:
         # Most of a batch falls in one week. Rebalancing spreads that week over many tasks and
         # gathers the late rows of older weeks into a few files. Unlike ranges of time it needs no
         # sample, for which the fresh rows would be computed twice.
-        with _open_files(fresh.sparkSession, MAX_OPEN_WEEKS + 1):
+        with open_files(fresh.sparkSession, MAX_OPEN_WEEKS + 1):
             self.table.commit(number, fresh.hint("rebalance", "week"))
 
     def read(self) -> DataFrame:
         return self.table.read().select(FEED_SCHEMA.fieldNames())
 
 
-@contextmanager
-def _open_files(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Inside the block, a writing task sorts its rows only once it has `limit` files open."""
-    before = spark.conf.get(_OPEN_FILES_SETTING)
-    spark.conf.set(_OPEN_FILES_SETTING, limit)
-    try:
-        yield
-    finally:
-        spark.conf.set(_OPEN_FILES_SETTING, before)
-
-
 def _as_stored(actions: DataFrame, delivery_no: int | None = None) -> DataFrame:
     return actions.selectExpr(*LOG_COLUMNS).withColumns(
         {"delivery_no": F.lit(delivery_no).cast("int"), "week": week_start(utc_date(F.col("ts")))}

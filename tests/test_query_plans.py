@@ -9,10 +9,12 @@ from holdfast.functions.times import WEEK_MS
 from holdfast.operators.features import new_session_features, session_features
 from holdfast.plans.scratch import materialize
 from holdfast.queries import log, scores, sessions, vectors
+from holdfast.sources.json_lines import read_lines
 from holdfast.stores.event_log import EventLog
 from holdfast.stores.sessions import SessionStore
 from holdfast.streaming.cleaning import CleanEvents
-from tests.builders import action, cancellation, log_of
+from holdfast.streaming.ingest import AuditedIngest, DistinctIngest
+from tests.builders import action, cancellation, json_line, log_of
 from tests.compare import (
     assert_same_rows,
     execution_memory_of_writes,
@@ -153,3 +155,23 @@ def test_a_merge_spreads_a_busy_week_and_gathers_late_rows(spark, tmp_path):
         events.merge(0, actions.withColumn("ts", F.col("ts") - late))
     older, busy = (list(week.glob("*.parquet")) for week in sorted(tmp_path.glob("*/*/week=*")))
     assert len(older) == 1 and len(busy) >= 4
+
+
+@pytest.fixture
+def mixed_lines(spark, tmp_path):
+    """A file of 100 good lines, 3 bad ones and 2 blank ones, all made up for the test."""
+    texts = [*(json_line(action("a", n)) for n in range(100)), *["noise"] * 3, "", " "]
+    (tmp_path / "one.json").write_text("\n".join(texts))
+    return read_lines(spark, str(tmp_path / "one.json"))
+
+
+@pytest.mark.parametrize(("job", "receipted"), [(AuditedIngest, 105), (DistinctIngest, 0)])
+def test_each_table_reads_only_the_lines_it_takes(spark, tmp_path, mixed_lines, job, receipted):
+    ingest = job(spark, f"{tmp_path}/output")
+    assert rows_read(spark, lambda: ingest.store(mixed_lines, 0)) == 105 + 100 + 3 + receipted
+    assert (ingest.events.read().count(), ingest.quarantine.read().count()) == (100, 3)
+
+
+def test_lines_are_kept_apart_by_verdict_without_a_sort(spark, tmp_path, mixed_lines):
+    ingest = DistinctIngest(spark, f"{tmp_path}/output")
+    assert execution_memory_of_writes(spark, lambda: ingest.store(mixed_lines, 0)) == [0, 0, 0]

@@ -229,6 +229,23 @@ def test_audited_ingest_resumes_and_then_loads_only_new_files(spark, inbox, outp
     assert table(ingest.quarantine.read(), "file_name", "line_text") == [("one.json", '{"ts": ')]
 
 
+def test_audited_ingest_takes_batches_that_lack_some_kinds_of_line(spark, output):
+    # The lines, the bad ones too, are made up for the test.
+    batches = {"empty": [], "blank": ["", "\t"], "bad": ["noise", "noise", None], None: ["{}"] * 2}
+    ingest = AuditedIngest(spark, output)
+    for number, (name, texts) in enumerate(batches.items()):
+        lines = [(name, text) for text in texts]
+        ingest.store(local_frame(spark, lines, "file_name string, line_text string"), number)
+    counts = ("total_lines", "blank_lines", "bad_lines", "loaded_rows", "undated_rows")
+    assert table(ingest.report(), "file_name", *counts) == [
+        (None, 2, 0, 0, 2, 2),
+        ("bad", 3, 0, 3, 0, 0),
+        ("blank", 2, 2, 0, 0, 0),
+    ]
+    assert table(ingest.quarantine.read(), "line_text") == [(None,), ("noise",), ("noise",)]
+    assert table(ingest.events.read(), "ts", "day") == [(None, None)] * 2
+
+
 def test_distinct_ingest_recognizes_resent_actions_across_a_restart(spark, inbox, output):
     ingest = DistinctIngest(spark, output)
     # The lines, the bad one too, are made up for the test.
