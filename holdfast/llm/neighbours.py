nearest_neighbours: copy and sort less for each query in a shard

Symptom: The search took 1481 CPU seconds per GB, 1219 of them in Python.
Evidence: Searching the shards took 25 of 32 task seconds. Each query copied its inverted files through five temporary arrays, two of them 64-bit, ranked the pivots on its own, sorted every candidate to keep 20 and built its own Arrow batch.
Fix: Slim down that loop: keep the files and their sums in the narrowest integers that fit, rank the pivots for 32 queries at once, sort only the best candidates and build one table per block. Method, candidates and scores are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 268 -> 227 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11666 -> 5786 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 299 -> 126 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 245 -> 120 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -30,6 +30,7 @@ SHARD_VALUES = 1 << 22
 
 _PIVOT_TYPE = np.dtype("<u2")
 _ROWS_AT_ONCE = 512
+_QUERIES_AT_ONCE = 32
 _TRIAL_SEARCHES = 48
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -62,28 +63,33 @@ class PermutationIndex:
 
 
 class InvertedFiles:
-    """For each pivot, the rows of a shard that list it and the position at which they do."""
+    """For each pivot, the rows of a shard that list it, weighted by `depth` less its position."""
 
     def __init__(self, permutations: np.ndarray, pivots: int):
         self._size, self._depth = permutations.shape
+        # Every search copies `depth` files, so they take the narrowest types that cannot overflow.
+        row_type = np.min_scalar_type(self._size)
+        sum_type = np.min_scalar_type(self._depth * (self._depth + 1) // 2)
+        self._weight_at = np.arange(self._depth, 0, -1).astype(sum_type)
+        self._file_sizes = np.bincount(permutations.ravel(), minlength=pivots)
         by_pivot = np.argsort(permutations.ravel(), kind="stable")
-        ends = bounds_of(np.bincount(permutations.ravel(), minlength=pivots))[1:-1]
-        self._rows = np.split(by_pivot // self._depth, ends)
-        self._positions = np.split((by_pivot % self._depth).astype(_PIVOT_TYPE), ends)
+        ends = bounds_of(self._file_sizes)[1:-1]
+        self._rows = np.split((by_pivot // self._depth).astype(row_type), ends)
+        self._weights = np.split(self._weight_at[by_pivot % self._depth], ends)
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Every row's footrule distance to a permutation; unlisted pivots stand at `depth`.
 
-        Rankings with nothing in common are depth * (depth + 1) apart, and a pivot shared at
-        positions i and j takes off 2 * (depth - max(i, j)). So only the listed files are read.
+        Rankings with nothing in common are depth * (depth + 1) apart, and a shared pivot takes off
+        twice the smaller of its two weights. So only the listed files are read.
         """
         files = permutation.tolist()
-        rows = [self._rows[pivot] for pivot in files]
-        theirs = np.concatenate([self._positions[pivot] for pivot in files])
-        own = np.repeat(np.arange(self._depth, dtype=_PIVOT_TYPE), list(map(len, rows)))
-        closeness = self._depth - np.maximum(own, theirs)
-        shared = np.bincount(np.concatenate(rows), closeness, self._size)
-        return self._depth * (self._depth + 1) - 2 * shared
+        weights = np.concatenate([self._weights[pivot] for pivot in files])
+        np.minimum(weights, np.repeat(self._weight_at, self._file_sizes[permutation]), out=weights)
+        rows = np.concatenate([self._rows[pivot] for pivot in files], dtype=np.intp)
+        shared = np.zeros(self._size, weights.dtype)
+        np.add.at(shared, rows, weights)
+        return self._depth * (self._depth + 1) - 2.0 * shared
 
 
 def build_index(
@@ -157,11 +163,7 @@ def search(
         shard = _Shard(shared.value, entries)
         reranked = max(shard.reranking_needed(k, target_recall), min_reranked, k)
         vectors = _matrix(asked["vector"].combine_chunks(), shared.value.directions.shape[1])
-        found = (
-            shard.nearest(query_id, query, k, reranked)
-            for query_id, query in zip(asked["query_id"].to_numpy(), vectors, strict=True)
-        )
-        return pa.Table.from_batches(found, _FOUND).combine_chunks()
+        return shard.search(asked["query_id"].to_numpy(), vectors, k, reranked)
 
     asked = _usable(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector"))
     asked = materialize(asked)
@@ -187,42 +189,71 @@ class _Shard:
         entries = entries.sort_by("vec_id")
         count, width = pivots.directions.shape
         self._pivots, self._ids = pivots, entries["vec_id"].to_numpy()
+        self._repeats = np.count_nonzero(self._ids[1:] == self._ids[:-1])
         self._vectors = _matrix(entries["vector"].combine_chunks(), width)
         _, self._lengths = _directions(self._vectors)
         listed, _ = bytes_of(entries["permutation"].combine_chunks())
         self._files = InvertedFiles(listed.view(_PIVOT_TYPE).reshape(len(entries), -1), count)
 
-    def nearest(self, query_id: int, query: np.ndarray, k: int, reranked: int) -> pa.RecordBatch:
-        """The best `k` by exact score among the `reranked` most promising rows."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, reranked: int) -> pa.Table:
+        """The `nearest` rows to each query of a block."""
+        asked = zip(query_ids, queries, self._promises(queries), strict=True)
+        ids, scores = zip(*(self.nearest(*query, k, reranked) for query in asked), strict=True)
+        askers = np.repeat(query_ids, list(map(len, ids)))
+        return pa.table([askers, np.concatenate(ids), np.concatenate(scores)], _FOUND)
+
+    def nearest(
+        self, query_id: int, query: np.ndarray, promise: np.ndarray, k: int, reranked: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the best `k` among the `reranked` most promising rows."""
         rows = np.flatnonzero(self._ids != query_id)
         if len(rows) > reranked:
-            promise = self._promise(query)[rows]
+            promise = promise[rows]
             rows = rows[~(promise < np.partition(promise, -reranked)[-reranked])]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        ids, scores = self._ids[rows], (self._vectors[rows] * query).sum(axis=1)
-        order = np.argsort(-scores, kind="stable")
-        best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-        return pa.record_batch([np.full(len(best), query_id), ids[best], scores[best]], _FOUND)
+        products = self._vectors.take(rows, axis=0)
+        products *= query
+        scores = products.sum(axis=1)
+        # However the repeated ids fall, so many rows hold `k` different ones.
+        order = _largest_first(scores, k + self._repeats)
+        if self._repeats:
+            firsts = np.unique(self._ids[rows[order]], return_index=True)[1]
+            order = order[np.sort(firsts)[:k]]
+        return self._ids[rows[order]], scores[order]
 
     def reranking_needed(self, k: int, recall: float) -> int:
         """How far down the footrule order that share of the trial rows' true neighbours lies."""
-        spaced = self._vectors[:: math.ceil(len(self._ids) / _TRIAL_SEARCHES)]
+        trials = np.unique(self._vectors[:: math.ceil(len(self._ids) / _TRIAL_SEARCHES)], axis=0)
         depths = []
-        for trial in np.unique(spaced, axis=0):
-            promise = self._promise(trial)
+        for trial, promise in zip(trials, self._promises(trials), strict=True):
             truth = np.argsort(-(self._vectors @ trial))[: k + 1]
             depths.append(np.count_nonzero(promise > promise[truth, None], axis=1) + 1)
         return math.ceil(np.quantile(np.concatenate(depths), recall))
 
-    def _promise(self, query: np.ndarray) -> np.ndarray:
-        """Estimated inner products. Among rows of equal length, their order is the footrule's.
+    def _promises(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Each query's estimated inner products. Rows of equal length keep the footrule's order.
 
         The pivots are a sample of the rows, so their cosines give the mean, spread and floor.
         """
-        cosines = self._pivots.cosines(query)
-        distances = self._files.footrule(self._pivots.permutations(cosines))
-        closeness = (distances.mean() - distances) / (distances.std() or 1)
-        return self._lengths * np.maximum(cosines.mean() + cosines.std() * closeness, cosines.min())
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            # In a stack of one-row matrices, a query is rounded alike wherever it stands.
+            cosines = self._pivots.cosines(queries[start : start + _QUERIES_AT_ONCE, None])[:, 0]
+            footrules = list(map(self._files.footrule, self._pivots.permutations(cosines)))
+            summaries = cosines.mean(axis=1), cosines.std(axis=1), cosines.min(axis=1)
+            for distances, mean, spread, floor in zip(footrules, *summaries, strict=True):
+                closeness = (distances.mean() - distances) / (distances.std() or 1)
+                yield self._lengths * np.maximum(mean + spread * closeness, floor)
+
+
+def _largest_first(scores: np.ndarray, count: int) -> np.ndarray:
+    """Where the `count` largest scores stand, found without sorting the others.
+
+    Equal scores keep their order, and NaN comes last.
+    """
+    keys, contenders = -scores, np.arange(len(scores))
+    if 0 < count < len(scores):
+        contenders = contenders[~(keys > np.partition(keys, count - 1)[count - 1])]
+    return contenders[np.argsort(keys[contenders], kind="stable")[:count]]
 
 
 def _usable(vectors: DataFrame, id_name: str) -> DataFrame:

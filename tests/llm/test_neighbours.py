@@ -1,6 +1,7 @@
 """The permutation index finds nearly what brute force finds, with exact scores."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -37,6 +38,29 @@ def test_inverted_files_give_the_footrule_distance():
     assert list(distances) == list(np.abs(positions - positions[0]).sum(axis=1))
 
 
+@pytest.mark.parametrize(("rows", "depth"), [(255, 22), (257, 23), (3, 361), (3, 362)])
+def test_the_footrule_is_exact_where_rows_or_sums_outgrow_a_type(rows, depth):
+    rng, pivots = np.random.default_rng(0), depth + 9
+    permutations = np.array([rng.permutation(pivots)[:depth] for _ in range(rows)], np.uint16)
+    positions = np.full((rows, pivots), depth)
+    np.put_along_axis(positions, permutations.astype(int), np.arange(depth), axis=1)
+    distances = InvertedFiles(permutations, pivots).footrule(permutations[-1])
+    assert list(distances) == list(np.abs(positions - positions[-1]).sum(axis=1))
+
+
+def test_the_footrule_takes_few_bytes_for_each_entry_it_reads():
+    rng = np.random.default_rng(0)
+    permutations = np.array([rng.permutation(128) for _ in range(1000)], np.uint16)
+    files = InvertedFiles(permutations, 128)
+    tracemalloc.start()
+    try:
+        files.footrule(permutations[0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 12 * permutations.size
+
+
 def test_recall_on_the_embeddings_table(spark, data_root):
     stored = pq.read_table(data_root / "sf0.1" / "embeddings.parquet")
     ids, vectors = stored["vec_id"].to_numpy(), np.array(stored["embedding"].to_pylist())
@@ -68,6 +92,22 @@ def test_ties_repeats_short_vectors_and_unusable_rows(spark):
     ]
 
 
+def test_an_id_with_many_of_the_best_vectors_takes_one_rank(spark):
+    others = [(vec_id, [float(vec_id // 2)]) for vec_id in range(2, 20)]
+    frame = rows_of(spark, [(0, [1.0]), *((1, [50.0 + n]) for n in range(9)), *others], VECTORS)
+    found = search(build_index(frame), frame.where("vec_id = 0"), k=4)
+    expected = [(1, 1, 58.0), (2, 18, 9.0), (3, 19, 9.0), (4, 16, 8.0)]
+    assert table(found, "rank", "vec_id", "score") == expected
+
+
+def test_scores_that_overflow_to_nan_do_not_crowd_out_real_ones(spark):
+    overflowing = [(vec_id, [1e200, -1e200]) for vec_id in range(1, 6)]
+    rows = [(0, [1e200, 1e200]), *overflowing, (6, [1.0]), (7, [-1.0]), (8, [2.0])]
+    frame = rows_of(spark, rows, VECTORS)
+    found = search(build_index(frame), frame.where("vec_id = 0"), k=2)
+    assert table(found, "rank", "vec_id", "score") == [(1, 8, 2e200), (2, 6, 1e200)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_other_rows_nothing_is_found(spark, rows):
     frame = rows_of(spark, rows, VECTORS)
